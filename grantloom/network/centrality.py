@@ -1,0 +1,108 @@
+"""How well connected each organisation is: PageRank, two-step reach and the dense core."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantloom.network.membership import consortia, memberships, organisations
+from grantloom.network.partners import PAIR_LIMIT, Partnerships
+from grantloom.operators.relational import attach, union_all
+from grantloom.scratch import materialise
+
+# 2**10 registers: about 600 bytes per sketch, with a standard error of 3 %.
+_REACH_SKETCH_BITS = 10
+
+
+def organisation_pagerank(
+    participations: DataFrame, iterations: int = 20, damping: float = 0.85, pair_limit: int = PAIR_LIMIT
+) -> DataFrame:
+    """PageRank over partnerships weighted by shared projects, with each organisation's partner count.
+
+    Members pay a share of their score into each of their projects, and take out all that the others paid.
+    Organisations without partners all have the same score, so theirs is tracked as a single number.
+    """
+    everyone = materialise(organisations(participations))
+    members = consortia(participations).where(F.col("size") > 1)
+    degrees = materialise(
+        members.groupBy("organisation_id").agg(F.count("*").alias("projects"), F.sum(F.col("size") - 1).alias("weight"))
+    )
+    population = max(everyone.count(), 1)
+    loners = population - degrees.count()
+
+    loner_score = 1 / population
+    scores = degrees.withColumn("score", F.lit(loner_score))
+    share = F.col("score") / F.col("weight")
+    for _ in range(iterations):
+        loner_score = (1 - damping + damping * loners * loner_score) / population
+        pools = attach(members, scores, "organisation_id").groupBy("project_id").agg(F.sum(share).alias("received"))
+        own_payments = scores.select("organisation_id", "projects", "weight", (-share * F.col("projects")).alias("received"))
+        scores = materialise(
+            union_all([attach(members, pools, "project_id"), own_payments])
+            .groupBy("organisation_id")
+            .agg(
+                F.max("projects").alias("projects"),
+                F.max("weight").alias("weight"),
+                (loner_score + damping * F.sum("received")).alias("score"),
+            )
+        )
+    return (
+        everyone.join(Partnerships(members, pair_limit).partner_counts(), "organisation_id", "left")
+        .join(scores.select("organisation_id", "score"), "organisation_id", "left")
+        .fillna({"partner_count": 0, "score": loner_score})
+    )
+
+
+def approx_partner_reach(participations: DataFrame, steps: int = 2) -> DataFrame:
+    """An estimate of how many organisations lie within `steps` partnerships of each, itself included.
+
+    HyperLogLog sketches travel from projects to members and back, so no set of organisations is ever held.
+    """
+    members = materialise(memberships(participations))
+    merged = F.hll_union_agg("sketch").alias("sketch")
+    by_project = members.groupBy("project_id").agg(F.hll_sketch_agg("organisation_id", _REACH_SKETCH_BITS).alias("sketch"))
+    for _ in range(steps - 1):
+        by_organisation = attach(members, by_project, "project_id").groupBy("organisation_id").agg(merged)
+        by_project = attach(members, by_organisation, "organisation_id").groupBy("project_id").agg(merged)
+    reach = (
+        attach(members, by_project, "project_id")
+        .groupBy("organisation_id")
+        .agg(F.count("*").alias("project_count"), F.hll_sketch_estimate(merged).alias("reach_estimate"))
+    )
+    everyone = organisations(participations).join(reach, "organisation_id", "left")
+    return everyone.fillna({"project_count": 0, "reach_estimate": 1})
+
+
+def collaboration_core(participations: DataFrame, min_partners: int = 20, pair_limit: int = PAIR_LIMIT) -> DataFrame:
+    """The largest set of organisations in which each has at least `min_partners` partners inside the set.
+
+    A project with more members than that keeps them all in the core by itself. Only the other
+    organisations can be peeled off, and all their projects are small.
+    """
+    members = consortia(participations)
+    anchored = members.where(F.col("size") > min_partners).select("organisation_id").distinct()
+    small = members.where(F.col("size") <= min_partners).select("project_id", "organisation_id")
+    ties = materialise(
+        attach(small, anchored, "organisation_id", "left_anti")
+        .join(small.withColumnRenamed("organisation_id", "partner_id"), "project_id")
+        .where(F.col("organisation_id") != F.col("partner_id"))
+        .select("organisation_id", "partner_id")
+        .distinct()
+    )
+    remaining = materialise(ties.groupBy("organisation_id").agg(F.count("*").alias("partners")))
+    too_few = F.col("partners") < min_partners
+    while not remaining.where(too_few).isEmpty():
+        leaving = remaining.where(too_few).select(F.col("organisation_id").alias("partner_id"))
+        losses = ties.join(leaving, "partner_id", "left_semi")
+        remaining = materialise(
+            union_all([remaining.where(~too_few), losses])
+            .groupBy("organisation_id")
+            .agg((F.max("partners") - F.count("partner_id")).alias("partners"))
+            .where(F.col("partners").isNotNull())
+        )
+    core = union_all([anchored, remaining.select("organisation_id")])
+    inside = Partnerships(materialise(members.join(core, "organisation_id", "left_semi")), pair_limit)
+    return (
+        inside.partner_counts()
+        .withColumnRenamed("partner_count", "core_partners")
+        .join(Partnerships(members, pair_limit).partner_counts(), "organisation_id")
+        .withColumnRenamed("partner_count", "all_partners")
+    )

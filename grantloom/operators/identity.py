@@ -1,0 +1,89 @@
+"""Recognising one body behind several ids, or behind none, by its name within a country."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from grantloom.functions.measures import money_sum, total_funding
+from grantloom.functions.text import clean_name
+from grantloom.network.components import connect_through
+from grantloom.operators.relational import attach, first_per_key, spread, union_all
+from grantloom.scratch import materialise
+
+_NAME = ["country", "name"]
+
+
+def organisation_identity_groups(participations: DataFrame) -> DataFrame:
+    """Group the ids that shared names and renamings connect, and total each group's funding."""
+    identified = participations.where(F.col("organisation_id").isNotNull())
+    roots = connect_through(_known_names(identified), _NAME)
+    labelled = materialise(
+        identified.groupBy("organisation_id")
+        .agg(total_funding().alias("funding"))
+        .join(roots, "organisation_id", "left")
+        .select("organisation_id", F.coalesce("root_id", "organisation_id").alias("group_id"), "funding")
+    )
+    groups = labelled.groupBy("group_id").agg(F.count("*").alias("group_size"), money_sum("funding").alias("group_funding"))
+    return attach(labelled.drop("funding"), groups, "group_id")
+
+
+def match_missing_ids(participations: DataFrame) -> DataFrame:
+    """For each row without an id, the organisations of its country whose name is at most one edit away.
+
+    Only the closest count: `distance` is 0 or 1, and `matched_id` is the lowest id at that distance.
+    """
+    names = _known_names(participations)
+    known, wanted = names.where(F.col("organisation_id").isNotNull()), names.where(F.col("organisation_id").isNull())
+    wanted = wanted.select(*_NAME)
+    candidates = union_all([
+        attach(known, wanted, _NAME, "left_semi").withColumn("distance", F.lit(0)),
+        _one_edit_away(wanted.join(known.select(*_NAME).distinct(), _NAME, "left_anti"), known),
+    ])
+    matches = candidates.groupBy(*_NAME, "distance").agg(
+        F.min("organisation_id").alias("matched_id"), F.count_distinct("organisation_id").alias("candidate_count")
+    )
+    rows = participations.where(F.col("organisation_id").isNull()).withColumn("name", clean_name(F.col("org_name")))
+    return (
+        attach(rows, first_per_key(matches, _NAME, ["distance"]), _NAME, "left")
+        .select("row_id", "matched_id", "distance", "candidate_count")
+        .fillna({"candidate_count": 0})
+    )
+
+
+def _known_names(participations: DataFrame) -> DataFrame:
+    """The distinct cleaned names of each id, null included, that can take part in a match."""
+    spellings = participations.select("organisation_id", "country", "org_name").distinct()
+    names = spellings.select("organisation_id", "country", clean_name(F.col("org_name")).alias("name"))
+    return materialise(names.distinct()).where(F.col("country").isNotNull() & (F.col("name") != ""))
+
+
+def _one_edit_away(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """The ids whose name differs from a wanted name by one inserted, deleted or replaced character.
+
+    Two such names agree on the text before and after a gap of at most one character. Joining on hashes of
+    those gaps finds every match without comparing names that merely look alike.
+    """
+
+    def gaps(names: DataFrame, label: str) -> DataFrame:
+        name, start = F.col("name"), F.col("start")
+        keys = [F.xxhash64("country", start, F.left(name, start), F.substr(name, start + width + 1)) for width in (0, 1)]
+        starts = names.withColumns({label: _fingerprint(), "start": F.explode(F.sequence(F.lit(0), F.length(name)))})
+        return starts.select(label, F.explode(F.array(*keys)).alias("gap"))
+
+    pairs = (
+        gaps(spread(known.select(*_NAME).distinct()), "known")
+        .join(gaps(wanted, "wanted"), "gap")
+        .select("known", "wanted")
+        .distinct()
+    )
+    return (
+        known.select(_fingerprint().alias("known"), "country", F.col("name").alias("known_name"), "organisation_id")
+        .join(pairs, "known")
+        .join(wanted.withColumn("wanted", _fingerprint()), ["wanted", "country"])
+        .select(*_NAME, "organisation_id", F.levenshtein("name", "known_name", 1).alias("distance"))
+        .where(F.col("distance") == 1)
+    )
+
+
+def _fingerprint() -> Column:
+    """Stands in for a name, which may be very long, until a match is verified."""
+    return F.xxhash64(*_NAME)
