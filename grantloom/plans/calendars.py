@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.jobs.calls_update import CallsOutput, Poll, describe_calendars
+from grantloom.jobs.calls_update import CALENDAR_DESCRIPTION, CallsOutput, Poll, describe_calendars
 from grantloom.operators import calendars, deadlines
 from grantloom.operators.catalogue import calls_catalogue
+from grantloom.operators.relational import empty_table
 from grantloom.scratch import new_folder
 from grantloom.sources.tables import Tables
 
@@ -28,6 +29,8 @@ def calendar_job(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the catalogue and calendars of the newest raw poll, and describe each year's calendar."""
     tables, published = Tables(spark, data_dir), CallsOutput(spark, output or new_folder(spark, "calls"))
     poll = Poll.from_documents(tables["feed_documents"])
+    if poll.label is None:
+        return empty_table(spark, CALENDAR_DESCRIPTION)
     published.publish_catalogue(poll, tables["call_clusters"])
     return describe_calendars(published.publish_calendars(poll, tables["call_clusters"]))
 

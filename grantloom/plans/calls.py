@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.jobs import catalogues
+from grantloom.jobs.baselines import listed_files
 from grantloom.jobs.calls_update import CallsOutput, run_calls_update
 from grantloom.jobs.ingest import ingest_topic_feed
 from grantloom.operators import catalogue, changes, outcomes
@@ -89,17 +90,20 @@ def compare_file_choice(spark: SparkSession, data_dir: str, explicit_name: str =
     )
 
 
-def calls_update_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def calls_update_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    new_only: bool = True,
+    local: bool = False,
+    calendars: bool = False,
+    compare_file: str | None = None,
+) -> DataFrame:
     """Compare the newest raw poll with each folder's last catalogue, and publish it if it has new topics."""
-    tables = Tables(spark, data_dir)
-    return run_calls_update(
-        tables["feed_documents"],
-        tables["catalogue_files"],
-        catalogue.catalogue_ids(tables["feed_topics"]),
-        tables["call_clusters"],
-        CallsOutput(spark, output or new_folder(spark, "calls")),
-        new_only=True,
-    )
+    tables, published = Tables(spark, data_dir), CallsOutput(spark, output or new_folder(spark, "calls"))
+    baseline = listed_files(tables["catalogue_files"], tables["feed_topics"], compare_file)
+    return run_calls_update(tables, baseline, published, new_only=new_only, local=local, calendars=calendars)
 
 
 def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.functions.links import LinkBases
-from grantloom.jobs.country_reports import describe_bundle, run_country_reports, write_per_country_bundles
+from grantloom.jobs.country_reports import (
+    BUNDLE_DESCRIPTION,
+    describe_bundle,
+    run_country_reports,
+    write_per_country_bundles,
+)
 from grantloom.operators import countries, reports, requests, sketches
 from grantloom.operators.catalogue import calls_catalogue
 from grantloom.operators.countries import HOME_REGION
@@ -59,16 +64,22 @@ def entity_links(spark: SparkSession, data_dir: str, bases: LinkBases = LinkBase
     return reports.entity_links(tables["participations"], calls_catalogue(tables["feed_topics"]), bases)
 
 
-def country_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load newer exports, write the home country's four reports, and describe them."""
+def country_report_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE, **options
+) -> DataFrame:
+    """Load newer exports, write the home country's four reports, and describe what was written.
+
+    `options` are those of `run_country_reports`: tokens, new_only, local, force and style.
+    """
     output = output or new_folder(spark, "country-reports")
-    return describe_bundle(run_country_reports(Tables(spark, data_dir), output, RUN_DATE))
+    bundle = run_country_reports(Tables(spark, data_dir), output, run_date, **options)
+    return describe_bundle(bundle) if bundle else empty_table(spark, BUNDLE_DESCRIPTION)
 
 
-def local_report_bundle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def local_report_bundle(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> DataFrame:
     """Write the four reports for member and associated countries from stored data, and describe them."""
-    output, tokens = output or new_folder(spark, "country-reports"), ["eu_members", "associated_countries"]
-    return describe_bundle(run_country_reports(Tables(spark, data_dir), output, RUN_DATE, tokens, local=True))
+    tokens = ["eu_members", "associated_countries"]
+    return country_report_job(spark, data_dir, output, tokens=tokens, local=True, **options)
 
 
 def per_country_bundles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

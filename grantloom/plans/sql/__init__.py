@@ -15,9 +15,10 @@ def statements() -> dict[str, str]:
     return {path.stem: statement(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
-def statement(name: str) -> str:
-    """The statement of one query or view, with everything that it uses."""
-    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in _with_dependencies(name).items())
+def statement(name: str, **replaced: str) -> str:
+    """The statement of one query or view with everything that it uses, some of which may be `replaced`."""
+    texts = _with_dependencies(name) | replaced
+    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in texts.items())
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 

@@ -1,5 +1,3 @@
--- The participations of New Zealand, the United Kingdom and the Pacific states.
--- uses: curated
-SELECT *, coalesce(organisation_id, -1) AS pic
-FROM curated
-WHERE country IN ('NZ', 'UK') OR country IN (SELECT country FROM country_sets WHERE set_name = 'pacific')
+-- The participations of the selected countries.
+-- uses: curated, home_codes
+SELECT *, coalesce(organisation_id, -1) AS pic FROM curated WHERE country IN (SELECT country FROM home_codes)

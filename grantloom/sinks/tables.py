@@ -37,6 +37,14 @@ class KeyedTable:
         else:
             self.folder.commit({_ROWS: self._newest([*self.folder.read_parts(_ROWS), rows])}, note=note)
 
+    def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with some of `rows` in `columns`. A small batch needs no shuffle of the table."""
+        return join_null_safe(self.read(), rows.select(*columns).distinct(), columns, "left_semi")
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Append those of `rows` whose key the table lacks, so that no key is ever written twice."""
+        self.upsert(join_null_safe(rows, self.matching(rows, self._keys).select(*self._keys), self._keys, "left_anti"))
+
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         base, *upserts = parts
         if not upserts:
