@@ -21,3 +21,10 @@ def audit_topics(topics: DataFrame, clusters: DataFrame, output: str) -> OutputF
     folder = OutputFolder(topics.sparkSession, output)
     folder.commit({"quarantine": quality.flag_topics(topics, clusters)})
     return folder
+
+
+def audit_projects(projects: DataFrame, participations: DataFrame, output: str) -> OutputFolder:
+    """Write flagged project listings to `quarantine`."""
+    folder = OutputFolder(projects.sparkSession, output)
+    folder.commit({"quarantine": quality.flag_projects(projects, participations)})
+    return folder

@@ -6,8 +6,10 @@ from pyspark.ml.feature import CountVectorizer, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.functions.measures import distinct_projects, money_sum, positive_funding
 from grantloom.functions.text import words
 from grantloom.operators.catalogue import project_parents
+from grantloom.operators.relational import attach
 from grantloom.scratch import materialise
 
 
@@ -24,6 +26,20 @@ def classify_project_cluster(projects: DataFrame, clusters: DataFrame) -> DataFr
     return predict_labels(examples, "title", "known_parent", "predicted_parent").drop("title")
 
 
+def cluster_funding(participations: DataFrame, classified: DataFrame) -> DataFrame:
+    """Grants per programme and parent cluster, and how much of them rests on a predicted cluster."""
+    inferred = F.when(F.col("known_parent").isNull(), F.greatest("ec_contribution", F.lit(0)))
+    return (
+        attach(participations, classified, "project_id")
+        .groupBy("programme", F.coalesce("known_parent", "predicted_parent").alias("parent_name"))
+        .agg(
+            distinct_projects().alias("project_count"),
+            positive_funding().alias("funding"),
+            money_sum(inferred).alias("inferred_funding"),
+        )
+    )
+
+
 def infer_activity_type(participations: DataFrame) -> DataFrame:
     """An activity type for every organisation, learned from the names of organisations that state one."""
 

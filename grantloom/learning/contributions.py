@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantloom.learning.classification import is_held_out
 from grantloom.operators.curation import unique_projects
-from grantloom.operators.relational import attach
+from grantloom.operators.relational import attach, join_null_safe
 from grantloom.scratch import materialise
 
 _CATEGORIES = ["programme", "country", "activity_type", "sme", "partner_role", "funding_scheme", "start_year", "years"]
@@ -18,28 +18,33 @@ def estimate_contribution(participations: DataFrame, projects: DataFrame) -> Dat
     """An `estimate` in euros for every participation, beside its own `amount`.
 
     Grants multiply rather than add: a role or scheme scales them by some factor. So this is a ridge
-    regression on log amounts. Estimates are kept within the range of the amounts it learned from.
+    regression on log amounts. All inputs are categories, so it is fitted on, and applied to, their
+    combinations instead of the rows. Estimates stay within the range of the amounts it learned from.
     """
     terms = unique_projects(projects).select(
         "project_id",
         "funding_scheme",
         F.year("start_date").cast("string").alias("start_year"),
-        F.round(F.datediff("end_date", "start_date") / 365.25).cast("string").alias("years"),
+        F.round(F.datediff("end_date", "start_date") / 365.25).cast("int").cast("string").alias("years"),
     )
     rows = materialise(
-        attach(participations, terms, "project_id", "left").select(
-            "row_id", F.col("ec_contribution").alias("amount"), is_held_out("project_id").alias("held_out"), *_CATEGORIES
-        )
+        attach(participations, terms, "project_id", "left")
+        .withColumns({"amount": F.col("ec_contribution"), "held_out": is_held_out("project_id")})
+        .select("row_id", "amount", "held_out", *_CATEGORIES)
     )
-    featured = FeatureHasher(inputCols=_CATEGORIES, outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
-    training = featured.where((F.col("amount") > 0) & ~F.col("held_out")).withColumn("label", F.log("amount"))
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    log_amount = F.when((F.col("amount") > 0) & ~F.col("held_out"), F.log("amount"))
+    cells = rows.groupBy(*_CATEGORIES).agg(F.avg(log_amount).alias("label"), F.count(log_amount).alias("grants"))
+    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="features", numFeatures=_HASHED_FEATURES)
+    cells = materialise(hasher.transform(cells))
+    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        scored = rows.withColumn("prediction", F.lit(lowest).cast("double"))
+        scored = cells.withColumn("prediction", F.lit(lowest).cast("double"))
     else:
-        scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(featured)
-    estimate = F.exp(F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest)))
-    return scored.select("row_id", "amount", "held_out", F.round(estimate, 2).alias("estimate"))
+        regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="grants")
+        scored = regression.fit(cells.where(F.col("grants") > 0)).transform(cells)
+    estimate = F.round(F.exp(F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest))), 2)
+    estimates = scored.select(*_CATEGORIES, estimate.alias("estimate"))
+    return join_null_safe(rows, estimates, _CATEGORIES, "left").drop(*_CATEGORIES)
 
 
 def held_out_error(estimates: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def match_topics_to_projects(catalogue: DataFrame, projects: DataFrame, count: i
     project_words, topic_words = _title_words(titled, "project_id", "title"), _title_words(topics, "ccm2_id", "topic_title")
     weights = materialise(project_words.groupBy("word").agg((F.log1p(titled.count() / F.count("*")) ** 2).alias("weight")))
 
-    asked = _clues(topics, topic_words, weights, "ccm2_id")
-    offered = _clues(titled, project_words, weights, "project_id").drop("weight")
+    asked = materialise(_clues(topics, topic_words, weights, "ccm2_id"))
+    offered = attach(_clues(titled, project_words, weights, "project_id"), asked.select("clue").distinct(), "clue")
     best_offers = top_per_key(offered, ["clue"], ["norm", "project_id"], count).select(
         "clue", "project_id", F.col("norm").alias("project_norm")
     )
@@ -54,7 +54,7 @@ def _title_words(titles: DataFrame, key: str, title: str) -> DataFrame:
 
 
 def _clues(titles: DataFrame, title_words: DataFrame, weights: DataFrame, key: str) -> DataFrame:
-    """Each title's clues with their `weight`, and the title's `norm`.
+    """Each title's clues, hashed, with their `weight`, and the title's `norm`.
 
     Every title also has the empty clue, of no weight, through which a topic fills its remaining places.
     """
@@ -66,8 +66,8 @@ def _clues(titles: DataFrame, title_words: DataFrame, weights: DataFrame, key: s
     word, other = F.col("word"), F.col("other")
     clues = weighted.withColumn("other", F.explode("nearby")).select(
         key,
-        F.concat_ws(" ", F.least(word, other["word"]), F.greatest(word, other["word"])).alias("clue"),
+        F.xxhash64(F.least(word, other["word"]), F.greatest(word, other["word"])).alias("clue"),
         (F.col("weight") + F.when(word == other["word"], 0).otherwise(other["weight"])).alias("weight"),
         "norm",
     )
-    return union_all([clues, titles.select(key, F.lit("").alias("clue"), F.lit(0.0).alias("weight"), F.lit(1.0).alias("norm"))])
+    return union_all([clues, titles.select(key, F.lit(0).alias("clue"), F.lit(0.0).alias("weight"), F.lit(1.0).alias("norm"))])

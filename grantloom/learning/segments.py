@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.measures import distinct_projects, positive_funding
 from grantloom.learning.repeatable import in_fixed_layout
-from grantloom.schemas import CURRENT_PROGRAMME
+from grantloom.schemas import COORDINATOR, CURRENT_PROGRAMME
 from grantloom.scratch import materialise
 
 FEATURES = ["log_projects", "log_funding", "coordinator_share", "recent_share"]
@@ -21,11 +21,12 @@ def organisation_segments(participations: DataFrame, count: int = 6, seed: int =
         .agg(
             F.log1p(distinct_projects()).alias("log_projects"),
             F.log1p(positive_funding()).alias("log_funding"),
-            (F.count_if(F.col("partner_role") == "coordinator") / F.count("*")).alias("coordinator_share"),
+            (F.count_if(F.col("partner_role") == COORDINATOR) / F.count("*")).alias("coordinator_share"),
             (F.count_if(F.col("programme") == CURRENT_PROGRAMME) / F.count("*")).alias("recent_share"),
         )
     )
-    size, *deviations = profiles.agg(F.count("*"), *(F.stddev_pop(name) for name in FEATURES)).first()
+    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES]
+    size, *deviations = profiles.agg(F.count("*"), *spreads).first()
     scaled = [F.col(name) / deviation for name, deviation in zip(FEATURES, deviations) if deviation]
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))

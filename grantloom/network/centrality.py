@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.network.membership import consortia, memberships, organisations
+from grantloom.network.membership import STEPS_PER_PLAN, consortia, memberships, organisations
 from grantloom.network.partners import PAIR_LIMIT, Partnerships
 from grantloom.operators.relational import attach, union_all
 from grantloom.scratch import materialise
@@ -17,33 +17,32 @@ def organisation_pagerank(
 ) -> DataFrame:
     """PageRank over partnerships weighted by shared projects, with each organisation's partner count.
 
-    Members pay a share of their score into each of their projects, and take out all that the others paid.
-    Organisations without partners all have the same score, so theirs is tracked as a single number.
+    Members pay a share of their score into each of their projects' pools and receive the whole pool. What
+    they paid themselves comes off again through a private pool with a negative sign. Organisations without
+    partners all have the same score, so theirs is tracked as a single number.
     """
     everyone = materialise(organisations(participations))
     members = consortia(participations).where(F.col("size") > 1)
     degrees = materialise(
         members.groupBy("organisation_id").agg(F.count("*").alias("projects"), F.sum(F.col("size") - 1).alias("weight"))
     )
+    shared = attach(members, degrees, "organisation_id").selectExpr(
+        "organisation_id", "project_id AS pool", "1 AS sign", "1 / weight AS share"
+    )
+    private = degrees.selectExpr("organisation_id", "organisation_id AS pool", "-1 AS sign", "projects / weight AS share")
+    links, pool = materialise(shared.unionByName(private)), ["pool", "sign"]
     population = max(everyone.count(), 1)
-    loners = population - degrees.count()
+    loners, loner_score = population - degrees.count(), 1 / population
 
-    loner_score = 1 / population
-    scores = degrees.withColumn("score", F.lit(loner_score))
-    share = F.col("score") / F.col("weight")
-    for _ in range(iterations):
+    scores = degrees.select("organisation_id", F.lit(loner_score).alias("score"))
+    for iteration in range(1, iterations + 1):
         loner_score = (1 - damping + damping * loners * loner_score) / population
-        pools = attach(members, scores, "organisation_id").groupBy("project_id").agg(F.sum(share).alias("received"))
-        own_payments = scores.select("organisation_id", "projects", "weight", (-share * F.col("projects")).alias("received"))
-        scores = materialise(
-            union_all([attach(members, pools, "project_id"), own_payments])
-            .groupBy("organisation_id")
-            .agg(
-                F.max("projects").alias("projects"),
-                F.max("weight").alias("weight"),
-                (loner_score + damping * F.sum("received")).alias("score"),
-            )
-        )
+        paid = F.sum(F.col("score") * F.col("share")).alias("paid")
+        pools = attach(links, scores, "organisation_id").groupBy(*pool).agg(paid)
+        score = (loner_score + damping * F.sum(F.col("sign") * F.col("paid"))).alias("score")
+        scores = attach(links, pools, pool).groupBy("organisation_id").agg(score)
+        if iteration % STEPS_PER_PLAN == 0:
+            scores = materialise(scores)
     return (
         everyone.join(Partnerships(members, pair_limit).partner_counts(), "organisation_id", "left")
         .join(scores.select("organisation_id", "score"), "organisation_id", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.network.membership import memberships, organisations
+from grantloom.network.membership import STEPS_PER_PLAN, memberships, organisations
 from grantloom.operators.countries import HOME_COUNTRY, filter_countries
 from grantloom.operators.relational import attach, union_all
 from grantloom.scratch import materialise
@@ -12,17 +12,28 @@ from grantloom.scratch import materialise
 def partner_distance(participations: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
     """Each organisation's least number of `hops` from a home organisation, and the lowest id that near.
 
-    A breadth-first search from all home organisations at once. Both are null where no chain exists.
+    A breadth-first search from all home organisations at once, a few hops at a time. After each stretch,
+    the organisations behind the frontier drop out, so long thin chains cost little. Both columns are null
+    where no chain exists.
     """
-    members = materialise(memberships(participations))
+    hops, depth = F.col("hops"), 0
+    members = memberships(participations)
     home = organisations(filter_countries(participations, [home_country]))
-    nearest = F.min("nearest_id").alias("nearest_id")
-    levels = [materialise(home.withColumn("nearest_id", F.col("organisation_id")))]
-    while not levels[-1].isEmpty():
-        projects = attach(members, levels[-1], "organisation_id").groupBy("project_id").agg(nearest)
-        partners = attach(members, projects, "project_id").groupBy("organisation_id").agg(nearest)
-        # Partnership is mutual, so a partner of the last level cannot lie further back than the one before.
-        levels.append(materialise(partners.join(union_all(levels[-2:]), "organisation_id", "left_anti")))
-    reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    everyone = organisations(participations).join(reached, "organisation_id", "left")
-    return everyone.select("organisation_id", "hops", "nearest_id")
+    frontier = materialise(home.withColumns({"hops": F.lit(0), "nearest_id": F.col("organisation_id")}))
+    settled = [frontier]
+    while not frontier.isEmpty():
+        members, reached = materialise(members), frontier
+        for _ in range(STEPS_PER_PLAN):
+            projects = _nearest(attach(members, reached, "organisation_id"), "project_id")
+            offers = attach(members, projects, "project_id").withColumn("hops", hops + 1)
+            reached = _nearest(union_all([frontier, offers]), "organisation_id")
+        reached = materialise(reached)
+        settled.append(reached.where(hops > depth))
+        depth += STEPS_PER_PLAN
+        frontier = reached.where(hops == depth)
+        members = members.join(reached.where(hops < depth), "organisation_id", "left_anti")
+    return organisations(participations).join(union_all(settled), "organisation_id", "left")
+
+
+def _nearest(routes: DataFrame, key: str) -> DataFrame:
+    return routes.groupBy(key).agg(F.min(F.struct("hops", "nearest_id")).alias("route")).select(key, "route.*")

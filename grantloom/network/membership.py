@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from grantloom.operators.relational import attach
 from grantloom.scratch import materialise
 
+# Steps of an iteration that are planned together share one shuffle of the memberships.
+STEPS_PER_PLAN = 4
+
 
 def organisations(participations: DataFrame) -> DataFrame:
     """Every organisation that has an id, with or without partners."""

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.relational import attach, top_per_key, union_all
+from grantloom.operators.relational import attach, spread, top_per_key, union_all
 
 PAIR_LIMIT = 256
 
@@ -36,10 +36,12 @@ class Partnerships:
         """Both directions of each pair that shares ordinary projects, with their number in `shared_projects`."""
         ordinary = self._members.where(~F.col("project_id").isin(self._giants)).select("project_id", "organisation_id")
         return (
-            ordinary.join(ordinary.withColumnRenamed("organisation_id", "partner_id"), "project_id")
-            .where(F.col("organisation_id") != F.col("partner_id"))
+            spread(ordinary)
+            .join(ordinary.withColumnRenamed("organisation_id", "partner_id"), "project_id")
+            .where(F.col("organisation_id") < F.col("partner_id"))
             .groupBy(*_PAIR)
             .agg(F.count("*").alias("shared_projects"))
+            .select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR), "shared_projects")
         )
 
     def with_giants(self, rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.numbers import to_amount
 from grantloom.operators.relational import first_per_key, union_all
-from grantloom.schemas import MONEY_COLUMNS
+from grantloom.schemas import COORDINATOR, MONEY_COLUMNS
 
 
 def parse_amounts(participations: DataFrame) -> DataFrame:
@@ -31,3 +31,9 @@ def union_programmes(exports: Mapping[str, DataFrame]) -> DataFrame:
 def unique_projects(projects: DataFrame) -> DataFrame:
     """The first listing of each project, so that a project listed twice cannot inflate a join."""
     return first_per_key(projects.where(F.col("project_id").isNotNull()), ["project_id"])
+
+
+def coordinators(participations: DataFrame) -> DataFrame:
+    """The first coordinator row of each project that has one."""
+    is_coordinator = F.col("project_id").isNotNull() & (F.col("partner_role") == COORDINATOR)
+    return first_per_key(participations.where(is_coordinator), ["project_id"])

@@ -73,6 +73,25 @@ def overlapping_calls(catalogue: DataFrame, clusters: DataFrame, clash_days: int
     )
 
 
+def deadline_slippage(catalogues: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per parent cluster, how often and how far deadlines moved between a topic's first and last dated listing."""
+    moved = F.col("moved_days")
+    topics = (
+        catalogues.where(F.col("ccm2_id").isNotNull() & F.col("close_date").isNotNull())
+        .groupBy("ccm2_id")
+        .agg(
+            F.max_by("cluster_code", "polled_at").alias("cluster_code"),
+            F.datediff(F.max_by("close_date", "polled_at"), F.min_by("close_date", "polled_at")).alias("moved_days"),
+        )
+    )
+    return with_cluster(topics, clusters, "parent_name").groupBy("parent_name").agg(
+        F.count("*").alias("topic_count"),
+        F.count_if(moved > 0).alias("postponed_count"),
+        F.count_if(moved < 0).alias("advanced_count"),
+        F.median(F.when(moved > 0, moved)).alias("median_delay_days"),
+    )
+
+
 def _periods(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     return with_cluster(rows.where(F.col("open_date") <= F.col("close_date")), clusters, "parent_name")
 

@@ -7,8 +7,8 @@ from grantloom.functions.measures import distinct_projects, funded_count, money_
 from grantloom.functions.numbers import ratio
 from grantloom.operators.aggregates import country_stakes
 from grantloom.operators.catalogue import project_parents
-from grantloom.operators.curation import unique_projects
-from grantloom.operators.relational import attach, first_per_key, top_per_key, union_all, with_position
+from grantloom.operators.curation import coordinators, unique_projects
+from grantloom.operators.relational import attach, top_per_key, union_all, with_position
 from grantloom.schemas import PROGRAMMES, TOTAL
 from grantloom.scratch import materialise
 
@@ -20,23 +20,40 @@ def funding_cube(participations: DataFrame) -> DataFrame:
     """Rows, projects, organisations and money for every subtotal of programme, country and activity type.
 
     Each measure is reduced to the finest cells before it is copied to the eight levels. A single cube
-    with two distinct counts would copy every input row 24 times.
+    with two distinct counts would shuffle every input row up to 24 times.
     """
-    cell = ["grouping_level", *_CUBE_BITS]
     sums = participations.groupBy(*_CUBE_BITS).agg(
         F.count("*").alias("row_count"), funded_count().alias("funded_count"), total_funding().alias("funding")
     )
-    distinct_counts = [
-        _at_every_level(participations.select(*_CUBE_BITS, column).distinct())
-        .groupBy(*cell)
-        .agg(F.count_distinct(column).alias(name))
-        for column, name in (("project_id", "project_count"), ("organisation_id", "organisation_count"))
+    parts = [
+        _at_every_level(sums),
+        _distinct_at_every_level(participations, "project_id", "project_count"),
+        _distinct_at_every_level(participations, "organisation_id", "organisation_count"),
     ]
     counts = ("row_count", "project_count", "organisation_count", "funded_count")
     return (
-        union_all([_at_every_level(sums), *distinct_counts])
-        .groupBy(*cell)
+        union_all(parts)
+        .groupBy("grouping_level", *_CUBE_BITS)
         .agg(*(F.sum(name).alias(name) for name in counts), money_sum("funding").alias("funding"))
+        .fillna(0)
+    )
+
+
+def _distinct_at_every_level(participations: DataFrame, column: str, name: str) -> DataFrame:
+    """Counts that add up to each cell's distinct ids.
+
+    Ids are packed as bits, 64 to a word, and all cells of a word meet in one task, where the levels are
+    formed without a further shuffle.
+    """
+    bits = F.bit_or("bits").alias("bits")
+    return (
+        participations.selectExpr(*_CUBE_BITS, f"{column} >> 6 AS word", f"1L << int({column} & 63) AS bits")
+        .groupBy(*_CUBE_BITS, "word")
+        .agg(bits)
+        .repartition("word")
+        .transform(_at_every_level)
+        .groupBy("grouping_level", *_CUBE_BITS, "word")
+        .agg(F.bit_count(bits).alias(name))
     )
 
 
@@ -182,21 +199,20 @@ def country_specialisation(participations: DataFrame, projects: DataFrame, clust
 def consortium_profiles(participations: DataFrame, projects: DataFrame) -> DataFrame:
     """Size, spread, coordinator and funded share of cost for every project that either table knows."""
     has_id = F.col("project_id").isNotNull()
-    members = participations.where(has_id)
-    consortia = members.groupBy("project_id").agg(
+    consortia = participations.where(has_id).groupBy("project_id").agg(
         F.count_distinct("organisation_id").alias("organisation_count"),
         F.count_distinct("country").alias("country_count"),
         F.count_distinct(F.when(F.col("sme") == "true", F.col("organisation_id"))).alias("sme_count"),
         positive_funding().alias("funding"),
         positive_funding("total_cost").alias("cost"),
     )
-    coordinators = first_per_key(members.where(F.col("partner_role") == "coordinator"), ["project_id"]).select(
+    leads = coordinators(participations).select(
         "project_id", F.col("organisation_id").alias("coordinator_id"), F.col("country").alias("coordinator_country")
     )
     listings = projects.where(has_id).groupBy("project_id").agg(F.count("*").alias("project_rows"))
     counts = ["project_rows", "organisation_count", "country_count", "sme_count"]
     return (
-        consortia.join(coordinators, "project_id", "left")
+        consortia.join(leads, "project_id", "left")
         .join(listings, "project_id", "full")
         .fillna(0, [*counts, "funding", "cost"])
         .select("project_id", *counts, "coordinator_id", "coordinator_country", "funding", "cost")

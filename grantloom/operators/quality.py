@@ -1,6 +1,6 @@
 """Checks that find the rows which would distort a report, and say by how much."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.calls import call_year, cluster_code
@@ -12,7 +12,7 @@ from grantloom.operators import reports
 from grantloom.operators.catalogue import filter_pillar, with_cluster
 from grantloom.operators.countries import with_selectable_flag
 from grantloom.operators.relational import attach, empty_table, join_null_safe, union_all
-from grantloom.schemas import MONEY_COLUMNS, TABLES, TOTAL
+from grantloom.schemas import COORDINATOR, MONEY_COLUMNS, TABLES, TOTAL
 
 
 def flag_participations(raw: DataFrame, projects: DataFrame, countries: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def flag_participations(raw: DataFrame, projects: DataFrame, countries: DataFram
     unreadable = [F.col(name).isNotNull() & to_amount(F.col(name)).isNull() for name in MONEY_COLUMNS]
     rows = _with_repeat_flag(raw, raw.drop("row_id").columns)
     rows = with_selectable_flag(attach(rows, _listings(projects), "project_id", "left"), countries)
-    issues = {
+    return _flagged(rows, raw.columns, {
         "missing_project_id": project_id.isNull(),
         "unknown_project": project_id.isNotNull() & listings.isNull(),
         "repeated_project": listings > 1,
@@ -30,8 +30,28 @@ def flag_participations(raw: DataFrame, projects: DataFrame, countries: DataFram
         "bad_amount": F.greatest(*unreadable),
         "negative_amount": to_amount(F.col("ec_contribution")) < 0,
         "repeated_row": F.col("repeated"),
-    }
-    return rows.where(F.greatest(*issues.values())).select(*raw.columns, names_that_apply(issues).alias("issues"))
+    })
+
+
+def flag_projects(projects: DataFrame, participations: DataFrame) -> DataFrame:
+    """The project listings that have problems, each with its array of `issues`."""
+    is_coordinator = F.col("partner_role") == COORDINATOR
+    coordinator_id = F.when(is_coordinator, F.col("organisation_id"))
+    consortia = participations.groupBy("project_id").agg(
+        F.count_if(is_coordinator).alias("coordinator_rows"),
+        (F.min(coordinator_id) < F.max(coordinator_id)).alias("has_several"),
+    )
+    rows = attach(_with_repeat_flag(projects, ["project_id"]), consortia, "project_id", "left")
+    has_id = F.col("project_id").isNotNull()
+    return _flagged(rows, projects.columns, {
+        "missing_id": ~has_id,
+        "repeated_id": has_id & F.col("repeated"),
+        "missing_date": F.greatest(*(F.col(name).isNull() for name in ("ec_signature_date", "start_date", "end_date"))),
+        "ends_before_start": F.col("end_date") < F.col("start_date"),
+        "no_participations": has_id & F.col("coordinator_rows").isNull(),
+        "no_coordinator": F.col("coordinator_rows") == 0,
+        "several_coordinators": F.col("has_several"),
+    })
 
 
 def flag_topics(topics: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -40,7 +60,7 @@ def flag_topics(topics: DataFrame, clusters: DataFrame) -> DataFrame:
     close_date, _ = deadline_dates(F.col("deadlines_ms"))
     rows = _with_repeat_flag(filter_pillar(topics), ["polled_at", "ccm2_id"])
     rows = with_cluster(rows.withColumn("cluster_code", cluster_code(call_id)), clusters, "cluster_name")
-    issues = {
+    return _flagged(rows, topics.columns, {
         "missing_id": F.col("ccm2_id").isNull(),
         "repeated_id": F.col("ccm2_id").isNotNull() & F.col("repeated"),
         "one_division": F.get("programme_division", 1)["abbreviation"].isNull(),
@@ -50,8 +70,7 @@ def flag_topics(topics: DataFrame, clusters: DataFrame) -> DataFrame:
         "closes_before_opening": close_date < epoch_ms_to_date(F.col("planned_opening_ms")),
         "no_year": call_year(call_id).isNull(),
         "unknown_cluster": F.col("cluster_name").isNull(),
-    }
-    return rows.where(F.greatest(*issues.values())).select(*topics.columns, names_that_apply(issues).alias("issues"))
+    })
 
 
 def one_row_per_issue(flagged: DataFrame, *columns: str) -> DataFrame:
@@ -120,6 +139,10 @@ def funding_reconciliation(selected: DataFrame, participations: DataFrame, proje
     )
 
 
+def _flagged(rows: DataFrame, columns: list[str], issues: dict[str, Column]) -> DataFrame:
+    return rows.where(F.greatest(*issues.values())).select(*columns, names_that_apply(issues).alias("issues"))
+
+
 def _listings(projects: DataFrame) -> DataFrame:
     return projects.groupBy("project_id").agg(F.count("*").alias("listings"))
 

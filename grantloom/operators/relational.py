@@ -1,6 +1,6 @@
 """Ranking and joining that hold up when one key owns a large share of all rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,9 +48,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys in which null matches null."""
-    twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+    return _join(left, right, keys, how, lambda ours, theirs: ours.eqNullSafe(theirs))
 
 
 def attach(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,10 +56,10 @@ def attach(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how:
 
     Adaptive execution splits a hot key only when both sides come straight from a shuffle and nothing
     later relies on the join's partitioning. A plain join next to an aggregation on the same key fails
-    both conditions. Null-safe keys are hashed differently, so this join always has shuffles of its own.
+    both conditions. Joining on `greatest(key, key)` has the same result, but shuffles of its own.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return join_null_safe(rows, details.dropna(subset=keys), keys, how)
+    keys = [keys] if isinstance(keys, str) else keys
+    return _join(rows, details, keys, how, lambda ours, theirs: F.greatest(ours, ours) == F.greatest(theirs, theirs))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -80,3 +78,11 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matches: Callable[[Column, Column], Column]
+) -> DataFrame:
+    twins = {key: f"_right_{key}" for key in keys}
+    conditions = [matches(F.col(key), F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())

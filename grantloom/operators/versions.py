@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.dates import version_day, version_instant
-from grantloom.functions.measures import money_sum
+from grantloom.functions.measures import money_sum, total_funding
 from grantloom.operators.relational import attach, first_per_key, union_all
 
 
@@ -92,5 +92,22 @@ def release_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def source_summary(participations: DataFrame, projects: DataFrame, log: DataFrame, rejected: DataFrame) -> DataFrame:
+    """What each source holds: archive, version, rows and funding. Sources with only `rejected` archives hold nothing."""
+    parts = union_all([
+        source_versions(log).select("source_id", "check_id", "stored_version"),
+        participations.select("source_id", F.lit(True).alias("is_participation"), "ec_contribution"),
+        projects.select("source_id", F.lit(True).alias("is_project")),
+        rejected.select("source_id"),
+    ])
+    return parts.groupBy("source_id").agg(
+        F.max("check_id").alias("check_id"),
+        F.max("stored_version").alias("version"),
+        F.count("is_participation").alias("participation_rows"),
+        F.count("is_project").alias("project_rows"),
+        total_funding().alias("funding"),
+    )
+
+
 def _newest(usable: DataFrame) -> DataFrame:
     return first_per_key(usable, ["source_id"], [F.desc("published_at"), "check_id"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.jobs.calls_update import CALENDAR_DESCRIPTION, CallsOutput, Poll, describe_calendars
 from grantloom.operators import calendars, deadlines
-from grantloom.operators.catalogue import calls_catalogue
+from grantloom.operators.catalogue import calls_catalogue, poll_catalogues
 from grantloom.operators.relational import empty_table
 from grantloom.scratch import new_folder
 from grantloom.sources.tables import Tables
@@ -50,6 +50,12 @@ def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return deadlines.overlapping_calls(*_catalogue_and_clusters(spark, data_dir))
 
 
+def deadline_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable each parent cluster's first announced deadlines are."""
+    tables = Tables(spark, data_dir)
+    return deadlines.deadline_slippage(poll_catalogues(tables["feed_topics"]), tables["call_clusters"])
+
+
 def _catalogue_and_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
     return calls_catalogue(tables["feed_topics"]), tables["call_clusters"]

@@ -90,6 +90,12 @@ def compare_file_choice(spark: SparkSession, data_dir: str, explicit_name: str =
     )
 
 
+def saved_catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many topics each folder's newest catalogue lacks, still shows, or shows with an old deadline."""
+    tables = Tables(spark, data_dir)
+    return changes.saved_catalogue_drift(tables["feed_topics"], tables["catalogue_files"])
+
+
 def calls_update_job(
     spark: SparkSession,
     data_dir: str,

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.jobs import ingest
-from grantloom.jobs.country_reports import open_store
-from grantloom.jobs.refresh import preview_refresh, refresh_store
+from grantloom.jobs import ingest, refresh
+from grantloom.jobs.refresh import open_store, refresh_store
 from grantloom.jobs.register import update_register
 from grantloom.operators import versions
 from grantloom.scratch import new_folder
-from grantloom.sinks.export_store import ExportStore
 from grantloom.sources import exports, release_feeds
 from grantloom.sources.tables import Tables
 
@@ -19,6 +17,12 @@ def feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.select("check_id", "source_id", "programme", "item_count", "published_at")
 
 
+def source_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version that each source was last loaded with, as an instant and as the day that was written."""
+    last_loads = versions.source_versions(Tables(spark, data_dir)["stored_versions"])
+    return last_loads.select("source_id", "load_seq", "stored_version", "stored_day")
+
+
 def stale_sources(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Each source's published and stored version, and whether it needs fetching."""
     tables = Tables(spark, data_dir)
@@ -55,8 +59,8 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the store of typed participations and projects unless it exists, and return its participations."""
     tables = Tables(spark, data_dir)
-    store = ExportStore(spark, output or new_folder(spark, "store")).ensure(tables["participations"], tables["projects"])
-    return store.in_export_order(store.participations()).select(*tables["participations"].columns)
+    store = open_store(tables, output or new_folder(spark, "curated"))
+    return store.participations().withColumnRenamed("position", "row_id").select(*tables["participations"].columns)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,7 +82,14 @@ def forced_refresh(spark: SparkSession, data_dir: str, output: str | None = None
 def export_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which organisations a refresh would add to or remove from projects, and whose funding it would move."""
     tables = Tables(spark, data_dir)
-    return preview_refresh(tables.curated(), tables["stored_versions"], tables["export_archives"], tables["release_feeds"])
+    downloads = tables["export_archives"], tables["release_feeds"]
+    return refresh.preview_refresh(tables.curated(), tables["stored_versions"], *downloads)
+
+
+def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a refresh would load each archive, and if not, why."""
+    tables = Tables(spark, data_dir)
+    return refresh.refresh_outcomes(tables["stored_versions"], tables["export_archives"], tables["release_feeds"])
 
 
 def organisation_register_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

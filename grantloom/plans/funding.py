@@ -1,10 +1,14 @@
 """Analyses of funding over all countries."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.operators import funding, sketches
+from grantloom.operators import funding, outreach, sketches
 from grantloom.operators.aggregates import programme_metrics
-from grantloom.operators.countries import with_country_name
+from grantloom.operators.countries import HOME_REGION, select_countries, with_country_name
+from grantloom.plans.reports import RUN_DATE
 from grantloom.sources.tables import Tables
 
 
@@ -68,3 +72,23 @@ def programme_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_contribution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and large grants per programme, country and activity type."""
     return sketches.contribution_quantiles(Tables(spark, data_dir).curated())
+
+
+def newcomers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many organisations of each country won their first grant in each year, and how many won again."""
+    tables = Tables(spark, data_dir)
+    return outreach.newcomers_by_year(tables["participations"], tables["projects"])
+
+
+def foreign_coordinators(spark: SparkSession, data_dir: str, tokens: Sequence[str] = HOME_REGION) -> DataFrame:
+    """The coordinators abroad who take the selected countries' organisations into their projects."""
+    tables = Tables(spark, data_dir)
+    return outreach.foreign_coordinators(tables.curated(), select_countries(tokens, tables["country_sets"]))
+
+
+def funding_runway(
+    spark: SparkSession, data_dir: str, tokens: Sequence[str] = HOME_REGION, today: date = RUN_DATE
+) -> DataFrame:
+    """When each selected organisation's running grants end, and how much of them is left."""
+    tables = Tables(spark, data_dir)
+    return outreach.funding_runway(tables.selected(tokens), tables["projects"], today)

@@ -1,4 +1,4 @@
-"""Models. Each writes its `results` and a quality `report` under `output`."""
+"""Models. Those that take an `output` write their `results` and a quality `report` there."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,13 @@ def classify_project_cluster(spark: SparkSession, data_dir: str, output: str | N
     )
 
 
+def cluster_funding_by_programme(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every programme's funding by today's clusters, with predicted clusters where the call names none."""
+    tables = Tables(spark, data_dir)
+    classified = classification.classify_project_cluster(tables["projects"], tables["call_clusters"])
+    return classification.cluster_funding(tables.curated(), classified)
+
+
 def infer_activity_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An activity type for every organisation, predicted from its name."""
     return publish_with_report(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.jobs.audits import audit_participations, audit_topics
+from grantloom.jobs.audits import audit_participations, audit_projects, audit_topics
 from grantloom.operators import identity, quality
 from grantloom.operators.countries import HOME_REGION
 from grantloom.scratch import new_folder
@@ -18,6 +18,13 @@ def participation_checks(spark: SparkSession, data_dir: str, output: str | None
     return quality.one_row_per_issue(audit.read("quarantine"), "source_id")
 
 
+def project_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantine the projects with a doubtful id, period or coordinator, and list each one's issues."""
+    tables, output = Tables(spark, data_dir), output or new_folder(spark, "project-checks")
+    audit = audit_projects(tables["projects"], tables["participations"], output)
+    return quality.one_row_per_issue(audit.read("quarantine"), "source_id", "project_id")
+
+
 def topic_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the feed listings that break the catalogue's assumptions, and list each one's issues."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.jobs.country_reports import open_store
+from grantloom.jobs.refresh import open_store
 from grantloom.operators.curation import parse_amounts
 from grantloom.scratch import new_folder
 from grantloom.sources.tables import Tables

@@ -7,6 +7,7 @@ TOTAL = "decimal(30,2)"
 PROGRAMMES = {"FP7": "fp7", "H2020": "h2020", "HORIZON": "heu"}
 CURRENT_PROGRAMME = "HORIZON"
 
+COORDINATOR = "coordinator"
 MONEY_COLUMNS = ("ec_contribution", "net_ec_contribution", "total_cost")
 
 TABLES = {

@@ -58,13 +58,15 @@ class OutputFolder:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         *,
+        drop: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         note: Mapping | None = None,
     ) -> None:
         """Write the tables side by side, then make them, and the changes to the note, visible together.
 
-        Each table is divided by those columns of `partition_by` that it has.
+        Each table is divided by those columns of `partition_by` that it has. Tables in `drop` are no
+        longer listed afterwards, unless this commit writes them.
         """
         manifest, append = self._manifest(), append or {}
         number = manifest["number"] + 1
@@ -75,12 +77,13 @@ class OutputFolder:
             columns = [column for column in partition_by if column in rows.columns]
             write_files(rows, f"{self.path}/{subfolder}/{name}", file_format, columns)
             kept = manifest["tables"][name]["parts"] if name in append and name in manifest["tables"] else []
-            parts = [*kept, f"{subfolder}/{name}"]
-            return name, {"parts": parts, "format": file_format, "partition_by": columns, "schema": rows.schema.jsonValue()}
+            layout = {"format": file_format, "partition_by": columns, "schema": rows.schema.jsonValue()}
+            return name, {"parts": [*kept, f"{subfolder}/{name}"], **layout}
 
         changed = {**(replace or {}), **append}
         with ThreadPoolExecutor() as pool:
-            tables = manifest["tables"] | dict(pool.map(write, changed.keys(), changed.values()))
+            written = dict(pool.map(write, changed.keys(), changed.values()))
+        tables = {name: table for name, table in manifest["tables"].items() if name not in drop} | written
         text = json.dumps({"number": number, "note": {**manifest["note"], **(note or {})}, "tables": tables})
         HadoopPath(self.spark, f"{self.path}/{_MANIFESTS}/{number:012d}.json").create_text(text)
 

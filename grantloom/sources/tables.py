@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantloom.filesystem import HadoopPath
 from grantloom.operators.countries import filter_countries, select_countries
 from grantloom.operators.curation import parse_amounts
+from grantloom.operators.relational import empty_table
 from grantloom.schemas import TABLES
 
 
@@ -18,7 +20,13 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._read(name)
+
+    def optional(self, name: str) -> DataFrame:
+        """The table, or no rows if the folder lacks it."""
+        if HadoopPath(self.spark, f"{self.folder}/{name}.parquet").exists():
+            return self._read(name)
+        return empty_table(self.spark, TABLES[name])
 
     def curated(self) -> DataFrame:
         """Participations with their amounts parsed."""
@@ -33,3 +41,6 @@ class Tables:
         reader = self.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
         # A plain stream path must be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")

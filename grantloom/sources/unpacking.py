@@ -6,16 +6,18 @@ sent to executors by value, so it must import nothing from this package.
 
 import posixpath
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from io import BytesIO
 from itertools import batched
 from string import digits
-from xml.etree.ElementTree import Element, iterparse
-from zipfile import ZipFile
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
 OK, BAD_ARCHIVE, MISSING, UNREADABLE = "ok", "bad_archive", "missing", "unreadable"
 
+_CHUNK_BYTES = 65_536
 _ROWS_PER_BATCH = 10_000
 _EMPTY_CELL = (None, False)
 
@@ -94,6 +96,9 @@ def _describe(error: Exception) -> str:
 def _unzip(content: bytes) -> dict[str, dict]:
     """An archive's files by base name. Of two with one name, the later wins."""
     archive, found = ZipFile(BytesIO(content)), {}
+    # Cut off just after an uncompressed workbook, an archive would pass for that workbook, itself a ZIP.
+    if content.startswith(b"PK") and min((entry.header_offset for entry in archive.infolist()), default=0):
+        raise BadZipFile("File is cut off")
     for index, entry in enumerate(archive.infolist()):
         if name := posixpath.basename(entry.filename):
             found[name] = {
@@ -109,21 +114,24 @@ def _first_sheet(package: ZipFile) -> Iterator[tuple[int, dict[int, tuple[str, b
     """Each row's number and its non-empty cells by column number, as (text, whether it is numeric)."""
     (book,) = [path for _, kind, path in _links(package, "") if kind == "officeDocument"]
     links = _links(package, book)
-    sheet = next(_elements(package, book, "sheet"))
+    sheet, *_ = _children(package, book, "*/{*}sheets")
     (sheet_id,) = [value for key, value in sheet.items() if key.endswith("}id")]
     (sheet_path,) = [path for link_id, _, path in links if link_id == sheet_id]
-    string_parts = [path for _, kind, path in links if kind == "sharedStrings"]
-    strings = [_rich_text(item) for path in string_parts for item in _elements(package, path, "si")]
+    cell_tag, value_tag, run_tag, text_tag = (sheet.tag.removesuffix("sheet") + name for name in "cvrt")
+
+    def rich_text(item: Element) -> str:
+        return item.findtext(text_tag) or "".join(run.findtext(text_tag, "") for run in item.findall(run_tag))
 
-    number = 0
-    for row in _elements(package, sheet_path, "row"):
-        namespace = row.tag.removesuffix("row")
+    string_parts = [path for _, kind, path in links if kind == "sharedStrings"]
+    strings = [rich_text(item) for path in string_parts for item in _children(package, path)]
+    number, column_number = 0, cache(_column_number)
+    for row in _children(package, sheet_path, "*/{*}sheetData"):
         number, place, cells = int(row.get("r", number + 1)), 0, {}
-        for cell in row.iter(namespace + "c"):
-            address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(namespace + "v")
-            place = _column_number(address) if address else place + 1
+        for cell in row.findall(cell_tag):
+            address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+            place = column_number(address.rstrip(digits)) if address else place + 1
             if kind == "inlineStr":
-                text = "".join(map(_rich_text, cell))
+                text = "".join(map(rich_text, cell))
             elif text and kind == "s":
                 text = strings[int(text)]
             elif text and kind == "b":
@@ -142,26 +150,23 @@ def _links(package: ZipFile, part: str) -> list[tuple[str, str, str]]:
             posixpath.basename(link.get("Type")),
             posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
         )
-        for link in _elements(package, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+        for link in _children(package, posixpath.join(folder, "_rels", f"{name}.rels"))
     ]
 
 
-def _elements(package: ZipFile, part: str, name: str) -> Iterator[Element]:
-    suffix = "}" + name
-    for _, element in iterparse(package.open(part)):
-        if element.tag.endswith(suffix):
-            yield element
-            element.clear()
-
-
-def _rich_text(item: Element) -> str:
-    """Plain text or formatted runs, without pronunciation hints."""
-    parts = (node for child in item if not child.tag.endswith("}rPh") for node in child.iter())
-    return "".join(node.text or "" for node in parts if node.tag.endswith("}t"))
+def _children(package: ZipFile, part: str, parent_path: str = "*") -> Iterator[Element]:
+    """The children of an XML element, by default the root, each forgotten as soon as it is handed out."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    with package.open(part) as file:
+        while chunk := file.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip(digits):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_number(letters: str) -> int:
+    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))

@@ -69,6 +69,10 @@ def sheet(content: bytes, layout: Layout) -> tuple[str, dict[int, dict[str, tupl
     return "ok", rows
 
 
+def is_readable(content: bytes) -> bool:
+    return all(sheet(content, layout)[0] == "ok" for layout in EXPORT_SHEETS)
+
+
 def typed(text: str | None, is_numeric: bool, data_type: str):
     if text is None or data_type == "string":
         return text
@@ -120,9 +124,8 @@ def refreshed(data_dir: str, force: bool = False) -> dict:
     loaded = {}
     for archive in sorted(archives, key=lambda row: (force and row["checked_at"], row["check_id"])):
         version, held = published_at(archive["rss"]), versions.get(archive["source_id"])
-        if version and (force or held is None or version > held):
-            if all(sheet(archive["content"], layout)[0] == "ok" for layout in EXPORT_SHEETS):
-                versions[archive["source_id"]], loaded[archive["source_id"]] = version, archive
+        if version and (force or held is None or version > held) and is_readable(archive["content"]):
+            versions[archive["source_id"]], loaded[archive["source_id"]] = version, archive
 
     state = {"versions": versions, "loaded": {source: archive["check_id"] for source, archive in loaded.items()}}
     for name, layout in zip(("participations", "projects"), EXPORT_SHEETS):

@@ -90,9 +90,9 @@ def rss(*dates: str) -> str:
     return f'<?xml version="1.0" encoding="UTF-8"?><rss><channel>{items}</channel></rss>'
 
 
-def zipped(members: dict[str, bytes | str]) -> bytes:
+def zipped(members: dict[str, bytes | str], compression: int = ZIP_DEFLATED) -> bytes:
     buffer = BytesIO()
-    with ZipFile(buffer, "w", ZIP_DEFLATED) as archive:
+    with ZipFile(buffer, "w", compression) as archive:
         for name, content in members.items():
             archive.writestr(name, content)
     return buffer.getvalue()
@@ -258,6 +258,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     polls = [at(1), at(2, 1), at(2, 23), at(5), at(9, 20)]
     checks = [check() for _ in range(50)]
+    unchecked = check() | {"source_id": 99}
     file_names = ["HE_calls_2025-04-08.xlsx", "HE_calls_b.xlsx", "HE_calls_new.xlsx", "~$HE_calls.xlsx", "he_calls.xlsx"]
     topics = [listing(polled_at) for polled_at in polls for _ in range(80)]
     topics += [row | {"polled_at": at(6)} for row in topics if row["polled_at"] == at(5)][:30]
@@ -266,7 +267,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "participations": with_copies([participation() for _ in range(330)]),
         "projects": with_copies([project() for _ in range(130)]),
         "release_feeds": checks,
-        "export_archives": [archive(n, fetched_by) for n, fetched_by in enumerate([*checks, check()], 1) if n % 4],
+        "export_archives": [archive(n, fetched_by) for n, fetched_by in enumerate([*checks, unchecked], 1) if n % 4],
         "stored_versions": with_copies([stored_version(n) for n in range(16)]),
         "feed_topics": with_copies(topics),
         "feed_documents": with_copies([document(pick(at(10), at(11, 20))) for _ in range(30)]),

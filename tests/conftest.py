@@ -27,6 +27,7 @@ def pytest_generate_tests(metafunc):
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result which depends on the session's time zone fails its test.

@@ -1,6 +1,7 @@
 """Export archives, their workbooks and release feeds. Damaged files here are made up for the tests."""
 
 from hashlib import sha256
+from zipfile import ZIP_STORED
 
 import pytest
 
@@ -51,6 +52,7 @@ def test_a_workbook_gives_all_of_its_rows_or_none(table):
         zipped({"Organization.xlsx": b""}),
         bytes(flipped),
         b"",
+        zipped({"organization.xlsx": workbook_from_xml("")}, ZIP_STORED)[:-40],
     )
     assert rows(exports.workbook_statuses(decoded), "check_id", "status", "data_rows") == [
         (1, "ok", 25_000),
@@ -58,6 +60,7 @@ def test_a_workbook_gives_all_of_its_rows_or_none(table):
         (3, "missing", None),
         (4, "bad_archive", None),
         (5, "bad_archive", None),
+        (6, "bad_archive", None),
     ]
     assert rows(exports.sheet_rows(decoded, exports.ORGANISATION_SHEET).groupBy("check_id").count()) == [(1, 25_000)]
 

@@ -46,6 +46,17 @@ def test_classifiers_beat_the_commonest_label(query, view, known, predicted, spa
     assert_same(report(spark, tmp_path), [{"held_out_rows": len(tested), "accuracy": accuracy, "baseline_accuracy": baseline}])
 
 
+def test_cluster_funding_prefers_known_clusters(spark, data_dir, db):
+    db.register("classified", plans.classify_project_cluster(spark, data_dir).toArrow())
+    expected = db.sql(f"""
+        SELECT programme, coalesce(known_parent, predicted_parent) AS parent_name,
+               count(DISTINCT project_id) AS project_count, sum(greatest(ec_contribution, 0)) AS funding,
+               sum(if(known_parent IS NULL, greatest(ec_contribution, 0), 0)) AS inferred_funding
+        FROM ({statement("curated")}) JOIN classified USING (project_id)
+        GROUP BY ALL""")
+    assert_same(plans.cluster_funding_by_programme(spark, data_dir), expected)
+
+
 def test_held_out_rows_teach_nothing(table):
     held_out = {"organisation_id": 5, "project_id": 5, "org_name": "College", "activity_type": "HES", "ec_contribution": "9"}
     trained = {"organisation_id": 6, "project_id": 6, "activity_type": "PRC", "ec_contribution": "100"}

@@ -4,8 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from grantloom.jobs.country_reports import open_store
-from grantloom.jobs.refresh import quarantine, refresh_store
+from grantloom.jobs.refresh import open_store, quarantine, refresh_store
 from grantloom.jobs.register import update_register
 from grantloom.operators.versions import last_downloads, source_versions
 from grantloom.plans import exports as plans
@@ -105,6 +104,22 @@ def test_forced_refresh(spark, data_dir):
     assert_same(plans.forced_refresh(spark, data_dir), brute_force.refreshed(data_dir, force=True)["projects"])
 
 
+def test_refresh_outcomes(spark, data_dir):
+    loaded, stored = brute_force.refreshed(data_dir)["loaded"], brute_force.stored_versions(data_dir)
+    feeds = {check["check_id"]: check["rss"] for check in brute_force.load(data_dir, "release_feeds")}
+
+    def outcome(archive: dict) -> str:
+        version, held = brute_force.published_at(feeds.get(archive["check_id"])), stored.get(archive["source_id"])
+        if not version or not brute_force.is_readable(archive["content"]):
+            return "unusable"
+        if held and held >= version:
+            return "outdated"
+        return "loaded" if loaded[archive["source_id"]] == archive["check_id"] else "superseded"
+
+    expected = [(archive["check_id"], outcome(archive)) for archive in brute_force.load(data_dir, "export_archives")]
+    assert rows(plans.refresh_outcomes(spark, data_dir), "check_id", "outcome") == sorted(expected)
+
+
 def test_export_release_diff(spark, data_dir):
     state, keys = brute_force.refreshed(data_dir), ("source_id", "project_id", "organisation_id")
     groups = defaultdict(lambda: ([], []))
