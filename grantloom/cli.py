@@ -57,7 +57,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("tokens", nargs="*", help="country codes and names of country sets")
     command.add_argument("-f", "--force", action="store_true", help="reload exports that are not newer as well")
     command.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    command.add_argument("--acronym-rows", action="store_true", help="list acronyms in rows, not in one cell")
+    command.add_argument(
+        "--list-limit",
+        type=int,
+        default=ReportStyle.list_limit,
+        help="list acronyms in rows, not in one cell, if a country has more participations than this",
+    )
     command.set_defaults(run=_run_reports)
 
     command = commands.add_parser("calls", parents=[job], help="build and publish the catalogue of topics")
@@ -89,7 +94,7 @@ def _run_reports(options: Namespace) -> None:
         new_only=options.new_only,
         local=options.local,
         force=options.force,
-        style=ReportStyle(options.format, _links(options), acronym_lists=not options.acronym_rows),
+        style=ReportStyle(options.format, _links(options), options.list_limit),
     )
     for report in bundle.tables() if bundle else []:
         print(*bundle.locations(report))

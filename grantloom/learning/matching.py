@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.text import words
 from grantloom.operators.catalogue import project_parents, with_cluster
 from grantloom.operators.curation import unique_projects
-from grantloom.operators.relational import attach, top_per_key, union_all
+from grantloom.operators.relational import attach, top_per_key
 from grantloom.scratch import materialise
 
 LIVE_STATUSES = ("Open", "Forthcoming")
@@ -22,13 +22,14 @@ def match_topics_to_projects(catalogue: DataFrame, projects: DataFrame, count: i
     cosine that their best common clue explains. It is a product of one factor per title, so a topic's best
     projects are among the best projects of its clues, and no topic meets every project that has a word.
     """
-    titled = materialise(unique_projects(projects).where(F.col("title").isNotNull()).select("project_id", "title"))
-    topics = materialise(catalogue.where(F.col("status").isin(*LIVE_STATUSES)).select("ccm2_id", "topic_title").dropna())
-    project_words, topic_words = _title_words(titled, "project_id", "title"), _title_words(topics, "ccm2_id", "topic_title")
-    weights = materialise(project_words.groupBy("word").agg((F.log1p(titled.count() / F.count("*")) ** 2).alias("weight")))
+    titled = materialise(unique_projects(projects).select("project_id", "title").dropna())
+    live = catalogue.where(F.col("status").isin(*LIVE_STATUSES))
+    topics = materialise(live.select("ccm2_id", F.col("topic_title").alias("title")).dropna())
+    squared_idf = F.log1p(titled.count() / F.count("*")) ** 2
+    weights = materialise(_title_words(titled).groupBy("word").agg(squared_idf.alias("weight")))
 
-    asked = materialise(_clues(topics, topic_words, weights, "ccm2_id"))
-    offered = attach(_clues(titled, project_words, weights, "project_id"), asked.select("clue").distinct(), "clue")
+    asked = materialise(_clues(topics, "ccm2_id", weights))
+    offered = attach(_clues(titled, "project_id", weights), asked.select("clue").distinct(), "clue")
     best_offers = top_per_key(offered, ["clue"], ["norm", "project_id"], count).select(
         "clue", "project_id", F.col("norm").alias("project_norm")
     )
@@ -43,31 +44,37 @@ def match_topics_to_projects(catalogue: DataFrame, projects: DataFrame, count: i
 
 def parent_agreement(matches: DataFrame, catalogue: DataFrame, projects: DataFrame, clusters: DataFrame) -> DataFrame:
     """One row: of the matches whose two parent clusters are known, the share in which they are equal."""
-    topics = with_cluster(catalogue, clusters, "parent_name").select("ccm2_id", F.col("parent_name").alias("topic_parent"))
+    topics = with_cluster(catalogue, clusters, "parent_name").selectExpr("ccm2_id", "parent_name AS topic_parent")
     agrees = (F.col("topic_parent") == F.col("parent_name")).cast("int")
-    judged = attach(matches.join(topics, "ccm2_id"), project_parents(projects, clusters), "project_id")
-    return judged.agg(F.count(agrees).alias("pairs_with_parents"), F.avg(agrees).alias("equal_parent_share"))
+    pairs = attach(matches.join(topics, "ccm2_id"), project_parents(projects, clusters), "project_id")
+    return pairs.agg(F.count(agrees).alias("pairs_with_parents"), F.avg(agrees).alias("equal_parent_share"))
 
 
-def _title_words(titles: DataFrame, key: str, title: str) -> DataFrame:
-    return titles.select(key, F.posexplode(F.array_distinct(words(F.col(title)))).alias("index", "word"))
+def _title_words(titles: DataFrame) -> DataFrame:
+    distinct_words = F.array_distinct(words(F.col("title")))
+    return titles.select("*", F.posexplode(distinct_words).alias("index", "word")).drop("title")
 
 
-def _clues(titles: DataFrame, title_words: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+def _clues(titles: DataFrame, key: str, weights: DataFrame) -> DataFrame:
     """Each title's clues, hashed, with their `weight`, and the title's `norm`.
 
     Every title also has the empty clue, of no weight, through which a topic fills its remaining places.
     """
     in_title = Window.partitionBy(key).orderBy("index")
-    weighted = attach(title_words, weights, "word").withColumns({
-        "norm": F.sqrt(F.sum("weight").over(in_title.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))),
-        "nearby": F.collect_list(F.struct("word", "weight")).over(in_title.rowsBetween(0, CLUE_SPAN)),
-    })
+    whole_title = in_title.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     word, other = F.col("word"), F.col("other")
-    clues = weighted.withColumn("other", F.explode("nearby")).select(
-        key,
-        F.xxhash64(F.least(word, other["word"]), F.greatest(word, other["word"])).alias("clue"),
-        (F.col("weight") + F.when(word == other["word"], 0).otherwise(other["weight"])).alias("weight"),
-        "norm",
+    clues = (
+        attach(_title_words(titles), weights, "word")
+        .withColumns({
+            "norm": F.sqrt(F.sum("weight").over(whole_title)),
+            "nearby": F.collect_list(F.struct(word, "weight")).over(in_title.rowsBetween(0, CLUE_SPAN)),
+        })
+        .withColumn("other", F.explode("nearby"))
+        .select(
+            key,
+            F.xxhash64(F.least(word, other["word"]), F.greatest(word, other["word"])).alias("clue"),
+            (F.col("weight") + F.when(word == other["word"], 0).otherwise(other["weight"])).alias("weight"),
+            "norm",
+        )
     )
-    return union_all([clues, titles.select(key, F.lit(0).alias("clue"), F.lit(0.0).alias("weight"), F.lit(1.0).alias("norm"))])
+    return clues.unionByName(titles.selectExpr(key, "0L AS clue", "0D AS weight", "1D AS norm"))

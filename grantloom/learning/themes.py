@@ -1,6 +1,6 @@
 """Research themes discovered in project titles."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ def assign_themes(projects: DataFrame, count: int = 12, iterations: int = 10, se
     titles = materialise(
         attach(occurrences, F.broadcast(numbered), "word")
         .groupBy("project_id")
-        .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.sort_array(F.collect_list("word")).alias("words"))
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.collect_list("word").alias("words"))
     )
     counts = np.random.default_rng(seed).gamma(10.0, size=(len(vocabulary), count))
     for _ in range(iterations):
@@ -79,7 +79,7 @@ def _vocabulary(occurrences: DataFrame, title_count: int) -> pa.Table:
     return chosen.append_column("number", pa.array(range(len(chosen)), pa.int32()))
 
 
-def _theme_weights(counts: np.ndarray):
+def _theme_weights(counts: np.ndarray) -> Callable[[pa.ListArray], np.ndarray]:
     """The function that gives, for titles as lists of word numbers, the probability of each theme."""
     log_shares = np.log(counts / counts.sum(axis=0))
 

@@ -35,23 +35,35 @@ def community_labels(members: DataFrame, iterations: int) -> DataFrame:
     members = members.where(F.col("size") > 1)
     labels = materialise(
         members.groupBy("organisation_id").agg(
-            F.sum(F.col("size") - 1).alias("weight"), F.max_by("project_id", F.struct("size", "project_id")).alias("community")
+            F.sum(F.col("size") - 1).alias("weight"),
+            F.max_by("project_id", F.struct("size", "project_id")).alias("community"),
         )
     )
     total_weight = labels.agg(F.sum("weight")).first()[0] or 1
     for _ in range(iterations):
         labelled = attach(members, labels, "organisation_id")
-        volumes = labels.groupBy("community").agg(F.sum("weight").alias("volume"))
-        presence = labelled.groupBy("project_id", "size", "community").agg(F.count("*").alias("present"))
-        excess = F.col("present") - F.col("volume") / total_weight * F.col("size")
-        sides = first_per_key(attach(presence, volumes, "community"), ["project_id"], [excess.desc(), "community"])
-
-        is_own = (F.col("community") == F.col("current")).cast("int")
-        gain = F.col("ties") - F.col("others_volume") / total_weight * F.col("weight")
-        options = (
-            attach(labelled.withColumnRenamed("community", "current"), sides.drop("size"), "project_id")
-            .groupBy("organisation_id", "weight", "community", (F.col("volume") - is_own * F.col("weight")).alias("others_volume"))
-            .agg(F.sum(F.col("present") - is_own).alias("ties"))
-        )
-        labels = materialise(first_per_key(options, ["organisation_id"], [gain.desc(), "community"]).select(*labels.columns))
+        labels = materialise(_best_moves(labelled, _project_sides(labelled, labels, total_weight), total_weight))
     return labels.select("organisation_id", "community")
+
+
+def _project_sides(labelled: DataFrame, labels: DataFrame, total_weight: int) -> DataFrame:
+    """Each project's community, with its members `present` there and its `volume`, the sum of its weights."""
+    volumes = labels.groupBy("community").agg(F.sum("weight").alias("volume"))
+    presence = labelled.groupBy("project_id", "size", "community").agg(F.count("*").alias("present"))
+    excess = F.col("present") - F.col("volume") / total_weight * F.col("size")
+    sides = first_per_key(attach(presence, volumes, "community"), ["project_id"], [excess.desc(), "community"])
+    return sides.drop("size")
+
+
+def _best_moves(labelled: DataFrame, sides: DataFrame, total_weight: int) -> DataFrame:
+    """The new labels. An organisation is left out of its own community when it weighs staying there."""
+    is_own = (F.col("community") == F.col("current")).cast("int")
+    gain = F.col("ties") - F.col("volume") / total_weight * F.col("weight")
+    options = (
+        attach(labelled.withColumnRenamed("community", "current"), sides, "project_id")
+        .withColumn("volume", F.col("volume") - is_own * F.col("weight"))
+        .groupBy("organisation_id", "weight", "community", "volume")
+        .agg(F.sum(F.col("present") - is_own).alias("ties"))
+    )
+    best = first_per_key(options, ["organisation_id"], [gain.desc(), "community"])
+    return best.select("organisation_id", "weight", "community")

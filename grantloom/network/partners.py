@@ -69,13 +69,13 @@ class Partnerships:
 
     def top_partners(self, count: int = 5) -> DataFrame:
         """Each organisation's most frequent partners, the lower id first among equals."""
-        order = [F.desc("shared_projects"), "partner_id"]
         candidates = self.pairs
         if self._giants:
             both = union_all([self.pairs, self._best_through_giants(count).withColumn("shared_projects", F.lit(0))])
             candidates = both.groupBy(*_PAIR).agg(F.max("shared_projects").alias("shared_projects"))
         shared = (F.col("shared_projects") + F.col("shared_giants")).alias("shared_projects")
-        best = top_per_key(self._with_shared_giants(candidates).select(*_PAIR, shared), ["organisation_id"], order, count)
+        scored = self._with_shared_giants(candidates).select(*_PAIR, shared)
+        best = top_per_key(scored, ["organisation_id"], [F.desc("shared_projects"), "partner_id"], count)
         return best.join(self.partner_counts(), "organisation_id").select(
             "organisation_id", "place", "partner_id", "shared_projects", "partner_count"
         )

@@ -10,7 +10,10 @@ from grantloom.operators.relational import attach, top_per_key, union_all, with_
 from grantloom.scratch import materialise
 
 _PAIR = ["organisation_id", "partner_id"]
+
+# Rankings are read in pages, and pages are counted out in runs, so that no row holds a long array.
 _PAGE_SIZE = 32
+_PAGES_PER_RUN = 4096
 
 
 def recommend_partners(participations: DataFrame, count: int = 5, pair_limit: int = PAIR_LIMIT) -> DataFrame:
@@ -30,7 +33,8 @@ def recommend_partners(participations: DataFrame, count: int = 5, pair_limit: in
     nearby = materialise(_best_strangers(in_communities, in_communities, partners, count))
     everyone = profiles.withColumn("community", F.lit(0))
     still_short = everyone.join(nearby.where(F.col("place") == count), "organisation_id", "left_anti")
-    offers = union_all([nearby.withColumn("score", F.col("score") + 1), _best_strangers(still_short, everyone, partners, count)])
+    elsewhere = _best_strangers(still_short, everyone, partners, count)
+    offers = union_all([nearby.withColumn("score", F.col("score") + 1), elsewhere])
     return _best(offers.groupBy(*_PAIR).agg(F.max("score").alias("score")), count)
 
 
@@ -60,14 +64,19 @@ def _best_strangers(askers: DataFrame, entries: DataFrame, partners: DataFrame,
         F.col("organisation_id").alias("partner_id"),
         "score",
     )
-    ranked_partners = attach(partners, askers.select("organisation_id", "community"), "organisation_id").join(
-        ranked, ["partner_id", "community"], "left_semi"
+    obstacles = (
+        attach(partners, askers.select("organisation_id", "community"), "organisation_id")
+        .join(ranked, ["partner_id", "community"], "left_semi")
+        .groupBy("organisation_id")
+        .agg(F.count("*").alias("obstacles"))
     )
     depth = F.coalesce("obstacles", F.lit(0)) + count
+    last_page = F.floor(depth / _PAGE_SIZE)
     candidates = (
         askers.drop("score")
-        .join(ranked_partners.groupBy("organisation_id").agg(F.count("*").alias("obstacles")), "organisation_id", "left")
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(depth / _PAGE_SIZE))))
+        .join(obstacles, "organisation_id", "left")
+        .withColumn("run", F.explode(F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_RUN))))
+        .withColumn("page", F.explode(F.sequence("run", F.least(last_page, F.col("run") + _PAGES_PER_RUN - 1))))
         .join(ranked, ["community", "page"])
         .where((F.col("position") <= depth) & ~F.arrays_overlap("giants", "their_giants"))
         .where(F.col("organisation_id") != F.col("partner_id"))

@@ -1,6 +1,12 @@
-"""Organisations that nearly always join the same projects."""
+"""Organisations that nearly always join the same projects.
 
-from pyspark.sql import Column, DataFrame
+This is an exact similarity join after Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection" (2008). Portfolios are ordered from the smallest consortium to the largest. Two similar
+portfolios must meet for the first time while both still have enough projects left, so a very large
+project, which comes last, pairs nobody up.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.network.membership import consortia
@@ -11,39 +17,13 @@ _SLACK = 1e-6
 
 
 def similar_organisations(participations: DataFrame, threshold: float = 0.5, min_projects: int = 3) -> DataFrame:
-    """All pairs whose project portfolios have a Jaccard similarity of at least `threshold`.
-
-    An exact similarity join after Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
-    (2008). Portfolios are ordered from the smallest consortium to the largest. Two similar portfolios meet
-    for the first time while both still have enough projects left, so a very large project, coming last,
-    pairs nobody up.
-    """
+    """All pairs whose project portfolios have a Jaccard similarity of at least `threshold`."""
     members = with_position(consortia(participations), ["organisation_id"], ["size", "project_id"])
-    portfolios = members.groupBy("organisation_id").agg(F.count("*").alias("projects"))
-    entries = attach(members.where(F.col("size") > 1), portfolios.where(F.col("projects") >= min_projects), "organisation_id")
-    entries = entries.select("project_id", "organisation_id", "projects", (F.col("projects") - F.col("position")).alias("left"))
-
-    def side(name: str, share_left: float) -> DataFrame:
-        early = entries.where(F.col("left") + _SLACK >= F.col("projects") * share_left)
-        return early.toDF("project_id", name, f"{name}_projects", f"{name}_left")
-
-    def rank(name: str) -> Column:
-        return F.struct(F.col(f"{name}_projects").alias("projects"), F.col(name).alias("id"))
-
-    both_sizes = F.col("smaller_projects") + F.col("larger_projects")
-    overlap_share = threshold / (1 + threshold)
-    candidates = (
-        side("smaller", 2 * overlap_share)
-        .join(side("larger", threshold), "project_id")
-        .where(rank("smaller") < rank("larger"))
-        .where(F.least("smaller_left", "larger_left") + _SLACK >= both_sizes * overlap_share)
-        .select("smaller", "larger", both_sizes.alias("both_sizes"))
-        .distinct()
-    )
-    shared = F.col("shared_projects")
+    portfolios, shared = members.select("organisation_id", "project_id"), F.col("shared_projects")
     return (
-        candidates.join(members.select(F.col("organisation_id").alias("smaller"), "project_id"), "smaller")
-        .join(members.select(F.col("organisation_id").alias("larger"), "project_id"), ["larger", "project_id"], "left_semi")
+        _candidates(members, threshold, min_projects)
+        .join(portfolios.toDF("smaller", "project_id"), "smaller")
+        .join(portfolios.toDF("larger", "project_id"), ["larger", "project_id"], "left_semi")
         .groupBy("smaller", "larger", "both_sizes")
         .agg(F.count("*").alias("shared_projects"))
         .select(
@@ -54,3 +34,29 @@ def similar_organisations(participations: DataFrame, threshold: float = 0.5, min
         )
         .where(F.col("similarity") >= threshold)
     )
+
+
+def _candidates(members: DataFrame, threshold: float, min_projects: int) -> DataFrame:
+    """The pairs, of a `smaller` and a `larger` portfolio, that meet early enough to be similar."""
+    sizes = members.groupBy("organisation_id").agg(F.count("*").alias("projects"))
+    entries = (
+        attach(members.where(F.col("size") > 1), sizes, "organisation_id")
+        .where(F.col("projects") >= min_projects)
+        .select("project_id", "organisation_id", "projects", (F.col("projects") - F.col("position")).alias("left"))
+    )
+
+    def early_entries(side: str, share_left: float) -> DataFrame:
+        early = entries.where(F.col("left") + _SLACK >= F.col("projects") * share_left)
+        return early.toDF("project_id", side, f"{side}_projects", f"{side}_left")
+
+    # Similar portfolios share at least this part of their two sizes added up.
+    overlap_share = threshold / (1 + threshold)
+    both_sizes = F.col("smaller_projects") + F.col("larger_projects")
+    return (
+        early_entries("smaller", 2 * overlap_share)
+        .join(early_entries("larger", threshold), "project_id")
+        .where(F.array("smaller_projects", "smaller") < F.array("larger_projects", "larger"))
+        .where(F.least("smaller_left", "larger_left") + _SLACK >= both_sizes * overlap_share)
+        .select("smaller", "larger", both_sizes.alias("both_sizes"))
+        .distinct()
+    )

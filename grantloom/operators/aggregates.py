@@ -55,7 +55,11 @@ def programme_pivot(
             F.count_if(in_scope & (amount > 0)).alias(funded),
             F.sum(F.when(in_scope, amount)).alias(funding),
         ]
-        per_key += [F.count_if(projects).alias(projects), F.sum(funded).alias(funded), money_sum(funding).alias(funding)]
+        per_key += [
+            F.count_if(projects).alias(projects),
+            F.sum(funded).alias(funded),
+            money_sum(funding).alias(funding),
+        ]
     return participations.groupBy(*keys, "project_id").agg(*per_project).groupBy(*keys).agg(*per_key)
 
 

@@ -22,7 +22,9 @@ def organisation_identity_groups(participations: DataFrame) -> DataFrame:
         .join(roots, "organisation_id", "left")
         .select("organisation_id", F.coalesce("root_id", "organisation_id").alias("group_id"), "funding")
     )
-    groups = labelled.groupBy("group_id").agg(F.count("*").alias("group_size"), money_sum("funding").alias("group_funding"))
+    groups = labelled.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), money_sum("funding").alias("group_funding")
+    )
     return attach(labelled.drop("funding"), groups, "group_id")
 
 
@@ -32,8 +34,8 @@ def match_missing_ids(participations: DataFrame) -> DataFrame:
     Only the closest count: `distance` is 0 or 1, and `matched_id` is the lowest id at that distance.
     """
     names = _known_names(participations)
-    known, wanted = names.where(F.col("organisation_id").isNotNull()), names.where(F.col("organisation_id").isNull())
-    wanted = wanted.select(*_NAME)
+    known = names.where(F.col("organisation_id").isNotNull())
+    wanted = names.where(F.col("organisation_id").isNull()).select(*_NAME)
     candidates = union_all([
         attach(known, wanted, _NAME, "left_semi").withColumn("distance", F.lit(0)),
         _one_edit_away(wanted.join(known.select(*_NAME).distinct(), _NAME, "left_anti"), known),
@@ -62,19 +64,8 @@ def _one_edit_away(wanted: DataFrame, known: DataFrame) -> DataFrame:
     Two such names agree on the text before and after a gap of at most one character. Joining on hashes of
     those gaps finds every match without comparing names that merely look alike.
     """
-
-    def gaps(names: DataFrame, label: str) -> DataFrame:
-        name, start = F.col("name"), F.col("start")
-        keys = [F.xxhash64("country", start, F.left(name, start), F.substr(name, start + width + 1)) for width in (0, 1)]
-        starts = names.withColumns({label: _fingerprint(), "start": F.explode(F.sequence(F.lit(0), F.length(name)))})
-        return starts.select(label, F.explode(F.array(*keys)).alias("gap"))
-
-    pairs = (
-        gaps(spread(known.select(*_NAME).distinct()), "known")
-        .join(gaps(wanted, "wanted"), "gap")
-        .select("known", "wanted")
-        .distinct()
-    )
+    known_gaps = _gaps(spread(known.select(*_NAME).distinct()), "known")
+    pairs = known_gaps.join(_gaps(wanted, "wanted"), "gap").select("known", "wanted").distinct()
     return (
         known.select(_fingerprint().alias("known"), "country", F.col("name").alias("known_name"), "organisation_id")
         .join(pairs, "known")
@@ -84,6 +75,18 @@ def _one_edit_away(wanted: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _gaps(names: DataFrame, label: str) -> DataFrame:
+    """For each name, under its fingerprint, a hash of what surrounds every gap of no or one character."""
+    start = F.col("start")
+    before = F.left("name", start)
+    hashes = [F.xxhash64("country", start, before, F.substr("name", start + width + 1)) for width in (0, 1)]
+    return (
+        names.withColumn(label, _fingerprint())
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("name"))))
+        .select(label, F.explode(F.array(*hashes)).alias("gap"))
+    )
+
+
 def _fingerprint() -> Column:
     """Stands in for a name, which may be very long, until a match is verified."""
     return F.xxhash64(*_NAME)

@@ -59,5 +59,8 @@ def _footprints(participations: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("country")).alias("countries"))
         .select("is_project", "countries", F.posexplode("countries").alias("index", "country"))
         .groupBy("country", F.slice("countries", 1, F.col("index")).alias("earlier_countries"))
-        .agg(F.count_if("is_project").alias("project_count"), F.count_if(~F.col("is_project")).alias("organisation_count"))
+        .agg(
+            F.count_if("is_project").alias("project_count"),
+            F.count_if(~F.col("is_project")).alias("organisation_count"),
+        )
     )

@@ -70,22 +70,24 @@ def last_downloads(usable: DataFrame, _log: DataFrame) -> DataFrame:
 
 def release_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Organisations that joined or left a project between two releases, or whose rows or money moved."""
-    sides = {"old": F.col("is_old"), "new": ~F.col("is_old")}
+    is_old, keys = F.col("is_old"), ["source_id", "project_id", "organisation_id"]
+
+    def funding(on_side: Column) -> Column:
+        return F.when(F.bool_or(on_side), money_sum(F.when(on_side, F.col("ec_contribution"))))
+
     change_type = (
         F.when(F.col("old_rows") == 0, "added")
         .when(F.col("new_rows") == 0, "removed")
         .when((F.col("old_rows") != F.col("new_rows")) | (F.col("old_funding") != F.col("new_funding")), "changed")
     )
-    keys = ["source_id", "project_id", "organisation_id"]
     return (
         union_all([before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))])
         .groupBy(*keys)
         .agg(
-            *(F.count_if(on_side).alias(f"{side}_rows") for side, on_side in sides.items()),
-            *(
-                F.when(F.bool_or(on_side), money_sum(F.when(on_side, F.col("ec_contribution")))).alias(f"{side}_funding")
-                for side, on_side in sides.items()
-            ),
+            F.count_if(is_old).alias("old_rows"),
+            F.count_if(~is_old).alias("new_rows"),
+            funding(is_old).alias("old_funding"),
+            funding(~is_old).alias("new_funding"),
         )
         .select(*keys, change_type.alias("change_type"), "old_rows", "new_rows", "old_funding", "new_funding")
         .where(F.col("change_type").isNotNull())
@@ -93,7 +95,7 @@ def release_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def source_summary(participations: DataFrame, projects: DataFrame, log: DataFrame, rejected: DataFrame) -> DataFrame:
-    """What each source holds: archive, version, rows and funding. Sources with only `rejected` archives hold nothing."""
+    """Each source's archive, version, rows and funding, including sources with only `rejected` archives."""
     parts = union_all([
         source_versions(log).select("source_id", "check_id", "stored_version"),
         participations.select("source_id", F.lit(True).alias("is_participation"), "ec_contribution"),

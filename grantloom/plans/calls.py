@@ -39,12 +39,14 @@ def replay_archived_feed(spark: SparkSession, data_dir: str, output: str | None
     """Archive the raw feed, then rebuild every poll's catalogue from the archive alone."""
     tables, archive = Tables(spark, data_dir), FeedArchive(spark, output or new_folder(spark, "feed-archive"))
     archive.save(page_topics(parse_pages(tables["feed_documents"])), catalogues.list_polls(tables["feed_documents"]))
-    return published_columns(catalogue.poll_catalogues(archive.topics()), tables["call_clusters"], before=("polled_at",))
+    replayed = catalogue.poll_catalogues(archive.topics())
+    return published_columns(replayed, tables["call_clusters"], before=("polled_at",))
 
 
 def catalogue_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one snapshot of the catalogue per day with a poll, and return them all."""
-    tables, snapshots = Tables(spark, data_dir), catalogues.snapshot_table(spark, output or new_folder(spark, "snapshots"))
+    tables = Tables(spark, data_dir)
+    snapshots = catalogues.snapshot_table(spark, output or new_folder(spark, "snapshots"))
     catalogues.snapshot_polls(tables["feed_topics"], tables["call_clusters"], snapshots)
     return snapshots.read()
 
@@ -79,7 +81,9 @@ def publish_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.publish_decisions(Tables(spark, data_dir)["feed_topics"])
 
 
-def compare_file_choice(spark: SparkSession, data_dir: str, explicit_name: str = "HE_calls_2025-04-08.xlsx") -> DataFrame:
+def compare_file_choice(
+    spark: SparkSession, data_dir: str, explicit_name: str = "HE_calls_2025-04-08.xlsx"
+) -> DataFrame:
     """Each working folder's newest saved catalogue, and the file that an explicit name would pick."""
     return changes.compare_file_choice(Tables(spark, data_dir)["catalogue_files"], explicit_name).select(
         "folder",
@@ -115,7 +119,8 @@ def calls_update_job(
 def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projects, organisations and money that each call led to, and the wait until signature."""
     tables = Tables(spark, data_dir)
-    return outcomes.call_outcomes(catalogue.calls_catalogue(tables["feed_topics"]), tables["projects"], tables.curated())
+    current = catalogue.calls_catalogue(tables["feed_topics"])
+    return outcomes.call_outcomes(current, tables["projects"], tables.curated())
 
 
 def new_topic_leads(spark: SparkSession, data_dir: str, tokens: Sequence[str] = HOME_REGION) -> DataFrame:

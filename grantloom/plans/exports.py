@@ -50,8 +50,8 @@ def ingest_project_exports(spark: SparkSession, data_dir: str, output: str | Non
 
 def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archive's two workbooks are there, readable and laid out as expected."""
-    decoded = exports.decode_exports(Tables(spark, data_dir)["export_archives"].select("check_id", "programme", "content"))
-    return exports.schema_drift(decoded).select(
+    archives = Tables(spark, data_dir)["export_archives"].select("check_id", "programme", "content")
+    return exports.schema_drift(exports.decode_exports(archives)).select(
         "check_id", "workbook", "programme", "status", "data_rows", "missing_headers", "extra_headers"
     )
 

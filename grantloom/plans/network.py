@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.jobs.models import publish_with_report
-from grantloom.network import centrality, communities, components, distance, recommendations, similarity
+from grantloom.network import communities, components, core, distance, pagerank, reach, recommendations, similarity
 from grantloom.network.membership import consortia
 from grantloom.network.partners import Partnerships
 from grantloom.schemas import PROGRAMMES
@@ -24,17 +24,17 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organisation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each organisation is among its partners."""
-    return centrality.organisation_pagerank(Tables(spark, data_dir)["participations"])
+    return pagerank.organisation_pagerank(Tables(spark, data_dir)["participations"])
 
 
 def approx_partner_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many organisations each one reaches through its partners and theirs."""
-    return centrality.approx_partner_reach(Tables(spark, data_dir)["participations"])
+    return reach.approx_partner_reach(Tables(spark, data_dir)["participations"])
 
 
 def collaboration_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core of organisations that each work with at least 20 others of that core."""
-    return centrality.collaboration_core(Tables(spark, data_dir)["participations"])
+    return core.collaboration_core(Tables(spark, data_dir)["participations"])
 
 
 def partner_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,5 +5,6 @@ SELECT calendar_year, month_start,
        month(month_start) = 1 AS year_divider, axis_start, axis_end
 FROM (
     SELECT *, axis_start + unnest(generate_series(0, axis_end - axis_start))::INTEGER AS month_start
-    FROM (SELECT calendar_year, min(open_date) AS axis_start, max(close_date) AS axis_end FROM call_calendar GROUP BY 1))
+    FROM (SELECT calendar_year, min(open_date) AS axis_start, max(close_date) AS axis_end
+          FROM call_calendar GROUP BY 1))
 WHERE day(month_start) = 1

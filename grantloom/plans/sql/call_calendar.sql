@@ -1,7 +1,7 @@
 -- uses: current_catalogue, current_calls
 SELECT calendar_year,
-       row_number() OVER (PARTITION BY calendar_year ORDER BY parent_name DESC NULLS FIRST, call_id DESC NULLS FIRST) - 1
-           AS position,
+       row_number() OVER (
+           PARTITION BY calendar_year ORDER BY parent_name DESC NULLS FIRST, call_id DESC NULLS FIRST) - 1 AS position,
        current_calls.* EXCLUDE (polled_at, row_id)
 FROM current_calls
 JOIN (SELECT DISTINCT call_year AS calendar_year FROM current_catalogue)

@@ -7,7 +7,8 @@ WITH candidates AS (
       ON a.country = b.country AND abs(length(a.name) - length(b.name)) <= 1
     WHERE CASE WHEN levenshtein(a.name, b.name) <= 4 THEN list_bool_or([
         left(a.name, i) = left(b.name, i)
-            AND list_has_any([substr(a.name, i + 1), substr(a.name, i + 2)], [substr(b.name, i + 1), substr(b.name, i + 2)])
+            AND list_has_any([substr(a.name, i + 1), substr(a.name, i + 2)],
+                             [substr(b.name, i + 1), substr(b.name, i + 2)])
         FOR i IN generate_series(0, length(a.name))]) END
     QUALIFY distance = min(distance) OVER (PARTITION BY a.row_id))
 SELECT row_id, min(c.organisation_id) AS matched_id, min(distance) AS distance,

@@ -9,7 +9,8 @@ lists AS (
     GROUP BY project_acronym),
 money AS (
     SELECT project_id, sum(greatest(ec_contribution, 0)) AS total_ec_contribution,
-           sum(greatest(ec_contribution, 0)) FILTER (row_id IN (SELECT row_id FROM home_region)) AS country_ec_contribution
+           sum(greatest(ec_contribution, 0)) FILTER (row_id IN (SELECT row_id FROM home_region))
+               AS country_ec_contribution
     FROM curated
     GROUP BY project_id)
 SELECT shown.*, title, ec_signature_date, start_date, end_date, funding_scheme AS type_of_action, sub_call,

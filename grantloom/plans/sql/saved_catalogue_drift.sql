@@ -1,6 +1,7 @@
 -- uses: compare_file_choice, catalogues, current_catalogue
 WITH kept AS (
-    SELECT old.polled_at, old.close_date IS DISTINCT FROM now.close_date OR old.s2_date IS DISTINCT FROM now.s2_date AS moved
+    SELECT old.polled_at,
+           old.close_date IS DISTINCT FROM now.close_date OR old.s2_date IS DISTINCT FROM now.s2_date AS moved
     FROM catalogues old JOIN current_catalogue now ON old.ccm2_id IS NOT DISTINCT FROM now.ccm2_id),
 saved AS (
     SELECT folder, file_name, polled_at

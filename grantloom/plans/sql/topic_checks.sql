@@ -3,7 +3,8 @@ SELECT row_id, issue, polled_at, ccm2_id
 FROM (
     SELECT row_id, l.polled_at, l.ccm2_id, unnest([
         if(l.ccm2_id IS NULL, 'missing_id', NULL),
-        if(l.ccm2_id IS NOT NULL AND row_id > min(row_id) OVER (PARTITION BY l.polled_at, l.ccm2_id), 'repeated_id', NULL),
+        if(l.ccm2_id IS NOT NULL AND row_id > min(row_id) OVER (PARTITION BY l.polled_at, l.ccm2_id),
+           'repeated_id', NULL),
         if(programme_division[2].abbreviation IS NULL, 'one_division', NULL),
         if(coalesce(len(topic_actions), 0) = 0, 'no_action', NULL),
         if(len(topic_actions) > 1, 'several_actions', NULL),

@@ -56,5 +56,7 @@ def stream_country_totals(spark: SparkSession, data_dir: str, output: str | None
 def stream_request_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer each arriving report request once with its countries' totals; invalid ones are set aside."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "request-answers")
-    lookups = tables["countries"], tables["country_sets"]
-    return reports.stream_request_answers(tables.stream("report_requests"), tables.curated(), *lookups, output).catch_up()
+    job = reports.stream_request_answers(
+        tables.stream("report_requests"), tables.curated(), tables["countries"], tables["country_sets"], output
+    )
+    return job.catch_up()

@@ -1,9 +1,12 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
+"""The Spark session: settings that suit these jobs, and running independent actions on it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These affect only speed and memory; results are the same in any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,3 +28,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("grantloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that one's last tasks do not leave the cluster idle.
+
+    All of them end before their results are returned or the first error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -7,19 +7,24 @@ and nothing is ever deleted. One job at a time may write to a folder.
 """
 
 import json
+import re
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grantloom.filesystem import HadoopPath
 from grantloom.operators.relational import union_all
+from grantloom.session import concurrently
 from grantloom.sinks.formats import read_files, write_files
 
+# Tables that grow by appending merge their small parts when they have this many.
+MAX_PARTS = 16
+
 _MANIFESTS = "_commits"
+_SUBFOLDER = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}")
 
 
 class OutputFolder:
@@ -53,50 +58,54 @@ class OutputFolder:
         table = self._table(name)
         return [self._read(table, [location]) for location in self._locations(table)]
 
+    def large_parts(self, name: str) -> int:
+        """How many of a table's oldest parts are not worth rewriting, as each outweighs all later ones."""
+        sizes = [HadoopPath(self.spark, location).size() for location in self.locations(name)]
+        return next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(sizes) - 1)
+
     def commit(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        tables: Mapping[str, DataFrame | None],
         *,
-        drop: Sequence[str] = (),
+        keep_parts: int | None = 0,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         note: Mapping | None = None,
     ) -> None:
         """Write the tables side by side, then make them, and the changes to the note, visible together.
 
-        Each table is divided by those columns of `partition_by` that it has. Tables in `drop` are no
-        longer listed afterwards, unless this commit writes them.
+        New rows replace all but the `keep_parts` oldest parts of their table; None keeps all parts, and so
+        appends. A table given as None is taken off the list. Each table is divided by those columns of
+        `partition_by` that it has.
         """
-        manifest, append = self._manifest(), append or {}
+        manifest = self._manifest()
         number = manifest["number"] + 1
         subfolder = f"v{number:06d}-{uuid4().hex[:8]}"
 
-        @inheritable_thread_target(self.spark)
-        def write(name: str, rows: DataFrame) -> tuple[str, dict]:
+        def write(name: str, rows: DataFrame) -> dict:
             columns = [column for column in partition_by if column in rows.columns]
             write_files(rows, f"{self.path}/{subfolder}/{name}", file_format, columns)
-            kept = manifest["tables"][name]["parts"] if name in append and name in manifest["tables"] else []
+            kept = manifest["tables"].get(name, {}).get("parts", [])[:keep_parts]
             layout = {"format": file_format, "partition_by": columns, "schema": rows.schema.jsonValue()}
-            return name, {"parts": [*kept, f"{subfolder}/{name}"], **layout}
-
-        changed = {**(replace or {}), **append}
-        with ThreadPoolExecutor() as pool:
-            written = dict(pool.map(write, changed.keys(), changed.values()))
-        tables = {name: table for name, table in manifest["tables"].items() if name not in drop} | written
-        text = json.dumps({"number": number, "note": {**manifest["note"], **(note or {})}, "tables": tables})
-        HadoopPath(self.spark, f"{self.path}/{_MANIFESTS}/{number:012d}.json").create_text(text)
+            return {"parts": [*kept, f"{subfolder}/{name}"], **layout}
+
+        given = {name: rows for name, rows in tables.items() if rows is not None}
+        written = concurrently(self.spark, *(partial(write, name, rows) for name, rows in given.items()))
+        untouched = {name: table for name, table in manifest["tables"].items() if name not in tables}
+        successor = {
+            "number": number,
+            "note": {**manifest["note"], **(note or {})},
+            "tables": untouched | dict(zip(given, written)),
+        }
+        HadoopPath(self.spark, f"{self.path}/{_MANIFESTS}/{number:012d}.json").create_text(json.dumps(successor))
 
     def superseded(self) -> list[str]:
         """Subfolders of finished or abandoned commits that no table uses, for a retention policy to expire."""
         manifest = self._manifest()
         used = {part.split("/")[0] for table in manifest["tables"].values() for part in table["parts"]}
-        numbers = {name: name.removeprefix("v").split("-")[0] for name in HadoopPath(self.spark, self.path).names()}
-        return [
-            f"{self.path}/{name}"
-            for name, number in numbers.items()
-            if name.startswith("v") and number.isdigit() and int(number) <= manifest["number"] and name not in used
-        ]
+        found = filter(None, map(_SUBFOLDER.fullmatch, HadoopPath(self.spark, self.path).names()))
+        finished = [match[0] for match in found if int(match["number"]) <= manifest["number"]]
+        return [f"{self.path}/{name}" for name in finished if name not in used]
 
     def _manifest(self) -> dict:
         folder = f"{self.path}/{_MANIFESTS}"

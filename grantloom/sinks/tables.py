@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantloom.operators.relational import empty_table, first_per_key, join_null_safe, union_all
-from grantloom.sinks.folder import OutputFolder
+from grantloom.sinks.folder import MAX_PARTS, OutputFolder
 
 _ROWS = "rows"
 
@@ -15,15 +15,14 @@ _ROWS = "rows"
 class KeyedTable:
     """One row per key, null being a key too. The table is empty until it is first written.
 
-    An upsert writes only its own rows, and reading prefers the latest. Every `max_parts` upserts the
-    parts are rewritten as one, which keeps reads fast.
+    An upsert writes only its own rows, and reading prefers the latest. When there are too many
+    parts, the small ones are rewritten as one, which keeps reads fast.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str, max_parts: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str):
         self.folder = OutputFolder(spark, path)
         self._keys = keys
         self._schema = schema
-        self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         if not self.folder.locations(_ROWS):
@@ -32,10 +31,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, note: Mapping | None = None) -> None:
         """Insert or replace `rows`, which have each key at most once. Repeating an upsert changes nothing."""
-        if len(self.folder.locations(_ROWS)) < self._max_parts:
-            self.folder.commit(append={_ROWS: rows}, note=note)
-        else:
-            self.folder.commit({_ROWS: self._newest([*self.folder.read_parts(_ROWS), rows])}, note=note)
+        keep_parts = None
+        if len(self.folder.locations(_ROWS)) >= MAX_PARTS:
+            keep_parts = self.folder.large_parts(_ROWS)
+            rows = self._newest([*self.folder.read_parts(_ROWS)[keep_parts:], rows])
+        self.folder.commit({_ROWS: rows}, keep_parts=keep_parts, note=note)
 
     def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that agree with some of `rows` in `columns`. A small batch needs no shuffle of the table."""
@@ -70,7 +70,11 @@ class PartitionedTable:
         """Make `rows` the whole content of the partitions `values`, and leave the others alone."""
         owners = self._owners() | dict.fromkeys(map(str, values), len(self.folder.locations(_ROWS)))
         self.folder.commit(
-            append={_ROWS: rows}, partition_by=[self._column], file_format=self._file_format, note={"owners": owners}
+            {_ROWS: rows},
+            keep_parts=None,
+            partition_by=[self._column],
+            file_format=self._file_format,
+            note={"owners": owners},
         )
 
     def read(self) -> DataFrame:

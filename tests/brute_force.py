@@ -39,8 +39,8 @@ def archive_members(content: bytes) -> dict[str, tuple[str, int, bytes]] | None:
         archive = ZipFile(BytesIO(content))
     except BadZipFile:
         return None
-    files = [(entry.filename, n, archive.read(entry)) for n, entry in enumerate(archive.infolist()) if not entry.is_dir()]
-    return {file[0].split("/")[-1]: file for file in files}
+    entries = [(entry.filename, index, archive.read(entry)) for index, entry in enumerate(archive.infolist())]
+    return {entry[0].split("/")[-1]: entry for entry in entries if not entry[0].endswith("/")}
 
 
 def sheet(content: bytes, layout: Layout) -> tuple[str, dict[int, dict[str, tuple[str, bool]]]]:
@@ -58,7 +58,8 @@ def sheet(content: bytes, layout: Layout) -> tuple[str, dict[int, dict[str, tupl
     def text_in(node, tag: str) -> str:
         return "".join(child.data for element in node.getElementsByTagName(tag) for child in element.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("workbook.xml.rels", "Relationship")}
+    links = elements("workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     first = targets[elements("workbook.xml", "sheet")[0].getAttribute("r:id")].split("/")[-1]
     strings, rows = [text_in(item, "t") for item in elements("sharedStrings.xml", "si")], defaultdict(dict)
     for cell in elements(first, "c"):
@@ -79,9 +80,12 @@ def typed(text: str | None, is_numeric: bool, data_type: str):
     if data_type == AMOUNT:
         return amount(text)
     if data_type != "date":
-        return int(number(text)) if number(text) is not None and number(text) % 1 == 0 and number(text) < 2**63 else None
+        value = number(text)
+        return int(value) if value is not None and value % 1 == 0 and value < 2**63 else None
+    if is_numeric:
+        return date(1899, 12, 30) + timedelta(int(float(text)))
     try:
-        return date(1899, 12, 30) + timedelta(int(float(text))) if is_numeric else datetime.strptime(text, "%Y-%m-%d").date()
+        return datetime.strptime(text, "%Y-%m-%d").date()
     except ValueError:
         return None
 
@@ -89,12 +93,13 @@ def typed(text: str | None, is_numeric: bool, data_type: str):
 def export_rows(archive: dict, layout: Layout) -> list[dict]:
     _, rows = sheet(archive["content"], layout)
     letters = {text: column for column, (text, _) in rows.pop(1, {}).items()}
-    return [
-        {name: archive[name] for name in ("check_id", "source_id", "programme")}
-        | {"sheet_row": row_number}
-        | {name: typed(*cells.get(letters.get(header), (None, False)), kind) for header, (name, kind) in layout.columns.items()}
-        for row_number, cells in rows.items()
-    ]
+    decoded = []
+    for row_number, cells in rows.items():
+        row = {name: archive[name] for name in ("check_id", "source_id", "programme")} | {"sheet_row": row_number}
+        for header, (name, data_type) in layout.columns.items():
+            row[name] = typed(*cells.get(letters.get(header), (None, False)), data_type)
+        decoded.append(row)
+    return decoded
 
 
 def published_at(rss: str | None) -> datetime | None:
@@ -131,7 +136,8 @@ def refreshed(data_dir: str, force: bool = False) -> dict:
     for name, layout in zip(("participations", "projects"), EXPORT_SHEETS):
         kept = [row | {"check_id": None} for row in load(data_dir, name) if row["source_id"] not in loaded]
         for row in kept:
-            row.update({money: amount(row[money]) for money in MONEY_COLUMNS if money in row}, position=row.pop("row_id"))
+            row.update({money: amount(row[money]) for money in MONEY_COLUMNS if money in row})
+            row["position"] = row.pop("row_id")
         fresh = [row for archive in loaded.values() for row in export_rows(archive, layout)]
         for row in fresh:
             row["position"] = row.pop("sheet_row")
@@ -149,7 +155,8 @@ def feed_topics(data_dir: str) -> list[dict]:
             continue
         for position, entry in enumerate(listed):
             values = {name: entry.get(key) for key, name in FEED_KEYS.items()}
-            topics.append({"doc_id": document["doc_id"], "position": position, "polled_at": document["polled_at"]} | values)
+            place = {"doc_id": document["doc_id"], "position": position, "polled_at": document["polled_at"]}
+            topics.append(place | values)
     return topics
 
 

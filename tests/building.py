@@ -1,8 +1,7 @@
 """Builders of test input. All names, feeds and damaged files here are made up for the tests."""
 
 import json
-import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from io import BytesIO
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -14,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grantloom.schemas import TABLES
-from grantloom.sources.exports import ORGANISATION_SHEET, PROJECT_SHEET
 from grantloom.sources.topic_feed import FEED_KEYS
 
 LOOKUPS = {
@@ -40,6 +38,7 @@ LOOKUPS = {
 
 _REQUIRED = {"source_id": 1, "programme": "HORIZON"}
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
 _KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -102,8 +101,11 @@ def workbook_from_xml(sheet_rows: str, shared_items: str = "") -> bytes:
     """A workbook whose first sheet is stored second, behind a sheet of notes."""
 
     def links(*targets: tuple[str, str]) -> str:
-        listed = (f'<Relationship Id="r{n}" Type="{_KINDS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(listed)}</Relationships>'
+        listed = "".join(
+            f'<Relationship Id="r{index}" Type="{_KINDS}/{kind}" Target="{path}"/>'
+            for index, (kind, path) in enumerate(targets)
+        )
+        return f'<Relationships xmlns="{_LINKS}">{listed}</Relationships>'
 
     def sheet(rows: str) -> str:
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
@@ -140,137 +142,6 @@ def workbook(*rows: list) -> bytes:
 
 def export(*project_ids: int) -> bytes:
     """A sound archive with one funded New Zealand participation in each of the projects."""
-    return zipped({
-        "xlsx/organization.xlsx": workbook(["projectID", "country", "ecContribution"], *([n, "NZ", 10] for n in project_ids)),
-        "xlsx/project.xlsx": workbook(["id"], *([n] for n in project_ids)),
-    })
-
-
-def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """Small tables drawn from so few values that nulls, ties, repeats and dangling ids are everywhere."""
-    rng = random.Random(seed)
-
-    def pick(*values):
-        return rng.choice(values)
-
-    def maybe(*values):
-        return None if rng.random() < 0.12 else rng.choice(values)
-
-    programmes = ("FP7", "H2020", "HORIZON")
-    countries = ("NZ", "NZ", "UK", "UK", "DE", "DE", "FR", "FJ", "WS", "GB", "nz", "uk", "NZ ", "EL", "NA", "")
-    amounts = ("100", "100", "2500.5", " 40 ", "0", "-20", "-2.005", "0.004", ".75", "1.5E5", "12,50", "NaN", "", "1e30")
-    names = ("Uni A", " uni  a", "Uni\nB", "Uni Ab", "Unia", "Lab Öst", "lab ost", "Школа", "ШКОЛЫ", '"Q", Ltd', " ", "X")
-    calls = [f"HORIZON-{code}-{year}{tail}" for code in ("CL5", "RAIL", "HLTH", "cl5") for year in (2024, 2025) for tail in ("", "-01", "-é")]
-    calls += ["H2020-AB-2019-1", "HORIZON-NOYEAR", "HORIZON-JU-SNS-2024-2026-02", ""]
-    days = [date(2019, 12, 31), date(2020, 1, 1), date(2020, 2, 29), date(2020, 3, 31), date(2023, 7, 15)]
-    instants = [epoch_ms(day) + shift for day in ("2024-11-01", "2025-01-01", "2025-01-08", "2025-04-09", "2026-02-01") for shift in (-1, 0)]
-    titles = ("Solar power storage", "Rail power lines", "Care for rare diseases", "Rare solar storms", "", "?!")
-
-    def participation() -> dict:
-        organisation = maybe(1, 1, 1, *range(1, 60))
-        return {
-            "source_id": pick(*range(1, 9)), "programme": pick(*programmes),
-            "project_id": maybe(*[1] * 24, *range(1, 90)), "project_acronym": maybe("A", "a", "", *map(str, range(60))),
-            "organisation_id": organisation, "org_name": maybe(*names, *[f"Body {organisation}"] * 20 * bool(organisation)),
-            "short_name": maybe("U", ""), "country": maybe(*countries), "activity_type": maybe("HES", "PRC", "REC"),
-            "sme": maybe("true", "false", "True"), "partner_order": maybe(1, 2),
-            "partner_role": maybe("coordinator", "participant"), "ec_contribution": maybe(*amounts),
-            "net_ec_contribution": maybe("1", "1", "1", "n/a"), "total_cost": maybe(*amounts[:10]),
-        }
-
-    def project() -> dict:
-        dates = {name: maybe(*days) for name in ("ec_signature_date", "start_date", "end_date")}
-        return dates | {
-            "source_id": pick(*range(2, 10)), "programme": pick(*programmes), "project_id": maybe(*range(1, 95)),
-            "title": maybe(*titles), "funding_scheme": maybe("RIA", "CSA"), "sub_call": maybe(*calls),
-        }
-
-    def listing(polled_at: datetime) -> dict:
-        def coded(*codes: str) -> dict | None:
-            return maybe({"abbreviation": maybe(*codes)})
-
-        def division() -> dict | None:
-            code = maybe("HORIZON.2.5", "HORIZON.2.5", "HORIZON.2.5.1", "x HORIZON-2", "HORIZON.1.2")
-            return maybe({"abbreviation": code, "description": maybe("Power", "Énergie")})
-
-        ccm2_id = maybe(*range(1, 20 + 2 * polled_at.day))
-        if rng.random() < 0.5:
-            return topic(ccm2_id, polled_at)
-        return {
-            "polled_at": polled_at, "ccm2_id": ccm2_id, "topic_identifier": maybe("T-1", "t-1", "T-Ü"),
-            "title": maybe(*titles), "call_identifier": maybe(*calls), "call_title": maybe('Call "x"\n'),
-            "planned_opening_ms": maybe(*instants[:6]), "publication_ms": maybe(-1, *instants),
-            "deadlines_ms": maybe([maybe(*instants[2:]) for _ in range(pick(0, 1, 1, 2, 2, 3))]),
-            "programme_division": maybe([division() for _ in range(pick(0, 1, 1, 2, 2, 2, 2, 3))]),
-            "topic_actions": maybe([coded("RIA", "IA") for _ in range(pick(0, 1, 1, 2))]),
-            "status": coded("Open", "Forthcoming", "Closed"), "submission_procedure": coded("two-stage"),
-        }
-
-    def document(polled_at: datetime) -> dict:
-        page = feed_page([listing(polled_at) for _ in range(pick(0, 8, 15))], indent=pick(None, 2), ensure_ascii=pick(0, 1))
-        return {"polled_at": polled_at, "body": maybe(*[page] * 12, page[:-2], page + "}", "<html>", '{"error": 1}')}
-
-    def check() -> dict:
-        dates = [f"Wed, {day} May 2025 {time}" for day in (13, 14, 15) for time in ("00:30:00 +0200", "23:30:00 -0330")]
-        feed = rss(*(pick(*dates, *dates, "soon") for _ in range(pick(0, 1, 1, 2, 2, 3))))
-        return {
-            "source_id": pick(*range(3, 12)), "programme": pick(*programmes),
-            "checked_at": at(pick(1, 2), pick(0, 23.5)), "rss": maybe(*[feed] * 9, feed[:-9]),
-        }
-
-    def archive(check_id: int, fetched_by: dict) -> dict:
-        def sheet(layout, cells: dict) -> bytes:
-            headers = rng.sample([*layout.columns, "extra"], len(layout.columns))
-            rows = [[maybe(*cells.get(name, ("NA", " x ", "", 7))) for name in headers] for _ in range(pick(0, 3, 6))]
-            return workbook(headers, *rows)
-
-        ids, dates = (1, 2, 3, "3.0", "pending", 2.5), (44927, 44927.75, "44927", "2023-01-31", "2023-02-30", "1/2/23")
-        members = {
-            "old/": b"",
-            "old/organization.xlsx": b"an earlier member with the same base name",
-            "organization.xlsx": sheet(
-                ORGANISATION_SHEET, {"projectID": ids, "organisationID": ids, "country": countries, "ecContribution": (*amounts, 9.125)}
-            ),
-            "a/b/project.xlsx": sheet(PROJECT_SHEET, {"id": ids, "startDate": dates, "endDate": dates}),
-        }
-        members.pop(pick(*[None] * 12, "organization.xlsx", "a/b/project.xlsx"), None)
-        content = zipped(members)
-        return {
-            "check_id": check_id, "source_id": fetched_by["source_id"], "programme": fetched_by["programme"],
-            "landed_at": fetched_by["checked_at"] + timedelta(minutes=pick(-1, 0, 30, 60, 61)),
-            "content": pick(*[content] * 12, content[:-30], b"<html>busy</html>"),
-        }
-
-    def stored_version(load_seq: int) -> dict:
-        texts = ("2025-05-14 00:30:00 +0200", " 2025-05-13 22:30:00 +0000\n", "2025-05-16 01:00:00 +1200", "none")
-        return {"load_seq": load_seq, "source_id": pick(*range(1, 11), 13), "version_text": maybe(*texts)}
-
-    def file(folder: int, name: str) -> dict:
-        return {"folder": f"new/{folder}", "file_name": name, "modified_at": at(pick(1, 2)), "polled_at": maybe(*polls, at(30))}
-
-    def request(request_id: int) -> dict:
-        tokens = ("NZ", "nz", "GB", "uk", "XK", "DE", "pacific", "eu_members", "associated_countries")
-        typed = [pick(*tokens * 3, "Pacific", " NZ", "WS", None) for _ in range(pick(0, 1, 2, 3))]
-        return {"request_id": request_id, "requested_at": at(pick(1, 2, 3)), "tokens": maybe(typed)}
-
-    def with_copies(rows: list[dict]) -> list[dict]:
-        return rng.sample(rows + rows[::7], len(rows + rows[::7]))
-
-    polls = [at(1), at(2, 1), at(2, 23), at(5), at(9, 20)]
-    checks = [check() for _ in range(50)]
-    unchecked = check() | {"source_id": 99}
-    file_names = ["HE_calls_2025-04-08.xlsx", "HE_calls_b.xlsx", "HE_calls_new.xlsx", "~$HE_calls.xlsx", "he_calls.xlsx"]
-    topics = [listing(polled_at) for polled_at in polls for _ in range(80)]
-    topics += [row | {"polled_at": at(6)} for row in topics if row["polled_at"] == at(5)][:30]
-    topics += [topic(1, at(7), programme_division=[])]
-    return {
-        "participations": with_copies([participation() for _ in range(330)]),
-        "projects": with_copies([project() for _ in range(130)]),
-        "release_feeds": checks,
-        "export_archives": [archive(n, fetched_by) for n, fetched_by in enumerate([*checks, unchecked], 1) if n % 4],
-        "stored_versions": with_copies([stored_version(n) for n in range(16)]),
-        "feed_topics": with_copies(topics),
-        "feed_documents": with_copies([document(pick(at(10), at(11, 20))) for _ in range(30)]),
-        "catalogue_files": [file(folder, name) for folder in range(20) for name in rng.sample(file_names, 2)],
-        "report_requests": with_copies([request(n) for n in range(50)]),
-    }
+    organisations = workbook(["projectID", "country", "ecContribution"], *([n, "NZ", 10] for n in project_ids))
+    projects = workbook(["id"], *([n] for n in project_ids))
+    return zipped({"xlsx/organization.xlsx": organisations, "xlsx/project.xlsx": projects})

@@ -1,6 +1,6 @@
 """Shared fixtures.
 
-Tests that take `data_dir` run on the tables that `building.awkward_tables` makes. Pass for example
+Tests that take `data_dir` run on the tables that `awkward.py` makes. Pass for example
 `--data awkward,empty,sf0.01,odd` to run them on empty tables and on folders under TEST_DATA_DIR as well.
 """
 
@@ -11,6 +11,7 @@ import pytest
 from grantloom.schemas import TABLES
 from grantloom.session import build_session
 from tests import building
+from tests.awkward import AwkwardTables
 from tests.comparing import database
 
 
@@ -42,7 +43,7 @@ def spark():
 def data_dir(request, spark, tmp_path_factory):
     if request.param not in ("awkward", "empty"):
         return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    tables = building.awkward_tables() if request.param == "awkward" else {}
+    tables = AwkwardTables(seed=7).draw() if request.param == "awkward" else {}
     return building.write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
 

@@ -16,10 +16,11 @@ def folders(spark, tmp_path, monkeypatch) -> list[str]:
     """The folder options for a first run: lookup tables, and one download of each kind."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     check = "downloads/exports/programme=HORIZON/source_id=1/check_id=1"
+    page = feed_page([topic(ccm2_id, at(1)) for ccm2_id in (1, 2, 3)], indent=1)
     files = {
         f"{check}/export.zip": export(1, 2),
         f"{check}/release.rss": rss("Wed, 14 May 2025 10:00:00 +0200").encode(),
-        "downloads/topics/poll=20250826T230000Z/doc_id=1/page.json": feed_page([topic(n, at(1)) for n in (1, 2, 3)], indent=1).encode(),
+        "downloads/topics/poll=20250826T230000Z/doc_id=1/page.json": page.encode(),
         "saved/HE_calls_2025-01-01.xlsx": workbook(["ccm2Id"], [1]),
         "saved/HE_calls_2025-02-01.xlsx": workbook(["ccm2Id"], [1], [2], [2]),
         "saved/broken.xlsx": b"not a workbook; made up for the test",
@@ -41,7 +42,9 @@ def test_reports_from_downloads_alone(folders, capsys):
     assert (row["country_name"], row["heu_projects"], row["total_funding"]) == ("New Zealand", "2", "20.00")
 
 
-@pytest.mark.parametrize("named, expected", [([], "02-01.xlsx|3|1|true"), (["HE_calls_2025-01-01.xlsx"], "01-01.xlsx|3|2|true")])
+@pytest.mark.parametrize(
+    "named, expected", [([], "02-01.xlsx|3|1|true"), (["HE_calls_2025-01-01.xlsx"], "01-01.xlsx|3|2|true")]
+)
 def test_calls_compare_with_saved_workbooks(folders, tmp_path, capsys, named, expected):
     cli.main(["calls", *named, "-n", "--workbooks", str(tmp_path / "saved"), *folders])
     assert f"{expected}|2025-08-26" in capsys.readouterr().out.replace(" ", "")

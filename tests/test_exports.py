@@ -87,7 +87,8 @@ def test_only_the_last_item_of_a_well_formed_feed_counts(table):
 
 
 def test_expand_archives(spark, data_dir, tmp_path):
-    archives = {row["check_id"]: brute_force.archive_members(row["content"]) for row in brute_force.load(data_dir, "export_archives")}
+    landed = brute_force.load(data_dir, "export_archives")
+    archives = {row["check_id"]: brute_force.archive_members(row["content"]) for row in landed}
     expected = [
         (check_id, name, path, index, len(content), sha256(content).hexdigest())
         for check_id, members in archives.items()
@@ -100,7 +101,10 @@ def test_expand_archives(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "query, layout",
-    [(plans.ingest_participation_exports, exports.ORGANISATION_SHEET), (plans.ingest_project_exports, exports.PROJECT_SHEET)],
+    [
+        (plans.ingest_participation_exports, exports.ORGANISATION_SHEET),
+        (plans.ingest_project_exports, exports.PROJECT_SHEET),
+    ],
 )
 def test_ingest(query, layout, spark, data_dir, tmp_path):
     archives = brute_force.load(data_dir, "export_archives")

@@ -41,9 +41,11 @@ def test_classifiers_beat_the_commonest_label(query, view, known, predicted, spa
     labelled = [row for row in records(query(spark, supplied_dir, str(tmp_path))) if row[known]]
     ((commonest, _),) = Counter(row[known] for row in labelled if not row["held_out"]).most_common(1)
     tested = [row for row in labelled if row["held_out"]]
-    accuracy, baseline = fmean(row[known] == row[predicted] for row in tested), fmean(row[known] == commonest for row in tested)
+    accuracy = fmean(row[known] == row[predicted] for row in tested)
+    baseline = fmean(row[known] == commonest for row in tested)
     assert accuracy > baseline + 0.3
-    assert_same(report(spark, tmp_path), [{"held_out_rows": len(tested), "accuracy": accuracy, "baseline_accuracy": baseline}])
+    expected = {"held_out_rows": len(tested), "accuracy": accuracy, "baseline_accuracy": baseline}
+    assert_same(report(spark, tmp_path), [expected])
 
 
 def test_cluster_funding_prefers_known_clusters(spark, data_dir, db):
@@ -58,7 +60,7 @@ def test_cluster_funding_prefers_known_clusters(spark, data_dir, db):
 
 
 def test_held_out_rows_teach_nothing(table):
-    held_out = {"organisation_id": 5, "project_id": 5, "org_name": "College", "activity_type": "HES", "ec_contribution": "9"}
+    held_out = {"organisation_id": 5, "project_id": 5, "org_name": "U", "activity_type": "HES", "ec_contribution": "9"}
     trained = {"organisation_id": 6, "project_id": 6, "activity_type": "PRC", "ec_contribution": "100"}
     for given, label, estimate in [([held_out], None, None), ([held_out, trained], "PRC", 100)]:
         participations = parse_amounts(table("participations", given))
@@ -75,12 +77,13 @@ def test_every_participation_gets_an_estimate(spark, data_dir, db):
 
 
 def test_estimates_beat_the_median(spark, supplied_dir, tmp_path):
-    grants = [row for row in records(plans.estimate_contribution(spark, supplied_dir, str(tmp_path))) if (row["amount"] or 0) > 0]
+    grants = records(plans.estimate_contribution(spark, supplied_dir, str(tmp_path)).where("amount > 0"))
     usual = median(float(row["amount"]) for row in grants if not row["held_out"])
     error = fmean(abs(math.log(row["estimate"] / float(row["amount"]))) for row in grants if row["held_out"])
     baseline = fmean(abs(math.log(usual / float(row["amount"]))) for row in grants if row["held_out"])
     assert error < 0.6 * baseline
-    assert rows(report(spark, tmp_path), "log_error", "baseline_log_error") == [pytest.approx((error, baseline), rel=1e-3)]
+    (reported,) = rows(report(spark, tmp_path), "log_error", "baseline_log_error")
+    assert reported == pytest.approx((error, baseline), rel=1e-3)
 
 
 def test_segments_are_compact(spark, data_dir, db, tmp_path):
@@ -105,7 +108,8 @@ def test_segments_do_not_depend_on_partitioning(spark, supplied_dir):
 def test_too_few_organisations_for_six_segments(table):
     for roles, count in [(["participant"] * 3, 1), (["participant", "coordinator"], 2)]:
         given = [{"organisation_id": n, "project_id": 1, "partner_role": role} for n, role in enumerate(roles)]
-        assert len(set(rows(segments.organisation_segments(parse_amounts(table("participations", given))), "segment"))) == count
+        segmented = segments.organisation_segments(parse_amounts(table("participations", given)))
+        assert len(set(rows(segmented, "segment"))) == count
 
 
 def test_matches_have_the_best_scores_of_all_projects(spark, data_dir, db):
@@ -120,7 +124,8 @@ def test_matches_have_the_best_scores_of_all_projects(spark, data_dir, db):
 
     def clues(title: str) -> tuple[set, float]:
         known = [word for word in distinct_words(title) if word in weight]
-        pairs = {frozenset((word, other)) for n, word in enumerate(known) for other in known[n : n + matching.CLUE_SPAN + 1]}
+        reach = matching.CLUE_SPAN + 1
+        pairs = {frozenset((word, other)) for n, word in enumerate(known) for other in known[n : n + reach]}
         return pairs, math.sqrt(sum(map(weight.get, known)))
 
     offered, matches = {key: clues(title) for key, title in projects.items()}, defaultdict(list)
@@ -146,12 +151,13 @@ def test_matches_are_mostly_from_the_topics_own_cluster(spark, supplied_dir, tmp
 def test_themes_account_for_all_funding(spark, data_dir, db):
     totals = plans.project_themes(spark, data_dir).groupBy("country").agg(F.sum("project_count"), F.sum("funding"))
     stakes = db.sql(statement("curated")).filter("country IS NOT NULL AND project_id IS NOT NULL")
-    assert rows(totals) == rows(stakes.aggregate("country, count(DISTINCT project_id), sum(greatest(ec_contribution, 0))"))
+    expected = stakes.aggregate("country, count(DISTINCT project_id), sum(greatest(ec_contribution, 0))")
+    assert rows(totals) == rows(expected)
 
 
 def test_themes_rediscover_the_clusters(spark, supplied_dir):
     tables = Tables(spark, supplied_dir)
     parents = project_parents(tables["projects"], tables["call_clusters"]).dropna()
     cells = Counter(rows(themes.assign_themes(tables["projects"]).join(parents, "project_id"), "theme", "parent_name"))
-    in_majority = sum(max(count for (theme, _), count in cells.items() if theme == number) for number in {t for t, _ in cells})
-    assert in_majority / cells.total() > 0.45
+    largest_cell = {theme: count for (theme, _), count in reversed(cells.most_common())}
+    assert sum(largest_cell.values()) / cells.total() > 0.45

@@ -3,11 +3,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from grantloom.network import centrality, components, partners, recommendations, similarity
+from grantloom.network import components, core, partners, recommendations, similarity
 from grantloom.network.membership import consortia
 from grantloom.plans import network as plans
 from grantloom.plans import quality
@@ -34,10 +35,10 @@ def graph(data_dir):
 
 
 def peeled(graph: dict, min_partners: int) -> list[tuple]:
-    core = set(graph)
-    while leaving := {member for member in core if len(graph[member].keys() & core) < min_partners}:
-        core -= leaving
-    return [(member, len(graph[member].keys() & core), len(graph[member])) for member in sorted(core)]
+    inside = set(graph)
+    while leaving := {member for member in inside if len(graph[member].keys() & inside) < min_partners}:
+        inside -= leaving
+    return [(member, len(graph[member].keys() & inside), len(graph[member])) for member in sorted(inside)]
 
 
 def assert_strangers(suggestions: list[dict], graph: dict) -> None:
@@ -50,7 +51,8 @@ def assert_strangers(suggestions: list[dict], graph: dict) -> None:
         count = min(5, len(graph) - len(known) - 1)
         suggested, scores = {row["partner_id"] for row in by_asker[asker]}, [row["score"] for row in by_asker[asker]]
         assert [row["place"] for row in by_asker[asker]] == list(range(1, count + 1))
-        assert len(suggested) == count and not suggested & {asker, *known} and all(other in graph for other in suggested)
+        assert len(suggested) == count and not suggested & {asker, *known}
+        assert all(other in graph for other in suggested)
         assert scores == sorted(scores, reverse=True)
 
 
@@ -63,7 +65,8 @@ def test_top_partners_do_not_depend_on_which_projects_are_giants(table, monkeypa
         for asker, shared in sorted(brute_force.partners(members).items())
         for place, partner in enumerate(sorted(shared, key=lambda other: (-shared[other], other))[:5], 1)
     ]
-    assert rows(partners.Partnerships(consortia(table("participations", members)), pair_limit).top_partners()) == expected
+    partnerships = partners.Partnerships(consortia(table("participations", members)), pair_limit)
+    assert rows(partnerships.top_partners()) == expected
 
 
 def test_a_huge_project_is_never_expanded_into_pairs(spark):
@@ -77,14 +80,15 @@ def test_a_huge_project_is_never_expanded_into_pairs(spark):
 
 def test_peeling_cascades(table):
     members = tangled_memberships()
-    core = centrality.collaboration_core(table("participations", members), min_partners=7, pair_limit=10)
-    assert rows(core) == peeled(brute_force.partners(members), 7)
+    found = core.collaboration_core(table("participations", members), min_partners=7, pair_limit=10)
+    assert rows(found) == peeled(brute_force.partners(members), 7)
 
 
 def test_a_long_chain_is_one_component(table):
     chain = random.Random(1).sample(range(300), 300)
     members = [{"organisation_id": chain[link + end], "project_id": link} for link in range(299) for end in (0, 1)]
-    assert rows(components.collaboration_components(table("participations", members))) == [(n, 0, 300) for n in range(300)]
+    found = components.collaboration_components(table("participations", members))
+    assert rows(found) == [(n, 0, 300) for n in range(300)]
 
 
 def test_suggestions_skip_partners_from_giants(table):
@@ -95,7 +99,7 @@ def test_suggestions_skip_partners_from_giants(table):
 
 def test_collaboration_components(spark, data_dir, graph):
     expected = [(node, members[0], len(members)) for node, members in sorted(brute_force.components(graph).items())]
-    assert rows(plans.collaboration_components(spark, data_dir), "organisation_id", "component_id", "component_size") == expected
+    assert rows(plans.collaboration_components(spark, data_dir)) == expected
 
 
 def test_collaboration_core(spark, data_dir, graph):
@@ -125,7 +129,7 @@ def test_partner_distance(spark, data_dir, graph):
 
 
 def test_approx_partner_reach(spark, data_dir, graph, db):
-    projects = dict(db.sql("SELECT organisation_id, count(DISTINCT project_id) FROM participations GROUP BY 1").fetchall())
+    projects = dict(rows(db.sql("SELECT organisation_id, count(DISTINCT project_id) FROM participations GROUP BY 1")))
     estimates = rows(plans.approx_partner_reach(spark, data_dir))
     assert [row[:2] for row in estimates] == [(node, projects[node]) for node in sorted(graph)]
     for node, _, estimate in estimates:
@@ -160,7 +164,7 @@ def test_suggestions_foretell_later_partnerships(spark, supplied_dir, tmp_path):
     future = brute_force.partners([row for row in participations if row["programme"] == "HORIZON"])
     suggestions = records(plans.recommend_partners(spark, supplied_dir, str(tmp_path)))
     assert_strangers(suggestions, past)
-    hit_share = sum(row["partner_id"] in future.get(row["organisation_id"], ()) for row in suggestions) / len(suggestions)
+    hit_share = fmean(row["partner_id"] in future.get(row["organisation_id"], ()) for row in suggestions)
     suggested = len({row["partner_id"] for row in suggestions})
     assert hit_share > 0.08 and suggested > len(past) / 5
     report = {"suggestions": len(suggestions), "distinct_partners": suggested, "hit_share": hit_share}

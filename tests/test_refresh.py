@@ -57,7 +57,7 @@ def contents(store: ExportStore) -> tuple[list, list]:
     return [project_id for (project_id,) in project_ids], [day.day for _, day in days]
 
 
-def test_a_half_written_store_is_rebuilt_and_a_complete_one_reused(tables, tmp_path, failing_project_writes, monkeypatch):
+def test_only_a_half_written_store_is_rebuilt(tables, tmp_path, failing_project_writes, monkeypatch):
     failing_project_writes()
     with pytest.raises(OSError):
         open_store(tables, str(tmp_path))
@@ -87,12 +87,15 @@ def test_force_records_an_older_version_and_compaction_keeps_it(tables, tmp_path
     for _ in range(2):
         assert refresh_store(store, tables["export_archives"], tables["release_feeds"], last_downloads) == 2
         assert contents(store) == ([3, 22], [20, 5, 10])
-        store.compact()
-    assert len(store.folder.locations("participations")) == 1
+    for keep_parts in (1, 0):
+        store.compact(keep_parts)
+        assert contents(store) == ([3, 22], [20, 5, 10])
+        assert len(store.folder.locations("participations")) == keep_parts + 1
 
 
 def test_force_marks_every_source_stale(tables):
-    assert rows(plans.stale_sources(tables.spark, tables.folder), "source_id", "stale") == [(1, True), (2, False), (3, True)]
+    unforced = plans.stale_sources(tables.spark, tables.folder)
+    assert rows(unforced, "source_id", "stale") == [(1, True), (2, False), (3, True)]
     assert rows(plans.stale_sources(tables.spark, tables.folder, force=True), "stale") == [(True,)] * 3
 
 
@@ -126,7 +129,8 @@ def test_export_release_diff(spark, data_dir):
     for side, table in enumerate([brute_force.load(data_dir, "participations"), state["participations"]]):
         for row in table:
             if row["source_id"] in state["loaded"]:
-                groups[tuple(row[key] for key in keys)][side].append(brute_force.amount(str(row["ec_contribution"])) or 0)
+                amount = brute_force.amount(str(row["ec_contribution"])) or 0
+                groups[tuple(row[key] for key in keys)][side].append(amount)
     expected = [
         dict(zip(keys, key))
         | {"change_type": "changed" if old and new else "added" if new else "removed"}

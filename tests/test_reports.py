@@ -56,7 +56,8 @@ def tables(spark, tmp_path):
 
 def test_organisations_keep_their_first_name_and_merge_missing_ids(tables):
     summary = reports.organisation_summary(tables.selected(["NZ", "GB"]), tables["countries"])
-    assert rows(summary, "pic", "org_name", "project_count", "programmes", "total_funding", "h2020_funding", "heu_funded") == [
+    columns = ["pic", "org_name", "project_count", "programmes", "total_funding", "h2020_funding", "heu_funded"]
+    assert rows(summary, *columns) == [
         (-1, "Trust G", 2, "HORIZON", 25, 0, 1),
         (100, "Uni A", 2, "FP7, H2020", 100, 0, 0),
         (200, "Lab B", 1, "FP7", 50, 0, 0),
@@ -76,7 +77,8 @@ def test_projects_that_share_an_acronym_fall_into_one_row(tables):
 
 def test_countries_count_funded_rows_and_repayments(tables):
     summary = reports.country_summary(tables.selected(["NZ", "GB", "DE", "FJ"]), tables["countries"])
-    assert rows(summary, "country_name", "project_acronyms", "fp7_projects", "fp7_funded", "heu_funding", "total_funding") == [
+    columns = ["country_name", "project_acronyms", "fp7_projects", "fp7_funded", "heu_funding", "total_funding"]
+    assert rows(summary, *columns) == [
         ("Germany", ["ALPHA"], 1, 1, 0, 400),
         ("New Zealand", ["ALPHA", "BETA", "GAMMA"], 1, 2, 0, 150),
         ("United Kingdom", ["BETA", "ALPHA", None], 0, 0, 95, 75),
@@ -126,7 +128,7 @@ def test_a_second_run_replaces_its_own_bundle_only(tables, tmp_path):
         return run_country_reports(tables, str(tmp_path / "out"), RUN_DATE, [token], local=True, style=style)
 
     empty, first = run("FJ"), run("DE")
-    assert run("DE", ReportStyle("csv", LinkBases(project="p/"), acronym_lists=False)).path == first.path
+    assert run("DE", ReportStyle("csv", LinkBases(project="p/"), list_limit=0)).path == first.path
     assert "data_date=20250501" in first.path
     assert rows(first.read(reports.PROJECT_REPORT), "project_id", "all_countries") == [
         ('=HYPERLINK("p/1", "1")', ["NZ", "DE", "UK", "FR"])
@@ -134,6 +136,7 @@ def test_a_second_run_replaces_its_own_bundle_only(tables, tmp_path):
     assert rows(first.read(country_reports.ACRONYM_REPORT), "position", "project_acronym") == [(0, "ALPHA")]
     assert list(Path(*first.locations(reports.PROJECT_REPORT)).glob("*.csv"))
     assert rows(country_reports.describe_bundle(empty), "selection", "row_count", "funding") == [("FJ", 0, 0)] * 4
+    assert run("DE").tables() == empty.tables()
 
 
 def test_a_bundle_of_the_joint_run_equals_a_run_for_that_country(tables, tmp_path):
@@ -185,5 +188,7 @@ def test_local_report_bundle(spark, data_dir, db):
 
 def test_per_country_bundles(spark, data_dir, db):
     codes = db.sql(f"SELECT country FROM ({statement('country_names')}) SEMI JOIN participations USING (country)")
-    expected = [row for (code,) in codes.fetchall() for row in described(db, [code], "total_ec_contribution", country=code)]
+    expected = []
+    for (code,) in codes.fetchall():
+        expected += described(db, [code], "total_ec_contribution", country=code)
     assert_same(plans.per_country_bundles(spark, data_dir), expected)

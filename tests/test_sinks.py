@@ -14,7 +14,7 @@ from grantloom.sinks.folder import OutputFolder
 from grantloom.sinks.tables import KeyedTable
 from tests.comparing import assert_same, rows
 
-TEXTS = [None, "", " padded ", 'say "hi", twice', "two\nlines", "dos\r\nlines", "lone\rreturn", "back\\slash\\", "#1", "Ωμέγα"]
+TEXTS = [None, "", " padded ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "back\\slash\\", "#1", "Ωμέγα"]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
@@ -46,15 +46,17 @@ def test_a_manifest_is_never_overwritten(spark, tmp_path):
     assert file.read_text() == "première"
 
 
-def test_upserts_survive_compaction(spark, tmp_path):
+def test_compaction_keeps_every_upsert_and_spares_the_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("grantloom.sinks.tables.MAX_PARTS", 3)
     schema, expected = "key int, value int", {}
-    table = KeyedTable(spark, str(tmp_path), ["key"], schema, max_parts=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], schema)
     assert table.read().isEmpty()
-    for value, keys in enumerate([[1, 2, None], [2], [None, 3], [1], [2, None]]):
+    for value, keys in enumerate([[*range(5000), None], [2], [None, -3], [1], [2, None]]):
         table.upsert(spark.createDataFrame([(key, value) for key in keys], schema))
         expected |= dict.fromkeys(keys, value)
         assert set(rows(table.read())) == expected.items()
-    assert len(table.folder.locations("rows")) == 2
+    first, *later = table.folder.locations("rows")
+    assert "v000001" in first and len(later) <= 2
 
 
 def test_staged_tables_live_in_the_shared_folder_and_are_removed(spark):

@@ -81,7 +81,8 @@ def test_each_request_is_answered_or_rejected_once(run_in_pieces, spark, db, tmp
     assert_same(result, db.sql(statement("stream_request_answers")))
     assert_same(OutputFolder(spark, str(tmp_path / "out" / "answers")).read("rows"), result)
     as_written = rejected_requests(spark, str(tmp_path / "out")).folder.read("rows")
-    assert rows(as_written, "request_id") == rows(db.sql(statement("resolve_countries")).filter("NOT valid"), "request_id")
+    invalid = db.sql(statement("resolve_countries")).filter("NOT valid")
+    assert rows(as_written, "request_id") == rows(invalid, "request_id")
 
 
 def test_feed_catalogue(run_in_pieces, data_dir):
@@ -96,20 +97,22 @@ def test_export_refresh(run_in_pieces, data_dir):
     counts = [Counter(row["source_id"] for row in state[name]) for name in ("participations", "projects")]
     for row in state["participations"]:
         funding[row["source_id"]] += row["ec_contribution"] or 0
+    figures = [*counts, funding]
     tables = ("participations", "projects", "stored_versions", "export_archives")
     expected = [
-        (source, state["loaded"].get(source), state["versions"].get(source), counts[0][source], counts[1][source], funding[source])
+        (source, state["loaded"].get(source), state["versions"].get(source), *(sums[source] for sums in figures))
         for source in sorted({row["source_id"] for name in tables for row in brute_force.load(data_dir, name)})
     ]
     assert rows(run_in_pieces(streams.stream_export_refresh, "export_archives")) == expected
 
 
 def test_a_late_row_withdraws_a_reported_change(spark, tmp_path):
-    (tmp_path / "feed_topics.parquet").mkdir()
+    landing = tmp_path / "feed_topics.parquet"
+    landing.mkdir()
 
     def deliver(*listings: tuple[int, int, str]) -> list[tuple]:
         given = [topic(1, at(day), row_id=row_id, status={"abbreviation": status}) for row_id, day, status in listings]
-        pq.write_table(arrow_table("feed_topics", given), tmp_path / "feed_topics.parquet" / f"{listings[0][0]}.parquet")
+        pq.write_table(arrow_table("feed_topics", given), landing / f"{listings[0][0]}.parquet")
         changes = streams.stream_deadline_changes(spark, str(tmp_path), str(tmp_path / "out"))
         return rows(changes, "previous_at", "polled_at", "new_status")
 

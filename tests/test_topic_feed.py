@@ -18,7 +18,8 @@ from tests.comparing import assert_same, records, rows
 
 def test_only_whole_pages_give_topics(table):
     page = feed_page([topic(1, at(1)), topic(2, at(1))])
-    damaged = [page[:-1], page[: page.index("}, {") + 1], page + " x", page + "}", page + page, page.replace('"', "'"), ""]
+    cut_off = [page[:-1], page[: page.index("}, {") + 1]]
+    damaged = [*cut_off, page + " x", page + "}", page + page, page.replace('"', "'"), ""]
     bodies = [page.replace('"ccm2Id": 1', '"ccm2Id": "one"'), feed_page([]), None, "null", f"[{page}]", "{}", *damaged]
     pages = topic_feed.parse_pages(table("feed_documents", [{"body": body} for body in bodies]))
     assert rows(topic_feed.page_topics(pages), "doc_id", "position", "ccm2_id") == [(1, 0, None), (1, 1, 2)]
@@ -58,11 +59,12 @@ def test_calendar_job(spark, data_dir):
 def test_calls_update_job(spark, data_dir, db):
     current = {row["ccm2_id"] for row in records(brute_force.feed_database(data_dir).sql(statement("calls_catalogue")))}
     saved = rows(db.sql(statement("catalogues")), "polled_at", "ccm2_id")
-    polls = {(row["folder"], row["file_name"], row["modified_at"]): row["polled_at"] for row in brute_force.load(data_dir, "catalogue_files")}
-    expected = []
+    files = brute_force.load(data_dir, "catalogue_files")
+    polls = {(row["folder"], row["file_name"], row["modified_at"]): row["polled_at"] for row in files}
+    expected, day = [], newest_poll_day(data_dir)
     for choice in rows(db.sql(statement("compare_file_choice")), "folder", "latest_file", "modified_at"):
         new_count = len(current - {ccm2_id for poll, ccm2_id in saved if poll == polls[choice]}) if choice[1] else None
-        expected.append((*choice[:2], len(current), new_count, bool(new_count), newest_poll_day(data_dir) if new_count else None))
+        expected.append((*choice[:2], len(current), new_count, bool(new_count), day if new_count else None))
     assert rows(calls.calls_update_job(spark, data_dir)) == expected
 
 
@@ -71,7 +73,8 @@ def test_runs_compare_with_their_own_snapshots(spark, tmp_path):
 
     def run(day: int, ids: list[int], compare_with: str | None = None, **modes) -> tuple:
         bodies = [feed_page([topic(ccm2_id, at(day)) for ccm2_id in ids]), "<html>"]
-        data_dir = write_tables(tmp_path / f"day{day}", feed_documents=[{"polled_at": at(day), "body": b} for b in bodies])
+        documents = [{"polled_at": at(day), "body": body} for body in bodies]
+        data_dir = write_tables(tmp_path / f"day{day}", feed_documents=documents)
         baseline = baselines.latest_snapshot(output.snapshots, compare_with)
         return rows(run_calls_update(Tables(spark, data_dir), baseline, output, **modes), "new_count", "publish")[0]
 
@@ -85,7 +88,8 @@ def test_runs_compare_with_their_own_snapshots(spark, tmp_path):
     assert run(4, [2, 3], new_only=True, calendars=True) == (1, True)
 
     assert rows(output.snapshots.read(), "snapshot_date", "ccm2_id", "topic_id") == [
-        (date(2025, 1, day), n, f'=HYPERLINK("t/topic-{n}", "Topic-{n}")') for day, n in [(1, 1), (1, 2), (4, 2), (4, 3)]
+        (date(2025, 1, day), n, f'=HYPERLINK("t/topic-{n}", "Topic-{n}")')
+        for day, n in [(1, 1), (1, 2), (4, 2), (4, 3)]
     ]
     assert rows(output.calendars(date(2025, 1, 4)).read("bars"), "calendar_year", "position") == [(2025, 0)]
     assert rows(output.quarantine.read(), "polled_at", "doc_id") == [(at(day), 2) for day in (1, 3, 4)]
