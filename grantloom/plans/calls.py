@@ -1,6 +1,7 @@
 """The topic feed, its catalogue, and how the catalogue changes."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from grantloom.jobs.ingest import ingest_topic_feed
 from grantloom.operators import catalogue, changes, outcomes
 from grantloom.operators.catalogue import published_columns
 from grantloom.operators.countries import HOME_REGION
+from grantloom.operators.merges import history_as_of
 from grantloom.scratch import new_folder
 from grantloom.sinks.feed_archive import FeedArchive
 from grantloom.sources.tables import Tables
@@ -63,6 +65,13 @@ def topic_history(spark: SparkSession, data_dir: str, output: str | None = None)
     return catalogues.update_topic_history(topics, output or new_folder(spark, "topic-history"))
 
 
+def topics_as_of(
+    spark: SparkSession, data_dir: str, output: str | None = None, instant: datetime = datetime(2025, 5, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The topics that were listed at a past instant, with the status and dates that they had then."""
+    return history_as_of(topic_history(spark, data_dir, output), F.lit(instant))
+
+
 def new_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics that each poll adds to the one before it."""
     tables = Tables(spark, data_dir)

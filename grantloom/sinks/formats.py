@@ -4,20 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Null is written as nothing and empty text as "". The reader tells them apart only if its null marker
 # is some other text, so it is given a noncharacter.
-_CSV_READ = {**_CSV, "multiLine": True, "nullValue": "￿", "mode": "FAILFAST"}
+_CSV_READ = {**_CSV, "multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
 
 
 def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a folder that does not exist yet. In CSV, lists and structs become JSON text."""
+    """Write to a folder that does not exist yet.
+
+    In CSV, lists and structs become JSON text, and a column with a "heading" in its metadata shows that.
+    """
     options = {}
     if file_format == "csv":
-        rows, options = rows.withColumns({name: F.to_json(name) for name in _nested(rows.schema)}), _CSV_WRITE
+        flat = rows.withColumns({field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)})
+        rows, options = flat.toDF(*_csv_schema(rows.schema).names), _CSV_WRITE
     rows.write.save(path, file_format, partitionBy=list(partition_by), **options)
 
 
@@ -25,11 +29,18 @@ def read_files(spark: SparkSession, paths: list[str], file_format: str, schema:
     """Read what `write_files` wrote from rows of this schema."""
     if file_format != "csv":
         return spark.read.load(paths, file_format, schema).select(*schema.names)
-    nested = _nested(schema)
-    flat = StructType([StructField(field.name, StringType()) if field.name in nested else field for field in schema])
-    rows = spark.read.load(paths, "csv", flat, **_CSV_READ).select(*schema.names)
-    return rows.withColumns({name: F.from_json(name, data_type) for name, data_type in nested.items()})
+    stored = _csv_schema(schema)
+    rows = spark.read.load(paths, "csv", stored, **_CSV_READ).select(*stored.names).toDF(*schema.names)
+    nested = filter(_is_nested, schema)
+    return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested})
+
+
+def _csv_schema(schema: StructType) -> StructType:
+    return StructType([
+        StructField(field.metadata.get("heading", field.name), StringType() if _is_nested(field) else field.dataType)
+        for field in schema
+    ])
 
 
-def _nested(schema: StructType) -> dict[str, DataType]:
-    return {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType | StructType)}
+def _is_nested(field: StructField) -> bool:
+    return isinstance(field.dataType, ArrayType | StructType)

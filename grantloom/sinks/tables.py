@@ -31,11 +31,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, note: Mapping | None = None) -> None:
         """Insert or replace `rows`, which have each key at most once. Repeating an upsert changes nothing."""
-        keep_parts = None
-        if len(self.folder.locations(_ROWS)) >= MAX_PARTS:
-            keep_parts = self.folder.large_parts(_ROWS)
-            rows = self._newest([*self.folder.read_parts(_ROWS)[keep_parts:], rows])
-        self.folder.commit({_ROWS: rows}, keep_parts=keep_parts, note=note)
+        self.folder.commit({_ROWS: rows}, keep_parts=None, note=note)
+        if len(self.folder.locations(_ROWS)) > MAX_PARTS:
+            large = self.folder.large_parts(_ROWS)
+            self.folder.commit({_ROWS: self._newest(self.folder.read_parts(_ROWS)[large:])}, keep_parts=large)
 
     def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that agree with some of `rows` in `columns`. A small batch needs no shuffle of the table."""

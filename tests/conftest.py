@@ -28,6 +28,7 @@ def pytest_generate_tests(metafunc):
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Tiny inputs gain nothing from large memory pages.
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -38,8 +38,9 @@ def test_reports_from_downloads_alone(folders, capsys):
     cli.main(["reports", "nz", "pacific", "-n", "--format", "csv", "--run-date", "2025-09-01", *folders])
     countries = Path(capsys.readouterr().out.splitlines()[-1])
     assert "selection=nz_pacific/data_date=20250514/run_date=20250901" in str(countries)
-    (row,) = [row for file in countries.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
-    assert (row["country_name"], row["heu_projects"], row["total_funding"]) == ("New Zealand", "2", "20.00")
+    (file,) = countries.glob("*.csv")
+    (row,) = csv.DictReader(file.read_text(encoding="utf-8").splitlines())
+    assert (row["countryName"], row["HEU projects"], row["Total funding (€)"]) == ("New Zealand", "2", "20.00")
 
 
 @pytest.mark.parametrize(
