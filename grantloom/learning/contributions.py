@@ -1,6 +1,7 @@
 """The usual size of a grant, to stand in for unreadable amounts and to expose implausible ones."""
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from grantloom.operators.relational import attach, join_null_safe
 from grantloom.scratch import materialise
 
 _CATEGORIES = ["programme", "country", "activity_type", "sme", "partner_role", "funding_scheme", "start_year", "years"]
-_HASHED_FEATURES = 1024
+
+# The most terms that Spark's single-pass solver takes.
+_MAX_TERMS = 4096
 
 
 def estimate_contribution(participations: DataFrame, projects: DataFrame) -> DataFrame:
@@ -33,15 +36,11 @@ def estimate_contribution(participations: DataFrame, projects: DataFrame) -> Dat
         .select("row_id", "amount", "held_out", *_CATEGORIES)
     )
     log_amount = F.when((F.col("amount") > 0) & ~F.col("held_out"), F.log("amount"))
-    cells = rows.groupBy(*_CATEGORIES).agg(F.avg(log_amount).alias("label"), F.count(log_amount).alias("grants"))
-    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    cells = materialise(hasher.transform(cells))
+    cells = materialise(
+        rows.groupBy(*_CATEGORIES).agg(F.avg(log_amount).alias("label"), F.count(log_amount).alias("grants"))
+    )
     lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        scored = cells.withColumn("prediction", F.lit(lowest).cast("double"))
-    else:
-        regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="grants")
-        scored = regression.fit(cells.where(F.col("grants") > 0)).transform(cells)
+    scored = _regress(cells) if lowest != highest else cells.withColumn("prediction", F.lit(lowest).cast("double"))
     estimate = F.round(F.exp(F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest))), 2)
     estimates = scored.select(*_CATEGORIES, estimate.alias("estimate"))
     return join_null_safe(rows, estimates, _CATEGORIES, "left").drop(*_CATEGORIES)
@@ -61,3 +60,14 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
             F.avg(F.abs(F.log(F.col("baseline") / amount))).alias("baseline_log_error"),
         )
     )
+
+
+def _regress(cells: DataFrame) -> DataFrame:
+    """Add the `prediction` of a model with one term for each value of each category, null included."""
+    terms = F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES))
+    described = cells.withColumn("terms", terms)
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS),
+        LinearRegression(solver="normal", regParam=1e-3, weightCol="grants"),
+    ]
+    return Pipeline(stages=stages).fit(described.where(F.col("grants") > 0)).transform(described)

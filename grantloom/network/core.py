@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.network.membership import consortia
+from grantloom.network.membership import STEPS_PER_PLAN, consortia
 from grantloom.network.partners import PAIR_LIMIT, Partnerships
 from grantloom.operators.relational import attach, union_all
 from grantloom.scratch import materialise
@@ -16,33 +16,43 @@ def collaboration_core(participations: DataFrame, min_partners: int = 20, pair_l
     organisations can drop out, and each of their memberships has fewer than `min_partners` ties.
     """
     members = consortia(participations)
-    anchored = members.where(F.col("size") > min_partners).select("organisation_id").distinct()
-    small = members.where(F.col("size") <= min_partners).select("project_id", "organisation_id")
-    ties = (
-        attach(small, anchored, "organisation_id", "left_anti")
-        .join(small.withColumnRenamed("organisation_id", "partner_id"), "project_id")
-        .where(F.col("organisation_id") != F.col("partner_id"))
-        .select("organisation_id", "partner_id")
-        .distinct()
-    )
-    core = union_all([anchored, _survivors(materialise(ties), min_partners)])
-    core_members = materialise(members.join(core, "organisation_id", "left_semi"))
+    anchored = materialise(members.where(F.col("size") > min_partners).select("organisation_id").distinct())
+    ties = _ties_at_risk(members.where(F.col("size") <= min_partners), anchored)
+    core = union_all([anchored, _survivors(ties, min_partners)])
+    core_members = materialise(attach(members, core, "organisation_id", "left_semi"))
     inside = Partnerships(core_members, pair_limit).partner_counts().toDF("organisation_id", "core_partners")
     overall = Partnerships(members, pair_limit).partner_counts().toDF("organisation_id", "all_partners")
     return inside.join(overall, "organisation_id")
 
 
+def _ties_at_risk(small: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The ties of organisations that are not anchored, each standing for some number of `partners`.
+
+    Anchored partners are never lost, so all of them together become one tie of an organisation to itself.
+    """
+    marked = attach(small, anchored.withColumn("anchored", F.lit(True)), "organisation_id", "left")
+    partners = marked.select("project_id", F.col("organisation_id").alias("partner_id"), "anchored")
+    depends_on = F.when(F.col("anchored"), F.col("organisation_id")).otherwise(F.col("partner_id"))
+    return materialise(
+        marked.where(F.col("anchored").isNull())
+        .select("project_id", "organisation_id")
+        .join(partners, "project_id")
+        .where(F.col("organisation_id") != F.col("partner_id"))
+        .groupBy("organisation_id", depends_on.alias("depends_on"))
+        .agg(F.count_distinct("partner_id").alias("partners"))
+    )
+
+
 def _survivors(ties: DataFrame, min_partners: int) -> DataFrame:
     """Drop organisations with too few partners, which costs others a partner, until no more drop out."""
-    too_few = F.col("partners") < min_partners
-    remaining = materialise(ties.groupBy("organisation_id").agg(F.count("*").alias("partners")))
-    while not remaining.where(too_few).isEmpty():
-        leaving = remaining.where(too_few).select(F.col("organisation_id").alias("partner_id"))
-        lost_ties = ties.join(leaving, "partner_id", "left_semi")
-        remaining = materialise(
-            union_all([remaining.where(~too_few), lost_ties])
-            .groupBy("organisation_id")
-            .agg((F.max("partners") - F.count("partner_id")).alias("partners"))
-            .where(F.col("partners").isNotNull())
-        )
-    return remaining.select("organisation_id")
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("organisation_id").agg((F.sum("partners") >= min_partners).alias("stays"))
+
+    while not tally(ties).where(~F.col("stays")).isEmpty():
+        intact = ties
+        for _ in range(STEPS_PER_PLAN):
+            staying = tally(intact).where("stays").select("organisation_id")
+            intact = attach(ties, staying.toDF("depends_on"), "depends_on")
+        ties = materialise(attach(intact, staying, "organisation_id"))
+    return ties.select("organisation_id").distinct()

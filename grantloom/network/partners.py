@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators.relational import attach, spread, top_per_key, union_all
+from grantloom.scratch import materialise
 
 PAIR_LIMIT = 256
 
@@ -85,7 +86,9 @@ class Partnerships:
         """Giants are numbered by falling size, and each list is sorted."""
         number = F.array_position(F.lit(self._giants).cast("array<bigint>"), F.col("project_id")).cast("smallint")
         in_giants = self._members.where(F.col("project_id").isin(self._giants))
-        return in_giants.groupBy("organisation_id").agg(F.sort_array(F.collect_list(number)).alias("giants"))
+        lists = in_giants.groupBy("organisation_id").agg(F.sort_array(F.collect_list(number)).alias("giants"))
+        # Without giants, the planner sees that this is empty and drops every join with it.
+        return materialise(lists) if self._giants else lists
 
     @cached_property
     def _circle_members(self) -> DataFrame:

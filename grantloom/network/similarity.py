@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.network.membership import consortia
-from grantloom.operators.relational import attach, with_position
+from grantloom.operators.relational import with_position
 
 # Keeps floating-point error from tightening a bound. Candidates are verified exactly afterwards.
 _SLACK = 1e-6
@@ -38,10 +38,9 @@ def similar_organisations(participations: DataFrame, threshold: float = 0.5, min
 
 def _candidates(members: DataFrame, threshold: float, min_projects: int) -> DataFrame:
     """The pairs, of a `smaller` and a `larger` portfolio, that meet early enough to be similar."""
-    sizes = members.groupBy("organisation_id").agg(F.count("*").alias("projects"))
     entries = (
-        attach(members.where(F.col("size") > 1), sizes, "organisation_id")
-        .where(F.col("projects") >= min_projects)
+        members.withColumnRenamed("group_size", "projects")
+        .where((F.col("size") > 1) & (F.col("projects") >= min_projects))
         .select("project_id", "organisation_id", "projects", (F.col("projects") - F.col("position")).alias("left"))
     )
 

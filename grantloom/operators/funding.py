@@ -8,7 +8,7 @@ from grantloom.functions.numbers import ratio
 from grantloom.operators.aggregates import country_stakes
 from grantloom.operators.catalogue import project_parents
 from grantloom.operators.curation import coordinators, unique_projects
-from grantloom.operators.relational import attach, top_per_key, union_all, with_position
+from grantloom.operators.relational import top_per_key, union_all, with_position
 from grantloom.schemas import PROGRAMMES, TOTAL
 from grantloom.scratch import materialise
 
@@ -135,10 +135,9 @@ def funding_concentration(participations: DataFrame) -> DataFrame:
         .agg(positive_funding().alias("received"))
         .where(received > 0)
     )
-    ranked = with_position(sums, ["country"], [received, "organisation_id"])
-    sizes = ranked.groupBy("country").agg(F.count("*").alias("organisation_count"))
     return (
-        attach(ranked, sizes, "country")
+        with_position(sums, ["country"], [received, "organisation_id"])
+        .withColumnRenamed("group_size", "organisation_count")
         .groupBy("country", size)
         .agg(
             money_sum(received).alias("funding"),

@@ -26,7 +26,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows of each key from 0, in `position`, without sorting a key in a single task.
+    """Give each row its `position` from 0 among the `group_size` rows of its key, without gathering a key in one task.
 
     The rows are sorted across the cluster into slices, and each slice counts its own. Only the slices'
     sizes pass through a window, to tell each slice where its count starts. `order` should leave no ties.
@@ -36,14 +36,15 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")
-    shifts = (
+    whole_key = Window.partitionBy(*keys)
+    rows_before = F.sum("_rows").over(whole_key.orderBy("_slice")) - F.col("_rows")
+    slices = materialise(
         sliced.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(*keys, "_slice", (rows_before - F.col("_first")).alias("_shift"))
+        .withColumns({"_shift": rows_before - F.col("_first"), "group_size": F.sum("_rows").over(whole_key)})
     )
-    position = F.col("_serial") + F.col("_shift")
-    return join_null_safe(sliced, shifts, [*keys, "_slice"]).select(*rows.columns, position.alias("position"))
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return join_null_safe(sliced, slices, [*keys, "_slice"]).select(*rows.columns, position, "group_size")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

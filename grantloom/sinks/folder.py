@@ -23,7 +23,6 @@ from grantloom.sinks.formats import read_files, write_files
 # Tables that grow by appending merge their small parts when they have this many.
 MAX_PARTS = 16
 
-_MANIFESTS = "_commits"
 _SUBFOLDER = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}")
 
 
@@ -33,6 +32,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_seen = {"number": 0, "note": {}, "tables": {}}
 
     @property
     def note(self) -> dict:
@@ -65,8 +65,9 @@ class OutputFolder:
 
     def commit(
         self,
-        tables: Mapping[str, DataFrame | None],
+        tables: Mapping[str, DataFrame],
         *,
+        exclusive: bool = False,
         keep_parts: int | None = 0,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
@@ -75,8 +76,8 @@ class OutputFolder:
         """Write the tables side by side, then make them, and the changes to the note, visible together.
 
         New rows replace all but the `keep_parts` oldest parts of their table; None keeps all parts, and so
-        appends. A table given as None is taken off the list. Each table is divided by those columns of
-        `partition_by` that it has.
+        appends. Other tables stay, unless the commit is `exclusive`. Each table is divided by those columns
+        of `partition_by` that it has.
         """
         manifest = self._manifest()
         number = manifest["number"] + 1
@@ -89,15 +90,13 @@ class OutputFolder:
             layout = {"format": file_format, "partition_by": columns, "schema": rows.schema.jsonValue()}
             return {"parts": [*kept, f"{subfolder}/{name}"], **layout}
 
-        given = {name: rows for name, rows in tables.items() if rows is not None}
-        written = concurrently(self.spark, *(partial(write, name, rows) for name, rows in given.items()))
-        untouched = {name: table for name, table in manifest["tables"].items() if name not in tables}
+        written = concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
         successor = {
             "number": number,
             "note": {**manifest["note"], **(note or {})},
-            "tables": untouched | dict(zip(given, written)),
+            "tables": ({} if exclusive else manifest["tables"]) | dict(zip(tables, written)),
         }
-        HadoopPath(self.spark, f"{self.path}/{_MANIFESTS}/{number:012d}.json").create_text(json.dumps(successor))
+        self._manifest_file(number).create_text(json.dumps(successor))
 
     def superseded(self) -> list[str]:
         """Subfolders of finished or abandoned commits that no table uses, for a retention policy to expire."""
@@ -108,11 +107,17 @@ class OutputFolder:
         return [f"{self.path}/{name}" for name in finished if name not in used]
 
     def _manifest(self) -> dict:
-        folder = f"{self.path}/{_MANIFESTS}"
-        names = [name for name in HadoopPath(self.spark, folder).names() if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "note": {}, "tables": {}}
-        return json.loads(HadoopPath(self.spark, f"{folder}/{names[-1]}").read_text())
+        """The newest manifest. They are numbered without gaps, so it is found without listing them."""
+        number, leap = self._last_seen["number"], 1
+        while leap:
+            found = self._manifest_file(number + leap).exists()
+            number, leap = (number + leap, leap * 2) if found else (number, leap // 2)
+        if number != self._last_seen["number"]:
+            self._last_seen = json.loads(self._manifest_file(number).read_text())
+        return self._last_seen
+
+    def _manifest_file(self, number: int) -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.path}/_commits/{number:012d}.json")
 
     def _table(self, name: str) -> dict:
         tables = self._manifest()["tables"]

@@ -1,7 +1,7 @@
 """Shared fixtures.
 
 Tests that take `data_dir` run on the tables that `awkward.py` makes. Pass for example
-`--data awkward,empty,sf0.01,odd` to run them on empty tables and on folders under TEST_DATA_DIR as well.
+`--data awkward-12,empty,sf0.01` to run them on another draw, on empty tables, or on a folder in TEST_DATA_DIR.
 """
 
 import os
@@ -42,9 +42,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request, spark, tmp_path_factory):
-    if request.param not in ("awkward", "empty"):
+    kind, _, seed = request.param.partition("-")
+    if kind not in ("awkward", "empty"):
         return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    tables = AwkwardTables(seed=7).draw() if request.param == "awkward" else {}
+    tables = AwkwardTables(int(seed or 7)).draw() if kind == "awkward" else {}
     return building.write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
 

@@ -119,7 +119,8 @@ def test_new_only_reports_once_per_load_even_after_a_stop(tables, tmp_path, monk
     bundle = run()
     assert bundle.path.endswith("reports/selection=NZ/data_date=20250514/run_date=20250901")
     assert rows(bundle.read(reports.COUNTRY_REPORT), "total_projects", "total_funding") == [(5, 170)]
-    assert run() is None
+    nothing = plans.country_report_job(tables.spark, tables.folder, str(tmp_path / "out"), new_only=True)
+    assert nothing.isEmpty() and nothing.dtypes == country_reports.describe_bundle(bundle).dtypes
     assert_same(run(force=True).read(reports.COUNTRY_REPORT), bundle.read(reports.COUNTRY_REPORT))
 
 

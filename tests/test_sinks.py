@@ -38,6 +38,13 @@ def test_a_table_can_be_replaced_from_itself_and_nothing_is_deleted(spark, tmp_p
     assert folder.superseded() == [str(Path(first).parent)] and Path(first).exists()
 
 
+def test_the_newest_commit_is_found_by_old_and_new_readers(spark, tmp_path):
+    old_reader = OutputFolder(spark, str(tmp_path))
+    for count in range(1, 12):
+        OutputFolder(spark, str(tmp_path)).commit({}, note={"count": count})
+        assert OutputFolder(spark, str(tmp_path)).note == old_reader.note == {"count": count}
+
+
 def test_a_manifest_is_never_overwritten(spark, tmp_path):
     file = HadoopPath(spark, str(tmp_path / "1.json"))
     file.create_text("première")
