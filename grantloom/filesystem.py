@@ -9,8 +9,7 @@ class HadoopPath:
     """A local, HDFS or object-store path, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._text = path
+        self.location = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,10 +42,4 @@ class HadoopPath:
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self._text)
-
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
-
-    def remove_on_exit(self) -> None:
-        self._system.deleteOnExit(self._path)
+            raise FileExistsError(self.location)

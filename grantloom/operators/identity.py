@@ -1,12 +1,12 @@
 """Recognising one body behind several ids, or behind none, by its name within a country."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantloom.functions.measures import money_sum, total_funding
 from grantloom.functions.text import clean_name
 from grantloom.network.components import connect_through
-from grantloom.operators.relational import attach, first_per_key, spread, union_all
+from grantloom.operators.relational import attach, first_per_key, union_all
 from grantloom.scratch import materialise
 
 _NAME = ["country", "name"]
@@ -64,27 +64,45 @@ def _one_edit_away(wanted: DataFrame, known: DataFrame) -> DataFrame:
     Two such names agree on the text before and after a gap of at most one character. Joining on hashes of
     those gaps finds every match without comparing names that merely look alike.
     """
-    known_gaps = _gaps(spread(known.select(*_NAME).distinct()), "known")
-    pairs = known_gaps.join(_gaps(wanted, "wanted"), "gap").select("known", "wanted").distinct()
+    pairs = (
+        _gaps(known.select(*_NAME).distinct(), "known")
+        .join(_gaps(wanted, "wanted"), ["start", "surroundings"])
+        .select("known", "wanted", "start")
+    )
+    name, other = F.col("name"), F.col("known_name")
+    tail = F.greatest(F.length(name), F.length(other)) - F.col("start") - 1
     return (
-        known.select(_fingerprint().alias("known"), "country", F.col("name").alias("known_name"), "organisation_id")
-        .join(pairs, "known")
+        known.select(_fingerprint().alias("known"), "country", name.alias("known_name"), "organisation_id")
+        .join(first_per_key(pairs, ["known", "wanted"], ["start"]), "known")
         .join(wanted.withColumn("wanted", _fingerprint()), ["wanted", "country"])
-        .select(*_NAME, "organisation_id", F.levenshtein("name", "known_name", 1).alias("distance"))
-        .where(F.col("distance") == 1)
+        .where((F.left(name, "start") == F.left(other, "start")) & (F.right(name, tail) == F.right(other, tail)))
+        .select(*_NAME, "organisation_id", F.lit(1).alias("distance"))
     )
 
 
 def _gaps(names: DataFrame, label: str) -> DataFrame:
-    """For each name, under its fingerprint, a hash of what surrounds every gap of no or one character."""
-    start = F.col("start")
-    before = F.left("name", start)
-    hashes = [F.xxhash64("country", start, before, F.substr("name", start + width + 1)) for width in (0, 1)]
-    return (
-        names.withColumn(label, _fingerprint())
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("name"))))
-        .select(label, F.explode(F.array(*hashes)).alias("gap"))
+    """Every gap of no or one character in each distinct name: its `start` and a hash of its `surroundings`.
+
+    Characters before a gap are hashed with their distance from the start, those after it with their
+    distance from the end. Running XORs then give all gaps in one pass, however long the name is.
+    """
+    index = F.col("index")
+    # A gap follows or covers a character, so a leading space provides the gap at the very start.
+    numbered = F.posexplode(F.split(F.concat(F.lit(" "), "name"), "")).alias("index", "character")
+    characters = (
+        names.withColumns({label: _fingerprint(), "length": F.length("name")})
+        .repartition(label)
+        .select(label, "country", "length", numbered)
+        .withColumn("from_start", F.xxhash64("country", index, "character"))
+        .withColumn("from_end", F.xxhash64(F.col("length") - index, "character"))
     )
+    so_far = Window.partitionBy(label).orderBy(index).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after = F.bit_xor("from_end").over(whole).bitwiseXOR(F.bit_xor("from_end").over(so_far))
+    following = F.col("following")
+    gaps = F.stack(F.lit(2), index, following, index - 1, following.bitwiseXOR(F.col("from_start")))
+    hashed = characters.withColumn("following", F.bit_xor("from_start").over(so_far).bitwiseXOR(after))
+    return hashed.select(label, gaps.alias("start", "surroundings"))
 
 
 def _fingerprint() -> Column:

@@ -33,22 +33,34 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts lineage as a checkpoint does. It also tells the planner the table's true size, so the
     dwindling state of a loop is broadcast as soon as it really is small, and never before.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    table = _write_and_read(rows, folder)
-    HadoopPath(rows.sparkSession, folder).remove_on_exit()
+    folder = _ScratchFolder(rows.sparkSession)
+    table = folder.fill(rows)
+    folder.remove_on_exit()
     return table
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialise`, but the table lasts only for the block, which suits long-running streams."""
-    folder = new_folder(rows.sparkSession, "scratch")
+    folder = _ScratchFolder(rows.sparkSession)
     try:
-        yield _write_and_read(rows, folder)
+        yield folder.fill(rows)
     finally:
-        HadoopPath(rows.sparkSession, folder).remove()
+        folder.remove()
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+class _ScratchFolder(HadoopPath):
+    """A folder that names itself at random, and so the only kind that this package ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self.location)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.location)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

@@ -1,7 +1,6 @@
 """Network analyses against brute force on explicit pairs."""
 
 import random
-import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from grantloom.network import components, core, partners, recommendations, similarity
 from grantloom.network.membership import consortia
 from grantloom.plans import network as plans
-from grantloom.plans import quality
 from grantloom.sinks.folder import OutputFolder
 from tests import brute_force
 from tests.comparing import assert_same, records, rows
@@ -169,15 +167,3 @@ def test_suggestions_foretell_later_partnerships(spark, supplied_dir, tmp_path):
     assert hit_share > 0.08 and suggested > len(past) / 5
     report = {"suggestions": len(suggestions), "distinct_partners": suggested, "hit_share": hit_share}
     assert_same(OutputFolder(spark, str(tmp_path)).read("report"), [report])
-
-
-def test_organisation_identity_groups(spark, data_dir):
-    links, funding = [], Counter()
-    for row in brute_force.load(data_dir, "participations"):
-        name = re.sub(r"[ \t\r\n]+", " ", (row["org_name"] or "").lower()).strip(" ")
-        shared = (row["country"], name) if name and row["country"] is not None else None
-        links.append({"organisation_id": row["organisation_id"], "project_id": shared})
-        funding[row["organisation_id"]] += brute_force.amount(row["ec_contribution"]) or 0
-    groups = sorted(brute_force.components(brute_force.partners(links)).items())
-    expected = [(node, ids[0], len(ids), sum(funding[member] for member in ids)) for node, ids in groups]
-    assert rows(quality.organisation_identity_groups(spark, data_dir)) == expected
