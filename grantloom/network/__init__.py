@@ -1,4 +1,4 @@
-"""The network of organisations that are partners because they share a project.
+"""Links between organisations: partners, who share a project, and ids that share a name.
 
 A project of n organisations stands for n(n-1)/2 partnerships, so the algorithms here pass their messages
 through projects and do not list those pairs. `partners` explains the one bounded exception.

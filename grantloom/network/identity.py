@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.measures import money_sum, total_funding
 from grantloom.functions.text import clean_name
 from grantloom.network.components import connect_through
-from grantloom.operators.relational import attach, first_per_key, union_all
+from grantloom.operators.relational import attach, first_per_key
 from grantloom.scratch import materialise
 
 _NAME = ["country", "name"]
@@ -36,16 +36,19 @@ def match_missing_ids(participations: DataFrame) -> DataFrame:
     names = _known_names(participations)
     known = names.where(F.col("organisation_id").isNotNull())
     wanted = names.where(F.col("organisation_id").isNull()).select(*_NAME)
-    candidates = union_all([
-        attach(known, wanted, _NAME, "left_semi").withColumn("distance", F.lit(0)),
-        _one_edit_away(wanted.join(known.select(*_NAME).distinct(), _NAME, "left_anti"), known),
-    ])
-    matches = candidates.groupBy(*_NAME, "distance").agg(
-        F.min("organisation_id").alias("matched_id"), F.count_distinct("organisation_id").alias("candidate_count")
+    closest = _closest_names(wanted, known.select(*_NAME).distinct())
+    # Many misspellings lead to the same names, and one name may have very many ids. So ids are counted only once.
+    counted = (
+        closest.select("country", "closest")
+        .distinct()
+        .withColumn("name", F.explode("closest"))
+        .join(known, _NAME)
+        .groupBy("country", "closest")
+        .agg(F.min("organisation_id").alias("matched_id"), F.count_distinct("organisation_id").alias("candidate_count"))
     )
     rows = participations.where(F.col("organisation_id").isNull()).withColumn("name", clean_name(F.col("org_name")))
     return (
-        attach(rows, first_per_key(matches, _NAME, ["distance"]), _NAME, "left")
+        attach(rows, closest.join(counted, ["country", "closest"]), _NAME, "left")
         .select("row_id", "matched_id", "distance", "candidate_count")
         .fillna({"candidate_count": 0})
     )
@@ -58,26 +61,28 @@ def _known_names(participations: DataFrame) -> DataFrame:
     return materialise(names.distinct()).where(F.col("country").isNotNull() & (F.col("name") != ""))
 
 
-def _one_edit_away(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """The ids whose name differs from a wanted name by one inserted, deleted or replaced character.
+def _closest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """For each wanted name that is at most one edit from a known one, the `closest` of those and their `distance`.
 
     Two such names agree on the text before and after a gap of at most one character. Joining on hashes of
     those gaps finds every match without comparing names that merely look alike.
     """
     pairs = (
-        _gaps(known.select(*_NAME).distinct(), "known")
+        _gaps(known, "known")
         .join(_gaps(wanted, "wanted"), ["start", "surroundings"])
-        .select("known", "wanted", "start")
+        .groupBy("known", "wanted")
+        .agg(F.max("start").alias("start"))
     )
     name, other = F.col("name"), F.col("known_name")
     tail = F.greatest(F.length(name), F.length(other)) - F.col("start") - 1
-    return (
-        known.select(_fingerprint().alias("known"), "country", name.alias("known_name"), "organisation_id")
-        .join(first_per_key(pairs, ["known", "wanted"], ["start"]), "known")
+    by_distance = (
+        pairs.join(known.select(_fingerprint().alias("known"), "country", name.alias("known_name")), "known")
         .join(wanted.withColumn("wanted", _fingerprint()), ["wanted", "country"])
         .where((F.left(name, "start") == F.left(other, "start")) & (F.right(name, tail) == F.right(other, tail)))
-        .select(*_NAME, "organisation_id", F.lit(1).alias("distance"))
+        .groupBy(*_NAME, (name != other).cast("int").alias("distance"))
+        .agg(F.sort_array(F.collect_set(other)).alias("closest"))
     )
+    return materialise(first_per_key(by_distance, _NAME, ["distance"]))
 
 
 def _gaps(names: DataFrame, label: str) -> DataFrame:

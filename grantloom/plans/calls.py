@@ -10,7 +10,7 @@ from grantloom.jobs import catalogues
 from grantloom.jobs.baselines import listed_files
 from grantloom.jobs.calls_update import CallsOutput, run_calls_update
 from grantloom.jobs.ingest import ingest_topic_feed
-from grantloom.operators import catalogue, changes, outcomes
+from grantloom.operators import catalogue, changes, outcomes, publishing
 from grantloom.operators.catalogue import published_columns
 from grantloom.operators.countries import HOME_REGION
 from grantloom.operators.merges import history_as_of
@@ -87,14 +87,14 @@ def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which polls have a topic that the last published catalogue lacks, and so are published."""
-    return changes.publish_decisions(Tables(spark, data_dir)["feed_topics"])
+    return publishing.publish_decisions(Tables(spark, data_dir)["feed_topics"])
 
 
 def compare_file_choice(
     spark: SparkSession, data_dir: str, explicit_name: str = "HE_calls_2025-04-08.xlsx"
 ) -> DataFrame:
     """Each working folder's newest saved catalogue, and the file that an explicit name would pick."""
-    return changes.compare_file_choice(Tables(spark, data_dir)["catalogue_files"], explicit_name).select(
+    return publishing.compare_file_choice(Tables(spark, data_dir)["catalogue_files"], explicit_name).select(
         "folder",
         "candidate_count",
         F.col("latest.file_name").alias("latest_file"),
@@ -106,7 +106,7 @@ def compare_file_choice(
 def saved_catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many topics each folder's newest catalogue lacks, still shows, or shows with an old deadline."""
     tables = Tables(spark, data_dir)
-    return changes.saved_catalogue_drift(tables["feed_topics"], tables["catalogue_files"])
+    return publishing.saved_catalogue_drift(tables["feed_topics"], tables["catalogue_files"])
 
 
 def calls_update_job(

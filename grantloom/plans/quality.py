@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.jobs.audits import audit_participations, audit_projects, audit_topics
-from grantloom.operators import identity, quality
+from grantloom.network import identity
+from grantloom.operators import quality
 from grantloom.operators.countries import HOME_REGION
 from grantloom.scratch import new_folder
 from grantloom.sources.tables import Tables
