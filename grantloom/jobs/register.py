@@ -10,7 +10,8 @@ from grantloom.sinks.tables import KeyedTable
 def update_register(participations: DataFrame, path: str) -> DataFrame:
     """Merge each programme of `participations` that the register lacks, and return the register.
 
-    A programme's name is committed together with its records, so a stopped run never counts one twice.
+    There are only a few programmes. Each one's name is committed together with its records, so a stopped
+    run never counts one twice.
     """
     schema = merges.register_records(participations).schema
     register = KeyedTable(participations.sparkSession, path, ["organisation_id"], schema)

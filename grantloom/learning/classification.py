@@ -56,7 +56,10 @@ def infer_activity_type(participations: DataFrame) -> DataFrame:
 
 
 def predict_labels(examples: DataFrame, text: str, known: str, predicted: str) -> DataFrame:
-    """Add the column `predicted`, from naive Bayes on the words of labelled rows that are not `held_out`."""
+    """Add the column `predicted`, from naive Bayes on the words of labelled rows that are not `held_out`.
+
+    The model has one weight per class and word, for a handful of classes and a vocabulary of fixed size.
+    """
     # The empty word gives the model a vocabulary even if no text has a word.
     rows = materialise(examples.withColumn("words", F.array_append(words(F.col(text)), "")))
     training = rows.where(F.col(known).isNotNull() & ~F.col("held_out"))

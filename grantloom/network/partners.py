@@ -62,8 +62,10 @@ class Partnerships:
             .groupBy(*_CIRCLE)
             .agg((F.sum("members") - (F.size("larger") == 0).cast("int")).alias("partners"))
         )
+        # Always 1, but by using the pairs' counts, this and `top_partners` can share one shuffle of the pairs.
+        once = F.least("shared_projects", F.lit(1)).alias("partners")
         counted = [
-            met_outside_giants.select("organisation_id", F.lit(1).alias("partners")),
+            met_outside_giants.select("organisation_id", once),
             attach(self._circle_members, first_met, _CIRCLE).select("organisation_id", "partners"),
         ]
         return union_all(counted).groupBy("organisation_id").agg(F.sum("partners").alias("partner_count"))

@@ -33,6 +33,7 @@ def select_countries(
     if countries is not None:
         named = countries.where(F.col("country").isin(*as_code.values())).select("country")
         wanted = wanted.unionByName(named, allowMissingColumns=True)
+    # At most one row per token and country.
     found = wanted.collect()
     singles = {token: as_code[token] for token in set(tokens) - {row.set_name for row in found}}
     known = {_DATA_CODE} | {row.country for row in found if row.set_name is None}

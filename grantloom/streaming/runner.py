@@ -23,12 +23,12 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start the stream with the arguments of Spark's `trigger`, such as `processingTime="1 minute"`."""
+        """Start the stream with the arguments of Spark's `trigger`. By default it looks for input every minute."""
         return (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/_checkpoint")
             .foreachBatch(lambda batch, _: self.write(batch))
-            .trigger(**trigger)
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 

@@ -28,7 +28,8 @@ def pytest_generate_tests(metafunc):
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Tiny inputs gain nothing from large memory pages.
+        # Tiny inputs gain nothing from many tasks or from large memory pages.
+        "spark.default.parallelism": "2",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -119,10 +119,14 @@ def test_organisation_pagerank(spark, data_dir, graph):
 
 def test_partner_distance(spark, data_dir, graph):
     participations = brute_force.load(data_dir, "participations")
-    nearest = {}
-    for home in {row["organisation_id"] for row in participations if row["country"] == "NZ"} - {None}:
-        for node, hops in brute_force.distances(graph, home).items():
-            nearest[node] = min(nearest.get(node, (hops, home)), (hops, home))
+    homes = sorted({row["organisation_id"] for row in participations if row["country"] == "NZ"} - {None})
+    nearest, queue = {home: (0, home) for home in homes}, homes
+    for node in queue:
+        hops, home = nearest[node]
+        for other in graph[node]:
+            if other not in nearest:
+                nearest[other] = (hops + 1, home)
+                queue.append(other)
     assert rows(plans.partner_distance(spark, data_dir)) == [(n, *nearest.get(n, (None, None))) for n in sorted(graph)]
 
 

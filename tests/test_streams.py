@@ -92,7 +92,8 @@ def test_feed_catalogue(run_in_pieces, data_dir):
     assert_same(run_in_pieces(streams.stream_feed_catalogue, "feed_documents"), list(newest.values()))
 
 
-def test_export_refresh(run_in_pieces, data_dir):
+def test_export_refresh(run_in_pieces, data_dir, monkeypatch):
+    monkeypatch.setattr("grantloom.sinks.export_store.MAX_PARTS", 1)
     state, funding = brute_force.refreshed(data_dir), Counter()
     counts = [Counter(row["source_id"] for row in state[name]) for name in ("participations", "projects")]
     for row in state["participations"]:
