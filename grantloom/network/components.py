@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantloom.network.membership import memberships, organisations
 from grantloom.operators.relational import attach
-from grantloom.scratch import materialise
+from grantloom.scratch import LoopState, materialise
 
 
 def collaboration_components(participations: DataFrame) -> DataFrame:
@@ -24,14 +24,24 @@ def collaboration_components(participations: DataFrame) -> DataFrame:
 def connect_through(links: DataFrame, shared: Sequence[str]) -> DataFrame:
     """Connect organisations whose rows have equal `shared` columns, and give each the lowest id it reaches.
 
-    Returns `organisation_id` and `root_id` for all but the roots themselves. This is the alternation of
-    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014): edges never multiply, and a chain shrinks to a star in a logarithmic number of steps.
+    Returns `organisation_id` and `root_id` for all but the roots themselves.
+    """
+    centres = links.groupBy(*shared).agg(F.min("organisation_id").alias("centre"))
+    stars = attach(links, centres, shared).select("organisation_id", "centre")
+    return lowest_reachable(stars).toDF("organisation_id", "root_id")
+
+
+def lowest_reachable(pairs: DataFrame) -> DataFrame:
+    """For a table of two columns that lists edges, each `node` with the lowest node that it reaches, its `root`.
+
+    Roots themselves have no row. This is the alternation of large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014): edges never multiply, and a chain shrinks to
+    a star in a logarithmic number of steps.
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    centres = links.groupBy(*shared).agg(F.min("organisation_id").alias("low"))
-    stars = attach(links, centres, shared).select(F.col("organisation_id").alias("high"), low)
-    edges = materialise(stars.where(high != low).distinct().withColumn("moved", F.lit(True)))
+    ordered = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
+    state = LoopState()
+    edges = state.advance(ordered.where(high != low).distinct().withColumn("moved", F.lit(True)))
 
     while not edges.where("moved").isEmpty():
         # Large star: the lower end of every edge moves to its own lowest neighbour.
@@ -39,12 +49,12 @@ def connect_through(links: DataFrame, shared: Sequence[str]) -> DataFrame:
             high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
         )
         # Small star: a node's lower neighbours are tied to the lowest of them.
-        edges = materialise(
+        edges = state.advance(
             attach(shortcut, _lowest_neighbours(shortcut, "high"), "high")
             .groupBy(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
             .agg(F.bool_or(F.col("moved") | (low != lowest)).alias("moved"))
         )
-    return edges.select(high.alias("organisation_id"), low.alias("root_id"))
+    return edges.select(high.alias("node"), low.alias("root"))
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

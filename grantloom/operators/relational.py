@@ -47,6 +47,16 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return join_null_safe(sliced, slices, [*keys, "_slice"]).select(*rows.columns, position, "group_size")
 
 
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str) -> DataFrame:
+    """Give each row the `running_total` of `value` in its key, itself included, summed in slices as above."""
+    sliced = materialise(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    earlier_slices = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_sum")
+    slices = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_sum")).withColumn("_before", earlier_slices)
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = (F.col("_before") + F.sum(value).over(so_far)).alias("running_total")
+    return join_null_safe(sliced, slices, [*keys, "_slice"]).select(*rows.columns, total)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys in which null matches null."""
     return _join(left, right, keys, how, lambda ours, theirs: ours.eqNullSafe(theirs))

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,25 @@ from grantloom.filesystem import HadoopPath
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    """The folder named in `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave it unset. It then gets a temporary folder until it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="grantloom-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder(spark)
+
+
+@cache
+def _single_machine_folder(spark: SparkSession) -> str:
+    folder = _ScratchFolder(spark, Path(tempfile.gettempdir()).resolve().as_uri())
+    folder.create()
+    folder.remove_on_exit()
+    return folder.location
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,11 +61,40 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh path in the shared folder. What the block writes there is removed when it ends."""
+    folder = _ScratchFolder(spark)
+    try:
+        yield folder.location
+    finally:
+        folder.remove()
+
+
+class LoopState:
+    """The changing table of an iteration. Only its newest version takes up space."""
+
+    def __init__(self):
+        self._folder = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialise the next version, then remove the one before, which nothing may read afterwards."""
+        previous, self._folder = self._folder, _ScratchFolder(rows.sparkSession)
+        table = self._folder.fill(rows)
+        self._folder.remove_on_exit()
+        if previous:
+            previous.remove()
+        return table
+
+
 class _ScratchFolder(HadoopPath):
     """A folder that names itself at random, and so the only kind that this package ever removes."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "scratch"))
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        super().__init__(spark, f"{parent}/grantloom-{uuid4().hex}" if parent else new_folder(spark, "scratch"))
+
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
 
     def fill(self, rows: DataFrame) -> DataFrame:
         rows.write.parquet(self.location)

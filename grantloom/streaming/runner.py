@@ -1,11 +1,12 @@
 """Running a stream into written tables."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from grantloom.session import configured
 from grantloom.sinks.tables import KeyedTable
 
 
@@ -14,23 +15,26 @@ class StreamJob:
     """A stream of `updates`, the function that writes each batch of them, and the way to read the result.
 
     Spark delivers a batch again after a stop, so `write` must be safe to repeat. The checkpoint is kept
-    beside the tables under `path`; starting a job on the same path resumes it.
+    beside the tables under `path`; starting a job on the same path resumes it. The stream runs with the
+    session's settings and its own `settings` on top.
     """
 
     updates: DataFrame
     path: str
     write: Callable[[DataFrame], object]
     result: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with the arguments of Spark's `trigger`. By default it looks for input every minute."""
-        return (
-            self.updates.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.path}/_checkpoint")
-            .foreachBatch(lambda batch, _: self.write(batch))
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start()
-        )
+        with configured(self.updates.sparkSession, self.settings):
+            return (
+                self.updates.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.path}/_checkpoint")
+                .foreachBatch(lambda batch, _: self.write(batch))
+                .trigger(**(trigger or {"processingTime": "1 minute"}))
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result so far."""
