@@ -86,7 +86,8 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `row_key` of id and text in `keys`; the same one in every run."""
     wrapped = docs.select(F.struct("*").alias("doc"), row_key("text").alias("row_key"))
     other_columns = F.to_json(F.col("doc").dropFields("text"))
-    return first_per_key(wrapped, ["row_key"], [other_columns]).join(keys, "row_key", "left_semi").select("doc.*")
+    distinct = first_per_key(wrapped, ["row_key"], [other_columns])
+    return distinct.join(keys.hint("merge"), "row_key", "left_semi").select("doc.*")
 
 
 def _locator() -> Column:

@@ -73,7 +73,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
     text, removed = F.col("doc.text"), F.col("removed_lines")
     cleaned = F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), lambda lines: _drop(lines, removed)))
     return (
-        attach(wrapped, materialise(edits), "row_key", "left")
+        attach(wrapped, materialise(edits).hint("merge"), "row_key", "left")
         .where("kept IS NOT FALSE")
         .select(F.col("doc").withField("text", cleaned).alias("doc"))
         .select("doc.*")

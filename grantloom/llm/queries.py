@@ -3,16 +3,67 @@
 The folder holds `documents`, `labels`, `pages` and `conversations`, each as a Parquet file or folder.
 """
 
+import os
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.llm import chat, exact_dedup, mixing, quality, sharding
+from grantloom.llm.bpe import ByteLevelTokenizer
+from grantloom.llm.extraction.pages import extract_text
+from grantloom.llm.jaccard.join import jaccard_classes
+from grantloom.llm.language import LanguageProfiles
 from grantloom.llm.text import or_empty
+from grantloom.llm.toxicity import ToxicityModel
 from grantloom.operators.relational import spread
 
 MIXTURE = mixing.Mixture(mixing.cycling_weights([3, 1, 2]), budget=1.5, max_copies=2)
 SHARDS = sharding.ShardTree.even(regions=2, racks=4, shards=5)
 RECORD_OVERHEAD_BYTES = 16
+VOCABULARY_FILE = "byte_bpe_50k.json"
+
+
+@cache
+def production_tokenizer(folder: str | None = None) -> ByteLevelTokenizer:
+    """The vocabulary in `folder`, or in the folder that TOKENIZER_DIR names, compiled once."""
+    return ByteLevelTokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that share three quarters of their five-word shingles, and its links."""
+    return jaccard_classes(_texts(spark, data_dir)).drop("row_key", "class_key")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what its site puts around it."""
+    pages = spread(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
+    return production_tokenizer(tokenizer_dir).round_trip(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.btrim(F.to_json("ids"), F.lit("[]"))).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the fifth that is `held_out`."""
+    held_out = _in_fold(0, of=5)
+    model = ToxicityModel.fit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(_texts(spark, data_dir)).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from profiles that were learned without the quarter that is `held_out`."""
+    held_out = _in_fold(2, of=4)
+    profiles = LanguageProfiles.learn(spread(_table(spark, data_dir, "documents")).where(~held_out))
+    return profiles.identify(_texts(spark, data_dir).withColumn("held_out", held_out))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +120,13 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _sha256(text: Column | str) -> Column:
     return F.sha2(text, 256)
