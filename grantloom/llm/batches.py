@@ -22,13 +22,16 @@ def map_column(rows: DataFrame, column: str, results: str, compute: Callable[[pa
     place, fields = rows.columns.index(column), list(to_arrow_schema(added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, column):
+        for piece in pieces(batches, f"_{place}"):
             result = piece
-            for field, values in zip(fields, compute(piece[column]), strict=True):
+            for field, values in zip(fields, compute(piece[place]), strict=True):
                 result = result.append_column(field, pa.array(values, field.type))
             yield result.remove_column(place)
 
-    return rows.mapInArrow(run, StructType([*rows.drop(column).schema, *added]))
+    # Columns travel under their numbers, because `mapInArrow` cannot pass on names with dots.
+    numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    mapped = numbered.mapInArrow(run, StructType([*numbered.drop(f"_{place}").schema, *added]))
+    return mapped.toDF(*rows.drop(column).columns, *added.names)
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
