@@ -115,7 +115,7 @@ def _run_machine(roles: Column, template: ChatTemplate) -> Column:
     table = F.map_from_arrays(F.lit(list(template.transitions)), F.array(*moves))
 
     def progress(state: Column, accepted: Column) -> Column:
-        return F.struct(state.alias("state"), accepted.alias("accepted"))
+        return F.struct(state, accepted).cast("struct<state: string, accepted: int>")
 
     def step(so_far: Column, role: Column) -> Column:
         state = F.try_element_at(F.try_element_at(table, so_far["state"]), role)
