@@ -22,17 +22,17 @@ from grantloom.scratch import staged
 WINDOW = 32
 STRIDE = 24
 
-_GRAM_BYTES = (3, 4, 5)
+_GRAM_BYTES = (4, 6, 8)
 _EVIDENCE_CELLS = 1 << 21
 _EMBEDDING_CELLS = 1 << 16
 _EMBEDDING = 4
 _HIDDEN = 8
 _FOLDS = 8
-_PRIOR_WORDS = 4
+_PRIOR_WORDS = 8
 _WINDOWS_PER_STEP = 64
 _WINDOWS_AT_ONCE = 512
 _LEARNING_RATE = 0.02
-_EMBEDDING_RATE = 0.3
+_EMBEDDING_RATE = 0.1
 # ASCII punctuation separates words like a space.
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -153,7 +153,7 @@ class _Windows:
 
 
 class _Spelling:
-    """The hash cells of some words: one for each whole word, and a row for each length of n-gram."""
+    """The hashes of some words: one for each whole word, and a row for each length of n-gram."""
 
     def __init__(self, words: pa.Array):
         edge, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
@@ -162,16 +162,20 @@ class _Spelling:
         self._firsts = batches.offsets_of(self._counts)[:-1]
         starts = batches.ranges(offsets[:-1], self._counts)
         octets = batches.read_octets(data, starts, np.repeat(offsets[1:], self._counts) - starts)
-        self._grams = [_cells(batches.scramble(octets << (64 - 8 * length))) for length in _GRAM_BYTES]
-        self._words = _cells(batches.hash_strings(words))
+        self._grams = [batches.scramble(octets << (64 - 8 * length)).view(np.int64) for length in _GRAM_BYTES]
+        self._words = batches.hash_strings(words).view(np.int64)
 
     def evidence(self, table: np.ndarray) -> np.ndarray:
         """Each word's own evidence, and that of its most telling n-gram."""
-        strongest = np.maximum.reduce([table[cells] for cells in self._grams])
-        return np.column_stack([table[self._words], np.maximum.reduceat(strongest, self._firsts)])
+
+        def look_up(hashes: np.ndarray) -> np.ndarray:
+            return np.minimum(*(table[cells] for cells in _evidence_cells(hashes)))
+
+        strongest = np.maximum.reduce([look_up(hashes) for hashes in self._grams])
+        return np.column_stack([look_up(self._words), np.maximum.reduceat(strongest, self._firsts)])
 
     def embed(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        grams = sum(table.take(cells & (len(table) - 1), axis=0) for cells in self._grams)
+        grams = sum(table.take(hashes & (len(table) - 1), axis=0) for hashes in self._grams)
         means = np.add.reduceat(grams, self._firsts) / self._counts[:, None].astype(np.float32)
         return table.take(self._words & (len(table) - 1), axis=0), means
 
@@ -179,29 +183,38 @@ class _Spelling:
         """Pass changes of the words' inputs on to the embeddings that they were made from."""
         np.add.at(table, self._words & (len(table) - 1), changes[:, :_EMBEDDING])
         shares = changes[:, _EMBEDDING : 2 * _EMBEDDING] / self._counts[:, None].astype(np.float32)
-        for cells in self._grams:
-            np.add.at(table, cells & (len(table) - 1), np.repeat(shares, self._counts, axis=0))
+        for hashes in self._grams:
+            np.add.at(table, hashes & (len(table) - 1), np.repeat(shares, self._counts, axis=0))
 
-    def tally(self, counts: np.ndarray) -> np.ndarray:
-        """Add up a count for each word in all of its cells."""
-        by_gram = (np.bincount(cells, np.repeat(counts, self._counts), _EVIDENCE_CELLS) for cells in self._grams)
-        return sum(by_gram, np.bincount(self._words, counts, _EVIDENCE_CELLS)).astype(np.float32)
+    def tally(self, table: np.ndarray, counts: np.ndarray) -> None:
+        """Add each word's count to the cells of the word and of all its n-grams."""
+        by_gram = np.repeat(counts, self._counts)
+        for hashes, amounts in [(self._words, counts), *((hashes, by_gram) for hashes in self._grams)]:
+            for cells in _evidence_cells(hashes):
+                np.add.at(table, cells, amounts.astype(table.dtype))
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & (_EVIDENCE_CELLS - 1)
+def _evidence_cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two cells for each hash. Both must speak against it, so a chance collision incriminates no word."""
+    return hashes & (_EVIDENCE_CELLS - 1), hashes >> 32 & (_EVIDENCE_CELLS - 1)
 
 
 def _label_counts(windows: _Windows, toxic: np.ndarray) -> np.ndarray:
-    spelling = _Spelling(windows.words)
-    return np.stack([spelling.tally(windows.texts_with_word(toxic == label)) for label in (0, 1)])
+    spelling, counts = _Spelling(windows.words), np.zeros((2, _EVIDENCE_CELLS), np.float32)
+    for label in (0, 1):
+        spelling.tally(counts[label], windows.texts_with_word(toxic == label))
+    return counts
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """By how much each cell leans to toxic texts more than the average cell does, and 0 if it does not."""
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    clean, toxic = np.log1p(counts / (_PRIOR_WORDS * totals / totals.sum()))
-    return np.maximum(toxic - clean, 0) / 2
+    """By how much each cell leans to toxic texts more than the average cell does, and 0 if it does not.
+
+    Toxic counts are taken less their standard error, as among millions of cells some lean that way by chance.
+    """
+    totals = counts.sum(axis=1) + 1
+    clean_prior, toxic_prior = _PRIOR_WORDS * totals / totals.sum()
+    clean, toxic = counts
+    return np.maximum(np.log1p((toxic - np.sqrt(toxic)) / toxic_prior) - np.log1p(clean / clean_prior), 0) / 2
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
