@@ -6,6 +6,7 @@ both texts are fetched and compared in full, so that even colliding digests neve
 """
 
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from grantloom.streaming.runner import StreamJob
 
 Digest = Callable[[Column], Column]
 
+# A bitmap takes 4 kB and covers 32,768 rows of a file, so a broadcast takes at most 32 MB.
+_BITMAPS_AT_ONCE = 8192
 _DOCUMENTS = "doc_id bigint, text string"
 _LEDGER = """
     locator struct<file: string, row: bigint>, row_key struct<doc_id: bigint, content: bigint>, length int,
@@ -60,8 +63,8 @@ def dedup_stream(
             firsts = rows.where("first IS NOT NULL").select("digest", "first")
             matched = attach(rows.where("first IS NULL").drop("first", "batch_time"), firsts, "digest")
             hits = matched.select("locator", F.col("first.locator").alias("original")).where("locator != original")
-            with staged(hits) as hits, staged(_fetch(hits, source)) as texts:
-                entries = matched.join(_mismatches(hits, texts), "locator", "left")
+            with staged(hits) as hits, working_folder(spark) as folder:
+                entries = matched.join(_mismatches(hits, source, folder), "locator", "left")
                 ledger.upsert(entries.withColumn("first", F.col("first.doc_id")).withColumnRenamed("first", "first_id"))
 
     updates = arrivals.unionByName(state, allowMissingColumns=True)
@@ -95,18 +98,34 @@ def _locator() -> Column:
     return F.struct(file.alias("file"), row.alias("row")).alias("locator")
 
 
-def _fetch(hits: DataFrame, source: str) -> DataFrame:
-    """The normalised texts at both ends of the hits, read only from the files that hold any."""
-    wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator")).distinct()
-    files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-    stored = hits.sparkSession.read.schema(_DOCUMENTS).parquet(source).where(F.col("_metadata.file_path").isin(files))
-    found = stored.select(_locator(), "text").join(wanted, "locator", "left_semi")
-    return found.withColumn("text", without_white_space("text"))
+def _fetch(hits: DataFrame, source: str, folder: str) -> DataFrame:
+    """Copy the normalised texts at both ends of the hits to a new folder, without shuffling any other text.
 
-
-def _mismatches(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    The wanted rows are broadcast as bitmaps, at most `_BITMAPS_AT_ONCE` at a time, to a scan of just their files.
+    """
+    spark, row = hits.sparkSession, F.col("locator.row") + 1
+    stretch = [F.col("locator.file"), F.bitmap_bucket_number(row).alias("stretch")]
+    bit = F.bitmap_bit_position(row).cast("int")
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
+    with staged(wanted.groupBy(*stretch).agg(F.bitmap_construct_agg(bit).alias("bitmap"))) as bitmaps:
+        for wave in batched(sorted(bitmaps.select("file", "stretch").collect()), _BITMAPS_AT_ONCE):
+            first, last = (F.struct(F.lit(end.file), F.lit(end.stretch).cast("long")) for end in (wave[0], wave[-1]))
+            marks = F.broadcast(bitmaps.where(F.struct("file", "stretch").between(first, last)))
+            stored = spark.read.schema(_DOCUMENTS).parquet(source)
+            stored = stored.where(F.col("_metadata.file_path").isin({entry.file for entry in wave}))
+            marked = stored.select(_locator(), "text").select("*", *stretch).join(marks, ["file", "stretch"])
+            found = marked.where(F.getbit(byte, bit % 8) == 1).select("locator", without_white_space("text"))
+            found.toDF("locator", "text").write.parquet(folder, mode="append")
+    return spark.read.parquet(folder)
+
+
+def _mismatches(hits: DataFrame, source: str, folder: str) -> DataFrame:
     """The hits that share only the digest with the original. Their own text tells them apart from then on."""
-    compared = attach(hits.join(texts, "locator"), texts.toDF("original", "original_text"), "original")
+    if hits.isEmpty():
+        return hits.select("locator", F.lit(None).cast("string").alias("other_text"))
+    texts = _fetch(hits, source, folder)
+    compared = attach(hits.join(texts.hint("merge"), "locator"), texts.toDF("original", "original_text"), "original")
     return compared.where("text != original_text").select("locator", F.col("text").alias("other_text"))
 
 
