@@ -31,9 +31,9 @@ def distinct_projects() -> Column:
     return F.count_distinct("project_id")
 
 
-def programme_list() -> Column:
-    """The group's programmes, sorted and separated by commas."""
-    return F.array_join(F.sort_array(F.collect_set("programme")), ", ")
+def programme_list(partial_lists: str) -> Column:
+    """The programmes in the group's sorted arrays of them, sorted and separated by commas."""
+    return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set(partial_lists)))), ", ")
 
 
 def list_in_order(value: str, order: Column | str) -> Column:

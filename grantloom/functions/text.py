@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ASCII_CAPITALS = str.maketrans(ascii_lowercase, ascii_uppercase)
+
 
 def upper_code(code: Column) -> Column:
     """A country code in capitals. Codes are ASCII, which spares loading Unicode case tables."""

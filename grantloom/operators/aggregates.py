@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.measures import (
@@ -37,17 +37,21 @@ def programme_metrics(participations: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def programme_pivot(
-    participations: DataFrame, keys: Sequence[str], programmes: Mapping[str, str] = PROGRAMMES
+    participations: DataFrame,
+    keys: Sequence[str],
+    programmes: Mapping[str, str] = PROGRAMMES,
+    further: Sequence[tuple[Column, Column]] = (),
 ) -> DataFrame:
     """Wide form: `<prefix>_projects`, `_funded` and `_funding` for each programme and for `total`.
 
     Reducing to one row per key and project first turns four distinct counts into plain counts, which
-    spares Spark copying every row once per count, and spreads a hot key over its projects.
+    spares Spark copying every row once per count, and spreads a hot key over its projects. `further` adds
+    aggregates to the same pass, each as its step per project and its step per key.
     """
     scopes = {prefix: F.col("programme") == programme for programme, prefix in programmes.items()}
     scopes["total"] = F.lit(True)
     amount = F.col("ec_contribution")
-    per_project, per_key = [], []
+    per_project, per_key = [first for first, _ in further], [second for _, second in further]
     for prefix, in_scope in scopes.items():
         projects, funded, funding = f"{prefix}_projects", f"{prefix}_funded", f"{prefix}_funding"
         per_project += [

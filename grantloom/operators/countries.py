@@ -1,11 +1,11 @@
 """Country selections: from the codes and set names that users type to the codes in the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.functions.text import upper_code
+from grantloom.functions.text import ASCII_CAPITALS, upper_code
 
 # The selections that reports use unless they are given another.
 HOME_COUNTRY = "NZ"
@@ -13,6 +13,7 @@ HOME_REGION = (HOME_COUNTRY, "GB", "pacific")
 
 # The exports write the United Kingdom as UK, where ISO 3166 has GB.
 _ISO_CODE, _DATA_CODE = "GB", "UK"
+ALIASES = {_ISO_CODE: _DATA_CODE}
 
 
 def data_codes(countries: DataFrame) -> DataFrame:
@@ -21,40 +22,41 @@ def data_codes(countries: DataFrame) -> DataFrame:
 
 
 def select_countries(
-    tokens: Sequence[str], country_sets: DataFrame, countries: DataFrame | None = None
+    tokens: Sequence[str], country_sets: DataFrame, countries: DataFrame, aliases: Mapping[str, str] = ALIASES
 ) -> list[str]:
     """Expand one run's tokens into sorted codes, as a list that can be pushed into a scan.
 
-    Given `countries`, a token that is neither a set name nor a known code raises ValueError.
+    Tokens mean the same as in `resolve_countries`, but an invalid one raises ValueError.
     """
     tokens = list(tokens) or [HOME_COUNTRY]
-    as_code = {token: _DATA_CODE if token.upper() == _ISO_CODE else token.upper() for token in tokens}
-    wanted = country_sets.where(F.col("set_name").isin(tokens))
-    if countries is not None:
-        named = countries.where(F.col("country").isin(*as_code.values())).select("country")
-        wanted = wanted.unionByName(named, allowMissingColumns=True)
+    capitals = {token: token.translate(ASCII_CAPITALS) for token in tokens}
+    as_code = {token: aliases.get(code, code) for token, code in capitals.items()}
+    named = countries.where(F.col("country").isin(*as_code.values())).select("country")
     # At most one row per token and country.
-    found = wanted.collect()
+    found = country_sets.where(F.col("set_name").isin(tokens)).unionByName(named, allowMissingColumns=True).collect()
     singles = {token: as_code[token] for token in set(tokens) - {row.set_name for row in found}}
-    known = {_DATA_CODE} | {row.country for row in found if row.set_name is None}
-    invalid = sorted(token for token, code in singles.items() if code not in known)
-    if countries is not None and invalid:
+    known = {*aliases.values()} | {row.country for row in found if row.set_name is None}
+    if invalid := sorted(token for token, code in singles.items() if code not in known):
         raise ValueError(f"Neither a country code nor a country set: {', '.join(map(repr, invalid))}")
     return sorted({row.country for row in found if row.set_name is not None} | set(singles.values()))
 
 
-def resolve_countries(requests: DataFrame, countries: DataFrame, country_sets: DataFrame) -> DataFrame:
+def resolve_countries(
+    requests: DataFrame, countries: DataFrame, country_sets: DataFrame, aliases: Mapping[str, str] = ALIASES
+) -> DataFrame:
     """Validate and expand the tokens of any number of requests. Copies of a request give one row.
 
-    A token is a set name as typed, or a country code in any case. No tokens mean the home country.
+    A token is a set name as typed, or a country code in any case. `aliases` turns a code into the one that
+    the data uses instead, and both are valid. No tokens mean the home country.
     """
     tokens = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(HOME_COUNTRY)))
     sets = country_sets.groupBy(F.col("set_name").alias("token")).agg(F.collect_set("country").alias("members"))
     known = countries.select(F.col("country").alias("code"), F.lit(True).alias("known"))
-    single = F.when(F.col("known") | (F.col("code") == _DATA_CODE), F.array("code"))
+    single = F.when(F.col("known") | F.col("code").isin(*aliases.values()), F.array("code"))
     return (
         requests.select("*", F.posexplode(tokens).alias("index", "token"))
-        .withColumn("code", _respell(upper_code(F.col("token")), _ISO_CODE, _DATA_CODE))
+        .withColumn("code", upper_code(F.col("token")))
+        .replace(dict(aliases), subset="code")
         .join(sets, "token", "left")
         .join(known, "code", "left")
         .withColumn("country", F.explode_outer(F.coalesce("members", single)))

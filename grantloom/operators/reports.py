@@ -1,7 +1,8 @@
 """The four participation reports for a selection of countries.
 
 `selected` is the selection's participations, as `countries.filter_countries` gives them. To report on
-many selections in one pass, label the rows and name the label in `by`.
+many selections in one pass, label the rows and name the label in `by`. With `in_order`, a report is
+sorted by where each of its rows is first seen in the exports.
 """
 
 from collections.abc import Mapping, Sequence
@@ -50,52 +51,57 @@ def enrich_with_projects(selected: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def participation_report(
-    selected: DataFrame, projects: DataFrame, countries: DataFrame, by: Sequence[str] = ()
+    selected: DataFrame, projects: DataFrame, countries: DataFrame, by: Sequence[str] = (), in_order: bool = False
 ) -> DataFrame:
     """Every selected participation with its project's details and its country's name."""
     rows = with_country_name(enrich_with_projects(_with_pic(selected), projects), countries)
-    return rows.select(*by, *_PARTICIPATION_COLUMNS)
+    return (rows.orderBy("row_id", "project_row_id") if in_order else rows).select(*by, *_PARTICIPATION_COLUMNS)
 
 
-def organisation_summary(selected: DataFrame, countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def organisation_summary(
+    selected: DataFrame, countries: DataFrame, by: Sequence[str] = (), in_order: bool = False
+) -> DataFrame:
     """Each organisation as it first appears, with its projects and funding overall and per programme."""
-    rows, keys = _with_pic(selected), [*by, "pic"]
-    attributes = F.struct("org_name", "short_name", "country", "activity_type", "sme")
-    organisations = (
-        rows.groupBy(*keys)
-        .agg(F.min_by(attributes, "row_id").alias("first"), programme_list().alias("programmes"))
-        .select(*keys, "first.*", "programmes")
-        .join(programme_pivot(rows, keys).withColumnRenamed("total_projects", "project_count"), keys)
-    )
-    return with_country_name(organisations, countries).select(*by, *_ORGANISATION_COLUMNS)
+    appearance = F.struct("row_id", "org_name", "short_name", "country", "activity_type", "sme")
+    further = [
+        (F.min(appearance).alias("first"), F.min("first").alias("first")),
+        (F.sort_array(F.collect_set("programme")).alias("listed"), programme_list("listed").alias("programmes")),
+    ]
+    figures = programme_pivot(_with_pic(selected), [*by, "pic"], further=further)
+    organisations = figures.select("*", "first.*", F.col("total_projects").alias("project_count"))
+    return _published(with_country_name(organisations, countries), [*by, *_ORGANISATION_COLUMNS], in_order)
 
 
 def project_summary(
-    selected: DataFrame, participations: DataFrame, projects: DataFrame, by: Sequence[str] = ()
+    selected: DataFrame, participations: DataFrame, projects: DataFrame, by: Sequence[str] = (), in_order: bool = False
 ) -> DataFrame:
     """Each acronym of the selection, with the selection's and the whole consortium's money and countries.
 
     Projects that share an acronym fall into one row: its country lists span them all, but its details
     and money are those of the first. `project_summary_by_id` keeps them apart.
     """
+
+    def concerned(rows: DataFrame, key: str) -> DataFrame:
+        return attach(rows, selected.select(key).distinct(), key, "left_semi")
+
     acronyms = (
         selected.groupBy(*by, "project_acronym", "country")
         .agg(F.min(F.struct("row_id", "programme", "project_id")).alias("first"))
         .groupBy(*by, "project_acronym")
         .agg(F.min("first").alias("shown"), list_in_order("country", "first.row_id").alias("matched"))
         .withColumn("matched_countries", F.when(F.col("project_acronym").isNotNull(), F.col("matched")))
-        .select(*by, "project_acronym", "shown.programme", "shown.project_id", "matched_countries")
+        .select(*by, "project_acronym", "shown.*", "matched_countries")
     )
-    all_countries = ordered_distinct(participations, ["project_acronym"], "country", "all_countries")
-    consortia = participations.groupBy("project_id").agg(positive_funding().alias("total_ec_contribution"))
+    namesakes, consortia = concerned(participations, "project_acronym"), concerned(participations, "project_id")
+    all_countries = ordered_distinct(namesakes, ["project_acronym"], "country", "all_countries")
     details = (
         selected.groupBy(*by, "project_id")
         .agg(positive_funding().alias("country_ec_contribution"))
-        .join(consortia, "project_id")
-        .join(_project_details(unique_projects(projects)), "project_id", "left")
+        .join(consortia.groupBy("project_id").agg(positive_funding().alias("total_ec_contribution")), "project_id")
+        .join(_project_details(unique_projects(concerned(projects, "project_id"))), "project_id", "left")
     )
     rows = attach(acronyms.join(all_countries, "project_acronym", "left"), details, [*by, "project_id"], "left")
-    return rows.select(*by, *_PROJECT_COLUMNS)
+    return _published(rows, [*by, *_PROJECT_COLUMNS], in_order)
 
 
 def project_summary_by_id(participations: DataFrame, projects: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -124,20 +130,24 @@ def project_summary_by_id(participations: DataFrame, projects: DataFrame, codes:
 
 
 def country_summary(
-    selected: DataFrame, countries: DataFrame, by: Sequence[str] = (), acronym_lists: bool = True
+    selected: DataFrame,
+    countries: DataFrame,
+    by: Sequence[str] = (),
+    in_order: bool = False,
+    acronym_lists: bool = True,
 ) -> DataFrame:
     """Each country's projects and funding per programme and in total, with its acronyms in one cell.
 
     That cell grows with the data. Where it would outgrow a row, pass `acronym_lists=False` and take the
     same acronyms from `country_acronyms`.
     """
-    keys = [*by, "country"]
-    summary, lists = programme_pivot(selected, keys), []
+    keys, first_row = [*by, "country"], F.min("row_id").alias("row_id")
+    summary, lists = programme_pivot(selected, keys, further=[(first_row, first_row)]), []
     if acronym_lists:
         lists = ["project_acronyms"]
         summary = summary.join(ordered_distinct(selected, keys, "project_acronym", *lists), keys)
-    totals = [f"total_{figure}" for figure in _FIGURES]
-    return with_country_name(summary, countries).select(*keys, "country_name", *lists, *_PROGRAMME_FIGURES, *totals)
+    columns = [*keys, "country_name", *lists, *_PROGRAMME_FIGURES, *(f"total_{figure}" for figure in _FIGURES)]
+    return _published(with_country_name(summary, countries), columns, in_order)
 
 
 def country_acronyms(participations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -180,6 +190,10 @@ def entity_links(participations: DataFrame, catalogue: DataFrame, bases: LinkBas
     )
 
 
+def _published(rows: DataFrame, columns: Sequence[str], in_order: bool) -> DataFrame:
+    return (rows.orderBy("row_id") if in_order else rows).select(*columns)
+
+
 def _with_pic(participations: DataFrame) -> DataFrame:
     return participations.withColumn("pic", normalise_pic(F.col("organisation_id")))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.operators import funding, outreach, sketches
 from grantloom.operators.aggregates import programme_metrics
-from grantloom.operators.countries import HOME_REGION, select_countries, with_country_name
+from grantloom.operators.countries import HOME_REGION, with_country_name
 from grantloom.plans.reports import RUN_DATE
 from grantloom.sources.tables import Tables
 
@@ -83,7 +83,7 @@ def newcomers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_coordinators(spark: SparkSession, data_dir: str, tokens: Sequence[str] = HOME_REGION) -> DataFrame:
     """The coordinators abroad who take the selected countries' organisations into their projects."""
     tables = Tables(spark, data_dir)
-    return outreach.foreign_coordinators(tables.curated(), select_countries(tokens, tables["country_sets"]))
+    return outreach.foreign_coordinators(tables.curated(), tables.country_codes(tokens))
 
 
 def funding_runway(

@@ -32,9 +32,13 @@ class Tables:
         """Participations with their amounts parsed."""
         return parse_amounts(self["participations"])
 
+    def country_codes(self, tokens: Sequence[str]) -> list[str]:
+        """The countries that the codes and set names in `tokens` select. An invalid one raises ValueError."""
+        return select_countries(tokens, self["country_sets"], self["countries"])
+
     def selected(self, tokens: Sequence[str]) -> DataFrame:
-        """The curated participations of the countries that the codes and set names in `tokens` select."""
-        return filter_countries(self.curated(), select_countries(tokens, self["country_sets"]))
+        """The curated participations of those countries."""
+        return filter_countries(self.curated(), self.country_codes(tokens))
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its present and future files."""

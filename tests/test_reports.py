@@ -10,8 +10,9 @@ from grantloom.functions.links import LinkBases
 from grantloom.jobs import country_reports
 from grantloom.jobs.country_reports import ReportStyle, run_country_reports
 from grantloom.operators import reports
-from grantloom.operators.countries import filter_countries, select_countries
+from grantloom.operators.countries import filter_countries, resolve_countries, select_countries
 from grantloom.operators.curation import parse_amounts, union_programmes
+from grantloom.plans import funding
 from grantloom.plans import reports as plans
 from grantloom.plans.sql import statement
 from grantloom.schemas import MONEY_COLUMNS
@@ -113,12 +114,14 @@ def test_new_only_reports_once_per_load_even_after_a_stop(tables, tmp_path, monk
         return run_country_reports(tables, str(tmp_path / "out"), RUN_DATE, new_only=True, **options)
 
     assert run(local=True) is None
+    before_any_load = run_country_reports(tables, str(tmp_path / "out"), RUN_DATE, local=True)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(country_reports, "build_reports", lambda *_: 1 / 0)
         run()
     bundle = run()
     assert bundle.path.endswith("reports/selection=NZ/data_date=20250514/run_date=20250901")
     assert rows(bundle.read(reports.COUNTRY_REPORT), "total_projects", "total_funding") == [(5, 170)]
+    assert all(bundle.read(name).dtypes == before_any_load.read(name).dtypes for name in bundle.tables())
     nothing = plans.country_report_job(tables.spark, tables.folder, str(tmp_path / "out"), new_only=True)
     assert nothing.isEmpty() and nothing.dtypes == country_reports.describe_bundle(bundle).dtypes
     assert_same(run(force=True).read(reports.COUNTRY_REPORT), bundle.read(reports.COUNTRY_REPORT))
@@ -129,7 +132,7 @@ def test_a_second_run_replaces_its_own_bundle_only(tables, tmp_path):
         return run_country_reports(tables, str(tmp_path / "out"), RUN_DATE, [token], local=True, style=style)
 
     empty, first = run("FJ"), run("DE")
-    assert run("DE", ReportStyle("csv", LinkBases(project="p/"), list_limit=0)).path == first.path
+    assert run("DE", ReportStyle("csv", LinkBases(project="p/"), acronym_rows=True)).path == first.path
     assert "data_date=20250501" in first.path
     assert rows(first.read(reports.PROJECT_REPORT), "project_id", "all_countries") == [
         ('=HYPERLINK("p/1", "1")', ["NZ", "DE", "UK", "FR"])
@@ -140,11 +143,31 @@ def test_a_second_run_replaces_its_own_bundle_only(tables, tmp_path):
     assert run("DE").tables() == empty.tables()
 
 
-def test_a_bundle_of_the_joint_run_equals_a_run_for_that_country(tables, tmp_path):
-    inputs = tables.curated(), tables["projects"], tables["countries"]
+@pytest.mark.parametrize("query", [plans.country_summary, plans.project_summary_by_id, funding.foreign_coordinators])
+@pytest.mark.parametrize("token", ["Pacific", "ZZ"])
+def test_report_queries_refuse_an_invalid_token(tables, query, token):
+    with pytest.raises(ValueError, match=token):
+        query(tables.spark, tables.folder, tokens=["NZ", token])
+
+
+def test_one_run_and_many_requests_resolve_tokens_alike(tables, table):
+    countries, sets = table("countries", [{"country": "IT"}, {"country": "GR"}]), tables["country_sets"]
+    requests = table("report_requests", [{"tokens": ["ıt"]}, {"tokens": ["gr", "it"]}])
+    resolved = resolve_countries(requests, countries, sets, {"GR": "EL"})
+    assert rows(resolved, "valid", "country_codes") == [(False, []), (True, ["EL", "IT"])]
+    assert select_countries(["gr", "it"], sets, countries, {"GR": "EL"}) == ["EL", "IT"]
+    with pytest.raises(ValueError):
+        select_countries(["ıt"], sets, countries)
+
+
+def test_a_small_countrys_bundle_beside_a_large_one_equals_its_own_run(tables, tmp_path):
+    large = tables.spark.range(100, 20_000).selectExpr("id AS row_id", "'DE' AS country", "hex(id) AS project_acronym")
+    inputs = tables.curated().unionByName(large, allowMissingColumns=True), tables["projects"], tables["countries"]
     bundles = country_reports.write_per_country_bundles(*inputs, str(tmp_path / "out"))
-    for name, alone in country_reports.build_reports(filter_countries(inputs[0], ["UK"]), *inputs).items():
-        assert_same(bundles.read(name).where(F.col("selection") == "UK").drop("selection"), alone)
+    alone = country_reports.build_reports(filter_countries(inputs[0], ["UK"]), *inputs)
+    assert bundles.tables() == list(alone) and len(alone) == 4
+    for name, report in alone.items():
+        assert_same(bundles.read(name).where(F.col("selection") == "UK").drop("selection"), report)
 
 
 def described(db, codes: list[str], project_money: str = "country_ec_contribution", **labels) -> list[dict]:
