@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,16 +58,15 @@ def infer_activity_type(participations: DataFrame) -> DataFrame:
 def predict_labels(examples: DataFrame, text: str, known: str, predicted: str) -> DataFrame:
     """Add the column `predicted`, from naive Bayes on the words of labelled rows that are not `held_out`.
 
-    The model has one weight per class and word, for a handful of classes and a vocabulary of fixed size.
+    Words are hashed, so the rarest one counts too, and the model's size is fixed for a handful of classes.
     """
-    # The empty word gives the model a vocabulary even if no text has a word.
-    rows = materialise(examples.withColumn("words", F.array_append(words(F.col(text)), "")))
+    rows = materialise(examples.withColumn("words", words(F.col(text))))
     training = rows.where(F.col(known).isNotNull() & ~F.col("held_out"))
     labels = sorted(row[0] for row in training.select(known).distinct().collect())
     if not labels:
         return examples.withColumn(predicted, F.lit(None).cast("string"))
     numbered = StringIndexerModel.from_labels(labels, inputCol=known, outputCol="label").transform(training)
-    stages = [CountVectorizer(inputCol="words", outputCol="features", binary=True), NaiveBayes(smoothing=0.5)]
+    stages = [HashingTF(inputCol="words", outputCol="features", binary=True), NaiveBayes(smoothing=0.05)]
     scored = Pipeline(stages=stages).fit(numbered).transform(rows)
     return scored.select(*examples.columns, F.get(F.lit(labels), F.col("prediction").cast("int")).alias(predicted))
 

@@ -1,7 +1,7 @@
 """The usual size of a grant, to stand in for unreadable amounts and to expose implausible ones."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,7 @@ from grantloom.scratch import materialise
 
 _CATEGORIES = ["programme", "country", "activity_type", "sme", "partner_role", "funding_scheme", "start_year", "years"]
 
-# The most terms that Spark's single-pass solver takes.
-_MAX_TERMS = 4096
+_HASHED_TERMS = 1 << 15
 
 
 def estimate_contribution(participations: DataFrame, projects: DataFrame) -> DataFrame:
@@ -63,11 +62,11 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
 
 
 def _regress(cells: DataFrame) -> DataFrame:
-    """Add the `prediction` of a model with one term for each value of each category, null included."""
+    """Add the `prediction` of a model with a hashed term for each value of each category, null included."""
     terms = F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES))
     described = cells.withColumn("terms", terms)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS),
-        LinearRegression(solver="normal", regParam=1e-3, weightCol="grants"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS),
+        LinearRegression(solver="l-bfgs", maxIter=30, regParam=1e-3, weightCol="grants"),
     ]
     return Pipeline(stages=stages).fit(described.where(F.col("grants") > 0)).transform(described)

@@ -1,10 +1,6 @@
 """Research themes discovered in project titles."""
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.measures import list_in_order, money_sum
@@ -12,16 +8,13 @@ from grantloom.functions.text import words
 from grantloom.operators.aggregates import country_stakes
 from grantloom.operators.curation import unique_projects
 from grantloom.operators.relational import attach, top_per_key
-from grantloom.scratch import materialise
-
-# The model, which every task receives, has one number per theme for each of at most this many words.
-VOCABULARY_SIZE = 50_000
+from grantloom.scratch import LoopState, materialise, staged
 
-# Words in a larger share of all titles are filler, such as "of" or "towards".
+# Words in a larger share of all titles tend to be filler, such as "of", and count for less the commoner they are.
 FILLER_SHARE = 0.05
 
-# Expected counts travel as whole millionths, so that their sums do not depend on partitioning.
-_COUNT_UNIT = 1_000_000
+# Fractions are summed as whole millionths, so that the sums do not depend on partitioning.
+_UNIT = 1_000_000
 
 
 def project_themes(projects: DataFrame, participations: DataFrame, count: int = 12) -> DataFrame:
@@ -38,75 +31,48 @@ def project_themes(projects: DataFrame, participations: DataFrame, count: int =
 
 
 def assign_themes(projects: DataFrame, count: int = 12, iterations: int = 10, seed: int = 1) -> DataFrame:
-    """The `theme` and telling `words` of each project whose title has any.
+    """The `theme` of each project whose title has a word, and its `words` with their weights.
 
     A title is too short to mix themes, so the model is a mixture of unigrams, fitted by expectation
-    maximisation: tasks weigh their titles against the current word counts, and Spark sums the new counts.
+    maximisation. It is a table of every word's count in each theme, which each step joins to the titles.
     """
-    title_words = materialise(
-        unique_projects(projects).select("project_id", F.array_distinct(words(F.col("title"))).alias("words"))
-    )
-    occurrences = title_words.select("project_id", F.explode("words").alias("word"))
-    vocabulary = _vocabulary(occurrences, title_words.count())
-    numbered = projects.sparkSession.createDataFrame(vocabulary)
-    titles = materialise(
-        attach(occurrences, F.broadcast(numbered), "word")
-        .groupBy("project_id")
-        .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.collect_list("word").alias("words"))
-    )
-    counts = np.random.default_rng(seed).gamma(10.0, size=(len(vocabulary), count))
+    themes, state = [f"theme_{number}" for number in range(count)], LoopState()
+    titles = materialise(unique_projects(projects).select("project_id", F.array_distinct(words(F.col("title")))))
+    occurrences = titles.toDF("project_id", "words").select("project_id", F.explode("words").alias("word"))
+    weight = F.least(F.pow(FILLER_SHARE * titles.count() / F.count("*"), 2), F.lit(1.0))
+    guesses = (F.pmod(F.xxhash64("word", F.lit(theme), F.lit(seed)), F.lit(_UNIT)) / _UNIT for theme in themes)
+    counts = occurrences.groupBy("word").agg(weight, *guesses).toDF("word", "weight", *themes)
     for _ in range(iterations):
-        counts = _expected_counts(titles, counts) + 1
-    weigh = _theme_weights(counts)
-
-    @F.arrow_udf("int")
-    def likeliest_theme(numbers: pa.Array) -> pa.Array:
-        return pa.array(weigh(numbers).argmax(axis=1), pa.int32())
-
-    return materialise(titles.select("project_id", likeliest_theme("numbers").alias("theme"), "words"))
+        shares = _theme_shares(occurrences, state.advance(counts), themes).select(F.inline("words"), *themes)
+        counts = shares.groupBy("word", "weight").agg(*(_exact_sum(F.col(theme)).alias(theme) for theme in themes))
+    likeliest = (F.array_position(F.array(*themes), F.array_max(F.array(*themes))) - 1).cast("int")
+    with staged(counts) as model:
+        shares = _theme_shares(occurrences, model, themes)
+        return materialise(shares.select("project_id", likeliest.alias("theme"), "words"))
 
 
 def describe_themes(themed: DataFrame, count: int = 8) -> DataFrame:
-    """The words that most titles of each theme have."""
-    usage = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
-    commonest = top_per_key(usage, ["theme"], [F.desc("count"), "word"], count)
-    return commonest.groupBy("theme").agg(list_in_order("word", "place").alias("theme_words"))
-
+    """The words that weigh most in the titles of each theme."""
+    usage = themed.select("theme", F.inline("words")).groupBy("theme", "word", "weight").count()
+    heaviest = top_per_key(usage, ["theme"], [F.desc(F.col("count") * F.col("weight")), "word"], count)
+    return heaviest.groupBy("theme").agg(list_in_order("word", "place").alias("theme_words"))
 
-def _vocabulary(occurrences: DataFrame, title_count: int) -> pa.Table:
-    usage = occurrences.groupBy("word").count().where(F.col("count").between(2, max(FILLER_SHARE * title_count, 20)))
-    chosen = usage.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).select("word").toArrow()
-    return chosen.append_column("number", pa.array(range(len(chosen)), pa.int32()))
 
+def _theme_shares(occurrences: DataFrame, counts: DataFrame, themes: list[str]) -> DataFrame:
+    """Each title's `words`, and the probability that it belongs to each theme."""
+    weight = F.col("weight")
+    totals = counts.agg(*(_exact_sum(weight * (F.col(theme) + 1)) for theme in themes)).first()
+    evidence = (_exact_sum(weight * F.log((F.col(theme) + 1) / total)) for theme, total in zip(themes, totals))
+    return (
+        attach(occurrences, counts, "word")
+        .groupBy("project_id")
+        .agg(F.collect_list(F.struct("word", "weight")).alias("words"), F.array(*evidence).alias("evidence"))
+        .withColumn("best", F.array_max("evidence"))
+        .withColumns({theme: F.exp(F.get("evidence", index) - F.col("best")) for index, theme in enumerate(themes)})
+        .withColumn("odds", sum(map(F.col, themes)))
+        .select("project_id", "words", *((F.col(theme) / F.col("odds")).alias(theme) for theme in themes))
+    )
 
-def _theme_weights(counts: np.ndarray) -> Callable[[pa.ListArray], np.ndarray]:
-    """The function that gives, for titles as lists of word numbers, the probability of each theme."""
-    log_shares = np.log(counts / counts.sum(axis=0))
-
-    def weigh(titles: pa.ListArray) -> np.ndarray:
-        evidence = np.zeros((len(titles), log_shares.shape[1]))
-        np.add.at(evidence, titles.value_parent_indices().to_numpy(), log_shares[titles.flatten().to_numpy()])
-        odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
-    return weigh
-
-
-def _expected_counts(titles: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """How often each word occurs in each theme, if titles belong to themes as `counts` suggests."""
-    weigh, shape = _theme_weights(counts), counts.shape
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, np.int64)
-        for batch in batches:
-            numbers = batch["numbers"]
-            weights = np.rint(weigh(numbers) * _COUNT_UNIT).astype(np.int64)
-            np.add.at(sums, numbers.flatten().to_numpy(), weights[numbers.value_parent_indices().to_numpy()])
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "units": sums.flat[cells]})
 
-    tallies = titles.select("numbers").mapInArrow(tally, "cell bigint, units bigint")
-    totals = tallies.groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
-    expected = np.zeros(shape)
-    expected.flat[totals["cell"].to_numpy()] = totals["units"].to_numpy() / _COUNT_UNIT
-    return expected
+def _exact_sum(value: Column) -> Column:
+    return F.sum(F.rint(value * _UNIT).cast("bigint")) / _UNIT

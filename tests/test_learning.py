@@ -161,3 +161,18 @@ def test_themes_rediscover_the_clusters(spark, supplied_dir):
     cells = Counter(rows(themes.assign_themes(tables["projects"]).join(parents, "project_id"), "theme", "parent_name"))
     largest_cell = {theme: count for (theme, _), count in reversed(cells.most_common())}
     assert sum(largest_cell.values()) / cells.total() > 0.45
+
+
+def test_a_word_seen_once_decides_among_very_many_commoner_ones(spark):
+    common = "concat_ws(' ', transform(sequence(0, 999), n -> concat('w', id DIV 2, 'x', n)))"
+    filler = spark.range(600).selectExpr(f"{common} AS text", "if(id % 2 = 0, 'a', 'b') AS known", "false AS held_out")
+    rare = [("kiwi weka", "a", False), ("tui kea", "b", False), ("kiwi weka", None, True), ("tui kea", None, True)]
+    examples = filler.union(spark.createDataFrame(rare, "text string, known string, held_out boolean"))
+    predicted = classification.predict_labels(examples, "text", "known", "predicted").where("held_out")
+    assert rows(predicted, "text", "predicted") == [("kiwi weka", "a"), ("tui kea", "b")]
+
+
+def test_a_title_of_one_rare_word_gets_a_theme(table):
+    titles = ["soil health", "soil carbon", "xylography", "", None]
+    projects = table("projects", [{"project_id": number, "title": title} for number, title in enumerate(titles)])
+    assert rows(themes.assign_themes(projects, count=2, iterations=1).dropna(), "project_id") == [(0,), (1,), (2,)]
