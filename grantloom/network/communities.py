@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grantloom.network.membership import consortia, organisations
 from grantloom.operators.relational import attach, first_per_key
-from grantloom.scratch import materialise
+from grantloom.scratch import LoopState
 
 
 def collaboration_communities(participations: DataFrame, iterations: int = 3) -> DataFrame:
@@ -33,7 +33,8 @@ def community_labels(members: DataFrame, iterations: int) -> DataFrame:
     raises modularity most. Gains come from whole-number sums, so the outcome is repeatable.
     """
     members = members.where(F.col("size") > 1)
-    labels = materialise(
+    state = LoopState()
+    labels = state.advance(
         members.groupBy("organisation_id").agg(
             F.sum(F.col("size") - 1).alias("weight"),
             F.max_by("project_id", F.struct("size", "project_id")).alias("community"),
@@ -42,7 +43,7 @@ def community_labels(members: DataFrame, iterations: int) -> DataFrame:
     total_weight = labels.agg(F.sum("weight")).first()[0] or 1
     for _ in range(iterations):
         labelled = attach(members, labels, "organisation_id")
-        labels = materialise(_best_moves(labelled, _project_sides(labelled, labels, total_weight), total_weight))
+        labels = state.advance(_best_moves(labelled, _project_sides(labelled, labels, total_weight), total_weight))
     return labels.select("organisation_id", "community")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.network.membership import STEPS_PER_PLAN, consortia
 from grantloom.network.partners import PAIR_LIMIT, Partnerships
 from grantloom.operators.relational import attach, union_all
-from grantloom.scratch import materialise
+from grantloom.scratch import LoopState, materialise
 
 
 def collaboration_core(participations: DataFrame, min_partners: int = 20, pair_limit: int = PAIR_LIMIT) -> DataFrame:
@@ -49,10 +49,11 @@ def _survivors(ties: DataFrame, min_partners: int) -> DataFrame:
     def tally(rows: DataFrame) -> DataFrame:
         return rows.groupBy("organisation_id").agg((F.sum("partners") >= min_partners).alias("stays"))
 
+    state = LoopState()
     while not tally(ties).where(~F.col("stays")).isEmpty():
         intact = ties
         for _ in range(STEPS_PER_PLAN):
             staying = tally(intact).where("stays").select("organisation_id")
             intact = attach(ties, staying.toDF("depends_on"), "depends_on")
-        ties = materialise(attach(intact, staying, "organisation_id"))
+        ties = state.advance(attach(intact, staying, "organisation_id"))
     return ties.select("organisation_id").distinct()

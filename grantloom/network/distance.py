@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.network.membership import STEPS_PER_PLAN, memberships, organisations
 from grantloom.operators.countries import HOME_COUNTRY, filter_countries
 from grantloom.operators.relational import attach, union_all
-from grantloom.scratch import materialise
+from grantloom.scratch import LoopState, materialise
 
 
 def partner_distance(participations: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
@@ -20,9 +20,9 @@ def partner_distance(participations: DataFrame, home_country: str = HOME_COUNTRY
     members = memberships(participations)
     home = organisations(filter_countries(participations, [home_country]))
     frontier = materialise(home.withColumns({"hops": F.lit(0), "nearest_id": F.col("organisation_id")}))
-    settled = [frontier]
+    settled, remaining = [frontier], LoopState()
     while not frontier.isEmpty():
-        members, reached = materialise(members), frontier
+        members, reached = remaining.advance(members), frontier
         for _ in range(STEPS_PER_PLAN):
             projects = _nearest(attach(members, reached, "organisation_id"), "project_id")
             offers = attach(members, projects, "project_id").withColumn("hops", hops + 1)

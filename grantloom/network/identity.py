@@ -67,8 +67,10 @@ def _closest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     Two such names agree on the text before and after a gap of at most one character. Joining on hashes of
     those gaps finds every match without comparing names that merely look alike.
     """
+    length = F.length("name")
+    near = wanted.select("country", F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
     pairs = (
-        _gaps(known, "known")
+        _gaps(attach(known.withColumn("length", length), near, ["country", "length"], "left_semi"), "known")
         .join(_gaps(wanted, "wanted"), ["start", "surroundings"])
         .groupBy("known", "wanted")
         .agg(F.max("start").alias("start"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grantloom.network.membership import STEPS_PER_PLAN, consortia, organisations
 from grantloom.network.partners import Partnerships
 from grantloom.operators.relational import attach
-from grantloom.scratch import materialise
+from grantloom.scratch import LoopState, materialise
 
 _POOL = ["pool", "sign"]
 
@@ -26,14 +26,14 @@ def organisation_pagerank(participations: DataFrame, iterations: int = 20, dampi
     # Organisations without partners all have the same score, so theirs is tracked as a single number.
     loners, even_share = population - connected.count(), 1 / max(population, 1)
 
-    loner_score = even_share
+    state, loner_score = LoopState(), even_share
     scores = connected.withColumn("score", F.lit(even_share))
     for iteration in range(1, iterations + 1):
         loner_score = (1 - damping + damping * loners * loner_score) * even_share
         score = loner_score + damping * F.col("received")
         scores = _exchange(links, scores).select("organisation_id", score.alias("score"))
         if iteration % STEPS_PER_PLAN == 0:
-            scores = materialise(scores)
+            scores = state.advance(scores)
     return (
         everyone.join(Partnerships(members).partner_counts(), "organisation_id", "left")
         .join(scores, "organisation_id", "left")

@@ -1,10 +1,9 @@
-"""Exact questions about direct partners, at a cost that one huge project cannot square.
+"""Exact questions about direct partners, however large the projects are.
 
 Projects of ordinary size are expanded into pairs, so a membership gives fewer than `pair_limit` rows.
-Larger ones, the giants, are never expanded. Each organisation instead carries the short list of its
-giants, and two organisations share as many giants as those lists have in common. Within a giant, members
-that belong to the same larger giants form a circle and are interchangeable, so the giant is handled circle
-by circle: the largest giant has one circle, the next at most two, and so on.
+Larger ones, the giants, are never expanded, however many there are. Each organisation instead carries the
+list of its giants, and two organisations share as many giants as those lists have in common. Organisations
+with the same list are answered together, from the giants' `rosters`. The limit changes no result.
 """
 
 from functools import cached_property
@@ -12,33 +11,32 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.relational import attach, spread, top_per_key, union_all
+from grantloom.network.rosters import Rosters
+from grantloom.operators.relational import attach, spread, top_per_key, union_all, with_position
 from grantloom.scratch import materialise
 
 PAIR_LIMIT = 256
 
-# Bounds the lists of giants. Further large projects are expanded like ordinary ones, with the same results.
-MAX_GIANTS = 1024
-
 _PAIR = ["organisation_id", "partner_id"]
-_CIRCLE = ["giant", "larger"]
 
 
 class Partnerships:
     """Who works with whom, given the memberships of `membership.consortia`."""
 
     def __init__(self, members: DataFrame, pair_limit: int = PAIR_LIMIT):
-        large = members.where(F.col("size") > pair_limit).select("project_id", "size").distinct()
-        self._giants = [row.project_id for row in large.orderBy(F.desc("size"), "project_id").take(MAX_GIANTS)]
-        self._members = members
+        in_giants = members.where(F.col("size") > pair_limit)
+        lists = in_giants.groupBy("organisation_id").agg(F.sort_array(F.collect_list("project_id")).alias("giants"))
+        self.has_giants = not in_giants.isEmpty()
+        # The planner drops every join with a table that it knows to be empty.
+        self._giants = materialise(lists) if self.has_giants else lists.limit(0)
+        self._ordinary = members.where(F.col("size") <= pair_limit).select("project_id", "organisation_id")
 
     @cached_property
     def pairs(self) -> DataFrame:
         """Both directions of each pair that shares ordinary projects, with their number in `shared_projects`."""
-        ordinary = self._members.where(~F.col("project_id").isin(self._giants)).select("project_id", "organisation_id")
         return (
-            spread(ordinary)
-            .join(ordinary.withColumnRenamed("organisation_id", "partner_id"), "project_id")
+            spread(self._ordinary)
+            .join(self._ordinary.withColumnRenamed("organisation_id", "partner_id"), "project_id")
             .where(F.col("organisation_id") < F.col("partner_id"))
             .groupBy(*_PAIR)
             .agg(F.count("*").alias("shared_projects"))
@@ -47,33 +45,23 @@ class Partnerships:
 
     def with_giants(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add, as the array `name`, the giants of the organisation in column `key`."""
-        joined = attach(rows, self._giants_by_organisation.toDF(key, name), key, "left")
+        joined = attach(rows, self._giants.toDF(key, name), key, "left")
         return joined.withColumn(name, F.coalesce(name, F.array()))
 
     def partner_counts(self) -> DataFrame:
         """The number of different partners of each organisation that has any."""
         met_outside_giants = self._with_shared_giants(self.pairs).where(F.col("shared_giants") == 0)
-        circles = self._circle_members.groupBy(*_CIRCLE).agg(F.count("*").alias("members"))
-        # A partner counts in the largest giant that the two share. There, an organisation also meets itself.
-        first_met = (
-            circles.select(*_CIRCLE)
-            .join(circles.withColumnRenamed("larger", "their_larger"), "giant")
-            .where(~F.arrays_overlap("larger", "their_larger"))
-            .groupBy(*_CIRCLE)
-            .agg((F.sum("members") - (F.size("larger") == 0).cast("int")).alias("partners"))
-        )
         # Always 1, but by using the pairs' counts, this and `top_partners` can share one shuffle of the pairs.
-        once = F.least("shared_projects", F.lit(1)).alias("partners")
-        counted = [
-            met_outside_giants.select("organisation_id", once),
-            attach(self._circle_members, first_met, _CIRCLE).select("organisation_id", "partners"),
-        ]
-        return union_all(counted).groupBy("organisation_id").agg(F.sum("partners").alias("partner_count"))
+        counted = met_outside_giants.select("organisation_id", F.least("shared_projects", F.lit(1)).alias("partners"))
+        if self.has_giants:
+            met_in_giants = attach(self._giants, self._rosters.member_counts(self._lists), "giants")
+            counted = counted.union(met_in_giants.select("organisation_id", F.col("members") - 1))
+        return counted.groupBy("organisation_id").agg(F.sum("partners").alias("partner_count"))
 
     def top_partners(self, count: int = 5) -> DataFrame:
         """Each organisation's most frequent partners, the lower id first among equals."""
         candidates = self.pairs
-        if self._giants:
+        if self.has_giants:
             both = union_all([self.pairs, self._best_through_giants(count).withColumn("shared_projects", F.lit(0))])
             candidates = both.groupBy(*_PAIR).agg(F.max("shared_projects").alias("shared_projects"))
         shared = (F.col("shared_projects") + F.col("shared_giants")).alias("shared_projects")
@@ -83,35 +71,24 @@ class Partnerships:
             "organisation_id", "place", "partner_id", "shared_projects", "partner_count"
         )
 
+    @property
+    def _lists(self) -> DataFrame:
+        return self._giants.select("giants").distinct()
+
     @cached_property
-    def _giants_by_organisation(self) -> DataFrame:
-        """Giants are numbered by falling size, and each list is sorted."""
-        number = F.array_position(F.lit(self._giants).cast("array<bigint>"), F.col("project_id")).cast("smallint")
-        in_giants = self._members.where(F.col("project_id").isin(self._giants))
-        lists = in_giants.groupBy("organisation_id").agg(F.sort_array(F.collect_list(number)).alias("giants"))
-        # Without giants, the planner sees that this is empty and drops every join with it.
-        return materialise(lists) if self._giants else lists
+    def _numbered(self) -> DataFrame:
+        return with_position(self._giants, [], ["organisation_id"])
 
     @cached_property
-    def _circle_members(self) -> DataFrame:
-        numbered = self._giants_by_organisation.select("*", F.posexplode("giants").alias("index", "giant"))
-        return numbered.select("organisation_id", "giant", F.slice("giants", 1, F.col("index")).alias("larger"))
+    def _rosters(self) -> Rosters:
+        return Rosters(self._numbered)
 
     def _with_shared_giants(self, pairs: DataFrame) -> DataFrame:
         both = self.with_giants(self.with_giants(pairs, "organisation_id", "ours"), "partner_id", "theirs")
         return both.select(*pairs.columns, F.size(F.array_intersect("ours", "theirs")).alias("shared_giants"))
 
     def _best_through_giants(self, count: int) -> DataFrame:
-        """Pairs that include each organisation's `count` best partners by shared giants alone.
-
-        Whoever is among the best overall is among the best within the smallest giant that the two share,
-        and has one of the lowest ids of its circle there. One more is kept, as it may be the asker itself.
-        """
-        lowest_ids = top_per_key(self._circle_members, _CIRCLE, ["organisation_id"], count + 1).select(
-            "giant", F.col("larger").alias("their_larger"), F.col("organisation_id").alias("partner_id")
-        )
-        closeness = [F.size(F.array_intersect("larger", "their_larger")).desc(), "partner_id"]
-        offers = self._circle_members.select(*_CIRCLE).distinct().join(lowest_ids, "giant")
-        best = top_per_key(offers, _CIRCLE, closeness, count + 1).select(*_CIRCLE, "partner_id")
-        pairs = attach(self._circle_members, best, _CIRCLE).select(*_PAIR)
-        return pairs.where(F.col("organisation_id") != F.col("partner_id"))
+        """Each organisation's `count` best partners by shared giants alone. One more is fetched, for itself."""
+        best = self._rosters.most_frequent(self._lists, count + 1)
+        named = attach(best, self._numbered.selectExpr("position", "organisation_id AS partner_id"), "position")
+        return attach(self._giants, named, "giants").where("organisation_id != partner_id").select(*_PAIR)

@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from grantloom.network.communities import community_labels
 from grantloom.network.membership import consortia
 from grantloom.network.partners import PAIR_LIMIT, Partnerships
+from grantloom.network.rosters import STRETCH, Rosters, first_positions
 from grantloom.operators.relational import attach, top_per_key, union_all, with_position
 from grantloom.scratch import materialise
 
 _PAIR = ["organisation_id", "partner_id"]
 
-# Rankings are read in pages, and pages are counted out in runs, so that no row holds a long array.
-_PAGE_SIZE = 32
-_PAGES_PER_RUN = 4096
-
 
 def recommend_partners(participations: DataFrame, count: int = 5, pair_limit: int = PAIR_LIMIT) -> DataFrame:
     """For each organisation, the best-scoring organisations with which it shares no project yet.
@@ -29,11 +26,15 @@ def recommend_partners(participations: DataFrame, count: int = 5, pair_limit: in
     profiles = experience.join(community_labels(members, iterations=1), "organisation_id", "left")
     profiles = materialise(partnerships.with_giants(profiles, "organisation_id", "giants"))
 
-    in_communities = profiles.where(F.col("community").isNotNull())
-    nearby = materialise(_best_strangers(in_communities, in_communities, partners, count))
-    everyone = profiles.withColumn("community", F.lit(0))
+    by_score = [F.desc("score"), "organisation_id"]
+    by_community = with_position(profiles.where(F.col("community").isNotNull()), [], ["community", *by_score])
+    stretches = by_community.groupBy("community").agg(F.min("position"), F.max("position") + 1)
+    neighbours = materialise(attach(by_community, stretches.toDF("community", "start", "end"), "community"))
+    nearby = materialise(_best_strangers(neighbours, neighbours, partners, count, partnerships.has_giants))
+
+    everyone = with_position(profiles, [], by_score).withColumns({"start": F.lit(0), "end": F.col("group_size")})
     still_short = everyone.join(nearby.where(F.col("place") == count), "organisation_id", "left_anti")
-    elsewhere = _best_strangers(still_short, everyone, partners, count)
+    elsewhere = _best_strangers(still_short, everyone, partners, count, partnerships.has_giants)
     offers = union_all([nearby.withColumn("score", F.col("score") + 1), elsewhere])
     return _best(offers.groupBy(*_PAIR).agg(F.max("score").alias("score")), count)
 
@@ -50,38 +51,24 @@ def hit_rate(suggestions: DataFrame, later_participations: DataFrame) -> DataFra
     )
 
 
-def _best_strangers(askers: DataFrame, entries: DataFrame, partners: DataFrame, count: int) -> DataFrame:
-    """For each asker, the best entries of its community that are neither itself nor its partners.
+def _best_strangers(askers: DataFrame, ranking: DataFrame, partners: DataFrame, count: int, giants: bool) -> DataFrame:
+    """For each asker, the best entries of the ranking from `start` to before `end` that are not its partners.
 
-    Entries are ranked apart by their giants, and an asker skips the rankings that share one with it. In
-    the others it reads only as deep as its partners could push a stranger down, which loses no candidate.
+    Members of its giants are skipped in their bitmaps. Of the other entries it reads only as many as itself
+    and its ordinary partners could push a stranger down, which loses no candidate.
     """
-    ranked = with_position(entries, ["community", "giants"], [F.desc("score"), "organisation_id"]).select(
-        "community",
-        F.floor(F.col("position") / _PAGE_SIZE).alias("page"),
-        "position",
-        F.col("giants").alias("their_giants"),
-        F.col("organisation_id").alias("partner_id"),
-        "score",
-    )
-    obstacles = (
-        attach(partners, askers.select("organisation_id", "community"), "organisation_id")
-        .join(ranked, ["partner_id", "community"], "left_semi")
-        .groupBy("organisation_id")
-        .agg(F.count("*").alias("obstacles"))
-    )
-    depth = F.coalesce("obstacles", F.lit(0)) + count
-    last_page = F.floor(depth / _PAGE_SIZE)
-    candidates = (
-        askers.drop("score")
-        .join(obstacles, "organisation_id", "left")
-        .withColumn("run", F.explode(F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_RUN))))
-        .withColumn("page", F.explode(F.sequence("run", F.least(last_page, F.col("run") + _PAGES_PER_RUN - 1))))
-        .join(ranked, ["community", "page"])
-        .where((F.col("position") <= depth) & ~F.arrays_overlap("giants", "their_giants"))
-        .where(F.col("organisation_id") != F.col("partner_id"))
-    )
-    return _best(candidates.join(partners, _PAIR, "left_anti"), count)
+    entries = ranking.select("position", F.col("organisation_id").alias("partner_id"), "score")
+    placed = attach(attach(partners, askers.drop("position", "score"), "organisation_id"), entries, "partner_id")
+    obstacles = placed.where("start <= position AND position < end").groupBy("organisation_id").count()
+    wanted = F.coalesce("count", F.lit(0)) + count + 1
+    asking = askers.join(obstacles, "organisation_id", "left").withColumn("wanted", wanted)
+    asking = materialise(asking.select("organisation_id", *STRETCH))
+    positions = first_positions(asking.where(F.size("giants") == 0))
+    if giants:
+        outsiders = Rosters(ranking).first_outsiders(asking.where(F.size("giants") > 0).select(*STRETCH).distinct())
+        positions = positions.unionByName(attach(asking, outsiders, STRETCH))
+    candidates = attach(positions.select("organisation_id", "position"), entries, "position")
+    return _best(candidates.where("organisation_id != partner_id").join(partners, _PAIR, "left_anti"), count)
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:

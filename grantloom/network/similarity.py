@@ -2,26 +2,30 @@
 
 This is an exact similarity join after Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection" (2008). Portfolios are ordered from the smallest consortium to the largest. Two similar
-portfolios must meet for the first time while both still have enough projects left, so a very large
-project, which comes last, pairs nobody up.
+portfolios must meet for the first time while both still have enough projects left. Where that happens
+in a very large project, they are joined on their second common project too, so that being members of one
+such project never pairs two organisations up.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.network.membership import consortia
-from grantloom.operators.relational import with_position
+from grantloom.network.partners import PAIR_LIMIT
+from grantloom.operators.relational import union_all, with_position
 
 # Keeps floating-point error from tightening a bound. Candidates are verified exactly afterwards.
 _SLACK = 1e-6
 
 
-def similar_organisations(participations: DataFrame, threshold: float = 0.5, min_projects: int = 3) -> DataFrame:
+def similar_organisations(
+    participations: DataFrame, threshold: float = 0.5, min_projects: int = 3, pair_limit: int = PAIR_LIMIT
+) -> DataFrame:
     """All pairs whose project portfolios have a Jaccard similarity of at least `threshold`."""
     members = with_position(consortia(participations), ["organisation_id"], ["size", "project_id"])
     portfolios, shared = members.select("organisation_id", "project_id"), F.col("shared_projects")
     return (
-        _candidates(members, threshold, min_projects)
+        _candidates(_meeting_places(members, threshold, min_projects, pair_limit), threshold)
         .join(portfolios.toDF("smaller", "project_id"), "smaller")
         .join(portfolios.toDF("larger", "project_id"), ["larger", "project_id"], "left_semi")
         .groupBy("smaller", "larger", "both_sizes")
@@ -36,24 +40,39 @@ def similar_organisations(participations: DataFrame, threshold: float = 0.5, min
     )
 
 
-def _candidates(members: DataFrame, threshold: float, min_projects: int) -> DataFrame:
-    """The pairs, of a `smaller` and a `larger` portfolio, that meet early enough to be similar."""
+def _meeting_places(members: DataFrame, threshold: float, min_projects: int, pair_limit: int) -> DataFrame:
+    """Each `place` where a portfolio may first meet a similar one, with the most projects it has `left` to share."""
     entries = (
         members.withColumnRenamed("group_size", "projects")
         .where((F.col("size") > 1) & (F.col("projects") >= min_projects))
-        .select("project_id", "organisation_id", "projects", (F.col("projects") - F.col("position")).alias("left"))
+        .withColumn("left", F.col("projects") - F.col("position"))
+    )
+    is_large, least_overlap = F.col("size") > pair_limit, F.col("projects") * threshold - _SLACK
+    single = entries.where(~is_large | (least_overlap <= 1)).withColumn("second_id", F.col("project_id"))
+    second = entries.where(is_large & (F.col("left") + 1 >= least_overlap))
+    double = (
+        entries.where(is_large & (F.col("left") >= least_overlap))
+        .join(second.selectExpr("organisation_id", "project_id AS second_id", "left AS later"), "organisation_id")
+        .where("later < left")
+        .withColumn("left", F.col("later") + 1)
     )
+    place = F.struct("project_id", "second_id").alias("place")
+    return union_all([single, double]).select(place, "organisation_id", "projects", "left")
+
+
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    """The pairs, of a `smaller` and a `larger` portfolio, that meet early enough to be similar."""
 
     def early_entries(side: str, share_left: float) -> DataFrame:
         early = entries.where(F.col("left") + _SLACK >= F.col("projects") * share_left)
-        return early.toDF("project_id", side, f"{side}_projects", f"{side}_left")
+        return early.toDF("place", side, f"{side}_projects", f"{side}_left")
 
     # Similar portfolios share at least this part of their two sizes added up.
     overlap_share = threshold / (1 + threshold)
     both_sizes = F.col("smaller_projects") + F.col("larger_projects")
     return (
         early_entries("smaller", 2 * overlap_share)
-        .join(early_entries("larger", threshold), "project_id")
+        .join(early_entries("larger", threshold), "place")
         .where(F.array("smaller_projects", "smaller") < F.array("larger_projects", "larger"))
         .where(F.least("smaller_left", "larger_left") + _SLACK >= both_sizes * overlap_share)
         .select("smaller", "larger", both_sizes.alias("both_sizes"))

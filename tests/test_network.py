@@ -7,7 +7,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from grantloom.network import components, core, partners, recommendations, similarity
+from grantloom.network import components, core, partners, recommendations, rosters, similarity
 from grantloom.network.membership import consortia
 from grantloom.plans import network as plans
 from grantloom.sinks.folder import OutputFolder
@@ -54,9 +54,9 @@ def assert_strangers(suggestions: list[dict], graph: dict) -> None:
         assert scores == sorted(scores, reverse=True)
 
 
-@pytest.mark.parametrize("pair_limit, max_giants", [(1, 1024), (6, 1024), (6, 2)])
-def test_top_partners_do_not_depend_on_which_projects_are_giants(table, monkeypatch, pair_limit, max_giants):
-    monkeypatch.setattr(partners, "MAX_GIANTS", max_giants)
+@pytest.mark.parametrize("pair_limit, page", [(1, rosters.PAGE), (6, 16)])
+def test_top_partners_do_not_depend_on_which_projects_are_giants(table, monkeypatch, pair_limit, page):
+    monkeypatch.setattr(rosters, "PAGE", page)
     members = tangled_memberships()
     expected = [
         (asker, place, partner, shared[partner], len(shared))
@@ -89,10 +89,27 @@ def test_a_long_chain_is_one_component(table):
     assert rows(found) == [(n, 0, 300) for n in range(300)]
 
 
-def test_suggestions_skip_partners_from_giants(table):
+def test_suggestions_skip_partners_from_giants(table, monkeypatch):
+    monkeypatch.setattr(rosters, "PAGE", 8)
     members = [row for row in tangled_memberships() if (row["organisation_id"] or 0) < 70]
-    suggestions = recommendations.recommend_partners(table("participations", members), pair_limit=10)
-    assert_strangers(records(suggestions), brute_force.partners(members))
+    suggestions = records(recommendations.recommend_partners(table("participations", members), pair_limit=10))
+    assert_strangers(suggestions, brute_force.partners(members))
+    assert rows(suggestions) == rows(recommendations.recommend_partners(table("participations", members)))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.2])
+def test_similar_portfolios_are_found_among_nothing_but_giants(table, threshold):
+    draw = random.Random(3)
+    portfolios = {number: set(draw.sample(range(12), draw.randint(3, 6))) for number in range(60)}
+    members = [{"organisation_id": n, "project_id": project} for n, own in portfolios.items() for project in own]
+    expected = [
+        (a, b, len(ours & theirs))
+        for a, ours in portfolios.items()
+        for b, theirs in portfolios.items()
+        if a < b and len(ours & theirs) / len(ours | theirs) >= threshold
+    ]
+    found = similarity.similar_organisations(table("participations", members), threshold, pair_limit=20)
+    assert rows(found, "organisation_a", "organisation_b", "shared_projects") == expected
 
 
 def test_collaboration_components(spark, data_dir, graph):
