@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.operators import merges
-from grantloom.sinks.tables import KeyedTable
+from grantloom.operators.relational import fingerprints
+from grantloom.sinks.folder import OutputFolder
+from grantloom.sinks.tables import PartitionedTable
 
 
 def update_register(participations: DataFrame, path: str) -> DataFrame:
-    """Merge each programme of `participations` that the register lacks, and return the register.
+    """Merge each programme of `participations` that is new or has changed, and return the register.
 
-    There are only a few programmes. Each one's name is committed together with its records, so a stopped
-    run never counts one twice.
+    One partial record is kept per organisation and programme. A programme's export replaces its own records
+    and no others, so merging it twice, or after a stopped run, never counts a row twice.
     """
-    schema = merges.register_records(participations).schema
-    register = KeyedTable(participations.sparkSession, path, ["organisation_id"], schema)
-    merged = register.folder.note.get("programmes", [])
-    programmes = {row.programme for row in participations.select("programme").distinct().collect()}
-    for programme in sorted(programmes - set(merged)):
-        records = merges.register_records(participations.where(F.col("programme") == programme))
-        merged = [*merged, programme]
-        register.upsert(merges.merge_register(register.read(), records), {"programmes": merged})
-    return merges.register_values(register.read())
+    register = OutputFolder(participations.sparkSession, path)
+    merged, offered = register.note.get("programmes", {}), fingerprints(participations, F.col("programme"))
+    changed = [programme for programme in offered if offered[programme] != merged.get(programme)]
+    if changed or not register.tables():
+        partial = PartitionedTable(participations.sparkSession, f"{path}/by_programme", "programme")
+        partial.replace(merges.register_records(participations.where(F.col("programme").isin(changed))), changed)
+        register.commit({"register": merges.register_values(partial.read())}, note={"programmes": merged | offered})
+    return register.read("register")

@@ -15,35 +15,32 @@ _VERSIONED_COLUMNS = ("status", "open_date", "close_date", "s2_date", "topic_tit
 
 
 def register_records(participations: DataFrame) -> DataFrame:
-    """One record per organisation. Each value keeps its `row_id`, so records merge in any order."""
+    """One record per organisation and programme. Each value keeps its `row_id`, so records merge in any order."""
 
     def dated(column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.struct("row_id", F.col(column).alias("value")))
 
     rows = participations.where(F.col("organisation_id").isNotNull()).select(
         "organisation_id",
+        "programme",
         *(dated(field).alias(field) for field in _REGISTER_FIELDS),
         dated("org_name").alias("first_name"),
         dated("programme").alias("first_programme"),
         dated("programme").alias("last_programme"),
         F.lit(1).alias("row_count"),
     )
-    return _combine_records(rows)
+    return _combine_records(rows, "organisation_id", "programme")
 
 
-def merge_register(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The records of the organisations in `records`, combined with what is stored about them."""
-    return _combine_records(union_all([stored.join(records, "organisation_id", "left_semi"), records]))
-
-
-def register_values(records: DataFrame) -> DataFrame:
-    """The register as users read it, without the row ids."""
+def register_values(partial_records: DataFrame) -> DataFrame:
+    """The register as users read it: one record per organisation, without the row ids."""
+    records = _combine_records(partial_records, "organisation_id")
     fields = records.drop("organisation_id", "row_count").columns
     return records.select("organisation_id", *(F.col(field)["value"].alias(field) for field in fields), "row_count")
 
 
-def _combine_records(records: DataFrame) -> DataFrame:
-    return records.groupBy("organisation_id").agg(
+def _combine_records(records: DataFrame, *keys: str) -> DataFrame:
+    return records.groupBy(*keys).agg(
         *(F.max(field).alias(field) for field in _REGISTER_FIELDS),
         F.min("first_name").alias("first_name"),
         F.min("first_programme").alias("first_programme"),

@@ -73,6 +73,12 @@ def attach(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how:
     return _join(rows, details, keys, how, lambda ours, theirs: F.greatest(ours, ours) == F.greatest(theirs, theirs))
 
 
+def fingerprints(rows: DataFrame, label: Column) -> dict[str, str]:
+    """For each of the few values of `label`, as text, a row count and checksum that change when its rows do."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(38,0)"))
+    return dict(rows.groupBy(label.cast("string")).agg(F.concat_ws(":", F.count("*"), checksum)).collect())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grantloom.filesystem import HadoopPath
-from grantloom.operators.relational import union_all
 from grantloom.session import concurrently
 from grantloom.sinks.formats import read_files, write_files
 
@@ -47,10 +46,8 @@ class OutputFolder:
         return self._locations(self._manifest()["tables"].get(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table as of the last commit."""
+        """The table as of the last commit, in one scan of all its parts."""
         table = self._table(name)
-        if table["partition_by"]:
-            return union_all(self.read_parts(name))
         return self._read(table, self._locations(table))
 
     def read_parts(self, name: str) -> list[DataFrame]:
@@ -68,16 +65,16 @@ class OutputFolder:
         tables: Mapping[str, DataFrame],
         *,
         exclusive: bool = False,
-        keep_parts: int | None = 0,
+        keep_parts: int | Sequence[int] | None = 0,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         note: Mapping | None = None,
     ) -> None:
         """Write the tables side by side, then make them, and the changes to the note, visible together.
 
-        New rows replace all but the `keep_parts` oldest parts of their table; None keeps all parts, and so
-        appends. Other tables stay, unless the commit is `exclusive`. Each table is divided by those columns
-        of `partition_by` that it has.
+        New rows replace all but the `keep_parts` oldest parts of their table, or all but the parts at those
+        places; None keeps all parts, and so appends. Other tables stay, unless the commit is `exclusive`. Each
+        table is divided by those columns of `partition_by` that it has.
         """
         manifest = self._manifest()
         number = manifest["number"] + 1
@@ -86,7 +83,8 @@ class OutputFolder:
         def write(name: str, rows: DataFrame) -> dict:
             columns = [column for column in partition_by if column in rows.columns]
             write_files(rows, f"{self.path}/{subfolder}/{name}", file_format, columns)
-            kept = manifest["tables"].get(name, {}).get("parts", [])[:keep_parts]
+            parts = manifest["tables"].get(name, {}).get("parts", [])
+            kept = [parts[place] for place in keep_parts] if isinstance(keep_parts, Sequence) else parts[:keep_parts]
             layout = {"format": file_format, "partition_by": columns, "schema": rows.schema.jsonValue()}
             return {"parts": [*kept, f"{subfolder}/{name}"], **layout}
 

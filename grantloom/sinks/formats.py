@@ -27,10 +27,12 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequ
 
 def read_files(spark: SparkSession, paths: list[str], file_format: str, schema: StructType) -> DataFrame:
     """Read what `write_files` wrote from rows of this schema."""
+    # The option lets one scan cover several folders that are each divided into partitions.
+    reader = spark.read.option("ignoreInvalidPartitionPaths", True)
     if file_format != "csv":
-        return spark.read.load(paths, file_format, schema).select(*schema.names)
+        return reader.load(paths, file_format, schema).select(*schema.names)
     stored = _csv_schema(schema)
-    rows = spark.read.load(paths, "csv", stored, **_CSV_READ).select(*stored.names).toDF(*schema.names)
+    rows = reader.load(paths, "csv", stored, **_CSV_READ).select(*stored.names).toDF(*schema.names)
     nested = filter(_is_nested, schema)
     return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested})
 

@@ -1,5 +1,6 @@
 """Tables that change a little at a time, by key or by partition, without being rewritten."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,22 +67,25 @@ class PartitionedTable:
         return sorted(self._owners())
 
     def replace(self, rows: DataFrame, values: Sequence) -> None:
-        """Make `rows` the whole content of the partitions `values`, and leave the others alone."""
-        owners = self._owners() | dict.fromkeys(map(str, values), len(self.folder.locations(_ROWS)))
+        """Make `rows` the whole content of the partitions `values`. Parts that then hold no partition are let go."""
+        replaced = set(map(str, values))
+        others = {value: part for value, part in self._owners().items() if value not in replaced}
+        places = {part: place for place, part in enumerate(sorted(set(others.values())))}
+        owners = {value: places[part] for value, part in others.items()} | dict.fromkeys(sorted(replaced), len(places))
         self.folder.commit(
             {_ROWS: rows},
-            keep_parts=None,
+            keep_parts=list(places),
             partition_by=[self._column],
             file_format=self._file_format,
             note={"owners": owners},
         )
 
     def read(self) -> DataFrame:
-        parts, owned = self.folder.read_parts(_ROWS), {0: []}
-        for value, index in self._owners().items():
-            owned.setdefault(index, []).append(value)
-        partition = F.col(self._column).cast("string")
-        return union_all(parts[index].where(partition.isin(values)) for index, values in owned.items())
+        """One scan of all parts, taking each partition from the part that owns it."""
+        subfolders = [location.removeprefix(self.folder.path) for location in self.folder.locations(_ROWS)]
+        owners = json.dumps({value: subfolders[part] for value, part in self._owners().items()})
+        owner = F.try_element_at(F.from_json(F.lit(owners), "map<string,string>"), F.col(self._column).cast("string"))
+        return self.folder.read(_ROWS).where(F.col("_metadata.file_path").contains(owner))
 
     def _owners(self) -> dict[str, int]:
         """For each partition value, the part that was the last to replace it."""
