@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.relational import attach
+from grantloom.operators.relational import attach, join_null_safe
 from grantloom.operators.requests import answer_requests, selection_members, valid_requests
 from grantloom.schemas import AMOUNT
+from grantloom.scratch import materialise
 
 # 2**14 registers: about 16 kB per sketch, with a standard error of 0.8 %.
 SKETCH_BITS = 14
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 
+# A double keeps fifteen digits, two of which are the cents.
+_EXACT_BELOW = 1e13
+
 
 def country_sketches(participations: DataFrame) -> DataFrame:
     """Per country and programme, the row count and HyperLogLog sketches of projects and organisations."""
@@ -42,12 +46,7 @@ def contribution_quantiles(participations: DataFrame, accuracy: int = 2000) -> D
     amount = F.col("ec_contribution")
     grant = F.when(amount > 0, amount)
     keys = ["programme", "country", "activity_type"]
-    # The sketch works on doubles, in which the very largest amounts no longer fit their type.
-    quantiles = [
-        F.least(F.get("quantiles", index).try_cast(AMOUNT), "max_amount").alias(name)
-        for index, name in enumerate(QUANTILES)
-    ]
-    return (
+    summary = materialise(
         participations.groupBy(*keys)
         .agg(
             F.count(grant).alias("amount_count"),
@@ -56,5 +55,19 @@ def contribution_quantiles(participations: DataFrame, accuracy: int = 2000) -> D
             F.percentile_approx(grant.cast("double"), list(QUANTILES.values()), accuracy).alias("quantiles"),
         )
         .where(F.col("amount_count") > 0)
-        .select(*keys, "amount_count", "min_amount", "max_amount", *quantiles)
     )
+    # The sketch works on doubles. Quantiles too large for those to hold the cents are looked up in their group.
+    blurred = summary.select(*keys, F.explode("quantiles").alias("rounded")).where(F.col("rounded") >= _EXACT_BELOW)
+    originals = (
+        join_null_safe(participations.withColumn("rounded", grant.cast("double")), blurred, [*keys, "rounded"])
+        .groupBy(*keys, "rounded")
+        .agg(F.min(amount).alias("exact"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("rounded", "exact"))).alias("originals"))
+    )
+    quantiles = [
+        F.coalesce(F.try_element_at("originals", rounded), rounded.try_cast(AMOUNT)).alias(name)
+        for rounded, name in ((F.get("quantiles", index), name) for index, name in enumerate(QUANTILES))
+    ]
+    exact = join_null_safe(summary, originals, keys, "left")
+    return exact.select(*keys, "amount_count", "min_amount", "max_amount", *quantiles)
