@@ -4,18 +4,20 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from grantloom.functions.links import LinkBases
 from grantloom.jobs import baselines
-from grantloom.jobs.calls_update import CallsOutput, run_calls_update
+from grantloom.jobs.calls_update import CallsOutput, Poll, run_calls_update
+from grantloom.jobs.comparisons import run_comparisons
 from grantloom.jobs.country_reports import ReportStyle, run_country_reports
+from grantloom.jobs.sheets import write_sheets
 from grantloom.plans import calendars, calls, exports, funding, learning, network, quality, reports, streams
 from grantloom.session import build_session
 from grantloom.sinks.formats import write_files
-from grantloom.sources.landing import LandedTables
+from grantloom.sources.landing import LandedTables, feed_file, named_files
 from grantloom.sources.tables import Tables
 
 
@@ -44,9 +46,10 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="grantloom", description="Research-funding analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    job = ArgumentParser(add_help=False)
-    job.add_argument("--data", required=True, help="folder of the input tables")
-    job.add_argument("--output", required=True, help="folder for results and for what the next run reuses")
+    folders = ArgumentParser(add_help=False)
+    folders.add_argument("--data", required=True, help="folder of the input tables")
+    folders.add_argument("--output", required=True, help="folder for results and for what the next run reuses")
+    job = ArgumentParser(add_help=False, parents=[folders])
     job.add_argument("--downloads", help="read archives and feeds from files under this folder")
     job.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     job.add_argument("--links", nargs=3, metavar=("ORGANISATION", "PROJECT", "TOPIC"), help="link ids to these bases")
@@ -57,12 +60,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("tokens", nargs="*", help="country codes and names of country sets")
     command.add_argument("-f", "--force", action="store_true", help="reload exports that are not newer as well")
     command.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    command.add_argument(
-        "--list-limit",
-        type=int,
-        default=ReportStyle.list_limit,
-        help="list acronyms in rows, not in one cell, if a country has more participations than this",
-    )
+    command.add_argument("--acronym-rows", action="store_true", help="list acronyms in rows, not in one cell")
     command.set_defaults(run=_run_reports)
 
     command = commands.add_parser("calls", parents=[job], help="build and publish the catalogue of topics")
@@ -73,6 +71,17 @@ def _parser() -> ArgumentParser:
     baseline.add_argument("--listing", action="store_true", help="compare with the files in catalogue_files")
     command.set_defaults(run=_run_calls)
 
+    command = commands.add_parser("compare", parents=[folders], help="compare the feed with saved catalogues")
+    command.add_argument("workbooks", nargs="+", help="paths of the catalogue workbooks")
+    command.add_argument("--feed", help="read the feed from this JSON or JSON Lines file, not from feed_topics")
+    command.add_argument("--polled-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="its time")
+    command.add_argument("-n", "--new-only", action="store_true", help="publish nothing unless a topic is new")
+    command.set_defaults(run=_run_comparisons)
+
+    command = commands.add_parser("sheets", parents=[folders], help="write the reports and the catalogue as CSV")
+    command.add_argument("tokens", nargs="*", help="country codes and names of country sets")
+    command.set_defaults(run=_run_sheets)
+
     command = commands.add_parser("query", help="run one query and show or save its result")
     command.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     command.add_argument("--data", required=True, help="folder of the input tables")
@@ -94,7 +103,7 @@ def _run_reports(options: Namespace) -> None:
         new_only=options.new_only,
         local=options.local,
         force=options.force,
-        style=ReportStyle(options.format, _links(options), options.list_limit),
+        style=ReportStyle(options.format, _links(options), options.acronym_rows),
     )
     for report in bundle.tables() if bundle else []:
         print(*bundle.locations(report))
@@ -113,6 +122,25 @@ def _run_calls(options: Namespace) -> None:
     run_calls_update(tables, baseline, output, **modes).show(truncate=False)
 
 
+def _run_comparisons(options: Namespace) -> None:
+    spark = build_session()
+    tables, output = Tables(spark, options.data), CallsOutput(spark, options.output)
+    if options.feed:
+        poll = Poll.from_documents(feed_file(spark, options.feed, options.polled_at))
+    else:
+        poll = Poll.from_topics(tables["feed_topics"])
+    files = named_files(spark, options.workbooks).withColumnRenamed("path", "file_id")
+    run_comparisons(files, poll, tables["call_clusters"], output, options.new_only).show(truncate=False)
+    if poll.pages and poll.label is not None:
+        output.keep_feed(poll)
+
+
+def _run_sheets(options: Namespace) -> None:
+    folder = write_sheets(Tables(build_session(), options.data), options.tokens, options.output)
+    for sheet in folder.tables():
+        print(*folder.locations(sheet))
+
+
 def _run_query(options: Namespace) -> None:
     query, keeping = named_queries()[options.name], {"output": options.output} if options.output else {}
     if keeping and "output" not in inspect.signature(query).parameters:

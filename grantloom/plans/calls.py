@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from grantloom.jobs import catalogues
 from grantloom.jobs.baselines import listed_files
-from grantloom.jobs.calls_update import CallsOutput, run_calls_update
+from grantloom.jobs.calls_update import CallsOutput, Poll, run_calls_update
+from grantloom.jobs.comparisons import run_comparisons
 from grantloom.jobs.ingest import ingest_topic_feed
 from grantloom.operators import catalogue, changes, outcomes, publishing
 from grantloom.operators.catalogue import published_columns
@@ -16,6 +17,7 @@ from grantloom.operators.countries import HOME_REGION
 from grantloom.operators.merges import history_as_of
 from grantloom.scratch import new_folder
 from grantloom.sinks.feed_archive import FeedArchive
+from grantloom.sources.feed_profile import key_profile
 from grantloom.sources.tables import Tables
 from grantloom.sources.topic_feed import page_topics, parse_pages
 
@@ -26,6 +28,11 @@ def read_topic_feed(spark: SparkSession, data_dir: str, output: str | None = Non
     return ingest_topic_feed(documents, output or new_folder(spark, "topic-feed")).read("topics")
 
 
+def feed_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and value types that the raw topics of each poll have, to expose renamed, retyped and new fields."""
+    return key_profile(Tables(spark, data_dir)["feed_documents"])
+
+
 def calls_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalogue of thematic topics, with cluster, destination, dates and status."""
     tables = Tables(spark, data_dir)
@@ -125,6 +132,15 @@ def calls_update_job(
     return run_calls_update(tables, baseline, published, new_only=new_only, local=local, calendars=calendars)
 
 
+def compare_saved_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, new_only: bool = True
+) -> DataFrame:
+    """Count the topics that each handed-in catalogue workbook lacks, and publish the catalogue if any does."""
+    tables, published = Tables(spark, data_dir), CallsOutput(spark, output or new_folder(spark, "comparisons"))
+    files = tables["catalogue_workbooks"].join(tables["catalogue_files"], "file_id", "left")
+    return run_comparisons(files, Poll.from_topics(tables["feed_topics"]), tables["call_clusters"], published, new_only)
+
+
 def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projects, organisations and money that each call led to, and the wait until signature."""
     tables = Tables(spark, data_dir)

@@ -12,6 +12,7 @@ from grantloom.jobs.country_reports import (
     run_country_reports,
     write_per_country_bundles,
 )
+from grantloom.jobs.sheets import list_sheet_rows, write_sheets
 from grantloom.operators import countries, reports, requests, sketches
 from grantloom.operators.catalogue import calls_catalogue
 from grantloom.operators.countries import HOME_REGION
@@ -44,8 +45,7 @@ def project_summary(spark: SparkSession, data_dir: str, tokens: Sequence[str] =
 def project_summary_by_id(spark: SparkSession, data_dir: str, tokens: Sequence[str] = ("eu_members",)) -> DataFrame:
     """The projects of the selected countries by id, so that those sharing an acronym stay apart."""
     tables = Tables(spark, data_dir)
-    codes = countries.select_countries(tokens, tables["country_sets"])
-    return reports.project_summary_by_id(tables.curated(), tables["projects"], codes)
+    return reports.project_summary_by_id(tables.curated(), tables["projects"], tables.country_codes(tokens))
 
 
 def country_summary(spark: SparkSession, data_dir: str, tokens: Sequence[str] = HOME_REGION) -> DataFrame:
@@ -90,6 +90,13 @@ def per_country_bundles(spark: SparkSession, data_dir: str, output: str | None =
     return describe_bundle(bundles, ["selection"], "total_ec_contribution").withColumnRenamed("selection", "country")
 
 
+def export_report_sheets(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokens: Sequence[str] = HOME_REGION
+) -> DataFrame:
+    """Write the four reports and the catalogue as CSV sheets in first-seen order, and list the rows written."""
+    return list_sheet_rows(write_sheets(Tables(spark, data_dir), tokens, output or new_folder(spark, "sheets")))
+
+
 def resolve_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report request's tokens, validated and expanded into country codes."""
     tables = Tables(spark, data_dir)

@@ -30,6 +30,7 @@ TABLES = {
         submission_procedure struct<abbreviation:string>""",
     "feed_documents": "doc_id bigint, polled_at timestamp, body string",
     "catalogue_files": "file_id bigint, folder string, file_name string, modified_at timestamp, polled_at timestamp",
+    "catalogue_workbooks": "file_id bigint, content binary",
     "report_requests": "request_id bigint, requested_at timestamp, tokens array<string>",
     "countries": "country string, country_name string",
     "country_sets": "set_name string, country string",

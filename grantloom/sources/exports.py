@@ -85,9 +85,14 @@ def decode_exports(archives: DataFrame, layouts: Sequence[Layout] = EXPORT_SHEET
     return _decode(archives, partial(unpacking.archived_workbooks, headers), _SHEET_FIELDS)
 
 
+def decode_workbooks(files: DataFrame, layout: Layout) -> DataFrame:
+    """`decode_exports` for workbooks that are not in an archive."""
+    return _decode(files, partial(unpacking.workbook, layout.workbook, list(layout.columns)), _SHEET_FIELDS)
+
+
 def read_workbooks(files: DataFrame, layout: Layout) -> DataFrame:
     """The typed rows of workbooks that are not in an archive. An unreadable one fails the job."""
-    decoded = _decode(files, partial(unpacking.workbook, layout.workbook, list(layout.columns)), _SHEET_FIELDS)
+    decoded = decode_workbooks(files, layout)
     failure = F.raise_error(F.concat_ws(" ", F.lit("Unreadable workbook"), *files.drop("content").columns, "reason"))
     checked_row = F.when(F.col("status") != unpacking.OK, failure).otherwise(F.col("sheet_row"))
     return sheet_rows(decoded.withColumn("sheet_row", checked_row), layout)

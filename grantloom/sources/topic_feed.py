@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from grantloom.operators.relational import spread
 from grantloom.schemas import TABLES
@@ -26,37 +26,44 @@ FEED_KEYS = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_pages(documents: DataFrame) -> DataFrame:
-    """One row per document, with either its array of `topics` or the `reason` why it has none.
+def split_pages(documents: DataFrame) -> DataFrame:
+    """One row per document, with either the JSON texts of its `topics` or the `reason` why it has none.
 
     Spark's JSON parser keeps what it read before an error and ignores what follows a complete value. So
-    each body is parsed inside an envelope whose last field is reached only if the body is exactly one
-    whole value. Works on streams too.
+    each body is read once as the field of an object and once as the element of a list. Only a body that is
+    exactly one whole value lets both go on to what follows it. Works on streams too.
     """
-    columns = StructType.fromDDL(TABLES["feed_topics"])
-    topic = ",".join(f"{key}:{columns[name].dataType.simpleString()}" for key, name in FEED_KEYS.items())
-    schema = f"page struct<fundingData:struct<GrantTenderObj:array<struct<{topic}>>>>, complete boolean"
+    schema = "page struct<fundingData:struct<GrantTenderObj:array<string>>>, complete boolean"
     envelope = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
-    topics = F.col("page.fundingData.GrantTenderObj")
+    is_one_element = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
+    parsed = F.struct(F.from_json(envelope, schema, _STRICT_JSON).alias("field"), is_one_element.alias("element"))
+    topics = F.col("field.page.fundingData.GrantTenderObj")
     reason = (
         F.when(F.col("body").isNull(), "no body")
-        .when(F.col("complete").isNull(), "not complete JSON")
+        .when(~F.coalesce(F.col("field.complete") & F.col("element"), F.lit(False)), "not complete JSON")
         .when(topics.isNull(), "no list of topics")
     )
     # Exploding a one-element array keeps later filters from being pushed down into a second parse.
     return (
         spread(documents)
-        .select("*", F.inline_outer(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
+        .select("*", F.inline_outer(F.array(parsed)))
         .select(
             "doc_id",
             "polled_at",
-            F.when(F.col("complete"), topics).alias("topics"),
+            F.when(reason.isNull(), topics).alias("topics"),
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("body")).alias("body"),
         )
     )
 
 
+def parse_pages(documents: DataFrame) -> DataFrame:
+    """`split_pages` with typed topics. Each is parsed on its own, so one that is no object costs only itself."""
+    columns = StructType.fromDDL(TABLES["feed_topics"])
+    schema = StructType([StructField(key, columns[name].dataType) for key, name in FEED_KEYS.items()])
+    return split_pages(documents).withColumn("topics", F.transform("topics", lambda text: F.from_json(text, schema)))
+
+
 def page_topics(pages: DataFrame) -> DataFrame:
     """One row per topic of `parse_pages`, with its `position` on its page."""
     listed = pages.select("doc_id", "polled_at", F.posexplode("topics").alias("position", "topic"))

@@ -20,6 +20,7 @@ def test_only_whole_pages_give_topics(table):
     page = feed_page([topic(1, at(1)), topic(2, at(1))])
     cut_off = [page[:-1], page[: page.index("}, {") + 1]]
     damaged = [*cut_off, page + " x", page + "}", page + page, page.replace('"', "'"), ""]
+    damaged += [page + ',"x":1', page + ',"complete":true}', page + ",1]"]
     bodies = [page.replace('"ccm2Id": 1', '"ccm2Id": "one"'), feed_page([]), None, "null", f"[{page}]", "{}", *damaged]
     pages = topic_feed.parse_pages(table("feed_documents", [{"body": body} for body in bodies]))
     assert rows(topic_feed.page_topics(pages), "doc_id", "position", "ccm2_id") == [(1, 0, None), (1, 1, 2)]
@@ -28,6 +29,26 @@ def test_only_whole_pages_give_topics(table):
     assert [row[1:] for row in quarantined] == list(zip(reasons, bodies[2:]))
 
 
+def test_an_element_that_is_no_object_costs_only_itself(table):
+    body = '{"fundingData": {"GrantTenderObj": [{"ccm2Id": 1}, 7, null, [{"ccm2Id": 9}], "x", {"ccm2Id": 2}]}}'
+    topics = topic_feed.read_topic_feed(table("feed_documents", [{"body": body}]))
+    assert rows(topics, "position", "ccm2_id") == list(enumerate([1, None, None, None, None, 2]))
+
+
+def test_the_key_profile_shows_renamed_retyped_and_nested_keys(spark, tmp_path):
+    listings = ['{"ccm2Id": 1, "ccm2Id": "1", "t\\u0061gs": [[true], {"a": null}, {"a": null}]}', '{"ccm2Id": 2.5}']
+    pages = [f'{{"fundingData": {{"GrantTenderObj": [{listed}]}}}}' for listed in (listings[1], ",".join(listings))]
+    documents = [{"polled_at": at(1), "body": body} for body in [pages[1][:-1], *pages, pages[0]]]
+    profile = calls.feed_key_profile(spark, write_tables(tmp_path, feed_documents=documents)).drop("polled_at")
+    assert rows(profile.where("json_type != 'absent'")) == [
+        ("ccm2Id", "number", 3, 0.75, 2), ("ccm2Id", "string", 1, 0.25, 3), ("tags", "array", 1, 0.25, 3),
+        ("tags[]", "array", 1, 0.25, 3), ("tags[]", "object", 1, 0.25, 3), ("tags[].a", "null", 1, 0.25, 3),
+        ("tags[][]", "boolean", 1, 0.25, 3),
+    ]
+    absent = [(key, "absent", 4, 1, 2) for key in sorted(topic_feed.FEED_KEYS) if key != "ccm2Id"]
+    assert rows(profile.where("json_type = 'absent'")) == absent
+
+
 def test_read_topic_feed(spark, data_dir):
     topics = brute_force.feed_topics(data_dir)
     typed = arrow_table("feed_topics", topics).drop_columns("row_id").to_pylist()
