@@ -53,7 +53,8 @@ def forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, Callable]
     def backward(slopes: np.ndarray) -> tuple[Weights, np.ndarray]:
         by_vote = attention * slopes
         by_relevance = by_vote * (votes - pooled)
-        by_output = weights["output"][:, None] * by_vote[:, None] + weights["attention"][:, None] * by_relevance[:, None]
+        by_output = weights["output"][:, None] * by_vote[:, None]
+        by_output += weights["attention"][:, None] * by_relevance[:, None]
         by_state = np.stack([by_output[:, :hidden], by_output[::-1, hidden:]], axis=1)
         by_fed, by_recalled = np.empty((2, steps, 2, 3 * hidden, windows), inputs.dtype)
         carried = 0

@@ -35,7 +35,8 @@ def documents(spark, rows: list[dict], clashing: bool = False):
     table = pa.Table.from_pylist(rows, DOCUMENT)
     for name in CLASHING if clashing else []:
         table = table.append_column(name, pa.array(["theirs"] * len(rows), pa.string()))
-    return spark.createDataFrame(table.rename_columns([f"c{n}" for n in range(table.num_columns)])).toDF(*table.schema.names)
+    numbered = table.rename_columns([f"c{n}" for n in range(table.num_columns)])
+    return spark.createDataFrame(numbered).toDF(*table.schema.names)
 
 
 def write_documents(folder: Path, rows: list[dict], name: str = "documents.parquet") -> str:

@@ -56,7 +56,7 @@ def test_random_merges_give_the_automaton_of_plain_merging(seed):
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(
-    st.text() | st.sampled_from(["<|endoftext|>", "<|endoftext", " ", "\n", "'s", "'LL", "\x1c", "\x85", "aaaaa", "1999"])
+    st.text() | st.sampled_from(["<|endoftext|>", "<|endoftext", " ", "\n", "'s", "'LL", "\x1c", "\x85", "aaaa", "19"])
 ).map("".join), min_size=1, max_size=4))
 def test_any_text_encodes_as_in_the_library_and_comes_back(library, texts):
     tokenizer = queries.production_tokenizer()

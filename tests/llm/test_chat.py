@@ -71,7 +71,8 @@ def test_digests_of_the_supplied_conversations(spark, supplied_dir):
     for conv_id, chat in sorted(chats.items()):
         whole = "".join(f"{role}\n{text}\n" for role, text in chat)
         loss = "".join(text for role, text in chat if role == "assistant")
-        expected.append((conv_id, len(chat), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.append((conv_id, len(chat), whole_digest, len(loss), loss_digest))
     found = chat_digests(spark.read.parquet(f"{supplied_dir}/conversations.parquet"))
     assert rows(found, *found.columns[:5]) == expected
 

@@ -26,7 +26,8 @@ def test_state_outlives_a_restart_and_colliding_digests_merge_nothing(spark, tmp
         def first_letter(text):
             return F.left(text, F.lit(1)).cast("binary")
 
-        return exact_dedup.dedup_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), digest=first_letter).catch_up()
+        job = exact_dedup.dedup_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), digest=first_letter)
+        return job.catch_up()
 
     monkeypatch.setattr(exact_dedup, "_BITMAPS_AT_ONCE", 1)
     early = [{"doc_id": 5 + n, "text": text} for n, text in enumerate(["ab", "a b", "ac", "z"])]

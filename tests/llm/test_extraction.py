@@ -16,13 +16,16 @@ from tests.comparing import records, rows
 from tests.llm.corpus import prose, stored
 
 LAYOUTS = {
-    "semantic": """<html><head><title>{title}</title><script>x = "</p>"</script></head><body><header><h1>Site</h1></header>
-        <nav><a href=/>Home</a></nav><main><article><header><h1>{title}</h1></header>{body}<div class="ad-slot">{noise}</div>
-        <section id="comments">{comments}</section></article></main><aside><p>{noise}</aside><footer>{noise}</footer>""",
+    "semantic": """<html><head><title>{title}</title><script>x = "</p>"</script></head><body>
+        <header><h1>Site</h1></header><nav><a href=/>Home</a></nav><main><article><header><h1>{title}</h1></header>
+        {body}<div class="ad-slot">{noise}</div><section id="comments">{comments}</section></article></main>
+        <aside><p>{noise}</aside><footer>{noise}</footer>""",
     "named": """<div id="masthead">Site</div><div class="page has-sidebar"><div class="post"><h1>{title}</h1>
-        <div class="text">{body}</div></div><div class="sidebar">{noise}</div><div class="comments">{comments}</div></div>""",
-    "nameless": """<div><h1>Site</h1><ul><li><a href=/a>{noise}</a><li><a href=/b>News</a></ul></div><div>We use cookies.</div>
-        <div><h1>{title}</h1><div><b>Subscribe</b> to our letter</div>{body}</div><div>{comments}</div><div>(c) {noise}</div>""",
+        <div class="text">{body}</div></div><div class="sidebar">{noise}</div>
+        <div class="comments">{comments}</div></div>""",
+    "nameless": """<div><h1>Site</h1><ul><li><a href=/a>{noise}</a><li><a href=/b>News</a></ul></div>
+        <div>We use cookies.</div><div><h1>{title}</h1><div><b>Subscribe</b> to our letter</div>{body}</div>
+        <div>{comments}</div><div>(c) {noise}</div>""",
     "cryptic": """<table><tr><td class=xa><a href=/>{noise}</a><td class=xb><div class=xq><h1>{title}</h1></div>
         <div class=xc>{body}<ul><li><a href=/n>{noise}</a></ul></div><div class=xd>{comments}</div></table>""",
 }
@@ -52,7 +55,8 @@ def test_mismatches_become_slots_options_and_repeats():
         "<h1>Books</h1><h2>Ann</h2><dl><dt>Title<dd>One</dl>",
         "<h1>Books</h1><h2>Bob</h2><pre>new</pre><dl><dt>Title<dd>Two<dt>Title<dd>Three</dl>",
     )
-    assert str(wrapper) == "<body><h1>#fixed</><h2>#slot</>(<pre>#fixed</>)?<dl>((<dt>#fixed</>)?(<dd>#slot</>)?)+</></>"
+    titles = "<dl>((<dt>#fixed</>)?(<dd>#slot</>)?)+</>"
+    assert str(wrapper) == f"<body><h1>#fixed</><h2>#slot</>(<pre>#fixed</>)?{titles}</>"
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -78,7 +82,7 @@ def test_single_pages(page, text):
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(
-    ["<div>", "</div>", "<p>", "<h1>", "<li>", "<ul>", "</ul>", "<article>", "<a href=x>", "</a>", "one", "two", "<", "&"]
+    "<div>|</div>|<p>|<h1>|<li>|<ul>|</ul>|<article>|<a href=x>|</a>|one|two|<|&".split("|")
 ), max_size=80).map("".join), min_size=1, max_size=5))
 def test_any_soup_of_tags_can_be_aligned_and_read(pages):
     wrapper = wrapper_of(*pages)
@@ -92,7 +96,8 @@ def test_hosts_get_their_own_wrappers_and_odd_rows_a_result(spark):
     cases = [(f"https://{layout.upper()}.example:80/a", *page) for layout in LAYOUTS for page in site(layout)]
     cases += [(None, None, ""), ("", "", ""), ("%%", "<p>Twin", "Twin"), ("%%", "<p>Twin", "Twin")]
     cases.append(("//long.example", "<p>".join(["<article>", *long_article]), "\n\n".join(long_article)))
-    pages = spark.createDataFrame([(*case, 1, 2) for case in cases], "url string, html string, page string, text int, host int")
+    schema = "url string, html string, page string, text int, host int"
+    pages = spark.createDataFrame([(*case, 1, 2) for case in cases], schema)
     found = records(extract_text(pages))
     assert len(found) == len(cases) and all(row["text"] == row["page"] and row["host"] == 2 for row in found)
     no_wrappers = infer_wrappers(pages.limit(0))
@@ -103,7 +108,8 @@ def test_hosts_get_their_own_wrappers_and_odd_rows_a_result(spark):
 def test_supplied_pages_give_their_article_element(spark, supplied_dir):
     def article(page: str) -> str:
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", part)).split()) for part in parts)))
+        blocks = (" ".join(html.unescape(re.sub("<br?>", " ", part)).split()) for part in parts)
+        return "\n\n".join(filter(None, blocks))
 
     expected = [(page["page_id"], text := article(page["html"]), len(text)) for page in stored(supplied_dir, "pages")]
     assert rows(queries.page_texts(spark, supplied_dir), "page_id", "text", "n_chars") == sorted(expected)

@@ -16,7 +16,8 @@ TREE = ShardTree.even(regions=3, racks=2, shards=2)
 
 
 def moves(spark, before: ShardTree, after: ShardTree) -> list[tuple]:
-    return rows(spark.range(KEYS).groupBy(before.shard_of("id").alias("old"), after.shard_of("id").alias("new")).count())
+    placed = spark.range(KEYS).groupBy(before.shard_of("id").alias("old"), after.shard_of("id").alias("new"))
+    return rows(placed.count())
 
 
 def assert_shares(tree: ShardTree, found: list[tuple]) -> None:

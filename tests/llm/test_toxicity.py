@@ -16,7 +16,8 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    docs = [{"doc_id": n, "text": f"{prose(n, n % 70)} {'zorgwurst' * (n % 4 == 0)} {prose(-n, 9)}"} for n in range(400)]
+    texts = [f"{prose(n, n % 70)} {'zorgwurst' * (n % 4 == 0)} {prose(-n, 9)}" for n in range(400)]
+    docs = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(None, 1), (1, None), (4, 0), (777, 1), (9000, 0), (9100, 0)]
     return documents(spark, docs + odd_documents(), clashing=True), spark.createDataFrame(labels, LABELS)
 
@@ -63,13 +64,14 @@ def test_without_toxic_examples_nothing_is_flagged(examples, condition):
 
 def test_the_sample_keeps_both_bounds(examples):
     assert sorted(toxicity._sample(*examples, Training(max_per_label=3))["toxic"].to_pylist()) == [0, 0, 0, 1, 1, 1]
-    assert 0 < sum(len(text.encode()) for text in toxicity._sample(*examples, Training(max_bytes=5000))["text"].to_pylist()) <= 5000
+    texts = toxicity._sample(*examples, Training(max_bytes=5000))["text"].to_pylist()
+    assert 0 < len("".join(texts).encode()) <= 5000
 
 
 def test_held_out_accuracy(spark, supplied_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored(supplied_dir, "labels")}
     scored = records(queries.toxicity_scores(spark, supplied_dir))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in scored)
-    outcomes = [(truth[row["doc_id"]], row["predicted"]) for row in scored if row["held_out"] and row["doc_id"] in truth]
+    outcomes = [(truth.get(row["doc_id"]), row["predicted"]) for row in scored if row["held_out"]]
     found, missed, false_alarms = (outcomes.count(pair) for pair in ((1, 1), (1, 0), (0, 1)))
     assert 2 * found / (2 * found + missed + false_alarms) > 0.7
