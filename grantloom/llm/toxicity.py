@@ -218,7 +218,7 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """Labelled texts in a random but repeatable order, within both bounds."""
+    """Labelled texts in a random but repeatable order. The labels take turns until the bytes are used up."""
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
     known = known.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
@@ -226,10 +226,11 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(union_all(drawn)), "doc_id")
     fitting = first_per_key(texts, ["doc_id"], ["text"]).where(F.octet_length("text") <= training.max_bytes)
     with staged(fitting) as candidates:
-        sizes = candidates.select("draw", F.octet_length("text").alias("bytes")).toArrow().sort_by("draw")
-        beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) > training.max_bytes]
-        within = candidates.where(F.col("draw") < int(beyond[0])) if len(beyond) else candidates
-        return within.toArrow().sort_by("draw")
+        sizes = candidates.select("doc_id", "toxic", "draw", F.octet_length("text").alias("bytes")).toPandas()
+        sizes = sizes.assign(turn=sizes.groupby("toxic")["draw"].rank()).sort_values(["turn", "toxic"])
+        within = sizes["doc_id"][sizes["bytes"].cumsum() <= training.max_bytes]
+        chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(within, pa.int64())}))
+        return candidates.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("draw")
 
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:
