@@ -22,6 +22,8 @@ Digest = Callable[[Column], Column]
 
 # A bitmap takes 4 kB and covers 32,768 rows of a file, so a broadcast takes at most 32 MB.
 _BITMAPS_AT_ONCE = 8192
+# By default a stream skips a file that arrives with a time stamp over a week older than the newest.
+_ANY_AGE = "36500d"
 _DOCUMENTS = "doc_id bigint, text string"
 _LEDGER = """
     locator struct<file: string, row: bigint>, row_key struct<doc_id: bigint, content: bigint>, length int,
@@ -47,6 +49,7 @@ def dedup_stream(
     arrivals = (
         spark.readStream.schema(_DOCUMENTS)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", _ANY_AGE)
         .parquet(source)
         .select(
             _locator(),

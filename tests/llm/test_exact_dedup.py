@@ -1,5 +1,7 @@
 """Streaming exact deduplication against SQL, across restarts and under digest collisions."""
 
+import os
+
 import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ def test_state_outlives_a_restart_and_colliding_digests_merge_nothing(spark, tmp
     write_documents(tmp_path / "in", early, "2.parquet")
     assert rows(catch_up(), "doc_id", "keep_id") == [(5, 6), (6, 6), (7, 7), (8, 8)]
     write_documents(tmp_path / "in", late, "1.parquet")
+    os.utime(tmp_path / "in/1.parquet", (1, 1))
     catch_up()
     result = catch_up()
     assert_same(result.select("doc_id", "keep_id", "group_size", "kept"), by_sql(early + late).drop("text_sha256"))
