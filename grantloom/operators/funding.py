@@ -1,5 +1,7 @@
 """Where the money goes: trends, rankings and profiles over all participations."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,28 +14,26 @@ from grantloom.operators.relational import top_per_key, union_all, with_position
 from grantloom.schemas import PROGRAMMES, TOTAL
 from grantloom.scratch import materialise
 
-# The cube's dimensions, each with the bit that it adds to `grouping_level` when it is left out.
-_CUBE_BITS = {"programme": 4, "country": 2, "activity_type": 1}
+_DIMENSIONS = ("programme", "country", "activity_type")
 
 
 def funding_cube(participations: DataFrame) -> DataFrame:
     """Rows, projects, organisations and money for every subtotal of programme, country and activity type.
 
-    Each measure is reduced to the finest cells before it is copied to the eight levels. A single cube
-    with two distinct counts would shuffle every input row up to 24 times.
+    `grouping_level` adds 4, 2 and 1 for those left out. Each measure is reduced to the finest cells before it
+    is cubed. A single cube with two distinct counts would shuffle every input row up to 24 times.
     """
-    sums = participations.groupBy(*_CUBE_BITS).agg(
-        F.count("*").alias("row_count"), funded_count().alias("funded_count"), total_funding().alias("funding")
-    )
+    measures = {"row_count": F.count("*"), "funded_count": funded_count(), "funding": total_funding()}
+    cells = participations.groupBy(*_DIMENSIONS).agg(*(measure.alias(name) for name, measure in measures.items()))
     parts = [
-        _at_every_level(sums),
+        cells.cube(*_DIMENSIONS).agg(_grouping_level(), *(F.sum(name).alias(name) for name in measures)),
         _distinct_at_every_level(participations, "project_id", "project_count"),
         _distinct_at_every_level(participations, "organisation_id", "organisation_count"),
     ]
     counts = ("row_count", "project_count", "organisation_count", "funded_count")
     return (
         union_all(parts)
-        .groupBy("grouping_level", *_CUBE_BITS)
+        .groupBy("grouping_level", *_DIMENSIONS)
         .agg(*(F.sum(name).alias(name) for name in counts), money_sum("funding").alias("funding"))
         .fillna(0)
     )
@@ -42,26 +42,21 @@ def funding_cube(participations: DataFrame) -> DataFrame:
 def _distinct_at_every_level(participations: DataFrame, column: str, name: str) -> DataFrame:
     """Counts that add up to each cell's distinct ids.
 
-    Ids are packed as bits, 64 to a word, and all cells of a word meet in one task, where the levels are
-    formed without a further shuffle.
+    Ids are packed as bits, 64 to a word. They are too sparse in a cell for Spark's bitmaps of 4 kB each.
     """
     bits = F.bit_or("bits").alias("bits")
+    levels = [["word", *kept] for count in range(len(_DIMENSIONS) + 1) for kept in combinations(_DIMENSIONS, count)]
     return (
-        participations.selectExpr(*_CUBE_BITS, f"{column} >> 6 AS word", f"1L << int({column} & 63) AS bits")
-        .groupBy(*_CUBE_BITS, "word")
+        participations.selectExpr(*_DIMENSIONS, f"{column} >> 6 AS word", f"1L << int({column} & 63) AS bits")
+        .groupBy(*_DIMENSIONS, "word")
         .agg(bits)
-        .repartition("word")
-        .transform(_at_every_level)
-        .groupBy("grouping_level", *_CUBE_BITS, "word")
-        .agg(F.bit_count(bits).alias(name))
+        .groupingSets(levels, "word", *_DIMENSIONS)
+        .agg(_grouping_level(), F.bit_count(bits).alias(name))
     )
 
 
-def _at_every_level(cells: DataFrame) -> DataFrame:
-    level = F.col("grouping_level")
-    return cells.withColumn("grouping_level", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns(
-        {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_BITS.items()}
-    )
+def _grouping_level() -> Column:
+    return F.grouping_id().cast("int").alias("grouping_level")
 
 
 def country_funding_trend(participations: DataFrame, projects: DataFrame) -> DataFrame:

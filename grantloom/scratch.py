@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
@@ -11,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.filesystem import HadoopPath
 
+_single_machine_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`.
@@ -23,15 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return _single_machine_folder(spark)
-
-
-@cache
-def _single_machine_folder(spark: SparkSession) -> str:
-    folder = _ScratchFolder(spark, Path(tempfile.gettempdir()).resolve().as_uri())
-    folder.create()
-    folder.remove_on_exit()
-    return folder.location
+    if context.applicationId not in _single_machine_folders:
+        temporary = _ScratchFolder(spark, Path(tempfile.gettempdir()).resolve().as_uri())
+        temporary.create()
+        temporary.remove_on_exit()
+        _single_machine_folders.setdefault(context.applicationId, temporary.location)
+    return _single_machine_folders[context.applicationId]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

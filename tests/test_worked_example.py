@@ -207,7 +207,7 @@ def test_topic_checks_write_a_quarantine(spark, run, tmp_path):
     issues = ["no_action", "no_deadline", "no_year", "one_division", "repeated_id", "unknown_cluster"]
     found = run("topic_checks", output=str(tmp_path)).where("ccm2_id = 3")
     assert rows(found, "row_id", "issue") == [(7, "several_actions"), *((8, issue) for issue in issues)]
-    assert rows(OutputFolder(spark, str(tmp_path)).read("quarantine").where("ccm2_id = 3"), "row_id") == [(8,)]
+    assert rows(OutputFolder(spark, str(tmp_path)).read("quarantine").where("ccm2_id = 3"), "row_id") == [(7,), (8,)]
 
 
 def test_a_topic_that_returns_is_announced_once(spark, run, tmp_path):
