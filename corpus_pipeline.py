@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 written as Parquet before the next one starts, so that a lost executor never costs more than one stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from grantloom.llm.jaccard.join import drop_near_duplicates
 from grantloom.llm.queries import MIXTURE, production_tokenizer
 from grantloom.operators.relational import spread
 from grantloom.scratch import LoopState
+from grantloom.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--save", required=True, help="new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.save)
