@@ -29,11 +29,13 @@ _FINDINGS = "set_id binary, linked_id binary, links bigint"
 def find_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Compare the sets of each `family` and `other` family in `pairs`.
 
-    `sets` has `family`, `set_id`, `leads`, `size`, `copies` and `shingles`. Each row of the result says that
-    `set_id` is connected with `linked_id`, and that it is similar to `links` more documents.
+    `sets` has `family`, `set_id`, `size`, `copies` and `shingles`, and says whether a set `leads` its family and
+    whether that is `related` to another. Each row of the result says that `set_id` is connected with
+    `linked_id`, and that it is similar to `links` more documents.
     """
     leaders = sets.where("leads").select("family", F.col("shingles").alias("ours"))
-    both = attach(attach(pairs.where("family != other"), leaders, "family"), leaders.toDF("other", "theirs"), "other")
+    related = leaders.where("related")
+    both = attach(attach(pairs.where("family != other"), related, "family"), related.toDF("other", "theirs"), "other")
     between = both.select(
         "family",
         "other",

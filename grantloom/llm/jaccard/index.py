@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantloom.llm.batches import pieces, ranges, spans
 from grantloom.llm.jaccard.shingles import ShingleOrder, shingle_sets
@@ -25,7 +26,6 @@ def related_families(texts: DataFrame, order: ShingleOrder, total_shingles: int)
     """The distinct pairs of a `family` and a greater `other` one that the index cannot rule out."""
     expected_postings = total_shingles * (100 - order.percent) // 100
     buckets = max(expected_postings // _POSTINGS_PER_BUCKET, 16 * texts.sparkSession.sparkContext.defaultParallelism)
-    percent = order.percent
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -39,16 +39,26 @@ def related_families(texts: DataFrame, order: ShingleOrder, total_shingles: int)
             arrived = np.frombuffer(b"".join(batch["postings"].to_pylist()), POSTING)
             postings = np.concatenate([postings, arrived])
             postings = postings[_earliest(postings, postings["token"])]
-        for ours, theirs in probe(postings, percent):
-            pairs = pa.table({"family": np.minimum(ours, theirs), "other": np.maximum(ours, theirs)})
-            yield from pairs.filter(ours != theirs).group_by(["family", "other"]).aggregate([]).to_batches()
-
-    packed = texts.select("text").mapInArrow(post, "bucket bigint, postings binary")
-    return packed.groupBy("bucket").applyInArrow(search, "family bigint, other bigint").distinct()
+        for ours, theirs in probe(postings, order.percent):
+            family, other = np.sort([ours["family"], theirs["family"]], axis=0)
+            met = pa.table({"family": family, "other": other, "needed": order.required_hits(theirs["size"].astype(int))})
+            tallies = met.filter(family != other).group_by(["family", "other"])
+            yield from tallies.aggregate([("needed", "min"), ([], "count_all")]).to_batches()
+
+    return (
+        texts.select("text")
+        .mapInArrow(post, "bucket bigint, postings binary")
+        .groupBy("bucket")
+        .applyInArrow(search, "family bigint, other bigint, needed_min bigint, count_all bigint")
+        .groupBy("family", "other")
+        .agg((F.sum("count_all") >= F.min("needed_min")).alias("enough"))
+        .where("enough")
+        .drop("enough")
+    )
 
 
 def probe(postings: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Let every posting probe its list for sets no larger than its own. Yields the families that met, in portions."""
+    """Let every posting probe its list for sets no larger than its own. Yields the postings that met, in portions."""
     entries = postings[_shared(postings["token"])]
     if not len(entries):
         return
@@ -66,7 +76,7 @@ def probe(postings: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.n
         overlap = -(-percent * (size[probes] + their_size) // (100 + percent))
         skip_from = np.searchsorted(by_position, (block << 31) + their_size - overlap, "right")
         for visits, found in _expand(block_starts[block], skip_from):
-            yield entries["family"][probes[visits]], entries["family"][found]
+            yield entries[probes[visits]], entries[found]
 
 
 def _packed_postings(sets: list[np.ndarray], order: ShingleOrder, buckets: int) -> pa.RecordBatch:
@@ -74,8 +84,10 @@ def _packed_postings(sets: list[np.ndarray], order: ShingleOrder, buckets: int)
     lengths, shingles = np.array([len(prefix) for prefix in prefixes]), np.concatenate(prefixes)
     postings = np.empty(len(shingles), POSTING)
     postings["token"], bucket = np.divmod(shingles, buckets)
-    postings["position"] = ranges(np.zeros_like(lengths), lengths)
-    postings["size"] = np.repeat([len(members) for members in sets], lengths)
+    sizes = np.array([len(members) for members in sets])
+    # Positions are counted back to where the first hit would lie if this were the last of those required.
+    postings["position"] = np.maximum(ranges(1 - order.required_hits(sizes), lengths), 0)
+    postings["size"] = np.repeat(sizes, lengths)
     postings["family"] = np.repeat([prefix[name] for prefix, name in zip(prefixes, names)], lengths)
     needed = np.flatnonzero(_earliest(postings, shingles))
     needed = needed[np.argsort(bucket[needed], kind="stable")]

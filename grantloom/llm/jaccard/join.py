@@ -14,6 +14,10 @@ from grantloom.llm.text import row_key
 from grantloom.network.components import lowest_reachable
 from grantloom.operators.relational import attach, first_per_key
 from grantloom.scratch import materialise, staged
+from grantloom.session import configured
+
+# Every step of the search ends in a written table, after which its large shuffle files only take up disk.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -31,7 +35,8 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     first_row = F.min(F.struct(F.isnull("row_key.doc_id").alias("nameless"), "row_key")).alias("first")
     distinct = described.where("size > 0").groupBy("set_id", "family", "size", "oddities")
     sets = materialise(distinct.agg(F.count("*").alias("copies"), first_row))
-    findings = _search(texts, sets, order)
+    with configured(docs.sparkSession, _RELEASE_SHUFFLES):
+        findings = _search(texts, sets, order)
 
     links = findings.groupBy("set_id").agg(F.sum("links").alias("links"))
     roots = lowest_reachable(findings.select("set_id", "linked_id")).toDF("set_id", "root")
@@ -72,9 +77,10 @@ def _search(texts: DataFrame, sets: DataFrame, order: ShingleOrder) -> DataFrame
     families = sets.groupBy("family").agg(F.count("*").alias("sets"), leader)
     with_themselves = families.where("sets > 1").select("family", "family")
     with staged(related_families(texts, order, total_shingles or 0).union(with_themselves)) as pairs:
-        named = pairs.select(F.explode(F.array("family", "other")).alias("family")).distinct()
+        ends = pairs.select(F.explode(F.array("family", "other")), F.expr("family != other")).toDF("family", "related")
+        named = ends.groupBy("family").agg(F.bool_or("related").alias("related"))
         wanted = attach(sets, families.join(named, "family"), "family").select(
-            "first.row_key", "family", "set_id", F.expr("set_id = leader AS leads"), "size", "copies"
+            "first.row_key", "family", "set_id", F.expr("set_id = leader AS leads"), "related", "size", "copies"
         )
         fetched = first_per_key(texts, ["row_key"], ["row_key"]).join(wanted.hint("merge"), "row_key").drop("row_key")
         with staged(map_column(fetched, "text", "shingles array<bigint>", as_lists)) as shingled:

@@ -15,6 +15,7 @@ from grantloom.llm.batches import hash_strings, pieces, scramble, split_words
 _CELL_BITS = 22
 _SHINGLES_PER_SORT = 4 << 20
 _LEAST_RECURRENCES = 4
+_OVERLAP_PER_HIT = 24
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -64,14 +65,21 @@ class ShingleOrder:
         levels[counts["cell"].to_numpy()] = np.log2(1 + recurrences / noise)
         return cls(width, percent, levels)
 
+    def required_hits(self, size: int | np.ndarray) -> int | np.ndarray:
+        """How many shingles a set's prefix shares with that of any similar set that is no smaller.
+
+        Prefixes are longer than for a single hit, which spares comparing long texts that share a phrase by chance.
+        """
+        return 1 + size * self.percent // (100 * _OVERLAP_PER_HIT)
+
     def prefix(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        """The first shingles of a set, of which any similar set's prefix has one, and the place of its family name.
+        """The first shingles of a set, and the place among them of the one that names its family.
 
         The name is the first shingle of the level at which the prefix ends. That passes over a near copy's own
         rare edits, so most near copies of a text have the same one.
         """
         levels = self.levels[_cells(shingles)]
-        length = len(shingles) * (100 - self.percent) // 100 + 1
+        length = len(shingles) * (100 - self.percent) // 100 + self.required_hits(len(shingles))
         first = np.argsort(levels, kind="stable")[:length]
         return shingles[first], int(np.searchsorted(levels[first], levels[first[-1]]))
 

@@ -46,7 +46,8 @@ def edited_copies() -> list[dict]:
             copy = list(draw.choice(group) if number % 3 == 0 else group[0])
             for _ in range(draw.randint(0, 3)):
                 place = draw.randrange(len(copy) + 1)
-                copy[place : place + draw.randint(0, 1)] = draw.choices(["AND", "and", f"w{number}"], k=draw.randint(0, 2))
+                inserted = draw.choices(["AND", "and", f"w{number}"], k=draw.randint(0, 2))
+                copy[place : place + draw.randint(0, 1)] = inserted
             group.append(copy)
         texts += map(" ".join, group)
     draw.shuffle(texts)
@@ -94,7 +95,7 @@ def test_block_skipping_visits_exactly_the_entries_that_pass_both_filters():
         if token == other_token and other_size <= size
         if 175 * min(size - position, other_size - other_position) >= 75 * (size + other_size)
     }
-    assert {pair for met in index.probe(postings, 75) for pair in zip(*met)} == expected
+    assert {pair for a, b in index.probe(postings, 75) for pair in zip(a["family"], b["family"])} == expected
 
 
 def test_a_large_group_of_close_copies_is_settled_without_comparing_its_members(spark, monkeypatch):
