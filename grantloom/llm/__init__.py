@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models: cleaning, deduplicating, scoring, mixing and packing.
 
-Nothing else in the library depends on this package. Operators that add columns to their input replace any
-column that already has the name; the others read only the columns that they name.
+Nothing else in the library depends on this package. Every operator reads texts of any length whole, and turns
+an empty table into an empty one. One that adds columns to its input replaces those that already have the name,
+and carries all others through unchanged, whatever they are called.
 """
 
 import sys

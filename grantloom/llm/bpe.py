@@ -44,7 +44,11 @@ class ByteLevelTokenizer:
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
     def encode(self, rows: DataFrame, column: str = "text") -> DataFrame:
-        """Replace a column of texts by their token `ids`. Null has none; a special token's text gives its id."""
+        """Replace a column of texts by their token `ids`.
+
+        Null and empty texts have none, long ones are never truncated, and a special token's text gives its id.
+        Every row is encoded on its own, and a column that is already named `ids` is replaced.
+        """
         return map_column(rows, column, "ids array<int>", lambda texts: [self.encode_batch(texts)])
 
     def decode(self, rows: DataFrame, column: str = "ids") -> DataFrame:

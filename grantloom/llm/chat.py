@@ -70,7 +70,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     `complete` whether it also ends in a final state. Invalid conversations are formatted all the same.
     Rows are ordered by `turn`, null last, then by role and text; repeated rows are repeated turns. A null text
     or role is empty, and rows without an id form one conversation. A conversation is one training example and
-    so one row, which must fit in a task's memory.
+    so one row, which must fit in a task's memory. Further columns are ignored, and no turns give no rows.
     """
     turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     state = F.col("run.state")

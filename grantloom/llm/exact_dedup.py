@@ -43,7 +43,8 @@ def dedup_stream(
     The files must stay where they are. The job's result has one row for each row read so far: `doc_id`,
     `keep_id`, `group_size`, `kept`, the `digest`, and `first_id`, which names the digest's first document and
     never changes. Texts are equal if they differ only in white space; null is empty. The longest of them
-    stays, then the one with the lowest id, null last. Of repeated rows exactly one stays.
+    stays, then the one with the lowest id, null last. Of repeated rows exactly one stays. Long texts are
+    compared whole, further columns are ignored, and empty files give no rows.
     """
     ledger = KeyedTable(spark, path, ["locator"], _LEDGER)
     arrivals = (

@@ -51,7 +51,8 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     """Replace each page's `html` by its main `text`, with the given wrappers or ones inferred from these pages.
 
     Null or empty markup, and a page without an article, give the empty text. Pages whose `url` is null or has
-    no host count as one host. A page whose host has no wrapper is judged on its own.
+    no host count as one host. A page whose host has no wrapper is judged on its own. Long pages are read whole,
+    every row gives one row, and a column that is already named `text` is replaced.
     """
 
     def extract(inputs: pa.ListArray) -> list[list[str]]:

@@ -49,7 +49,8 @@ def find_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         staged(between.union(within.join(pairs, ["family", "other"], "left_semi"))) as leader_pairs,
         staged(_rings(members, percent)) as rings,
     ):
-        ours, theirs = (rings.select("family", F.struct("*")).toDF(*names) for names in (("family", "a"), ("other", "b")))
+        ours = rings.select("family", F.struct("*").alias("a"))
+        theirs = ours.toDF("other", "b")
         ring_pairs = attach(attach(leader_pairs, ours, "family"), theirs, "other").where(
             "family != other OR a.ring < b.ring OR (a.ring = b.ring AND a.sets > 1)"
         )
@@ -149,7 +150,8 @@ def _compare_blocks(left: pa.Array, right: pa.Array, differing: np.ndarray, same
     ours = _Block(left)
     theirs = ours if same else _Block(right)
     leader_sizes = sum(block.sizes[0] - block.signs[block.rows == 0].sum() for block in (ours, theirs))
-    overlaps = (leader_sizes - len(differing)) // 2 + ours.corrections(differing)[:, None] + theirs.corrections(differing)
+    leader_overlap = (leader_sizes - len(differing)) // 2
+    overlaps = leader_overlap + ours.corrections(differing)[:, None] + theirs.corrections(differing)
     if same:
         shingles, counts = np.unique(ours.shingles, return_counts=True)
         shared = shingles[counts > 1]

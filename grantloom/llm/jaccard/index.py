@@ -41,7 +41,8 @@ def related_families(texts: DataFrame, order: ShingleOrder, total_shingles: int)
             postings = postings[_earliest(postings, postings["token"])]
         for ours, theirs in probe(postings, order.percent):
             family, other = np.sort([ours["family"], theirs["family"]], axis=0)
-            met = pa.table({"family": family, "other": other, "needed": order.required_hits(theirs["size"].astype(int))})
+            needed = order.required_hits(theirs["size"].astype(np.int64))
+            met = pa.table({"family": family, "other": other, "needed": needed})
             tallies = met.filter(family != other).group_by(["family", "other"])
             yield from tallies.aggregate([("needed", "min"), ([], "count_all")]).to_batches()
 

@@ -25,7 +25,8 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
     Two documents link if their sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
     A text that is null or has no word links with nothing. Repeated rows link with each other. A null id is
-    the `component_id` only of a class that has no other.
+    the `component_id` only of a class that has no other. Long texts are compared whole, further columns are
+    ignored, and an empty table gives no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent")

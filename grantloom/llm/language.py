@@ -63,7 +63,7 @@ class LanguageProfiles:
 
         The score is the share by which the best distance undercuts the next best, so 0 is a tie, which goes to
         the first language by name. A text that is null or has no letter is `und` with score 0, as is every
-        text if nothing was learned.
+        text if nothing was learned. Long texts are counted whole, and every row is judged on its own.
         """
         return map_column(
             rows, column, "lang_pred string, score double", lambda texts: self._identify(texts, document_size)

@@ -64,7 +64,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """One row for each row of `docs`: its `size`, its source's size and `target`, its `rate`, `copies` and `taken`.
 
     A source's taken words miss its target by at most half the size of one of its documents. A null source is
-    a source of its own. Texts that are null or have no word get no copy. Repeated rows count separately.
+    a source of its own. Texts that are null or have no word get no copy. Repeated rows count separately, and
+    a long text is taken whole or not at all. Further columns are ignored, and an empty table gives no rows.
     """
     source = F.struct(F.col("source").alias("name")).alias("source")
     key = row_key("source", "text").alias("row_key")

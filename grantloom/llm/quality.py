@@ -41,7 +41,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host:
     `base_failed` marks short or repetitive texts, and `kept` those that are neither that nor depleted. Lines
     are compared without regard to case, digits and spacing. Documents with the same text count once, so
     copies do not turn their own content into boilerplate. A null text is empty and fails; a null host is a
-    host of its own; repeated rows and rows without an id are judged like any other.
+    host of its own; repeated rows and rows without an id are judged like any other. Long texts are measured
+    whole, further columns are ignored, and an empty table gives no rows.
     """
     measured = materialise(_measure(docs, rules.window, host))
     lines = measured.select("row_key", "host", F.inline("lines"))

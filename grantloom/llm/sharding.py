@@ -79,7 +79,8 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     """Add each row's `shard`, and its `slot` there, counted without gaps from 0 in an order shuffled by key.
 
     Only the key decides the shard, so rows with the same key, null included, share one; the rest of the row
-    orders them. The slots of one shard are counted by many tasks.
+    orders them. The slots of one shard are counted by many tasks. Columns that already have these two names
+    are replaced, all others stay, and an empty table gives no rows.
     """
     wrapped = rows.select(F.struct("*").alias("row"), tree.shard_of(key).alias("shard"))
     order = [F.xxhash64(F.col("row")[key]), F.xxhash64(F.to_json("row"))]

@@ -74,7 +74,11 @@ class ToxicityModel:
         return model
 
     def score(self, rows: DataFrame, column: str = "text") -> DataFrame:
-        """Replace a column of texts by their `score` from 0 to 1. A text that is null or has no word scores 0."""
+        """Replace a column of texts by their `score` from 0 to 1.
+
+        A text that is null or has no word scores 0, and all windows of a long one are read. Every row is scored
+        on its own, and a column that is already named `score` is replaced.
+        """
         return batches.map_column(rows, column, "score double", lambda texts: [self.score_batch(texts)])
 
     def score_batch(self, texts: pa.Array) -> np.ndarray:
