@@ -2,6 +2,10 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. Its result is
 written as Parquet before the next one starts, so that a lost executor never costs more than one stage.
+
+Texts of any length are processed whole, and an empty table stays empty. Null and blank texts fail the quality
+rules, a repeated row is an exact copy, and a null id or source is a value like any other. Further columns pass
+through, except that `n_chars`, `ids` and `n_tokens` are computed anew.
 """
 
 from argparse import ArgumentParser
