@@ -73,6 +73,13 @@ def test_staged_tables_live_in_the_shared_folder_and_are_removed(spark):
     assert not file.parent.exists()
 
 
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state = scratch.LoopState()
+    first = state.advance(spark.range(1))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert rows(state.advance(first.selectExpr("id + 1 AS id"))) == [(1,)] and not file.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
