@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.jobs.country_reports import ReportStyle, build_reports
 from grantloom.operators import reports
 from grantloom.operators.catalogue import calls_catalogue, published_columns
-from grantloom.operators.headings import ORGANISATION_HEADINGS, with_headings
+from grantloom.operators.headings import with_headings
 from grantloom.operators.relational import union_all, with_position
 from grantloom.scratch import staged
 from grantloom.sinks.folder import OutputFolder
@@ -30,19 +31,11 @@ def write_sheets(tables: Tables, tokens: Sequence[str], output: str) -> OutputFo
 
     A sheet has no bookkeeping columns. Its files, taken in name order, hold its rows in first-seen order.
     """
-    selected, projects, countries = tables.selected(tokens), tables["projects"], tables["countries"]
+    inputs = tables.selected(tokens), tables.curated(), tables["projects"], tables["countries"]
     topics = published_columns(calls_catalogue(tables["feed_topics"]), tables["call_clusters"], after=("row_id",))
-    contents = {
-        reports.PARTICIPATION_REPORT: reports.participation_report(selected, projects, countries, in_order=True),
-        reports.ORGANISATION_REPORT: reports.organisation_summary(selected, countries, in_order=True),
-        reports.PROJECT_REPORT: reports.project_summary(selected, tables.curated(), projects, in_order=True),
-        reports.COUNTRY_REPORT: reports.country_summary(selected, countries, in_order=True),
-        CATALOGUE_SHEET: topics.orderBy("row_id"),
-    }
-    special, folder = {reports.ORGANISATION_REPORT: ORGANISATION_HEADINGS}, OutputFolder(tables.spark, output)
-    sheets = {
-        name: with_headings(rows.drop("row_id", "project_row_id"), special.get(name)) for name, rows in contents.items()
-    }
+    sheets = build_reports(*inputs, ReportStyle("csv"))
+    sheets[CATALOGUE_SHEET] = with_headings(topics.orderBy("row_id").drop("row_id"))
+    folder = OutputFolder(tables.spark, output)
     folder.commit(sheets, exclusive=True, file_format="csv")
     return folder
 
