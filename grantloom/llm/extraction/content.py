@@ -41,16 +41,21 @@ def main_text(page: Element, wrapper: Pattern) -> str:
     """The blocks of the article, from its headline on, joined by blank lines."""
     patterns = dict(wrapper.match(page))
     blocks = list(_blocks(page, patterns, ()))
-    marked = next((tag for tag in ("article", "main") if _has_part(page, tag)), "body")
-    candidates = [block for block in blocks if len(block.enclosing(marked)) == 1]
+    for marked in ("article", "main", "body"):
+        candidates = [block for block in blocks if len(block.enclosing(marked)) == 1]
+        if _has_part(page, marked) and not _are_teasers(candidates, blocks, patterns):
+            break
     if not candidates:
         return ""
     body = _heaviest(candidates, patterns)
+    sections = set(body.enclosing(marked)) if marked == "article" else _sections(body)
+    inside = [block for block in candidates if not sections.isdisjoint(block.ancestors)]
+    leading_up = blocks[: blocks.index(inside[-1]) + 1]
+    headline = [block for block in leading_up if block.tag == "h1" and not _is_template(block, body)][-1:]
     if marked == "article":
-        region = body.enclosing(marked)[0]
-        article = [block for block in candidates if region in block.ancestors]
+        article = [*(block for block in headline if block not in inside), *inside]
     else:
-        article = _from_headline(candidates, body)
+        article = leading_up[min(map(leading_up.index, [inside[0], *headline])) :]
     return "\n\n".join(block.text for block in _without_template(article, body))
 
 
@@ -81,17 +86,21 @@ def _heaviest(blocks: list[_Block], patterns: dict[Element, Pattern]) -> _Block:
     return max((block for block in blocks if block.container is best), key=lambda block: block.weight)
 
 
-def _from_headline(blocks: list[_Block], body: _Block) -> list[_Block]:
-    """The body's container and its sibling sections, extended back to the nearest headline that varies by page."""
-    container = body.container
-    sections = {container}
-    if container.label not in ("div", "body"):
-        parent = body.ancestors[body.ancestors.index(container) - 1]
-        sections = {sibling for sibling in parent.children if sibling.label == container.label}
-    inside = [place for place, block in enumerate(blocks) if not sections.isdisjoint(block.ancestors)]
-    before = enumerate(blocks[: inside[-1] + 1])
-    headlines = [place for place, block in before if block.tag == "h1" and not _is_template(block, body)]
-    return blocks[min([inside[0], *headlines[-1:]]) : inside[-1] + 1]
+def _are_teasers(marked: list[_Block], blocks: list[_Block], patterns: dict[Element, Pattern]) -> bool:
+    """Whether both the headline and the weightiest text lie outside the blocks that are marked as the article."""
+    headlines = {block for block in blocks if block.tag == "h1"}
+    return bool(headlines) and headlines.isdisjoint(marked) and _heaviest(blocks, patterns) not in marked
+
+
+def _sections(body: _Block) -> set[Element]:
+    """The body's container and its like siblings. Nameless ones are alike if they hold the same kinds of things."""
+
+    def kind(element: Element) -> tuple:
+        return element.label, {child.label for child in element.children if element.label == "div"}
+
+    depth = body.ancestors.index(body.container)
+    siblings = body.ancestors[depth - 1].children if depth else [body.container]
+    return {sibling for sibling in siblings if kind(sibling) == kind(body.container)}
 
 
 def _without_template(blocks: list[_Block], body: _Block) -> list[_Block]:

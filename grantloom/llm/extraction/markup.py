@@ -28,12 +28,12 @@ _CLOSES = {
 _FURNITURE_TAGS = frozenset("aside button dialog footer form head header menu nav select".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe "
-    "widget".split()
+    "consent contentinfo cookie cookies discussion footer header hidden masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo recommended related replies reply responses share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe the content rather than name a part of the page.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-", "article-header", "entry-header", "post-header")
 _MAX_DEPTH = 60
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -142,7 +142,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return tag, tag in _FURNITURE_TAGS
     names = []
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name in ("class", "id", "role"):
+        # The id of a paragraph or heading is an anchor made from its own text, and says nothing about the layout.
+        if name in ("class", "role") or (name == "id" and tag not in PARAGRAPHS):
             names += [word for word in re.sub(r"""["'0-9]""", "", value).split() if not word.startswith(_DESCRIPTIVE)]
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             names.append("hidden")

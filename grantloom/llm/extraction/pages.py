@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from grantloom.scratch import materialise
 
 _WRAPPERS = "host string, wrapper string"
 _ALIGNED_AT_ONCE = 5000
+_PAGES_PER_TRIM = 32
 _MERGE_GROUPS = 1024
 
 
@@ -32,13 +32,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return _align_by_host((host, Pattern.of(parse(html))) for host, html in _pairs(batches, "html"))
 
     def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = None
-        for some in batched(_pairs(batches, "wrapper"), 16):
-            for host, stored in some:
-                if merged:
-                    merged.absorb(Pattern.loads(stored))
-                else:
-                    merged = Pattern.loads(stored)
+        arriving = ((host, Pattern.loads(stored)) for host, stored in _pairs(batches, "wrapper"))
+        host, merged = next(arriving)
+        for _, wrapper in arriving:
+            merged.absorb(wrapper)
             merged.trim()
         yield _stored({host: merged})
 
@@ -85,6 +82,8 @@ def _align_by_host(patterns: Iterable[tuple[str, Pattern]]) -> Iterator[pa.Recor
     for number, (host, pattern) in enumerate(patterns, 1):
         if wrappers.setdefault(host, pattern) is not pattern:
             wrappers[host].absorb(pattern)
+        if wrappers[host].count % _PAGES_PER_TRIM == 0:
+            wrappers[host].trim()
         if number % _ALIGNED_AT_ONCE == 0:
             yield _stored(wrappers)
             wrappers = {}

@@ -26,6 +26,9 @@ LAYOUTS = {
     "nameless": """<div><h1>Site</h1><ul><li><a href=/a>{noise}</a><li><a href=/b>News</a></ul></div>
         <div>We use cookies.</div><div><h1>{title}</h1><div><b>Subscribe</b> to our letter</div>{body}</div>
         <div>{comments}</div><div>(c) {noise}</div>""",
+    "teasers": """<div class="entry-header"><h1>{title}</h1></div><div class="story">{body}</div>
+        <div class="more"><article><p>{noise}</p></article><article><p>Read on</p></article></div>""",
+    "headless": """<h1>Site</h1><main><h1>{title}</h1><p>{noise}</p><article>{body}</article>{comments}</main>""",
     "cryptic": """<table><tr><td class=xa><a href=/>{noise}</a><td class=xb><div class=xq><h1>{title}</h1></div>
         <div class=xc>{body}<ul><li><a href=/n>{noise}</a></ul></div><div class=xd>{comments}</div></table>""",
 }
@@ -73,13 +76,24 @@ def test_articles_are_found_with_merged_partial_wrappers(layout):
     ("<form><main><p>Inside</p><form><p>Sign in</form></main></form>", "Inside"),
     ("<article><p>Story</p><article><p>A much longer reply</p></article></article>", "Story"),
     ("<nav>Menu</nav><article></article><div>Left over</div>", ""),
+    ("<div class=a><h1>Title</h1><div>The longest part</div><div>End</div></div>", "Title\n\nThe longest part\n\nEnd"),
+    ("<h2 id=related-work>Related work</h2><p>Text</p><div id=related>More</div>", "Related work\n\nText"),
     ("just text", "just text"),
     ("<div>" * 5000 + "deep", "deep"),
-], ids=range(7))
+], ids=range(9))
 def test_single_pages(page, text):
     assert main_text(parse(page), wrapper_of(page, page, page, page, page)) == text
 
 
+def test_a_wrapper_stays_small_when_no_two_pages_agree_and_no_text_is_lost():
+    def page(number: int) -> str:
+        return "<article>" + "".join(f"<p class={word}>{word}" for word in prose(number, 60).split())
+
+    wrapper = wrapper_of(*map(page, range(30)))
+    assert len(list(wrapper.walk())) <= 1000
+    assert main_text(parse(page(7)), wrapper).split("\n\n") == prose(7, 60).split()
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(
     "<div>|</div>|<p>|<h1>|<li>|<ul>|</ul>|<article>|<a href=x>|</a>|one|two|<|&".split("|")
