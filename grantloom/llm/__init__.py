@@ -5,9 +5,9 @@ an empty table into an empty one. One that adds columns to its input replaces th
 and carries all others through unchanged, whatever they are called.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import grantloom
+
+# Tasks carry the library code that they refer to, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(grantloom)
