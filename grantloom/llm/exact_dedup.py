@@ -40,11 +40,13 @@ def dedup_stream(
 ) -> StreamJob:
     """The job that follows the Parquet files in `source`, a folder or pattern, and keeps its ledger under `path`.
 
-    The files must stay where they are. The job's result has one row for each row read so far: `doc_id`,
-    `keep_id`, `group_size`, `kept`, the `digest`, and `first_id`, which names the digest's first document and
-    never changes. Texts are equal if they differ only in white space; null is empty. The longest of them
-    stays, then the one with the lowest id, null last. Of repeated rows exactly one stays. Long texts are
-    compared whole, further columns are ignored, and empty files give no rows.
+    The files must stay where they are; the job fails if it needs a text that is gone.
+
+    Its result has one row for each row read so far: `doc_id`, `keep_id`, `group_size`, `kept`, the `digest`, and
+    `first_id`, which names the digest's first document and never changes. Texts are equal if they differ only
+    in white space; null is empty. The longest of them stays, then the one with the lowest id, null last. Of
+    repeated rows exactly one stays. Long texts are compared whole, further columns are ignored, and empty
+    files give no rows.
     """
     ledger = KeyedTable(spark, path, ["locator"], _LEDGER)
     arrivals = (
@@ -129,8 +131,11 @@ def _mismatches(hits: DataFrame, source: str, folder: str) -> DataFrame:
     if hits.isEmpty():
         return hits.select("locator", F.lit(None).cast("string").alias("other_text"))
     texts = _fetch(hits, source, folder)
-    compared = attach(hits.join(texts.hint("merge"), "locator"), texts.toDF("original", "original_text"), "original")
-    return compared.where("text != original_text").select("locator", F.col("text").alias("other_text"))
+    with_own_text = hits.join(texts.hint("merge"), "locator", "left")
+    compared = attach(with_own_text, texts.toDF("original", "original_text"), "original", "left")
+    vanished = F.raise_error(F.concat(F.lit("A text to compare is gone: "), F.to_json(F.array("locator", "original"))))
+    differing = compared.where(F.coalesce(F.col("text") != F.col("original_text"), vanished))
+    return differing.select("locator", F.col("text").alias("other_text"))
 
 
 def _decide(ledger: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import os
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from grantloom.llm import exact_dedup, queries
@@ -44,6 +46,11 @@ def test_state_outlives_a_restart_and_colliding_digests_merge_nothing(spark, tmp
     assert set(rows(result, "first_id")) == {(5,), (8,)}
     assert list((tmp_path / "out/_checkpoint/state").rglob("*.changelog"))
 
+    write_documents(tmp_path / "in", [], "2.parquet")
+    write_documents(tmp_path / "in", late, "3.parquet")
+    with pytest.raises(StreamingQueryException, match="is gone"):
+        catch_up()
+
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, odd_documents(), clashing=True)
