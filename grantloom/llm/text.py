@@ -43,7 +43,8 @@ def row_key(*content: Column | str) -> Column:
     Only rows that agree in both id and content share a key, so copies of a text do not make a hot one.
     """
     present = [F.isnotnull(column) for column in content]
-    return F.struct(F.col("doc_id"), F.xxhash64(*content, *present).alias("content"))
+    # With the very type that it has in a written table, a join can reuse a shuffle by this key.
+    return F.struct("doc_id", F.xxhash64(*content, *present)).cast("struct<doc_id: bigint, content: bigint>")
 
 
 def uniform_draw(*seeds: Column | str) -> Column:
