@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,23 +27,23 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each `host` with its `wrapper`, as text that `Pattern.loads` reads.
 
     Every task aligns the pages that it reads, so no page is shuffled. The partial wrappers are merged in two
-    levels, so that even a host with a third of all pages does not send them all to one task.
+    levels, so that even a host with a third of all pages does not send them all to one task. Merging depends on
+    order, so they are sorted first: a task that is run again infers the same wrapper, however its rows arrive.
     """
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _align_by_host((host, Pattern.of(parse(html))) for host, html in _pairs(batches, "html"))
-
-    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arriving = ((host, Pattern.loads(stored)) for host, stored in _pairs(batches, "wrapper"))
-        host, merged = next(arriving)
-        for _, wrapper in arriving:
-            merged.absorb(wrapper)
-            merged.trim()
-        yield _stored({host: merged})
+        return _align_by_host((row["host"], Pattern.of(parse(row["html"]))) for row in _rows(batches, "html"))
 
     partial = pages.select(_host(), or_empty("html").alias("html")).mapInArrow(from_pages, _WRAPPERS)
-    grouped = partial.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS)))
-    return grouped.applyInArrow(from_wrappers, _WRAPPERS).groupBy("host").applyInArrow(from_wrappers, _WRAPPERS)
+    return merge_wrappers(partial)
+
+
+def merge_wrappers(wrappers: DataFrame) -> DataFrame:
+    """One `wrapper` per `host` from any number of them, such as those of an earlier crawl and of a new one."""
+    for group in (F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS)), F.lit(0)):
+        grouped = wrappers.select("host", group.alias("group"), "wrapper").repartition("host", "group")
+        wrappers = grouped.sortWithinPartitions("host", "group", "wrapper").mapInArrow(_merge_groups, _WRAPPERS)
+    return wrappers
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -71,9 +73,19 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), r"^(?:[^/]*//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host")
 
 
-def _pairs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[str, str]]:
-    for piece in pieces(batches, column):
-        yield from zip(piece["host"].to_pylist(), piece[column].to_pylist())
+def _rows(batches: Iterable[pa.RecordBatch], largest_column: str) -> Iterator[dict]:
+    for piece in pieces(batches, largest_column):
+        yield from piece.to_pylist()
+
+
+def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (host, _), members in groupby(_rows(batches, "wrapper"), itemgetter("host", "group")):
+        arriving = (Pattern.loads(member["wrapper"]) for member in members)
+        merged = next(arriving)
+        for wrapper in arriving:
+            merged.absorb(wrapper)
+            merged.trim()
+        yield _stored({host: merged})
 
 
 def _align_by_host(patterns: Iterable[tuple[str, Pattern]]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from grantloom.llm import queries
 from grantloom.llm.extraction.content import main_text
 from grantloom.llm.extraction.markup import parse
-from grantloom.llm.extraction.pages import extract_text, infer_wrappers
+from grantloom.llm.extraction.pages import extract_text, infer_wrappers, merge_wrappers
 from grantloom.llm.extraction.wrappers import Pattern
 from tests.comparing import records, rows
 from tests.llm.corpus import prose, stored
@@ -119,6 +119,15 @@ def test_hosts_get_their_own_wrappers_and_odd_rows_a_result(spark):
     assert rows(extract_text(pages.where("url = '%%'"), no_wrappers), "text") == [("Twin",), ("Twin",)]
 
 
+def test_partial_wrappers_merge_alike_in_whatever_order_they_arrive(spark):
+    pages = [page for layout in LAYOUTS for page, _ in site(layout)]
+    partial = [(host, wrapper_of(page).dumps()) for host in ("a.example", "b.example") for page in pages]
+    schema = "host string, wrapper string"
+    merged = rows(merge_wrappers(spark.createDataFrame(partial, schema)))
+    assert merged == rows(merge_wrappers(spark.createDataFrame(partial[::-1], schema).repartition(5)))
+    assert [Pattern.loads(wrapper).count for _, wrapper in merged] == [len(pages)] * 2
+
+
 def test_supplied_pages_give_their_article_element(spark, supplied_dir):
     def article(page: str) -> str:
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
