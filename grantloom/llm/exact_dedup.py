@@ -5,8 +5,7 @@ row where its text lies. The state is in RocksDB, never expires and holds no tex
 both texts are fetched and compared in full, so that even colliding digests never merge different texts.
 """
 
-from collections.abc import Callable
-from itertools import batched
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,17 +114,26 @@ def _fetch(hits: DataFrame, source: str, folder: str) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
     wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
     with staged(wanted.groupBy(*stretch).agg(F.bitmap_construct_agg(bit).alias("bitmap"))) as bitmaps:
-        for wave in batched(sorted(bitmaps.select("file", "stretch").collect()), _BITMAPS_AT_ONCE):
-            first, last = (F.struct(F.lit(end.file), F.lit(end.stretch).cast("long")) for end in (wave[0], wave[-1]))
-            marks = F.broadcast(bitmaps.where(F.struct("file", "stretch").between(first, last)))
-            stored = spark.read.schema(_DOCUMENTS).parquet(source)
-            stored = stored.where(F.col("_metadata.file_path").isin({entry.file for entry in wave}))
-            marked = stored.select(_locator(), "text").select("*", *stretch).join(marks, ["file", "stretch"])
+        for marks, files in _waves(bitmaps):
+            stored = spark.read.schema(_DOCUMENTS).parquet(source).where(F.col("_metadata.file_path").isin(files))
+            placed = stored.select(_locator(), "text").select("*", *stretch)
+            marked = placed.join(F.broadcast(marks), ["file", "stretch"])
             found = marked.where(F.getbit(byte, bit % 8) == 1).select("locator", without_white_space("text"))
             found.toDF("locator", "text").write.parquet(folder, mode="append")
     return spark.read.parquet(folder)
 
 
+def _waves(bitmaps: DataFrame) -> Iterator[tuple[DataFrame, set[str]]]:
+    """Successive portions of at most `_BITMAPS_AT_ONCE` bitmaps, with their files. Only one is listed at a time."""
+    place, remaining = F.struct("file", "stretch"), bitmaps
+    while wave := remaining.select("file", "stretch").orderBy("file", "stretch").take(_BITMAPS_AT_ONCE):
+        last = F.struct(F.lit(wave[-1].file), F.lit(wave[-1].stretch).cast("long"))
+        yield remaining.where(place <= last), {entry.file for entry in wave}
+        if len(wave) < _BITMAPS_AT_ONCE:
+            return
+        remaining = bitmaps.where(place > last)
+
+
 def _mismatches(hits: DataFrame, source: str, folder: str) -> DataFrame:
     """The hits that share only the digest with the original. Their own text tells them apart from then on."""
     if hits.isEmpty():
