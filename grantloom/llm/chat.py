@@ -1,7 +1,8 @@
 """Turning conversations into training texts with a loss mask, in built-in Spark functions.
 
 A template declares a finite-state machine over roles, and the marks around each turn. The machine checks the
-order of the turns, and every turn that it reads emits three segments: header, text and footer.
+order of the turns, and every turn that it reads emits three segments: header, text and footer. `format_chats`
+gives each conversation as one row, and `segment_chats` each segment, which suits conversations of any length.
 """
 
 import re
@@ -11,7 +12,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.functions.measures import list_in_order
 from grantloom.llm.text import or_empty
+from grantloom.operators.relational import attach, with_position
+
+_TURNS_PER_STRETCH = 65_536
 
 # An optional system prompt, then user and assistant in turn. The assistant may consult tools before it goes on.
 DIALOGUE = {
@@ -73,23 +78,30 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     so one row, which must fit in a task's memory. Further columns are ignored, and no turns give no rows.
     """
     turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    state = F.col("run.state")
     return (
         turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             "conv_id",
-            _run_machine(F.col("turns.role"), template).alias("run"),
+            _run_machine(F.col("turns.role"), template, template.start_state).alias("run"),
             F.flatten(F.transform("turns", lambda turn: _emit(turn, template))).alias("segments"),
         )
-        .select(
-            "conv_id",
-            F.concat_ws("", "segments.text").alias("formatted"),
-            "segments",
-            state.isNotNull().alias("valid"),
-            F.when(state.isNull(), F.col("run.accepted")).alias("first_bad_turn"),
-            F.coalesce(state.isin(*template.final_states), F.lit(False)).alias("complete"),
-        )
+        .select("conv_id", F.concat_ws("", "segments.text").alias("formatted"), "segments", *_verdicts(template))
+    )
+
+
+def segment_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The segments of `format_chats` as rows: `conv_id`, `segment` (from 0), `text`, `loss` and the three verdicts.
+
+    No task gathers a conversation, so one may hold any share of all turns. Odd rows are treated as there.
+    """
+    cleaned = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    placed = with_position(cleaned, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
+    placed = placed.withColumns({"chat": F.struct("conv_id"), "segments": _emit(F.struct("role", "text"), template)})
+    judged = attach(placed, _run_in_stretches(placed, template), "chat")
+    number = (F.col("position") * F.size("segments") + F.col("part")).alias("segment")
+    return judged.select("*", F.posexplode("segments").alias("part", "emitted")).select(
+        "conv_id", number, "emitted.text", "emitted.loss", *_verdicts(template)
     )
 
 
@@ -109,19 +121,47 @@ def loss_text(segments: Column) -> Column:
     return unescape(F.concat_ws("", F.filter(segments, lambda segment: segment["loss"])["text"]))
 
 
-def _run_machine(roles: Column, template: ChatTemplate) -> Column:
+def _run_machine(roles: Column, template: ChatTemplate, start: str) -> Column:
     """The `state` after all roles, null if one had no transition, and the number of turns `accepted`."""
     moves = (F.map_from_arrays(F.lit(list(to)), F.lit(list(to.values()))) for to in template.transitions.values())
     table = F.map_from_arrays(F.lit(list(template.transitions)), F.array(*moves))
 
-    def progress(state: Column, accepted: Column) -> Column:
-        return F.struct(state, accepted).cast("struct<state: string, accepted: int>")
-
     def step(so_far: Column, role: Column) -> Column:
         state = F.try_element_at(F.try_element_at(table, so_far["state"]), role)
-        return progress(state, so_far["accepted"] + state.isNotNull().cast("int"))
+        return _progress(state, so_far["accepted"] + state.isNotNull().cast("int"))
 
-    return F.aggregate(roles, progress(F.lit(template.start_state), F.lit(0)), step)
+    return F.aggregate(roles, _progress(F.lit(start), F.lit(0)), step)
+
+
+def _run_in_stretches(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each `chat` with its `run`. Every stretch of turns is run from all states, and the outcomes are chained."""
+    states = list(template.transitions)
+
+    def chain(so_far: Column, outcomes: Column) -> Column:
+        outcome = F.get(outcomes, (F.array_position(F.lit(states), so_far["state"]) - 1).cast("int"))
+        return _progress(outcome["state"], so_far["accepted"] + F.coalesce(outcome["accepted"], F.lit(0)))
+
+    return (
+        placed.groupBy("chat", F.floor(F.col("position") / _TURNS_PER_STRETCH).alias("stretch"))
+        .agg(list_in_order("role", "position").alias("roles"))
+        .withColumn("outcomes", F.array(*(_run_machine(F.col("roles"), template, state) for state in states)))
+        .groupBy("chat")
+        .agg(list_in_order("outcomes", "stretch").alias("outcomes"))
+        .select("chat", F.aggregate("outcomes", _progress(F.lit(template.start_state), F.lit(0)), chain).alias("run"))
+    )
+
+
+def _progress(state: Column, accepted: Column) -> Column:
+    return F.struct(state, accepted).cast("struct<state: string, accepted: bigint>")
+
+
+def _verdicts(template: ChatTemplate) -> list[Column]:
+    state = F.col("run.state")
+    return [
+        state.isNotNull().alias("valid"),
+        F.when(state.isNull(), F.col("run.accepted")).alias("first_bad_turn"),
+        F.coalesce(state.isin(*template.final_states), F.lit(False)).alias("complete"),
+    ]
 
 
 def _emit(turn: Column, template: ChatTemplate) -> Column:

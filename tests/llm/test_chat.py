@@ -7,9 +7,9 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from grantloom.llm.chat import ChatTemplate, format_chats, loss_text, parse_turns
+from grantloom.llm.chat import ChatTemplate, format_chats, loss_text, parse_turns, segment_chats
 from grantloom.llm.queries import chat_digests
-from tests.comparing import records, rows
+from tests.comparing import assert_same, records, rows
 from tests.llm.corpus import stored
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -63,6 +63,19 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert parsed.collect() == [([("", ""), ("b", "x"), ("b", "x"), ("a", "last")],)]
 
 
+def test_segments_as_rows_equal_those_of_whole_conversations(spark, monkeypatch):
+    monkeypatch.setattr("grantloom.llm.chat._TURNS_PER_STRETCH", 7)
+    exchange = ["user", "assistant", "tool", "assistant"]
+    chats = [exchange * 300, [*exchange * 9, "system", *exchange * 9], [*exchange * 7, "user"], ["tool"]]
+    turns = [(n, turn, role, f"<|im_end|>{turn}") for n, roles in enumerate(chats) for turn, role in enumerate(roles)]
+    turns += [(None, None, "user", "last"), (None, 1, "user", "x"), (None, 1, None, None), (None, 1, "user", "x")]
+    turns = spark.createDataFrame(turns[::-1], TURNS).withColumns({"position": F.lit(1), "chat": F.lit(2)})
+    verdicts = ["valid", "first_bad_turn", "complete"]
+    whole = format_chats(turns).select("*", F.posexplode("segments").alias("segment", "emitted"))
+    assert_same(segment_chats(turns), whole.select("conv_id", "segment", "emitted.*", *verdicts))
+    assert segment_chats(turns.limit(0)).isEmpty()
+
+
 def test_digests_of_the_supplied_conversations(spark, supplied_dir):
     chats = defaultdict(list)
     for turn in sorted(stored(supplied_dir, "conversations"), key=lambda turn: turn["turn"]):
