@@ -1,21 +1,17 @@
 """Byte-level BPE encoding and decoding of whole texts with a compiled automaton. No step needs a shuffle."""
 
 import json
-import sys
-from itertools import groupby, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from grantloom.llm.automaton import TokenAutomaton
 from grantloom.llm.batches import map_column, offsets_of, ranges, utf8
-
-# How byte-level vocabularies split a text into words before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from grantloom.llm.splitting import WordSplitter
 
 
 class ByteLevelTokenizer:
@@ -35,9 +31,7 @@ class ByteLevelTokenizer:
             [vocabulary[letter] for letter in letters],
             [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs],
         )
-        self._words, self._recent = regex.compile(WORD_PATTERN), regex.compile(_recent_letters())
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_marks = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._splitter = WordSplitter(self._special)
 
     @classmethod
     def from_file(cls, path: str | Path) -> "ByteLevelTokenizer":
@@ -66,12 +60,8 @@ class ByteLevelTokenizer:
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """Each distinct word of the batch walks through the automaton once."""
-        words, word_offsets = [], [0]
-        for text in texts.fill_null("").to_pylist():
-            for part in self._special_marks.split(text):
-                words += [part] if part in self._special else self._split(part)
-            word_offsets.append(len(words))
-        words = pa.array(words, pa.large_string()).dictionary_encode()
+        words, word_offsets = self._splitter.split(texts)
+        words = words.dictionary_encode()
         tokens, offsets = self.automaton.encode(*utf8(words.dictionary))
         starts, counts = offsets[:-1], np.diff(offsets)
         for text, number in self._special.items():
@@ -88,26 +78,6 @@ class ByteLevelTokenizer:
         data, offsets = self.automaton.decode(tokens[known], offsets)
         return [str(data[start:end], "utf-8", "replace") for start, end in pairwise(offsets.tolist())]
 
-    def _split(self, text: str) -> list[str]:
-        masked, replaced = self._recent.subn("?", text)
-        if replaced:
-            return [text[slice(*word.span())] for word in self._words.finditer(masked)]
-        return self._words.findall(text)
-
-
-def _recent_letters() -> str:
-    """A pattern for letters too new for Arrow's Unicode tables. The `tokenizers` library splits them as symbols."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", characters))
-    recent = "".join(letters.filter(pc.invert(pc.utf8_is_printable(letters))).to_pylist())
-    # The plain range comes first, as it rules out ordinary text far faster than the list does.
-    return f"[{recent[0]}-{recent[-1]}](?<=[{_as_ranges(recent)}])" if recent else "(?!)"
-
-
-def _as_ranges(characters: str) -> str:
-    runs = (list(run) for _, run in groupby(enumerate(characters), lambda entry: ord(entry[1]) - entry[0]))
-    return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
-
 
 def _byte_letters() -> dict[str, int]:
     """The characters that vocabularies write for bytes: visible ones for themselves, the rest from U+0100 on."""
