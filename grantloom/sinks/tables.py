@@ -2,8 +2,10 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +13,7 @@ from grantloom.operators.relational import empty_table, first_per_key, join_null
 from grantloom.sinks.folder import MAX_PARTS, OutputFolder
 
 _ROWS = "rows"
+_SPANS_PER_LOOKUP = 16
 
 
 class KeyedTable:
@@ -32,18 +35,14 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, note: Mapping | None = None) -> None:
         """Insert or replace `rows`, which have each key at most once. Repeating an upsert changes nothing."""
-        self.folder.commit({_ROWS: rows}, keep_parts=None, note=note)
+        self.folder.commit({_ROWS: self._arranged(rows)}, keep_parts=None, note=note)
         if len(self.folder.locations(_ROWS)) > MAX_PARTS:
             large = self.folder.large_parts(_ROWS)
-            self.folder.commit({_ROWS: self._newest(self.folder.read_parts(_ROWS)[large:])}, keep_parts=large)
+            merged = self._newest(self.folder.read_parts(_ROWS)[large:])
+            self.folder.commit({_ROWS: self._arranged(merged)}, keep_parts=large)
 
-    def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with some of `rows` in `columns`. A small batch needs no shuffle of the table."""
-        return join_null_safe(self.read(), rows.select(*columns).distinct(), columns, "left_semi")
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append those of `rows` whose key the table lacks, so that no key is ever written twice."""
-        self.upsert(join_null_safe(rows, self.matching(rows, self._keys).select(*self._keys), self._keys, "left_anti"))
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         base, *upserts = parts
@@ -54,6 +53,30 @@ class KeyedTable:
         return unchanged.unionByName(first_per_key(changes, self._keys, [F.desc("_part")]).drop("_part"))
 
 
+class LookupTable(KeyedTable):
+    """A keyed table that is searched by its first key, so that a small batch does not cost as much as the history.
+
+    Every file is sorted by key. A search passes the spans of keys that it wants to the scan, which skips all
+    Parquet row groups and pages outside them.
+    """
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their first key with one of `rows`."""
+        if not self.folder.locations(_ROWS):
+            return self.read()
+        wanted = rows.select(self._keys[0]).distinct()
+        nearby = _spans_around(wanted)
+        stored = self._newest([part.where(nearby) for part in self.folder.read_parts(_ROWS)])
+        return join_null_safe(stored, wanted, wanted.columns, "left_semi")
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Append those of `rows` whose key the table lacks, so that no key is ever written twice."""
+        self.upsert(join_null_safe(rows, self.matching(rows).select(*self._keys), self._keys, "left_anti"))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._keys)
+
+
 class PartitionedTable:
     """A table divided by one column, whose partitions are replaced whole, possibly by nothing."""
 
@@ -90,3 +113,11 @@ class PartitionedTable:
     def _owners(self) -> dict[str, int]:
         """For each partition value, the part that was the last to replace it."""
         return self.folder.note.get("owners", {})
+
+
+def _spans_around(keys: DataFrame) -> Column:
+    """A condition of bounded size that holds for null and for every value in a table of one column."""
+    key = F.col(keys.columns[0])
+    slices = keys.where(key.isNotNull()).repartitionByRange(_SPANS_PER_LOOKUP, key).groupBy(F.spark_partition_id())
+    spans = slices.agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(lowest, highest) for _, lowest, highest in spans), key.isNull())

@@ -11,7 +11,7 @@ import pytest
 from grantloom import scratch
 from grantloom.filesystem import HadoopPath
 from grantloom.sinks.folder import OutputFolder
-from grantloom.sinks.tables import KeyedTable
+from grantloom.sinks.tables import KeyedTable, LookupTable
 from tests.comparing import assert_same, rows
 
 TEXTS = [None, "", " padded ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "back\\slash\\", "#1", "Ωμέγα"]
@@ -66,6 +66,23 @@ def test_compaction_keeps_every_upsert_and_spares_the_large_part(spark, tmp_path
     assert "v000001" in first and len(later) <= 2
 
 
+def test_a_lookup_finds_the_newest_rows_and_reads_little_else(spark, tmp_path):
+    session, schema = spark.newSession(), "key bigint, value int"
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = LookupTable(session, str(tmp_path), ["key"], schema)
+    wanted = session.createDataFrame([(key, 9) for key in (None, 3, 5, 5, 999_990, 2_000_000)], schema)
+    assert table.matching(wanted).isEmpty()
+    table.upsert(session.range(1_000_000, numPartitions=1).selectExpr("id * 7919 % 1000000 AS key", "0 AS value"))
+    table.upsert(session.createDataFrame([(5, 1), (6, 1)], schema))
+    table.insert_new(session.createDataFrame([(3, 2), (None, 2)], schema))
+    found = table.matching(wanted)
+    assert sorted(found.collect(), key=str) == [(3, 0), (5, 1), (999_990, 0), (None, 2)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 100_000
+    assert table.matching(wanted.limit(0)).isEmpty()
+
+
 def test_staged_tables_live_in_the_shared_folder_and_are_removed(spark):
     with scratch.staged(spark.range(1)) as table:
         file = Path(urlparse(table.inputFiles()[0]).path)
