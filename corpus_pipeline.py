@@ -5,7 +5,7 @@ written as Parquet before the next one starts, so that a lost executor never cos
 
 Texts of any length are processed whole, and an empty table stays empty. Null and blank texts fail the quality
 rules, a repeated row is an exact copy, and a null id or source is a value like any other. Further columns pass
-through, except that `n_chars`, `ids` and `n_tokens` are computed anew.
+through, except that `n_chars`, `text_sha256`, `ids`, `n_tokens` and `lossless` are computed anew and `decoded` goes.
 """
 
 from argparse import ArgumentParser
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from grantloom.llm import exact_dedup, mixing, quality
 from grantloom.llm.jaccard.join import drop_near_duplicates
 from grantloom.llm.queries import MIXTURE, production_tokenizer
+from grantloom.llm.text import or_empty
 from grantloom.operators.relational import spread
 from grantloom.scratch import LoopState
 from grantloom.session import build_session
@@ -42,8 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token `ids` and their number."""
-    return production_tokenizer().encode(spread(docs)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each text by its digest, its token `ids` and their number. `lossless` says that they decode to it."""
+    digested = spread(docs).withColumn("text_sha256", F.sha2(or_empty("text"), 256))
+    figures = {"n_tokens": F.size("ids").cast("long"), "lossless": F.sha2("decoded", 256) == F.col("text_sha256")}
+    return production_tokenizer().round_trip(digested).withColumns(figures).drop("decoded")
 
 
 STAGES = [
