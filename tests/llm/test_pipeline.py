@@ -6,8 +6,8 @@ import pyarrow as pa
 
 import corpus_pipeline
 from grantloom.llm.queries import production_tokenizer
-from tests.comparing import records
-from tests.llm.corpus import DOCUMENT, odd_documents, prose, write_documents
+from tests.comparing import records, rows
+from tests.llm.corpus import DOCUMENT, documents, odd_documents, prose, write_documents
 
 
 def test_every_stage_works_on_what_the_last_one_kept(spark, tmp_path, monkeypatch):
@@ -36,3 +36,8 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, tmp_path, monkeypatc
     assert mixed.keys() <= distinct.keys() and mixed.total() > distinct.total()
     decoded = production_tokenizer().decode_batch(pa.array([row["ids"] for row in encoded]))
     assert sorted(decoded) == sorted(doc["text"] for doc in inputs[-1])
+
+
+def test_the_last_stage_decodes_every_text_again(spark):
+    encoded = corpus_pipeline.encode_texts(spark, documents(spark, odd_documents(), clashing=True), "")
+    assert rows(encoded, "lossless") == [(True,)] * len(odd_documents())
