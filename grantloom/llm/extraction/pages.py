@@ -19,8 +19,12 @@ from grantloom.scratch import materialise
 
 _WRAPPERS = "host string, wrapper string"
 _ALIGNED_AT_ONCE = 5000
-_PAGES_PER_TRIM = 32
+_PAGES_PER_SIZING = 32
+_PATTERNS_AT_ONCE = 20_000
 _MERGE_GROUPS = 1024
+# A longer wrapper is not copied to each of its pages, but sent once to each share of them.
+_COPIED_CHARS = 100_000
+_PAGES_PER_SHARE = 1000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -29,13 +33,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Every task aligns the pages that it reads, so no page is shuffled. The partial wrappers are merged in two
     levels, so that even a host with a third of all pages does not send them all to one task. Merging depends on
     order, so they are sorted first: a task that is run again infers the same wrapper, however its rows arrive.
+
+    Every pattern that recurs is kept with all its statistics, however many there are. Parts that occur only once
+    in all of a host's pages need no wrapper, as their page says all that is known about them.
     """
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _align_by_host((row["host"], Pattern.of(parse(row["html"]))) for row in _rows(batches, "html"))
 
     partial = pages.select(_host(), or_empty("html").alias("html")).mapInArrow(from_pages, _WRAPPERS)
-    return merge_wrappers(partial)
+    return merge_wrappers(_without_unique_parts(materialise(partial)))
 
 
 def merge_wrappers(wrappers: DataFrame) -> DataFrame:
@@ -53,22 +60,76 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     no host count as one host. A page whose host has no wrapper is judged on its own. Long pages are read whole,
     every row gives one row, and a column that is already named `text` is replaced.
     """
+    wrappers = materialise(infer_wrappers(pages) if wrappers is None else wrappers)
+    hosted, is_long = pages.select(F.struct("*").alias("page"), _host()), F.length("wrapper") > _COPIED_CHARS
+    long, short = wrappers.where(is_long), wrappers.where(~is_long)
+    if long.isEmpty():
+        return _extract(attach(hosted, short, "host", "left"))
+    others = attach(hosted, long.select("host"), "host", "left_anti")
+    return _extract(attach(others, short, "host", "left")).union(_extract(_behind_wrappers(hosted, long)))
+
+
+def _extract(rows: DataFrame) -> DataFrame:
+    """Read each `page` with the `wrapper` beside it, or else with that of the last row that had no page."""
+    shared = None
 
-    def extract(inputs: pa.ListArray) -> list[list[str]]:
+    def extract(inputs: pa.ListArray) -> list[list[str | None]]:
+        nonlocal shared
         load, texts = lru_cache(64)(Pattern.loads), []
         for html, stored in inputs.to_pylist():
-            page = parse(html)
-            texts.append(main_text(page, load(stored) if stored else Pattern.of(page)))
+            if html is None:
+                shared = Pattern.loads(stored)
+                texts.append(None)
+            else:
+                page = parse(html)
+                texts.append(main_text(page, load(stored) if stored else shared or Pattern.of(page)))
         return [texts]
 
-    wrappers = materialise(infer_wrappers(pages)) if wrappers is None else wrappers
-    joined = attach(pages.select(F.struct("*").alias("page"), _host()), wrappers, "host", "left")
     page = F.col("page")
-    inputs = joined.select(page.dropFields("html"), F.array(or_empty("page.html"), "wrapper")).toDF("page", "inputs")
-    extracted = map_column(inputs, "inputs", "text string", extract)
+    markup = F.when(page.isNotNull(), or_empty("page.html"))
+    inputs = rows.select(page.dropFields("html"), F.array(markup, "wrapper")).toDF("page", "inputs")
+    extracted = map_column(inputs, "inputs", "text string", extract).where("text IS NOT NULL")
     return extracted.select(page.withField("text", F.col("text")).alias("page")).select("page.*")
 
 
+def _behind_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The pages of these wrappers' hosts, dealt into shares that each begin with a row for the wrapper."""
+    hosts = attach(hosted.select("host"), wrappers.select("host"), "host", "left_semi")
+    sizes = materialise(hosts.groupBy("host").agg(F.ceil(F.count("*") / _PAGES_PER_SHARE).alias("shares")))
+    share, all_shares = F.pmod(F.xxhash64("page.url", "page.html"), "shares"), F.sequence(F.lit(0), F.col("shares") - 1)
+    dealt = attach(hosted, sizes, "host").select("host", share.alias("share"), "page")
+    heads = attach(wrappers, sizes, "host").select("host", F.explode(all_shares).alias("share"), "wrapper")
+    rows = dealt.unionByName(heads, allowMissingColumns=True).repartition("host", "share")
+    return rows.sortWithinPartitions("host", "share", F.col("wrapper").isNull())
+
+
+def _without_unique_parts(partial: DataFrame) -> DataFrame:
+    """Sum each path's occurrences over all partial wrappers, so that names made up for one page do not pile up."""
+
+    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches, "wrapper"):
+            paths = Pattern.loads(row["wrapper"]).paths(row["host"])
+            counts = [pattern.count for pattern in paths]
+            yield pa.record_batch({"part": [row["part"]] * len(paths), "path": list(paths.values()), "count": counts})
+
+    def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches, "wrapper"):
+            wrapper, unique = Pattern.loads(row["wrapper"]), set(row["paths"] or ())
+            wrapper.leave_out({pattern for pattern, path in wrapper.paths(row["host"]).items() if path in unique})
+            yield _stored({row["host"]: wrapper})
+
+    parts = partial.withColumn("part", F.xxhash64("host", "wrapper"))
+    unique_paths = (
+        parts.mapInArrow(count_paths, "part long, path long, count long")
+        .groupBy("path")
+        .agg(F.sum("count").alias("count"), F.min("part").alias("part"))
+        .where("count = 1")
+        .groupBy("part")
+        .agg(F.collect_list("path").alias("paths"))
+    )
+    return parts.join(unique_paths, "part", "left").mapInArrow(leave_out, _WRAPPERS)
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(or_empty("url"), r"^(?:[^/]*//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host")
 
@@ -84,7 +145,6 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         merged = next(arriving)
         for wrapper in arriving:
             merged.absorb(wrapper)
-            merged.trim()
         yield _stored({host: merged})
 
 
@@ -94,9 +154,9 @@ def _align_by_host(patterns: Iterable[tuple[str, Pattern]]) -> Iterator[pa.Recor
     for number, (host, pattern) in enumerate(patterns, 1):
         if wrappers.setdefault(host, pattern) is not pattern:
             wrappers[host].absorb(pattern)
-        if wrappers[host].count % _PAGES_PER_TRIM == 0:
-            wrappers[host].trim()
-        if number % _ALIGNED_AT_ONCE == 0:
+        if wrappers[host].count % _PAGES_PER_SIZING == 0 and len(list(wrappers[host].walk())) > _PATTERNS_AT_ONCE:
+            yield _stored({host: wrappers.pop(host)})
+        if number % _ALIGNED_AT_ONCE == 0 and wrappers:
             yield _stored(wrappers)
             wrappers = {}
     if wrappers:

@@ -11,24 +11,38 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import xxhash
+
 from grantloom.llm.extraction.markup import TEXT, Element
 
 _LONGEST_REPEAT = 4
 _MAX_TERMS = 32
-_MAX_PATTERNS = 1000
 _SKETCH_SIZE = 16
 
 
 @dataclass(eq=False)
 class Term:
-    """One member, or a repeated group of several that are each optional."""
+    """One member, or a repeated group of several that are each optional.
+
+    `index` has the members' places by their traits. It is filled on demand, and emptied when members change.
+    """
 
     members: list["Pattern"]
     optional: bool = False
     repeated: bool = False
+    index: dict[tuple[str, str], list[int]] = field(default_factory=dict, init=False, repr=False)
 
     def closest(self, node: "Pattern | Element") -> tuple[float, "Pattern"]:
-        return max(((_kinship(member, node), member) for member in self.members), key=lambda pair: pair[0])
+        """The first member of the greatest kinship. A group may be of any size, so only likely members are tried."""
+        if len(self.members) == 1:
+            return _kinship(self.members[0], node), self.members[0]
+        if not self.index:
+            for place, member in enumerate(self.members):
+                for trait in _traits(member):
+                    self.index.setdefault(trait, []).append(place)
+        places = sorted({place for trait in _traits(node) for place in self.index.get(trait, ())}) or [0]
+        likely = (self.members[place] for place in places)
+        return max(((_kinship(member, node), member) for member in likely), key=lambda pair: pair[0])
 
     def __str__(self) -> str:
         body = str(self.members[0]) if len(self.members) == 1 else "".join(f"({member})?" for member in self.members)
@@ -69,8 +83,10 @@ class Pattern:
         return json.loads(stored, object_hook=lambda fields: (cls if "label" in fields else Term)(**fields))
 
     def dumps(self) -> str:
-        self.trim()
-        return json.dumps(self, default=vars, separators=(",", ":"))
+        def fields(part: Pattern | Term) -> dict:
+            return {name: value for name, value in vars(part).items() if name != "index"}
+
+        return json.dumps(self, default=fields, separators=(",", ":"))
 
     @property
     def children(self) -> list["Pattern"]:
@@ -97,14 +113,28 @@ class Pattern:
         else:
             self.terms = _generalise(self.terms, other.terms)
 
-    def trim(self) -> None:
-        """Forget the rarest parts of an expression that has outgrown its bound. Pages that have them still match."""
-        counts = sorted((pattern.count for pattern in self.walk()), reverse=True)
-        if len(counts) > _MAX_PATTERNS:
-            for pattern in self.walk():
-                for term in pattern.terms:
-                    term.members = [member for member in term.members if member.count > counts[_MAX_PATTERNS]]
-                pattern.terms = [term for term in pattern.terms if term.members]
+    def paths(self, host: str) -> dict["Pattern", int]:
+        """For each pattern, a hash of the host and the labels that lead to it. Only equal paths are ever aligned."""
+        paths = {self: _extend(0, host)}
+        for pattern in self.walk():
+            paths.update((child, _extend(paths[pattern], child.label)) for child in pattern.children)
+        return paths
+
+    def leave_out(self, unique: set["Pattern"]) -> None:
+        """Drop patterns that occur once in all of a host's pages: `match` makes the same ones from their page.
+
+        A nameless division is recognised by its children. It keeps the first ones, and is unique if they all are.
+        """
+
+        def is_unique(part: Pattern) -> bool:
+            return part in unique or (part.label == "div" and bool(part.terms) and unique.issuperset(part.children))
+
+        for pattern in self.walk():
+            telling = pattern.children[:_MAX_TERMS] if pattern.label == "div" else []
+            for term in pattern.terms:
+                term.members = [member for member in term.members if member in telling or not is_unique(member)]
+                term.index.clear()
+            pattern.terms = [term for term in pattern.terms if term.members]
 
     def match(self, element: Element) -> Iterator[tuple[Element, "Pattern"]]:
         """Pair every part of a page with its pattern. A part that the expression lacks is its own pattern."""
@@ -118,6 +148,15 @@ class Pattern:
         return f"<{self.label}>{''.join(map(str, self.terms))}</>"
 
 
+def _extend(path: int, label: str) -> int:
+    return xxhash.xxh64_intdigest(label.encode(), path) >> 1
+
+
+def _traits(node: Pattern | Element) -> set[tuple[str, str]]:
+    """Two nodes have some kinship exactly if they have one of these in common."""
+    return {("div", child.label) for child in (node.children if node.label == "div" else ())} or {(node.label, TEXT)}
+
+
 def _kinship(pattern: Pattern, node: Pattern | Element) -> float:
     """How well two nodes correspond, 0 being not at all. Nameless divisions are told apart by their content."""
     if pattern.label != node.label or pattern.label != "div":
@@ -170,6 +209,7 @@ def _generalise(ours: list[Term], theirs: list[Term]) -> list[Term]:
     visited = {term for terms in landings.values() for term in terms}
     for term in ours:
         term.optional |= term not in visited
+        term.index.clear()
     merged += ours[passed:]
     if len(merged) > _MAX_TERMS:
         return [_group(merged)]
@@ -201,10 +241,13 @@ def _fold(terms: list[Term], repeats: list[list[Term]]) -> list[Term]:
 
 def _group(terms: list[Term]) -> Term:
     by_label: dict[str, list[Pattern]] = {}
+    first_with: dict[tuple[str, str], int] = {}
     for member in (member for term in terms for member in term.members):
-        namesakes = by_label.setdefault(member.label, [])
-        if alike := next((other for other in namesakes if _kinship(other, member)), None):
-            alike.absorb(member)
+        namesakes, traits = by_label.setdefault(member.label, []), _traits(member)
+        place = min(first_with.get(trait, len(namesakes)) for trait in traits)
+        first_with.update(dict.fromkeys(traits, place))
+        if place < len(namesakes):
+            namesakes[place].absorb(member)
         else:
             namesakes.append(member)
     members = [member for namesakes in by_label.values() for member in namesakes]

@@ -53,6 +53,24 @@ def wrapper_of(*pages: str) -> Pattern:
     return Pattern.loads(wrapper.dumps())
 
 
+def name(number: int) -> str:
+    """A class name of its own for each number. Digits would not tell labels apart."""
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def menu(numbers: range) -> str:
+    return "<ul>" + "".join(f"<li class={name(n)}><a href=/{n}>{name(n)}</a>" for n in numbers) + "</ul>"
+
+
+def crawl(spark, pages: list[str]):
+    return spark.createDataFrame([("//a.example", page) for page in pages], "url string, html string")
+
+
+def inferred(pages) -> Pattern:
+    ((_, wrapper),) = rows(infer_wrappers(pages))
+    return Pattern.loads(wrapper)
+
+
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = wrapper_of(
         "<h1>Books</h1><h2>Ann</h2><dl><dt>Title<dd>One</dl>",
@@ -85,15 +103,38 @@ def test_single_pages(page, text):
     assert main_text(parse(page), wrapper_of(page, page, page, page, page)) == text
 
 
-def test_a_wrapper_stays_small_when_no_two_pages_agree_and_no_text_is_lost():
+def test_a_wrapper_stays_small_when_no_two_pages_agree_and_no_text_is_lost(spark):
     def page(number: int) -> str:
         return "<article>" + "".join(f"<p class={word}>{word}" for word in prose(number, 60).split())
 
-    wrapper = wrapper_of(*map(page, range(30)))
+    wrapper = inferred(crawl(spark, [page(number) for number in range(30)]))
     assert len(list(wrapper.walk())) <= 1000
     assert main_text(parse(page(7)), wrapper).split("\n\n") == prose(7, 60).split()
 
 
+def test_a_template_of_any_size_is_told_from_the_articles(spark):
+    plain = site("nameless")
+    large = [(page.replace("<ul>", menu(range(600)) + "<ul>", 1), article) for page, article in plain]
+    hosts = {"a": large, "b": plain * 80 + large, "c": plain}
+    cases = [(f"//{host}.example/{n}", *case) for host, pages in hosts.items() for n, case in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(cases, "url string not null, html string, article string"))
+    assert rows(found, "url", "text") == sorted((url, article) for url, _, article in cases)
+
+
+def test_a_template_that_comes_late_is_learned_from_all_its_pages(spark):
+    early, late = [menu(range(495))] * 100, site("nameless") * 5
+    pages = crawl(spark, early + [page for page, _ in late]).coalesce(1)
+    wrapper = inferred(pages)
+    assert [main_text(parse(page), wrapper) for page, _ in late] == [article for _, article in late]
+
+
+def test_patterns_that_recur_only_across_partial_wrappers_keep_their_statistics(spark):
+    pages = [menu(range(400 * n, 400 * n + 400)) for n in range(32)] * 2
+    wrapper = inferred(crawl(spark, pages).coalesce(1))
+    assert [item.count for item in wrapper.children[0].children] == [2] * 12_800
+    assert sum(pattern.chars for pattern in wrapper.walk()) == 2 * sum(len(name(n)) for n in range(12_800))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(
     "<div>|</div>|<p>|<h1>|<li>|<ul>|</ul>|<article>|<a href=x>|</a>|one|two|<|&".split("|")
