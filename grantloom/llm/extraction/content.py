@@ -9,6 +9,8 @@ from grantloom.llm.extraction.wrappers import Pattern
 
 # Blocks that structure running text, as opposed to the containers that lay out a page.
 _PROSE = PARAGRAPHS | set("blockquote dd dl dt figcaption figure li ol table tbody td th thead tr ul".split())
+# Tags that mark where the article is, the most telling first.
+_PARTS = ("article", "main", "body")
 # A slot belongs to the template if its texts vary this much less than the article's, or are this much links.
 _TEMPLATE_VARIETY = 0.25
 _MENU_LINK_SHARE = 0.8
@@ -16,60 +18,67 @@ _MENU_LINK_SHARE = 0.8
 
 @dataclass(eq=False)
 class _Block:
+    """A text in its `parent`. `parts` has the element around it for each of `_PARTS`, or None if there are several."""
+
     text: str
     slot: Pattern
-    ancestors: tuple[Element, ...]
+    parent: Element
+    container: Element
+    parts: dict[str, Element | None]
 
     @property
     def tag(self) -> str:
-        return self.ancestors[-1].tag
-
-    @property
-    def container(self) -> Element:
-        return next(element for element in reversed(self.ancestors) if element.tag not in _PROSE)
+        return self.parent.tag
 
     @property
     def weight(self) -> float:
         """The text in its slot on all pages, without links and repetitions."""
         return (self.slot.chars - self.slot.link_chars) * self.slot.variety
 
-    def enclosing(self, tag: str) -> list[Element]:
-        return [element for element in self.ancestors if element.tag == tag]
-
 
 def main_text(page: Element, wrapper: Pattern) -> str:
     """The blocks of the article, from its headline on, joined by blank lines."""
     patterns = dict(wrapper.match(page))
-    blocks = list(_blocks(page, patterns, ()))
-    for marked in ("article", "main", "body"):
-        candidates = [block for block in blocks if len(block.enclosing(marked)) == 1]
+    parents = {child: element for element in patterns for child in element.children}
+    blocks = list(_blocks(page, patterns))
+    for marked in _PARTS:
+        candidates = [block for block in blocks if block.parts.get(marked)]
         if _has_part(page, marked) and not _are_teasers(candidates, blocks, patterns):
             break
     if not candidates:
         return ""
     body = _heaviest(candidates, patterns)
-    sections = set(body.enclosing(marked)) if marked == "article" else _sections(body)
-    inside = [block for block in candidates if not sections.isdisjoint(block.ancestors)]
+    sections = {body.parts[marked]} if marked == "article" else _sections(body, parents)
+    within = {element for section in sections for element in section.walk()}
+    inside = [block for block in candidates if block.parent in within]
     leading_up = blocks[: blocks.index(inside[-1]) + 1]
     headline = [block for block in leading_up if block.tag == "h1" and not _is_template(block, body)][-1:]
     if marked == "article":
         article = [*(block for block in headline if block not in inside), *inside]
     else:
         article = leading_up[min(map(leading_up.index, [inside[0], *headline])) :]
-    return "\n\n".join(block.text for block in _without_template(article, body))
+    return "\n\n".join(block.text for block in _without_template(article, body, parents))
 
 
-def _blocks(element: Element, patterns: dict[Element, Pattern], ancestors: tuple[Element, ...]) -> Iterator[_Block]:
-    if element.tag == TEXT:
-        yield _Block(element.text, patterns[element], ancestors)
-    elif not element.furniture:
-        ancestors = (*ancestors, element)
-        for child in element.children:
-            yield from _blocks(child, patterns, ancestors)
+def _blocks(page: Element, patterns: dict[Element, Pattern]) -> Iterator[_Block]:
+    pending = [(page, page, page, {})]
+    while pending:
+        element, parent, container, parts = pending.pop()
+        if element.tag == TEXT:
+            yield _Block(element.text, patterns[element], parent, container, parts)
+        elif not element.furniture:
+            if element.tag in _PARTS:
+                parts = parts | {element.tag: None if element.tag in parts else element}
+            if element.tag not in _PROSE:
+                container = element
+            pending += [(child, element, container, parts) for child in reversed(element.children)]
 
 
-def _has_part(element: Element, tag: str) -> bool:
-    return not element.furniture and (element.tag == tag or any(_has_part(child, tag) for child in element.children))
+def _has_part(page: Element, tag: str) -> bool:
+    level = [page]
+    while level and all(element.tag != tag for element in level):
+        level = [child for element in level for child in element.children if not child.furniture]
+    return bool(level)
 
 
 def _heaviest(blocks: list[_Block], patterns: dict[Element, Pattern]) -> _Block:
@@ -92,21 +101,25 @@ def _are_teasers(marked: list[_Block], blocks: list[_Block], patterns: dict[Elem
     return bool(headlines) and headlines.isdisjoint(marked) and _heaviest(blocks, patterns) not in marked
 
 
-def _sections(body: _Block) -> set[Element]:
+def _sections(body: _Block, parents: dict[Element, Element]) -> set[Element]:
     """The body's container and its like siblings. Nameless ones are alike if they hold the same kinds of things."""
 
     def kind(element: Element) -> tuple:
         return element.label, {child.label for child in element.children if element.label == "div"}
 
-    depth = body.ancestors.index(body.container)
-    siblings = body.ancestors[depth - 1].children if depth else [body.container]
+    siblings = parents[body.container].children if body.container in parents else [body.container]
     return {sibling for sibling in siblings if kind(sibling) == kind(body.container)}
 
 
-def _without_template(blocks: list[_Block], body: _Block) -> list[_Block]:
+def _without_template(blocks: list[_Block], body: _Block, parents: dict[Element, Element]) -> list[_Block]:
     """Headings may recur from page to page, and stay wherever there is something for them to head."""
     content = {block for block in blocks if not _is_template(block, body)}
-    filled = {element for block in content for element in block.ancestors}
+    filled = set()
+    for block in content:
+        element = block.parent
+        while element and element not in filled:
+            filled.add(element)
+            element = parents.get(element)
     return [block for block in blocks if block in content or (block.tag in HEADINGS and block.container in filled)]
 
 

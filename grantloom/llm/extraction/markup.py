@@ -1,6 +1,7 @@
 """Reading HTML, however broken, as a well-nested stream of block tags and the texts between them."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -34,7 +35,6 @@ _FURNITURE_WORDS = frozenset(
 )
 # Class names such as "has-sidebar" or "tag-social" describe the content rather than name a part of the page.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-", "article-header", "entry-header", "post-header")
-_MAX_DEPTH = 60
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -59,13 +59,17 @@ class Element:
         self.children: list[Element] = []
 
     def walk(self) -> Iterator["Element"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (element := pending.pop())
+            pending += reversed(element.children)
 
 
 def parse(html: str) -> Element:
-    """The page's blocks. Scripts, styles and comments vanish, and inline markup dissolves into the text."""
+    """The page's blocks. Scripts, styles and comments vanish, and inline markup dissolves into the text.
+
+    Blocks nest to any depth, as they do after thousands of unclosed tags, so whatever reads them must not recurse.
+    """
     builder = _Builder()
     for text, _, closing, tag, attributes in map(re.Match.groups, _TOKEN.finditer(html)):
         if text:
@@ -81,7 +85,7 @@ def parse(html: str) -> Element:
 class _Builder:
     def __init__(self):
         self.root = Element("body", "body")
-        self._open = [self.root]
+        self._open, self._open_tags, self._open_furniture = [self.root], Counter(), set()
         self._parts, self._link_chars, self._in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
@@ -110,30 +114,37 @@ class _Builder:
 
     def close(self, tag: str) -> None:
         self._in_link &= tag in _INLINE and tag != "a"
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                self.end_text()
-                del self._open[depth:]
-                return
-        if tag not in _INLINE:
+        if self._open_tags[tag]:
+            self.end_text()
+            while self._close_innermost().tag != tag:
+                pass
+        elif tag not in _INLINE:
             self.end_text()
 
     def _open_block(self, element: Element) -> None:
         self.end_text()
         closed = _CLOSES.get(element.tag, ("head",))
-        while self._open[-1].tag in PARAGRAPHS or self._open[-1].tag in closed or len(self._open) > _MAX_DEPTH:
-            self._open.pop()
+        while self._open[-1].tag in PARAGRAPHS or self._open[-1].tag in closed:
+            self._close_innermost()
         if element.tag in ("main", "h1"):
             self._clear_false_marks(element.tag)
         self._open[-1].children.append(element)
         self._open.append(element)
+        self._open_tags[element.tag] += 1
+        if element.furniture:
+            self._open_furniture.add(element)
+
+    def _close_innermost(self) -> Element:
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        self._open_furniture.discard(element)
+        return element
 
     def _clear_false_marks(self, tag: str) -> None:
         """Whatever encloses the main part, or an article's headline, is no furniture, however it is named."""
-        tags = {enclosing.tag for enclosing in self._open}
-        if tag == "main" or ("article" in tags and "aside" not in tags):
-            for enclosing in self._open:
-                enclosing.furniture = False
+        if tag == "main" or (self._open_tags["article"] and not self._open_tags["aside"]):
+            while self._open_furniture:
+                self._open_furniture.pop().furniture = False
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:

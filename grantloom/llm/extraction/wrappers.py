@@ -8,7 +8,7 @@ can each align some pages and then align their results.
 
 import json
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import xxhash
@@ -67,26 +67,41 @@ class Pattern:
     @classmethod
     def of(cls, element: Element) -> "Pattern":
         """The expression for one page. Neighbours with the same telling label are a repetition from the start."""
-        if element.tag == TEXT:
-            return cls(TEXT, [], 1, len(element.text), element.link_chars, [zlib.crc32(element.text.encode())])
-        terms = []
-        for child in map(cls.of, element.children):
-            if terms and child.label == terms[-1].members[0].label != "div":
-                terms[-1].members[0].absorb(child)
-                terms[-1].repeated = True
-            else:
-                terms.append(Term([child]))
-        return cls(element.label, terms if len(terms) <= _MAX_TERMS else [_group(terms)])
+        finished = []
+        for part in reversed(list(element.walk())):
+            if part.tag == TEXT:
+                finished.append(cls(TEXT, [], 1, len(part.text), part.link_chars, [zlib.crc32(part.text.encode())]))
+                continue
+            terms = []
+            for _ in part.children:
+                child = finished.pop()
+                if terms and child.label == terms[-1].members[0].label != "div":
+                    terms[-1].members[0].absorb(child)
+                    terms[-1].repeated = True
+                else:
+                    terms.append(Term([child]))
+            finished.append(cls(part.label, terms if len(terms) <= _MAX_TERMS else [_run(_group(terms))]))
+        return finished.pop()
 
     @classmethod
     def loads(cls, stored: str) -> "Pattern":
-        return json.loads(stored, object_hook=lambda fields: (cls if "label" in fields else Term)(**fields))
+        """Read what `dumps` wrote, or a wrapper that was stored as nested patterns."""
+        patterns = json.loads(stored, object_hook=lambda fields: (cls if "label" in fields else Term)(**fields))
+        if isinstance(patterns, cls):
+            return patterns
+        for term in (term for pattern in patterns for term in pattern.terms):
+            term.members = [patterns[number] for number in term.members]
+        return patterns[0]
 
     def dumps(self) -> str:
-        def fields(part: Pattern | Term) -> dict:
-            return {name: value for name, value in vars(part).items() if name != "index"}
+        """A flat list of the patterns, in which terms name their members by number."""
+        numbers = {pattern: number for number, pattern in enumerate(self.walk())}
 
-        return json.dumps(self, default=fields, separators=(",", ":"))
+        def fields(term: Term) -> dict:
+            members = [numbers[member] for member in term.members]
+            return {"members": members, "optional": term.optional, "repeated": term.repeated}
+
+        return json.dumps([vars(pattern) for pattern in numbers], default=fields, separators=(",", ":"))
 
     @property
     def children(self) -> list["Pattern"]:
@@ -99,19 +114,23 @@ class Pattern:
         return min(1.0, ((_SKETCH_SIZE - 1) * 2**32 / self.sketch[-1] if full else len(self.sketch)) / self.count)
 
     def walk(self) -> Iterator["Pattern"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (pattern := pending.pop())
+            pending += reversed(pattern.children)
 
     def absorb(self, other: "Pattern") -> None:
         """Generalise this expression to match what `other` matches too. `other` must not be used afterwards."""
+        _run(self._absorb(other))
+
+    def _absorb(self, other: "Pattern") -> Generator[Generator, None, None]:
         self.count += other.count
         if self.label == TEXT:
             self.chars += other.chars
             self.link_chars += other.link_chars
             self.sketch = sorted({*self.sketch, *other.sketch})[:_SKETCH_SIZE]
         else:
-            self.terms = _generalise(self.terms, other.terms)
+            self.terms = yield from _generalise(self.terms, other.terms)
 
     def paths(self, host: str) -> dict["Pattern", int]:
         """For each pattern, a hash of the host and the labels that lead to it. Only equal paths are ever aligned."""
@@ -138,9 +157,12 @@ class Pattern:
 
     def match(self, element: Element) -> Iterator[tuple[Element, "Pattern"]]:
         """Pair every part of a page with its pattern. A part that the expression lacks is its own pattern."""
-        yield element, self
-        for child, found in zip(element.children, _align(self.terms, element.children)):
-            yield from (found[1] if found else Pattern.of(child)).match(child)
+        pending = [(element, self)]
+        while pending:
+            part, pattern = pending.pop()
+            yield part, pattern
+            for child, found in zip(part.children, _align(pattern.terms, part.children)):
+                pending.append((child, found[1] if found else Pattern.of(child)))
 
     def __str__(self) -> str:
         if self.label == TEXT:
@@ -148,6 +170,18 @@ class Pattern:
         return f"<{self.label}>{''.join(map(str, self.terms))}</>"
 
 
+def _run(steps: Generator[Generator, None, Term | None]) -> Term | None:
+    """Finish work that yields its nested work instead of calling it, as pages may be deeper than Python's stack."""
+    pending = [steps]
+    while True:
+        try:
+            pending.append(next(pending[-1]))
+        except StopIteration as stop:
+            pending.pop()
+            if not pending:
+                return stop.value
+
+
 def _extend(path: int, label: str) -> int:
     return xxhash.xxh64_intdigest(label.encode(), path) >> 1
 
@@ -190,14 +224,14 @@ def _align(terms: list[Term], nodes: Sequence[Pattern | Element]) -> list[tuple[
     return found
 
 
-def _generalise(ours: list[Term], theirs: list[Term]) -> list[Term]:
+def _generalise(ours: list[Term], theirs: list[Term]) -> Generator[Generator, None, list[Term]]:
     incoming = [(term, member) for term in theirs for member in term.members]
     merged, passed, landings, novel = [], 0, {}, []
     for (origin, member), found in zip(incoming, _align(ours, [member for _, member in incoming])):
         if found:
             merged += ours[passed : found[0] + 1]
             passed, term = found[0] + 1, ours[found[0]]
-            found[1].absorb(member)
+            yield found[1]._absorb(member)
         else:
             term = Term([member], optional=True)
             merged.append(term)
@@ -212,9 +246,9 @@ def _generalise(ours: list[Term], theirs: list[Term]) -> list[Term]:
         term.index.clear()
     merged += ours[passed:]
     if len(merged) > _MAX_TERMS:
-        return [_group(merged)]
+        return [(yield from _group(merged))]
     repeats = [terms for terms in landings.values() if len(terms) > 1] + [_repeat_of(term, merged) for term in novel]
-    return _fold(merged, repeats) if repeats else merged
+    return (yield from _fold(merged, repeats)) if repeats else merged
 
 
 def _repeat_of(term: Term, terms: list[Term]) -> list[Term]:
@@ -225,7 +259,7 @@ def _repeat_of(term: Term, terms: list[Term]) -> list[Term]:
     return [terms[index] for index in sorted(alike, key=lambda index: abs(index - place))[:2]]
 
 
-def _fold(terms: list[Term], repeats: list[list[Term]]) -> list[Term]:
+def _fold(terms: list[Term], repeats: list[list[Term]]) -> Generator[Generator, None, list[Term]]:
     """Make one repeated group of each stretch that some of the `repeats` span."""
     tied = set()
     for repeat in repeats:
@@ -236,10 +270,13 @@ def _fold(terms: list[Term], repeats: list[list[Term]]) -> list[Term]:
         if place not in tied:
             stretches.append([])
         stretches[-1].append(term)
-    return [stretch[0] if len(stretch) == 1 else _group(stretch) for stretch in stretches]
+    folded = []
+    for stretch in stretches:
+        folded.append(stretch[0] if len(stretch) == 1 else (yield from _group(stretch)))
+    return folded
 
 
-def _group(terms: list[Term]) -> Term:
+def _group(terms: list[Term]) -> Generator[Generator, None, Term]:
     by_label: dict[str, list[Pattern]] = {}
     first_with: dict[tuple[str, str], int] = {}
     for member in (member for term in terms for member in term.members):
@@ -247,7 +284,7 @@ def _group(terms: list[Term]) -> Term:
         place = min(first_with.get(trait, len(namesakes)) for trait in traits)
         first_with.update(dict.fromkeys(traits, place))
         if place < len(namesakes):
-            namesakes[place].absorb(member)
+            yield namesakes[place]._absorb(member)
         else:
             namesakes.append(member)
     members = [member for namesakes in by_label.values() for member in namesakes]

@@ -103,6 +103,26 @@ def test_single_pages(page, text):
     assert main_text(parse(page), wrapper_of(page, page, page, page, page)) == text
 
 
+@pytest.mark.parametrize("depth", [60, 5000])
+def test_marks_hold_at_any_depth(depth):
+    replies = "<article><p>A much longer reply" * depth + "</article>" * depth
+    article = f"<article><p>Story<div class=comments><p>A remark</div>{replies}<p>End</article>"
+    page = "<div>" * depth + f"<nav><p>Menu</nav>{article}" + "<footer><p>Small print" * depth
+    assert main_text(parse(page), wrapper_of(page, page)) == "Story\n\nEnd"
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_unclosed_divisions_around_a_layout_change_nothing(layout):
+    pages, articles = zip(*(("<div>" * 1200 + page, article) for page, article in site(layout)))
+    wrapper = wrapper_of(*pages)
+    assert tuple(main_text(parse(page), wrapper) for page in pages) == articles
+
+
+def test_wrappers_stored_as_nested_patterns_can_be_read():
+    nested = '{"label":"body","terms":[{"members":[{"label":"#text","sketch":[1]}],"optional":true}]}'
+    assert str(Pattern.loads(nested)) == "<body>(#fixed)?</>"
+
+
 def test_a_wrapper_stays_small_when_no_two_pages_agree_and_no_text_is_lost(spark):
     def page(number: int) -> str:
         return "<article>" + "".join(f"<p class={word}>{word}" for word in prose(number, 60).split())
