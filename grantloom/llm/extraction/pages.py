@@ -35,7 +35,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     order, so they are sorted first: a task that is run again infers the same wrapper, however its rows arrive.
 
     Every pattern that recurs is kept with all its statistics, however many there are. Parts that occur only once
-    in all of a host's pages need no wrapper, as their page says all that is known about them.
+    in all of a host's pages are left out where they pile up, as their own page gives the same statistics.
     """
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

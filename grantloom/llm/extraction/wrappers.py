@@ -140,20 +140,21 @@ class Pattern:
         return paths
 
     def leave_out(self, unique: set["Pattern"]) -> None:
-        """Drop patterns that occur once in all of a host's pages: `match` makes the same ones from their page.
+        """Rid wide groups of patterns that occur once in all of a host's pages: `match` makes them from their page.
 
-        A nameless division is recognised by its children. It keeps the first ones, and is unique if they all are.
+        Every term keeps its first members, and all of them where order must tell like children apart. A nameless
+        division is recognised by its children, so it keeps them all too, and is unique if they all are.
         """
 
         def is_unique(part: Pattern) -> bool:
             return part in unique or (part.label == "div" and bool(part.terms) and unique.issuperset(part.children))
 
         for pattern in self.walk():
-            telling = pattern.children[:_MAX_TERMS] if pattern.label == "div" else []
-            for term in pattern.terms:
-                term.members = [member for member in term.members if member in telling or not is_unique(member)]
-                term.index.clear()
-            pattern.terms = [term for term in pattern.terms if term.members]
+            traits = [set().union(*map(_traits, term.members)) for term in pattern.terms]
+            if pattern.label != "div" and sum(map(len, traits)) == len(set().union(*traits)):
+                for term in pattern.terms:
+                    term.members[_MAX_TERMS:] = [part for part in term.members[_MAX_TERMS:] if not is_unique(part)]
+                    term.index.clear()
 
     def match(self, element: Element) -> Iterator[tuple[Element, "Pattern"]]:
         """Pair every part of a page with its pattern. A part that the expression lacks is its own pattern."""

@@ -132,6 +132,13 @@ def test_a_wrapper_stays_small_when_no_two_pages_agree_and_no_text_is_lost(spark
     assert main_text(parse(page(7)), wrapper).split("\n\n") == prose(7, 60).split()
 
 
+def test_a_part_that_occurs_once_still_divides_the_slots_around_it(spark):
+    layout = "<article><li><a href=/>Home</a><li><a href=/n>News</a></li><h2 class={}>{}</h2><li>{}</li><p>{}</article>"
+    articles = [[prose(n, 2), prose(10 + n, 5), prose(20 + n, 40)] for n in range(3)]
+    pages = crawl(spark, [layout.format(name(n), *blocks) for n, blocks in enumerate(articles)])
+    assert rows(extract_text(pages), "text") == sorted(("\n\n".join(blocks),) for blocks in articles)
+
+
 def test_a_template_of_any_size_is_told_from_the_articles(spark):
     plain = site("nameless")
     large = [(page.replace("<ul>", menu(range(600)) + "<ul>", 1), article) for page, article in plain]
