@@ -1,6 +1,6 @@
 """The corpus operators as named queries with production settings, each a function of a session and a data folder.
 
-The folder holds `documents`, `labels`, `pages` and `conversations`, each as a Parquet file or folder.
+The folder holds `documents`, `labels`, `pages`, `conversations` and `embeddings`, each as a Parquet file or folder.
 """
 
 import os
@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from grantloom.llm import chat, exact_dedup, mixing, quality, sharding
 from grantloom.llm.bpe import ByteLevelTokenizer
+from grantloom.llm.clustering import cluster_vectors
 from grantloom.llm.extraction.pages import extract_text
 from grantloom.llm.jaccard.join import jaccard_classes
 from grantloom.llm.language import LanguageProfiles
+from grantloom.llm.manifest import Manifest, leaf_digest
+from grantloom.llm.pitman_yor.training import learn
 from grantloom.llm.text import or_empty
 from grantloom.llm.toxicity import ToxicityModel
 from grantloom.operators.relational import spread
+from grantloom.scratch import materialise
 
 MIXTURE = mixing.Mixture(mixing.cycling_weights([3, 1, 2]), budget=1.5, max_copies=2)
 SHARDS = sharding.ShardTree.even(regions=2, racks=4, shards=5)
@@ -116,6 +120,46 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity, under a model that never saw the fifth that is `held_out`."""
+    held_out, texts = _in_fold(1, of=5), _texts(spark, data_dir)
+    model = learn(texts.where(~held_out))
+    train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
+    return model.score(texts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def manifest_digests(docs: DataFrame, presented: str = "text") -> DataFrame:
+    """Commit to all documents, then check each against the root with the text in the column `presented`."""
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = leaf_digest(*fields, F.col("text"))
+    claimed = F.when(~F.col(presented).eqNullSafe(F.col("text")), leaf_digest(*fields, F.col(presented)))
+    proofs = Manifest(docs.select("source", "doc_id", leaf.alias("leaf"), claimed.alias("claimed"))).proofs()
+    siblings = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["before"], step["after"])))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", _sha256(siblings).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of sixteen and its squared distance, with the sums of those per cluster and in all.
+
+    A sum that is too large for a 64-bit integer is null.
+    """
+    centroids, members = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    figures = materialise(centroids.select(
+        "cluster",
+        F.col("cluster_inertia").try_cast("long"),
+        centroids.agg(F.sum("cluster_inertia")).scalar().try_cast("long").alias("inertia"),
+        _sha256(F.array_join(F.col("centroid").cast("array<string>"), ",")).alias("centroid_sha256"),
+    ))
+    # There is one row of figures per cluster.
+    return members.join(F.broadcast(figures), "cluster").select(
+        "vec_id", "cluster", "distance", *figures.columns[1:], "measured"
+    )
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
