@@ -84,6 +84,11 @@ class LoopState:
             previous.remove()
         return table
 
+    def discard(self) -> None:
+        """Remove the last version, once nothing needs it any more."""
+        if self._folder:
+            self._folder.remove()
+
 
 class _ScratchFolder(HadoopPath):
     """A folder that names itself at random, and so the only kind that this package ever removes."""
