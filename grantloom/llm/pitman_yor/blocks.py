@@ -4,7 +4,7 @@ The end mark is also the context of a text's first word. So every token is the c
 a word's count is also the number of customers in its restaurant.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ _BLOCK_BYTES = 12 << 20
 _END = ""
 
 
-def token_blocks(docs: DataFrame) -> DataFrame:
-    """A row for each `block` of texts: the `key` of each different word, and the `tokens` as places among those."""
+def each_block(docs: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """The rows that `work` makes of each block: the `key` of every different word, and `tokens` as places there."""
 
     def read(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -28,22 +28,18 @@ def token_blocks(docs: DataFrame) -> DataFrame:
             waiting.append(piece)
             size += piece.nbytes
             if size >= _BLOCK_BYTES:
-                yield from _block(pa.concat_batches(waiting)).to_batches()
+                yield from work(_block(pa.concat_batches(waiting))).to_batches()
                 waiting, size = [], 0
         if waiting:
-            yield from _block(pa.concat_batches(waiting)).to_batches()
-
-    schema = f"size long, tokens binary, {arrays_of('long', 'key', 'doc_id', 'length')}"
-    blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+            yield from work(_block(pa.concat_batches(waiting))).to_batches()
 
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
-def token_count(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("size")).first()[0] or 0
 
-
-def tokens_of(block: Bundles) -> np.ndarray:
-    return np.frombuffer(block["tokens"][0].as_buffer(), np.int32)
+def token_blocks(docs: DataFrame) -> DataFrame:
+    """The blocks themselves, each with its `size` in tokens, and the `doc_id` and `length` of its texts."""
+    schema = f"size long, {arrays_of('int32', 'tokens')}, {arrays_of('int64', 'key', 'length')}, doc_id array<long>"
+    return each_block(docs, lambda block: block, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 def word_keys(words: pa.Array | list[str]) -> np.ndarray:
@@ -57,7 +53,7 @@ def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def pairs_of(block: Bundles) -> np.ndarray:
     """For each token, the key of the pair that it forms with the token before it."""
-    words, tokens = flat(block, "key"), tokens_of(block)
+    words, tokens = flat(block, "key"), flat(block, "tokens")
     return pair_keys(words, 0)[np.roll(tokens, 1)] + words[tokens]
 
 
@@ -66,4 +62,5 @@ def _block(docs: pa.RecordBatch) -> pa.Table:
     encoded = pa.concat_arrays([pa.array([_END], words.type), words]).dictionary_encode()
     key, places = distinct(word_keys(encoded.dictionary))
     tokens = places.astype(np.int32)[np.insert(encoded.indices.to_numpy()[1:], offsets[1:], 0)]
-    return bundle(size=len(tokens), tokens=tokens.tobytes(), key=key, doc_id=docs["doc_id"], length=np.diff(offsets) + 1)
+    block = bundle(size=len(tokens), tokens=tokens, key=key, length=np.diff(offsets) + 1)
+    return block.append_column("doc_id", pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]))

@@ -3,6 +3,8 @@
 A row per token would cost several times the text itself. So, as in Spark's own matrix factorisation, a task sends
 each `shard` of the key space one row with all that it has for it. Keys are 64-bit hashes, and every sender names a
 key at most once, so the commonest word weighs no more on its shard than one entry per sender.
+
+An array is stored as its raw bytes, in a field that is named after its NumPy type, so Spark moves it in one piece.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.llm.batches import offsets_of
+from grantloom.llm.batches import offsets_of, utf8
 
 SETTINGS = {
     # Every step ends in a written table, so its shuffle files can go at once.
@@ -22,22 +24,23 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "2",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
 }
 
 Bundles = pa.RecordBatch | pa.Table
 
 
-def bundle(**columns: np.ndarray | int | bytes) -> pa.Table:
+def bundle(**columns: np.ndarray | int) -> pa.Table:
     """One row of arrays and plain values."""
     return pa.table({
-        name: _cut(value, [len(value)]) if isinstance(value, np.ndarray | pa.Array) else [value]
-        for name, value in columns.items()
+        name: _cut(value, [len(value)]) if isinstance(value, np.ndarray) else [value] for name, value in columns.items()
     })
 
 
 def flat(rows: Bundles, name: str) -> np.ndarray:
     """The arrays of a column, run together."""
-    return pc.list_flatten(rows[name]).to_numpy()
+    return _joined(rows[name])[0]
 
 
 def deal(sender: int, shards: int, key: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -69,11 +72,11 @@ def forward(rows: DataFrame, sender: str, shards: int, *columns: str) -> DataFra
 
 def dealt(*columns: str) -> str:
     """The schema of what `deal` returns for these arrays of whole numbers."""
-    return f"sender long, shard long, {arrays_of('long', 'key', *columns)}"
+    return f"sender long, shard long, {arrays_of('int64', 'key', *columns)}"
 
 
 def arrays_of(element: str, *names: str) -> str:
-    return ", ".join(f"{name} array<{element}>" for name in names)
+    return ", ".join(f"{name} struct<{element}: binary>" for name in names)
 
 
 def look_up(requests: DataFrame, table: DataFrame, copies: int = 1) -> DataFrame:
@@ -85,8 +88,8 @@ def look_up(requests: DataFrame, table: DataFrame, copies: int = 1) -> DataFrame
     names = values.columns
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        places = pc.index_in(pc.list_flatten(asked["key"]), pc.list_flatten(held["key"])).fill_null(-1).to_numpy()
-        counts = pc.list_value_length(asked["key"]).to_numpy()
+        wanted, counts = _joined(asked["key"])
+        places = pc.index_in(wanted, pa.array(flat(held, "key"))).fill_null(-1).to_numpy()
         found = {name: _cut(np.pad(flat(held, name), (0, 1))[places], counts) for name in names}
         return pa.table({"sender": asked["sender"], "shard": asked["shard"], **found})
 
@@ -97,8 +100,20 @@ def look_up(requests: DataFrame, table: DataFrame, copies: int = 1) -> DataFrame
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in order, and the place of each given key among them."""
-    return np.unique(keys, return_inverse=True)
+    """The different hashes in order, and the place of each given one among them.
+
+    Sorting values is far quicker than sorting their places. So each hash carries its place in its low bits
+    through the sort, and a second one puts right the few that this leaves out of order.
+    """
+    hashes, low_bits = keys.ravel(), (1 << keys.size.bit_length()) - 1
+    order = np.sort(hashes & ~low_bits | np.arange(keys.size)) & low_bits
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_new, places = np.append(True, ordered[1:] != ordered[:-1]), np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places.reshape(keys.shape)
 
 
 def totals(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
@@ -108,5 +123,14 @@ def totals(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def _cut(values: np.ndarray | pa.Array, counts: np.ndarray | list[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
+def _cut(values: np.ndarray, counts: np.ndarray | list[int]) -> pa.StructArray:
+    offsets = (offsets_of(counts) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.StructArray.from_arrays([pa.Array.from_buffers(pa.binary(), len(counts), buffers)], [values.dtype.name])
+
+
+def _joined(column: pa.StructArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    (element,) = map(np.dtype, column.type.names)
+    stored = pc.struct_field(column, 0)
+    data, offsets = utf8(stored.combine_chunks() if isinstance(stored, pa.ChunkedArray) else stored)
+    return data.view(element), np.diff(offsets) // element.itemsize

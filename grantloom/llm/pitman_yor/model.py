@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.batches import offsets_of
 from grantloom.llm.pitman_yor import exchange
-from grantloom.llm.pitman_yor.blocks import pairs_of, token_blocks, token_count, tokens_of
+from grantloom.llm.pitman_yor.blocks import pairs_of, token_blocks
 from grantloom.llm.pitman_yor.exchange import flat
 from grantloom.llm.pitman_yor.seating import Process
 from grantloom.operators.relational import union_all
 from grantloom.scratch import materialise, staged
 from grantloom.session import configured
 
-TOKENS_PER_SHARD = 1 << 20
-
+_REQUESTS_AT_ONCE = 1 << 20
 # What the plain word-count model adds to every count.
 _SMOOTHING = 0.5
 
@@ -66,7 +65,8 @@ class PitmanYorModel:
 
         totals, scored = self.totals, []
         with configured(docs.sparkSession, exchange.SETTINGS), staged(token_blocks(docs)) as all_blocks:
-            copies = ceil(token_count(all_blocks) / (waves * totals.shards * TOKENS_PER_SHARD)) or 1
+            tokens = all_blocks.agg(F.sum("size")).first()[0] or 1
+            copies = ceil(tokens / (waves * totals.shards * _REQUESTS_AT_ONCE))
             for wave in range(waves):
                 # A block's number has its task in the upper bits and counts up in the lower ones.
                 blocks = all_blocks.where((F.shiftright("block", 33) + F.col("block")) % waves == wave)
@@ -80,7 +80,7 @@ class PitmanYorModel:
 
 
 def _score_block(totals: Totals, block: pa.Table, answers: pa.Table) -> pa.Table:
-    answers, dishes, lengths = answers.sort_by("shard"), tokens_of(block), flat(block, "length")
+    answers, dishes, lengths = answers.sort_by("shard"), flat(block, "tokens"), flat(block, "length")
     contexts, counts = np.roll(dishes, 1), flat(answers, "count")
     context, parent = totals.context, totals.parent
 

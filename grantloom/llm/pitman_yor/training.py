@@ -20,22 +20,28 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.batches import scramble
 from grantloom.llm.pitman_yor import exchange
-from grantloom.llm.pitman_yor.blocks import pair_keys, pairs_of, token_blocks, token_count, tokens_of
+from grantloom.llm.pitman_yor.blocks import each_block, pair_keys, pairs_of
 from grantloom.llm.pitman_yor.exchange import arrays_of, bundle, distinct, flat, totals
-from grantloom.llm.pitman_yor.model import TOKENS_PER_SHARD, PitmanYorModel, Totals
+from grantloom.llm.pitman_yor.model import PitmanYorModel, Totals
 from grantloom.llm.pitman_yor.seating import Process, reseat_in_contexts, reseat_in_parent
-from grantloom.scratch import LoopState, materialise, staged
+from grantloom.scratch import LoopState
 from grantloom.session import configured
 
+_TEXT_BYTES_PER_SHARD = 6 << 20
+
 # A tile lists its words in `key`, with the tables that each has just gained as a context and as a dish. Its cells
 # name their `context` and `dish` by place in that list. `sampled` sums a cell's tables over the samples so far.
 _GAINS = ("context_gain", "dish_gain")
 _TILE = (
-    f"shard long, {arrays_of('long', 'key', *_GAINS)}, "
-    f"{arrays_of('int', 'context', 'dish')}, {arrays_of('long', 'customers', 'tables', 'sampled')}"
+    f"shard long, {arrays_of('int64', 'key', *_GAINS)}, "
+    f"{arrays_of('int32', 'context', 'dish')}, {arrays_of('int64', 'customers', 'tables', 'sampled')}"
 )
 _WORD_COUNTS = ("count", "context_tables", "dish_customers")
-_WORDS = f"shard long, {arrays_of('long', 'key', *_WORD_COUNTS, 'dish_tables')}, size long, customers long, tables long"
+_WORD_SUMS = {"tokens": "count", "customers": "dish_customers", "tables": "dish_tables"}
+_WORDS = (
+    f"shard long, {arrays_of('int64', 'key', *_WORD_COUNTS, 'dish_tables')}, "
+    "size long, tokens long, customers long, tables long"
+)
 
 
 @dataclass(frozen=True)
@@ -59,17 +65,15 @@ def learn(docs: DataFrame, sampling: Sampling = Sampling()) -> PitmanYorModel:
     A null or blank text is its end mark alone, and repeated rows each count. Without any text the model knows
     only the unseen word, and so gives every token the probability 1.
     """
-    spark, tile_state, word_state, samples = docs.sparkSession, LoopState(), LoopState(), []
+    spark, text_bytes = docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(ceil(text_bytes / _TEXT_BYTES_PER_SHARD), spark.sparkContext.defaultParallelism)
+    pair_state, tile_state, word_state, samples = LoopState(), LoopState(), LoopState(), []
     with configured(spark, exchange.SETTINGS):
-        counted_state = LoopState()
-        with staged(token_blocks(docs)) as blocks:
-            tokens = token_count(blocks)
-            shards = max(ceil(tokens / TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
-            counted = counted_state.advance(_count_pairs(blocks, shards, sampling))
+        counted = pair_state.advance(_count_pairs(docs, shards, sampling))
         tiles = counted.select("tile.*")
         first_counts = exchange.forward(counted, "shard", shards, *_WORD_COUNTS)
         words = word_state.advance(first_counts.groupBy("shard").applyInArrow(_count_words, _WORDS))
-        vocabulary, customers, tables = _parent_totals(words)
+        vocabulary, tokens, customers, tables = _parent_totals(words)
 
         for sweep in range(sampling.burn_in + sampling.samples):
             seated = words.select("shard", "key", "context_tables", "dish_customers", "dish_tables")
@@ -78,29 +82,31 @@ def learn(docs: DataFrame, sampling: Sampling = Sampling()) -> PitmanYorModel:
             tiles = tile_state.advance(informed.applyInArrow(partial(_reseat_tile, sampling, sweep, customers), _TILE))
 
             gains = exchange.forward(tiles, "shard", shards, *_GAINS)
-            kept = f", {arrays_of('float', *_sample_names(sweep - sampling.burn_in))}" * (sweep >= sampling.burn_in)
+            schema = words.schema.toDDL()
+            if sweep >= sampling.burn_in:
+                schema += f", {arrays_of('float32', *_sample_names(sweep - sampling.burn_in))}"
             reseat = partial(_reseat_words, sampling, sweep, vocabulary, tables)
             updated = words.groupBy("shard").cogroup(gains.groupBy("shard"))
-            words = word_state.advance(updated.applyInArrow(reseat, words.schema.toDDL() + kept))
-            _, customers, tables = _parent_totals(words)
+            words = word_state.advance(updated.applyInArrow(reseat, schema))
+            *_, customers, tables = _parent_totals(words)
             samples.append((customers, tables))
 
         names = [name for number in range(sampling.samples) for name in _sample_names(number)]
-        return PitmanYorModel(
-            materialise(words.select("shard", "key", "count", *names)),
-            counted_state.advance(_pair_weights(counted, tiles, sampling)),
-            Totals(sampling.context, sampling.parent, shards, tokens, vocabulary, samples[sampling.burn_in :]),
-        )
+        words = word_state.advance(words.select("shard", "key", "count", *names))
+        pairs = pair_state.advance(_pair_weights(counted, tiles, sampling))
+    tile_state.discard()
+    sizes = Totals(sampling.context, sampling.parent, shards, tokens, vocabulary, samples[sampling.burn_in :])
+    return PitmanYorModel(words, pairs, sizes)
 
 
-def _count_pairs(blocks: DataFrame, shards: int, sampling: Sampling) -> DataFrame:
+def _count_pairs(docs: DataFrame, shards: int, sampling: Sampling) -> DataFrame:
     """Per shard: the pairs that occur `once`, the `tile` of the others, and what all of them add to each word."""
 
-    def count(block: pa.RecordBatch) -> pa.Table:
+    def count(block: pa.Table) -> pa.Table:
         key, places = distinct(pairs_of(block))
         context = np.empty_like(key)
-        context[places] = flat(block, "key")[np.roll(tokens_of(block), 1)]
-        return exchange.deal(0, shards, key, context=context, count=np.bincount(places))
+        context[places] = flat(block, "key")[np.roll(flat(block, "tokens"), 1)]
+        return exchange.deal(0, shards, key, context=context, count=np.bincount(places).astype(np.int32))
 
     def merge(counts: pa.Table) -> pa.Table:
         shard, (key, places) = counts["shard"][0].as_py(), distinct(flat(counts, "key"))
@@ -111,7 +117,7 @@ def _count_pairs(blocks: DataFrame, shards: int, sampling: Sampling) -> DataFram
         tables = np.rint(customers**sampling.context.discount).astype(np.int64)
 
         recurs = customers > 1
-        used, (contexts, dishes) = distinct(ends[:, recurs])
+        used, (contexts, dishes) = np.unique(ends[:, recurs], return_inverse=True)
         tile = bundle(
             shard=shard,
             key=words[used],
@@ -131,8 +137,8 @@ def _count_pairs(blocks: DataFrame, shards: int, sampling: Sampling) -> DataFram
             dish_customers=totals(ends[1], tables, len(words)),
         ).append_column("tile", tile.to_struct_array())
 
-    counts = exchange.each_bundle(blocks.select("key", "tokens"), count, exchange.dealt("context", "count"))
-    schema = f"shard long, {arrays_of('long', 'once', 'key', *_WORD_COUNTS)}, tile struct<{_TILE}>"
+    counts = each_block(docs, count, f"{exchange.dealt('context')}, {arrays_of('int32', 'count')}")
+    schema = f"shard long, {arrays_of('int64', 'once', 'key', *_WORD_COUNTS)}, tile struct<{_TILE}>"
     return counts.groupBy("shard").applyInArrow(merge, schema)
 
 
@@ -169,7 +175,7 @@ def _reseat_words(
     sampling: Sampling, sweep: int, vocabulary: int, parent_tables: int, words: pa.Table, gains: pa.Table
 ) -> pa.Table:
     """Take in the tables that the tiles opened and closed, then reseat the parent's customers of these words."""
-    held = {field.name: flat(words, field.name) for field in words.schema if pa.types.is_list(field.type)}
+    held = {field.name: flat(words, field.name) for field in words.schema if pa.types.is_struct(field.type)}
     key = held["key"]
     places = np.searchsorted(key, flat(gains, "key"))
     for name, gain in zip(("context_tables", "dish_customers"), _GAINS):
@@ -183,13 +189,13 @@ def _reseat_words(
 
 
 def _word_shard(**columns: np.ndarray | int) -> pa.Table:
-    sums = {name: int(columns[f"dish_{name}"].sum()) for name in ("customers", "tables")}
+    sums = {name: int(columns[summed].sum()) for name, summed in _WORD_SUMS.items()}
     return bundle(**columns, size=len(columns["key"]), **sums)
 
 
 def _parent_totals(words: DataFrame) -> list[int]:
-    """The parent restaurant's dishes, customers and tables."""
-    return [total or 0 for total in words.agg(*map(F.sum, ("size", "customers", "tables"))).first()]
+    """The numbers of words and tokens, and the parent restaurant's customers and tables."""
+    return [total or 0 for total in words.agg(*map(F.sum, ("size", *_WORD_SUMS))).first()]
 
 
 def _sample_names(number: int) -> tuple[str, str]:
@@ -210,6 +216,6 @@ def _pair_weights(counted: DataFrame, tiles: DataFrame, sampling: Sampling) -> D
         key = pair_keys(*(flat(tile, "key")[flat(tile, end)] for end in ("context", "dish")))
         return weigh(tile, key, flat(tile, "customers"), flat(tile, "sampled") / sampling.samples)
 
-    schema = "shard long, key array<long>, weight array<float>"
+    schema = f"shard long, {arrays_of('int64', 'key')}, {arrays_of('float32', 'weight')}"
     singles = exchange.each_bundle(counted.select("shard", "once"), single, schema)
     return singles.union(exchange.each_bundle(tiles, recurring, schema))
