@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class HadoopPath:
@@ -13,6 +13,10 @@ class HadoopPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, and independent of any working folder."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -43,3 +47,10 @@ class HadoopPath:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.location)
+
+
+def scanned_files(rows: DataFrame) -> tuple[int, int]:
+    """The number and the bytes of the files behind a DataFrame, from the listing that Spark already holds."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return len(rows._jdf.inputFiles()), sum(scan.relation().sizeInBytes() for scan in scans)

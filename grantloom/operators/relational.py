@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantloom.filesystem import scanned_files
 from grantloom.scratch import materialise
 
+_MOST_SLICES = 16_383
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `place`.
@@ -47,6 +50,30 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return join_null_safe(sliced, slices, [*keys, "_slice"]).select(*rows.columns, position, "group_size")
 
 
+def with_lazy_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """`with_position` in ascending order as one lazy plan. It writes nothing, but computes `rows` three times.
+
+    Slices begin at the rows whose sort keys have the lowest hashes. That is a fair sample, so slices are even for
+    any spread of keys, and it depends on the keys alone, so every part of the plan and every retry agrees on it.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels, key = min(4 * tasks, _MOST_SLICES).bit_length(), F.col("_key")
+    keyed = rows.withColumn("_key", F.struct(*keys, *order))
+    sample = keyed.select(key).orderBy(F.xxhash64(key), key).limit(2**levels - 1)
+    sliced = keyed.withColumns({"_starts": sample.agg(F.sort_array(F.collect_list(key))).scalar(), "_slice": F.lit(0)})
+    for level in reversed(range(levels)):
+        further = F.col("_slice") + 2**level
+        is_reached = F.get("_starts", further - 1) <= key
+        sliced = sliced.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+    sliced, whole_key = sliced.drop("_starts"), Window.partitionBy(*keys)
+    rows_before = F.sum("count").over(whole_key.orderBy("_slice")) - F.col("count")
+    sizes = [rows_before.alias("_before"), F.sum("count").over(whole_key).alias("group_size")]
+    slices = sliced.groupBy(*keys, "_slice").count().select(*keys, "_slice", *sizes)
+    position = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(key)) - 1
+    placed = join_null_safe(sliced, slices, [*keys, "_slice"])
+    return placed.select(*rows.columns, position.alias("position"), "group_size")
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str) -> DataFrame:
     """Give each row the `running_total` of `value` in its key, itself included, summed in slices as above."""
     sliced = materialise(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
@@ -90,11 +117,17 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process and come from only a few files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+    """Give every core a share of rows that are costly to process, if their files are too few and too small for that.
+
+    Files that fill a split for every core are left alone, so this never shuffles more than one split per core.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores)
+    files, size = scanned_files(rows)
+    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(cores) if max(files, size / split_size) < cores else rows
 
 
 def _join(

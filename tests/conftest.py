@@ -65,3 +65,19 @@ def supplied_dir():
 def table(spark):
     """Builds the named input table from dicts that may leave columns out."""
     return lambda name, rows: spark.createDataFrame(building.arrow_table(name, rows), TABLES[name])
+
+
+@pytest.fixture
+def strained(spark):
+    """A session in which nothing is small enough to broadcast and a few kilobytes count as skew."""
+    session = spark.newSession()
+    for key, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.maxMetadataStringLength": "2000",
+    }.items():
+        session.conf.set(key, value)
+    return session
