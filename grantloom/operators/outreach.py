@@ -1,4 +1,4 @@
-"""Whom a national support office should talk to: newcomers, foreign coordinators, and those whose grants end."""
+"""Whom a national support office should talk to: newcomers, partners abroad, and those whose grants end."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.measures import distinct_projects, positive_funding
 from grantloom.functions.numbers import ratio
+from grantloom.operators.bloom import with_key_in
 from grantloom.operators.countries import filter_countries
 from grantloom.operators.curation import coordinators, unique_projects
 from grantloom.operators.relational import attach
+from grantloom.schemas import COORDINATOR
 
 
 def newcomers_by_year(participations: DataFrame, projects: DataFrame) -> DataFrame:
@@ -57,6 +59,28 @@ def foreign_coordinators(participations: DataFrame, codes: Sequence[str]) -> Dat
     )
 
 
+def foreign_partners(participations: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Organisations from other countries in the projects of those in `codes`, with what they lead and receive there."""
+    abroad = participations.where(F.col("organisation_id").isNotNull() & ~F.col("country").isin(list(codes)))
+    return (
+        with_key_in(abroad, filter_countries(participations, codes), "project_id")
+        .groupBy("organisation_id", "project_id")
+        .agg(
+            F.min(F.struct("row_id", "org_name", "country")).alias("first"),
+            F.bool_or(F.col("partner_role") == COORDINATOR).alias("leads"),
+            positive_funding().alias("funding"),
+        )
+        .groupBy("organisation_id")
+        .agg(
+            F.min("first").alias("first"),
+            F.count("*").alias("project_count"),
+            F.count_if("leads").alias("coordinated_count"),
+            positive_funding("funding").alias("funding"),
+        )
+        .select("organisation_id", "first.org_name", "first.country", "project_count", "coordinated_count", "funding")
+    )
+
+
 def funding_runway(selected: DataFrame, projects: DataFrame, today: date) -> DataFrame:
     """For each organisation with unfinished projects, when the last one ends and how much money is left.
 

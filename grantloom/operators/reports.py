@@ -14,10 +14,12 @@ from grantloom.functions.links import LinkBases, entity_link, entity_url
 from grantloom.functions.measures import list_in_order, money_sum, positive_funding, programme_list
 from grantloom.functions.numbers import normalise_pic
 from grantloom.operators.aggregates import first_seen, ordered_distinct, programme_pivot
+from grantloom.operators.bloom import BloomFilter
 from grantloom.operators.countries import with_country_name
 from grantloom.operators.curation import unique_projects
 from grantloom.operators.relational import attach, union_all, with_position
 from grantloom.schemas import MONEY_COLUMNS, PROGRAMMES
+from grantloom.scratch import materialise
 
 # The names under which the four reports are published.
 PARTICIPATION_REPORT = "FP_participation"
@@ -79,14 +81,19 @@ def project_summary(
 
     Projects that share an acronym fall into one row: its country lists span them all, but its details
     and money are those of the first. `project_summary_by_id` keeps them apart.
-    """
-
-    def concerned(rows: DataFrame, key: str) -> DataFrame:
-        return attach(rows, selected.select(key).distinct(), key, "left_semi")
 
+    The selection is reduced once, to its stakes in projects. A Bloom filter of their acronyms and ids then sifts
+    the other participations in the scan, so what is shuffled follows the selection and not the whole table. The
+    few strangers that pass find no partner in the joins.
+    """
+    stakes = materialise(
+        selected.groupBy(*by, "project_acronym", "project_id", "country")
+        .agg(F.min(F.struct("row_id", "programme", "project_id")).alias("first"), positive_funding().alias("funding"))
+    )
+    concerned = BloomFilter(stakes, ["project_acronym", "project_id"]).narrow
     acronyms = (
-        selected.groupBy(*by, "project_acronym", "country")
-        .agg(F.min(F.struct("row_id", "programme", "project_id")).alias("first"))
+        stakes.groupBy(*by, "project_acronym", "country")
+        .agg(F.min("first").alias("first"))
         .groupBy(*by, "project_acronym")
         .agg(F.min("first").alias("shown"), list_in_order("country", "first.row_id").alias("matched"))
         .withColumn("matched_countries", F.when(F.col("project_acronym").isNotNull(), F.col("matched")))
@@ -95,8 +102,8 @@ def project_summary(
     namesakes, consortia = concerned(participations, "project_acronym"), concerned(participations, "project_id")
     all_countries = ordered_distinct(namesakes, ["project_acronym"], "country", "all_countries")
     details = (
-        selected.groupBy(*by, "project_id")
-        .agg(positive_funding().alias("country_ec_contribution"))
+        stakes.groupBy(*by, "project_id")
+        .agg(money_sum("funding").alias("country_ec_contribution"))
         .join(consortia.groupBy("project_id").agg(positive_funding().alias("total_ec_contribution")), "project_id")
         .join(_project_details(unique_projects(concerned(projects, "project_id"))), "project_id", "left")
     )

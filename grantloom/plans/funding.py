@@ -86,6 +86,12 @@ def foreign_coordinators(spark: SparkSession, data_dir: str, tokens: Sequence[st
     return outreach.foreign_coordinators(tables.curated(), tables.country_codes(tokens))
 
 
+def foreign_partners(spark: SparkSession, data_dir: str, tokens: Sequence[str] = HOME_REGION) -> DataFrame:
+    """The organisations abroad that share projects with the selected countries, and their part in those projects."""
+    tables = Tables(spark, data_dir)
+    return outreach.foreign_partners(tables.curated(), tables.country_codes(tokens))
+
+
 def funding_runway(
     spark: SparkSession, data_dir: str, tokens: Sequence[str] = HOME_REGION, today: date = RUN_DATE
 ) -> DataFrame:
