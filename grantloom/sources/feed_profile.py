@@ -1,61 +1,34 @@
 """What the raw topic feed really holds, including the keys and types that its declared schema would hide."""
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.functions.variants import fields_of, typed_paths
 from grantloom.operators.relational import join_null_safe
 from grantloom.scratch import materialise
 from grantloom.sources.topic_feed import FEED_KEYS, split_pages
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
 
 def key_profile(documents: DataFrame) -> DataFrame:
     """Per poll, `key_path` and `json_type`: how many topics have it, their share, and the first page with one.
 
     A path joins keys with "." and marks the elements of a list with "[]". An expected key that a topic lacks
-    has the type "absent". Topics come in few shapes, so they are counted by shape before paths are listed.
+    has the type "absent", and a topic that is no object lacks them all. Topics come in few shapes, so they are
+    counted by shape before paths are listed.
     """
+    topic = F.col("topic")
+    lacking = F.array_except(F.lit(list(FEED_KEYS)), F.coalesce(F.map_keys(fields_of(topic)), F.array()))
+    absent = F.transform(lacking, lambda key: F.struct(key.alias("key_path"), F.lit("absent").alias("json_type")))
     topics = split_pages(documents).select("doc_id", "polled_at", F.explode("topics").alias("topic"))
     shapes = materialise(
-        topics.groupBy("polled_at", _shape(F.col("topic")).alias("shape"))
+        topics.groupBy("polled_at", F.concat(typed_paths(topic), absent).alias("shape"))
         .agg(F.count("*").alias("topics"), F.min("doc_id").alias("doc_id"))
     )
     paths = (
-        shapes.select("*", F.explode(F.from_json("shape", "array<array<string>>")).alias("found"))
-        .groupBy("polled_at", F.get("found", 0).alias("key_path"), F.get("found", 1).alias("json_type"))
+        shapes.select("*", F.inline("shape"))
+        .groupBy("polled_at", "key_path", "json_type")
         .agg(F.sum("topics").alias("topic_count"), F.min("doc_id").alias("first_doc_id"))
     )
     polls = shapes.groupBy("polled_at").agg(F.sum("topics").alias("all_topics"))
     share = (F.col("topic_count") / F.col("all_topics")).alias("topic_share")
     return join_null_safe(paths, polls, ["polled_at"]).select(*paths.columns[:-1], share, "first_doc_id")
-
-
-def _shape(topic: Column) -> Column:
-    """The sorted pairs of path and type in a topic, as JSON. Spark has no function that descends to any depth."""
-
-    def typed_paths(text: str | None) -> Iterator[tuple[str, str]]:
-        try:
-            value = json.loads(text or "null", parse_int=float)
-        except ValueError:
-            value = text
-        fields = value if isinstance(value, dict) else {}
-        yield from ((key, "absent") for key in FEED_KEYS if key not in fields)
-        waiting = [("[]", element) for element in value] if isinstance(value, list) else list(fields.items())
-        while waiting:
-            path, value = waiting.pop()
-            yield path, _JSON_TYPES[type(value)]
-            if isinstance(value, dict):
-                waiting += ((f"{path}.{key}", inner) for key, inner in value.items())
-            elif isinstance(value, list):
-                waiting += ((f"{path}[]", element) for element in value)
-
-    @F.arrow_udf("string")
-    def shapes(texts: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(sorted(set(typed_paths(text)))) for text in texts.to_pylist()], pa.string())
-
-    return shapes(topic)

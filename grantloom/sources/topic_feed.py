@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
+from grantloom.functions.variants import elements_of, whole_number
 from grantloom.operators.relational import spread
 from grantloom.schemas import TABLES
 
@@ -27,13 +28,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def split_pages(documents: DataFrame) -> DataFrame:
-    """One row per document, with either the JSON texts of its `topics` or the `reason` why it has none.
+    """One row per document, with either its `topics`, as VARIANT values, or the `reason` why it has none.
 
     Spark's JSON parser keeps what it read before an error and ignores what follows a complete value. So
     each body is read once as the field of an object and once as the element of a list. Only a body that is
     exactly one whole value lets both go on to what follows it. Works on streams too.
+
+    A key that is repeated in an object takes its last value. Spark allows that only by a setting of the session,
+    which it reads when the query runs, so this turns it on and leaves it on.
     """
-    schema = "page struct<fundingData:struct<GrantTenderObj:array<string>>>, complete boolean"
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    schema = "page struct<fundingData:struct<GrantTenderObj:array<variant>>>, complete boolean"
     envelope = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
     is_one_element = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
     parsed = F.struct(F.from_json(envelope, schema, _STRICT_JSON).alias("field"), is_one_element.alias("element"))
@@ -58,10 +63,13 @@ def split_pages(documents: DataFrame) -> DataFrame:
 
 
 def parse_pages(documents: DataFrame) -> DataFrame:
-    """`split_pages` with typed topics. Each is parsed on its own, so one that is no object costs only itself."""
+    """`split_pages` with typed topics. A value of the wrong type is null, as is all of a topic that is no object."""
     columns = StructType.fromDDL(TABLES["feed_topics"])
-    schema = StructType([StructField(key, columns[name].dataType) for key, name in FEED_KEYS.items()])
-    return split_pages(documents).withColumn("topics", F.transform("topics", lambda text: F.from_json(text, schema)))
+
+    def typed(topic: Column) -> Column:
+        return F.struct(*(_field(topic, key, columns[name].dataType).alias(key) for key, name in FEED_KEYS.items()))
+
+    return split_pages(documents).withColumn("topics", F.transform("topics", typed))
 
 
 def page_topics(pages: DataFrame) -> DataFrame:
@@ -90,3 +98,12 @@ def in_feed_order(topics: DataFrame) -> DataFrame:
 def poll_label(polled_at: Column) -> Column:
     """A poll's name in folders and commit notes: its epoch microseconds, which no time zone can shift."""
     return F.unix_micros(polled_at)
+
+
+def _field(topic: Column, key: str, data_type: DataType) -> Column:
+    value, declared = F.try_variant_get(topic, f"$.{key}", "variant"), data_type.simpleString()
+    if declared == "bigint":
+        return whole_number(value)
+    if declared == "array<bigint>":
+        return F.transform(elements_of(value), whole_number)
+    return F.try_variant_get(topic, f"$.{key}", declared)

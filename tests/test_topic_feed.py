@@ -1,5 +1,7 @@
 """Raw feed pages, and the jobs that start from them. Damaged pages here are made up for the tests."""
 
+import json
+from collections import Counter, defaultdict
 from datetime import UTC, date
 
 import pytest
@@ -15,6 +17,8 @@ from tests import brute_force
 from tests.building import arrow_table, at, feed_page, topic, write_tables
 from tests.comparing import assert_same, records, rows
 
+JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
 
 def test_only_whole_pages_give_topics(table):
     page = feed_page([topic(1, at(1)), topic(2, at(1))])
@@ -49,6 +53,50 @@ def test_the_key_profile_shows_renamed_retyped_and_nested_keys(spark, tmp_path):
     assert rows(profile.where("json_type = 'absent'")) == absent
 
 
+def test_every_element_and_value_keeps_its_json_type(spark, tmp_path):
+    deep = '{"a":' * 40 + "[[]]" + "}" * 40
+    listings = [
+        r'"{\"ccm2Id\":5}"',
+        '{"ccm2Id": 1e999, "title": "1e999", "deadlineDatesLong": [7, "8", 9.5, true, null]}',
+        '{"ccm2Id": 1, "ccm2Id": 2, "status": "Open", "topicActions": [{"abbreviation": "IA"}, 3]}',
+        '["null"]',
+        deep,
+    ]
+    body = f'{{"fundingData": {{"GrantTenderObj": [{",".join(listings)}]}}}}'
+    folder, session = write_tables(tmp_path, feed_documents=[{"polled_at": at(1), "body": body}]), spark.newSession()
+    assert rows(calls.read_topic_feed(session, folder), "position", "ccm2_id", "deadlines_ms", "topic_actions")[:3] == [
+        (0, None, None, None),
+        (1, None, [7, None, None, None, None], None),
+        (2, 2, None, [{"abbreviation": "IA"}, None]),
+    ]
+    profile = rows(calls.feed_key_profile(session, folder), "key_path", "json_type", "topic_count")
+    assert [row[1:] for row in profile if row[0] == "ccm2Id"] == [("absent", 3), ("number", 2)]
+    assert [row[1] for row in profile if row[0] == "deadlineDatesLong[]"] == ["boolean", "null", "number", "string"]
+    assert {("title", "string", 1), ("[]", "string", 1), (".".join("a" * 40) + "[]", "array", 1)} <= set(profile)
+
+
+def test_feed_key_profile(spark, data_dir):
+    def paths(value, path: str | None):
+        if isinstance(value, dict):
+            inside = [(key if path is None else f"{path}.{key}", inner) for key, inner in value.items()]
+        else:
+            inside = [(f"{path or ''}[]", inner) for inner in value] if isinstance(value, list) else []
+        for place, inner in inside:
+            yield place, JSON_TYPES[type(inner)]
+            yield from paths(inner, place)
+
+    pages, listed, polls = {}, defaultdict(list), Counter()
+    bodies = {document["doc_id"]: document["body"] for document in brute_force.load(data_dir, "feed_documents")}
+    for row in brute_force.feed_topics(data_dir):
+        page = pages.setdefault(row["doc_id"], json.loads(bodies[row["doc_id"]], parse_int=float))
+        raw = page["fundingData"]["GrantTenderObj"][row["position"]]
+        polls[row["polled_at"]] += 1
+        for found in {*paths(raw, None), *((key, "absent") for key in topic_feed.FEED_KEYS if key not in raw)}:
+            listed[row["polled_at"], *found].append(row["doc_id"])
+    expected = [(*key, len(docs), len(docs) / polls[key[0]], min(docs)) for key, docs in listed.items()]
+    assert rows(calls.feed_key_profile(spark, data_dir)) == sorted(expected)
+
+
 def test_read_topic_feed(spark, data_dir):
     topics = brute_force.feed_topics(data_dir)
     typed = arrow_table("feed_topics", topics).drop_columns("row_id").to_pylist()
