@@ -242,5 +242,24 @@ def programme_retention(participations: DataFrame) -> DataFrame:
     return organisations.groupBy("country").agg(F.array(*moves).alias("moves")).select("country", F.inline("moves"))
 
 
+def scheme_funding(participations: DataFrame, projects: DataFrame) -> DataFrame:
+    """Projects, participations and money per programme and funding scheme, each project as it is first listed.
+
+    Everything up to the last sum is done per project, so tables that share buckets by project are not shuffled.
+    """
+    consortia = participations.groupBy("project_id").agg(F.count("*").alias("size"), total_funding().alias("funding"))
+    return (
+        unique_projects(projects)
+        .join(consortia, "project_id", "left")
+        .groupBy("programme", "funding_scheme")
+        .agg(
+            F.count("*").alias("project_count"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("participation_count"),
+            money_sum("funding").alias("funding"),
+            F.zeroifnull(F.max("funding")).alias("largest_project_funding"),
+        )
+    )
+
+
 def _with_country_and_organisation(participations: DataFrame) -> DataFrame:
     return participations.where(F.col("country").isNotNull() & F.col("organisation_id").isNotNull())

@@ -1,11 +1,12 @@
 """Export versions, archives and the curated store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantloom.jobs import ingest, refresh
 from grantloom.jobs.refresh import open_store, refresh_store
 from grantloom.jobs.register import update_register
-from grantloom.operators import versions
+from grantloom.operators import funding, versions
 from grantloom.scratch import new_folder
 from grantloom.sources import exports, release_feeds
 from grantloom.sources.tables import Tables
@@ -63,6 +64,14 @@ def curated_store(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.participations().withColumnRenamed("position", "row_id").select(*tables["participations"].columns)
 
 
+def scheme_funding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each programme's projects and money by funding scheme, from the store's two tables without shuffling them."""
+    store = open_store(Tables(spark, data_dir), output or new_folder(spark, "curated"))
+    # Until a refresh brings in sheet row numbers, positions alone give the order of the stacked exports.
+    row_id = F.struct("source_id", "position") if store.load_count else F.col("position")
+    return funding.scheme_funding(store.participations(), store.projects().withColumn("row_id", row_id))
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every newer export into the store, and return all participations."""
     tables = Tables(spark, data_dir)

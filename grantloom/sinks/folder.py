@@ -8,7 +8,7 @@ and nothing is ever deleted. One job at a time may write to a folder.
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from grantloom.filesystem import HadoopPath
 from grantloom.session import concurrently
+from grantloom.sinks.buckets import Buckets
 from grantloom.sinks.formats import read_files, write_files
 
 # Tables that grow by appending merge their small parts when they have this many.
@@ -45,15 +46,15 @@ class OutputFolder:
         """The folders that hold a table's files, oldest first; none if it was never committed."""
         return self._locations(self._manifest()["tables"].get(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of the last commit, in one scan of all its parts."""
+    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
+        """The table as of the last commit, in one scan of all its parts, or of some."""
         table = self._table(name)
-        return self._read(table, self._locations(table))
+        schema, buckets = StructType.fromJson(table["schema"]), table.get("buckets") and Buckets(*table["buckets"])
+        return read_files(self.spark, self._locations(table)[parts], table["format"], schema, buckets)
 
     def read_parts(self, name: str) -> list[DataFrame]:
         """What each commit added to the table since it was last replaced, oldest first."""
-        table = self._table(name)
-        return [self._read(table, [location]) for location in self._locations(table)]
+        return [self.read(name, slice(place, place + 1)) for place in range(len(self._table(name)["parts"]))]
 
     def large_parts(self, name: str) -> int:
         """How many of a table's oldest parts are not worth rewriting, as each outweighs all later ones."""
@@ -66,15 +67,17 @@ class OutputFolder:
         *,
         exclusive: bool = False,
         keep_parts: int | Sequence[int] | None = 0,
+        appended: Collection[str] = (),
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         file_format: str = "parquet",
         note: Mapping | None = None,
     ) -> None:
         """Write the tables side by side, then make them, and the changes to the note, visible together.
 
         New rows replace all but the `keep_parts` oldest parts of their table, or all but the parts at those
-        places; None keeps all parts, and so appends. Other tables stay, unless the commit is `exclusive`. Each
-        table is divided by those columns of `partition_by` that it has.
+        places; None keeps all parts, as do the `appended` tables. Other tables stay, unless the commit is
+        `exclusive`. Each table is divided by those columns of `partition_by` and `buckets` that it has.
         """
         manifest = self._manifest()
         number = manifest["number"] + 1
@@ -82,11 +85,11 @@ class OutputFolder:
 
         def write(name: str, rows: DataFrame) -> dict:
             columns = [column for column in partition_by if column in rows.columns]
-            write_files(rows, f"{self.path}/{subfolder}/{name}", file_format, columns)
+            write_files(rows, f"{self.path}/{subfolder}/{name}", file_format, columns, buckets)
             parts = manifest["tables"].get(name, {}).get("parts", [])
             kept = [parts[place] for place in keep_parts] if isinstance(keep_parts, Sequence) else parts[:keep_parts]
-            layout = {"format": file_format, "partition_by": columns, "schema": rows.schema.jsonValue()}
-            return {"parts": [*kept, f"{subfolder}/{name}"], **layout}
+            layout = {"format": file_format, "buckets": buckets, "schema": rows.schema.jsonValue()}
+            return {"parts": [*(parts if name in appended else kept), f"{subfolder}/{name}"], **layout}
 
         written = concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
         successor = {
@@ -125,6 +128,3 @@ class OutputFolder:
 
     def _locations(self, table: dict | None) -> list[str]:
         return [f"{self.path}/{part}" for part in table["parts"]] if table else []
-
-    def _read(self, table: dict, locations: list[str]) -> DataFrame:
-        return read_files(self.spark, locations, table["format"], StructType.fromJson(table["schema"]))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from grantloom.sinks.buckets import Buckets
+
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Null is written as nothing and empty text as "". The reader tells them apart only if its null marker
@@ -13,11 +15,15 @@ _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpac
 _CSV_READ = {**_CSV, "multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a folder that does not exist yet.
+def write_files(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+) -> None:
+    """Write to a folder that does not exist yet, in `buckets` if the rows have their key.
 
     In CSV, lists and structs become JSON text, and a column with a "heading" in its metadata shows that.
     """
+    if buckets and buckets.key in rows.columns:
+        return buckets.write(rows, path, partition_by)
     options = {}
     if file_format == "csv":
         flat = rows.withColumns({field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)})
@@ -25,8 +31,12 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequ
     rows.write.save(path, file_format, partitionBy=list(partition_by), **options)
 
 
-def read_files(spark: SparkSession, paths: list[str], file_format: str, schema: StructType) -> DataFrame:
+def read_files(
+    spark: SparkSession, paths: list[str], file_format: str, schema: StructType, buckets: Buckets | None = None
+) -> DataFrame:
     """Read what `write_files` wrote from rows of this schema."""
+    if buckets and buckets.key in schema.names:
+        return buckets.read(spark, paths, schema)
     # The option lets one scan cover several folders that are each divided into partitions.
     reader = spark.read.option("ignoreInvalidPartitionPaths", True)
     if file_format != "csv":
