@@ -16,14 +16,16 @@ class StreamJob:
 
     Spark delivers a batch again after a stop, so `write` must be safe to repeat. The checkpoint is kept
     beside the tables under `path`; starting a job on the same path resumes it. The stream runs with the
-    session's settings and its own `settings` on top.
+    session's settings and its own `settings` on top. If it is `numbered`, `write` also gets the batch's number,
+    which is the same when the batch comes again.
     """
 
     updates: DataFrame
     path: str
-    write: Callable[[DataFrame], object]
+    write: Callable[..., object]
     result: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
+    numbered: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with the arguments of Spark's `trigger`. By default it looks for input every minute."""
@@ -31,7 +33,7 @@ class StreamJob:
             return (
                 self.updates.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.path}/_checkpoint")
-                .foreachBatch(lambda batch, _: self.write(batch))
+                .foreachBatch(self.write if self.numbered else lambda batch, _: self.write(batch))
                 .trigger(**(trigger or {"processingTime": "1 minute"}))
                 .start()
             )

@@ -14,7 +14,7 @@ from grantloom.plans.sql import statement
 from grantloom.schemas import TABLES
 from grantloom.sinks.folder import OutputFolder
 from grantloom.streaming.reports import rejected_requests
-from grantloom.streaming.topics import announcements
+from grantloom.streaming.topics import Announcements
 from tests import brute_force
 from tests.building import arrow_table, at, topic
 from tests.comparing import assert_same, records, rows
@@ -72,10 +72,33 @@ def test_stream_matches_its_sql(name, streamed, run_in_pieces, db):
 def test_each_topic_is_announced_once(run_in_pieces, spark, db, tmp_path):
     result = run_in_pieces(streams.stream_new_topics, "feed_topics")
     assert_same(result, db.sql(statement("stream_new_topics")))
-    as_written = announcements(spark, str(tmp_path / "out")).folder.read("rows")
+    as_written = Announcements(spark, str(tmp_path / "out")).read()
     assert rows(as_written, "ccm2_id") == rows(result, "ccm2_id")
 
 
+def test_a_batch_of_scattered_ids_reads_no_earlier_announcement(spark, tmp_path, monkeypatch):
+    landing, output = tmp_path / "feed_topics.parquet", str(tmp_path / "out")
+    landing.mkdir()
+
+    def deliver(day: int, ids: list[int | None]) -> None:
+        pq.write_table(arrow_table("feed_topics", [topic(n, at(day)) for n in ids]), landing / f"{day}.parquet")
+        streams.stream_new_topics(spark, str(tmp_path), output)
+
+    def refuse_announcements(folder, *arguments):
+        assert "announcements" not in folder.path
+        return read(folder, *arguments)
+
+    read = OutputFolder.read
+    with monkeypatch.context() as patch:
+        patch.setattr(OutputFolder, "read", refuse_announcements)
+        deliver(5, [None, *range(0, 1000, 2)])
+        deliver(2, [None, *range(0, 1000, 7)])
+    monkeypatch.setattr("grantloom.streaming.topics.MAX_PARTS", 2)
+    deliver(9, [0, 1, 7])
+    expected = {1: at(9)} | dict.fromkeys(range(0, 1000, 7), at(2)) | dict.fromkeys([None, *range(0, 1000, 2)], at(5))
+    assert Counter(rows(Announcements(spark, output).read(), "ccm2_id", "first_seen")) == Counter(expected.items())
+
+
 def test_each_request_is_answered_or_rejected_once(run_in_pieces, spark, db, tmp_path):
     result = run_in_pieces(streams.stream_request_answers, "report_requests")
     assert_same(result, db.sql(statement("stream_request_answers")))
