@@ -4,15 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.scratch import staged
+from grantloom.session import configured
 from grantloom.sinks.folder import OutputFolder
 from grantloom.sources import exports, topic_feed
 
+# By default Parquet gathers a hundred rows before it looks at their size, and reads thousands at a time.
+_ONE_ROW_AT_A_TIME = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+}
+
 
 def unpack_archives(archives: DataFrame, output: str) -> OutputFolder:
     """Write the archives' `members` with their bytes, and a `quarantine` of unreadable archives."""
     folder = OutputFolder(archives.sparkSession, output)
     unreadable = F.col("reason").isNotNull()
-    with staged(exports.expand_archives(archives.select(*exports.ARCHIVE_COLUMNS, "content"))) as members:
+    expanded = exports.expand_archives(archives.select(*exports.ARCHIVE_COLUMNS, "content"))
+    with configured(archives.sparkSession, _ONE_ROW_AT_A_TIME), staged(expanded) as members:
         folder.commit({
             "members": members.where(~unreadable).drop("reason"),
             "quarantine": members.where(unreadable).select(*exports.ARCHIVE_COLUMNS, "reason"),

@@ -9,9 +9,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from io import BytesIO
 from itertools import batched
+from shutil import copyfileobj
 from string import digits
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 
@@ -35,13 +36,18 @@ def decode_files(decode: Decoder, schema: pa.Schema, files: Iterator[pa.RecordBa
 
 
 def members(content: bytes, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One record per member of an archive, or a single one with the `reason` why it cannot be read."""
+    """One record per member of an archive, or a single one with the `reason` why it cannot be read.
+
+    Members are inflated and handed on one at a time, so memory follows the largest and not their sum.
+    """
     try:
-        records = list(_unzip(content).values())
+        archive, found = _open_archive(content)
     except Exception as error:
-        records = [{"reason": _describe(error)}]
-    for record in records:
-        yield pa.RecordBatch.from_pylist([record], schema)
+        yield pa.RecordBatch.from_pylist([{"reason": _describe(error)}], schema)
+        return
+    for name, (index, entry) in found.items():
+        record = {"member_name": name, "entry_path": entry.filename, "entry_index": index}
+        yield pa.RecordBatch.from_pylist([record | {"member_bytes": _inflate(archive, entry)}], schema)
 
 
 def archived_workbooks(
@@ -49,12 +55,12 @@ def archived_workbooks(
 ) -> Iterator[pa.RecordBatch]:
     """The records of `workbook` for each member of an archive that `headers` names."""
     try:
-        found, absence = _unzip(content), {"status": MISSING, "reason": "not in the archive"}
+        (archive, found), absence = _open_archive(content), {"status": MISSING, "reason": "not in the archive"}
     except Exception as error:
         found, absence = {}, {"status": BAD_ARCHIVE, "reason": _describe(error)}
     for name, wanted in headers.items():
         if name in found:
-            yield from workbook(name, wanted, found[name]["member_bytes"], schema)
+            yield from workbook(name, wanted, _inflate(archive, found[name][1]), schema)
         else:
             yield pa.RecordBatch.from_pylist([{"workbook": name, **absence}], schema)
 
@@ -93,21 +99,29 @@ def _describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def _unzip(content: bytes) -> dict[str, dict]:
-    """An archive's files by base name. Of two with one name, the later wins."""
+def _open_archive(content: bytes) -> tuple[ZipFile, dict[str, tuple[int, ZipInfo]]]:
+    """An archive, and the number and entry of each file by base name. Of two with one name, the later wins.
+
+    Every file is first read through without being kept, so a damaged archive fails before it has given any row.
+    """
     archive, found = ZipFile(BytesIO(content)), {}
     # Cut off just after an uncompressed workbook, an archive would pass for that workbook, itself a ZIP.
     if content.startswith(b"PK") and min((entry.header_offset for entry in archive.infolist()), default=0):
         raise BadZipFile("File is cut off")
     for index, entry in enumerate(archive.infolist()):
         if name := posixpath.basename(entry.filename):
-            found[name] = {
-                "member_name": name,
-                "entry_path": entry.filename,
-                "entry_index": index,
-                "member_bytes": archive.read(entry),
-            }
-    return found
+            found[name] = index, entry
+            with archive.open(entry) as file:
+                while file.read(_CHUNK_BYTES):
+                    pass
+    return archive, found
+
+
+def _inflate(archive: ZipFile, entry: ZipInfo) -> bytes:
+    """A member's bytes. Reading it in one call would hold several copies of it at once."""
+    with archive.open(entry) as file, BytesIO() as inflated:
+        copyfileobj(file, inflated, _CHUNK_BYTES)
+        return inflated.getvalue()
 
 
 def _first_sheet(package: ZipFile) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
