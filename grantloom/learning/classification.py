@@ -12,6 +12,9 @@ from grantloom.operators.catalogue import project_parents
 from grantloom.operators.relational import attach
 from grantloom.scratch import materialise
 
+# The model takes 2 MB on the driver for every class.
+MAX_CLASSES = 256
+
 
 def is_held_out(entity_id: str) -> Column:
     """Whether a row is kept out of training."""
@@ -59,10 +62,13 @@ def predict_labels(examples: DataFrame, text: str, known: str, predicted: str) -
     """Add the column `predicted`, from naive Bayes on the words of labelled rows that are not `held_out`.
 
     Words are hashed, so the rarest one counts too, and the model's size is fixed for a handful of classes.
+    More than `MAX_CLASSES` labels raise ValueError, as the column then holds free text rather than classes.
     """
     rows = materialise(examples.withColumn("words", words(F.col(text))))
     training = rows.where(F.col(known).isNotNull() & ~F.col("held_out"))
-    labels = sorted(row[0] for row in training.select(known).distinct().collect())
+    labels = sorted(row[0] for row in training.select(known).distinct().limit(MAX_CLASSES + 1).collect())
+    if len(labels) > MAX_CLASSES:
+        raise ValueError(f"{known} has more than {MAX_CLASSES} different labels")
     if not labels:
         return examples.withColumn(predicted, F.lit(None).cast("string"))
     numbered = StringIndexerModel.from_labels(labels, inputCol=known, outputCol="label").transform(training)
