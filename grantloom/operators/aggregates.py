@@ -41,22 +41,25 @@ def programme_pivot(
     keys: Sequence[str],
     programmes: Mapping[str, str] = PROGRAMMES,
     further: Sequence[tuple[Column, Column]] = (),
+    funded_rows: Column | None = None,
 ) -> DataFrame:
     """Wide form: `<prefix>_projects`, `_funded` and `_funding` for each programme and for `total`.
 
     Reducing to one row per key and project first turns four distinct counts into plain counts, which
     spares Spark copying every row once per count, and spreads a hot key over its projects. `further` adds
-    aggregates to the same pass, each as its step per project and its step per key.
+    aggregates to the same pass, each as its step per project and its step per key. Rows that are already sums
+    of participations say in `funded_rows` how many of those had money.
     """
     scopes = {prefix: F.col("programme") == programme for programme, prefix in programmes.items()}
     scopes["total"] = F.lit(True)
     amount = F.col("ec_contribution")
+    funded_rows = F.when(amount > 0, 1).otherwise(0) if funded_rows is None else funded_rows
     per_project, per_key = [first for first, _ in further], [second for _, second in further]
     for prefix, in_scope in scopes.items():
         projects, funded, funding = f"{prefix}_projects", f"{prefix}_funded", f"{prefix}_funding"
         per_project += [
             F.bool_or(in_scope & F.col("project_id").isNotNull()).alias(projects),
-            F.count_if(in_scope & (amount > 0)).alias(funded),
+            F.sum(F.when(in_scope, funded_rows).otherwise(0)).alias(funded),
             F.sum(F.when(in_scope, amount)).alias(funding),
         ]
         per_key += [

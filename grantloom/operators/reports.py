@@ -7,7 +7,7 @@ sorted by where each of its rows is first seen in the exports.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.links import LinkBases, entity_link, entity_url
@@ -37,10 +37,13 @@ _PARTICIPATION_COLUMNS = [
     "pic", "org_name", "short_name", "activity_type", "sme", "type_of_action", "sub_call",
     "partner_order", "partner_role", *MONEY_COLUMNS, "row_id", "project_row_id",
 ]
-_ORGANISATION_COLUMNS = [
+ORGANISATION_COLUMNS = [
     "pic", "org_name", "short_name", "country", "country_name", "activity_type", "sme",
     "project_count", "programmes", "total_funding", *_PROGRAMME_FIGURES,
 ]
+COUNTRY_COLUMNS = [
+    "country", "country_name", "project_acronyms", *_PROGRAMME_FIGURES, *(f"total_{figure}" for figure in _FIGURES),
+]
 _PROJECT_COLUMNS = [
     "programme", "project_id", "project_acronym", *_PROJECT_DETAILS,
     "country_ec_contribution", "total_ec_contribution", "matched_countries", "all_countries",
@@ -60,18 +63,22 @@ def participation_report(
     return (rows.orderBy("row_id", "project_row_id") if in_order else rows).select(*by, *_PARTICIPATION_COLUMNS)
 
 
+def appearance() -> Column:
+    """How an organisation is described in a row. The least of these is the one that reports show."""
+    return F.struct("row_id", "org_name", "short_name", "country", "activity_type", "sme")
+
+
 def organisation_summary(
     selected: DataFrame, countries: DataFrame, by: Sequence[str] = (), in_order: bool = False
 ) -> DataFrame:
     """Each organisation as it first appears, with its projects and funding overall and per programme."""
-    appearance = F.struct("row_id", "org_name", "short_name", "country", "activity_type", "sme")
     further = [
-        (F.min(appearance).alias("first"), F.min("first").alias("first")),
+        (F.min(appearance()).alias("first"), F.min("first").alias("first")),
         (F.sort_array(F.collect_set("programme")).alias("listed"), programme_list("listed").alias("programmes")),
     ]
     figures = programme_pivot(_with_pic(selected), [*by, "pic"], further=further)
     organisations = figures.select("*", "first.*", F.col("total_projects").alias("project_count"))
-    return _published(with_country_name(organisations, countries), [*by, *_ORGANISATION_COLUMNS], in_order)
+    return _published(with_country_name(organisations, countries), [*by, *ORGANISATION_COLUMNS], in_order)
 
 
 def project_summary(
@@ -149,12 +156,10 @@ def country_summary(
     same acronyms from `country_acronyms`.
     """
     keys, first_row = [*by, "country"], F.min("row_id").alias("row_id")
-    summary, lists = programme_pivot(selected, keys, further=[(first_row, first_row)]), []
+    summary = with_country_name(programme_pivot(selected, keys, further=[(first_row, first_row)]), countries)
     if acronym_lists:
-        lists = ["project_acronyms"]
-        summary = summary.join(ordered_distinct(selected, keys, "project_acronym", *lists), keys)
-    columns = [*keys, "country_name", *lists, *_PROGRAMME_FIGURES, *(f"total_{figure}" for figure in _FIGURES)]
-    return _published(with_country_name(summary, countries), columns, in_order)
+        summary = summary.join(ordered_distinct(selected, keys, "project_acronym", "project_acronyms"), keys)
+    return _published(summary, [*by, *(name for name in COUNTRY_COLUMNS if name in summary.columns)], in_order)
 
 
 def country_acronyms(participations: DataFrame, by: Sequence[str] = ()) -> DataFrame:

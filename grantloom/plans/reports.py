@@ -13,6 +13,7 @@ from grantloom.jobs.country_reports import (
     write_per_country_bundles,
 )
 from grantloom.jobs.sheets import list_sheet_rows, write_sheets
+from grantloom.jobs.summaries import run_summary_upkeep
 from grantloom.operators import countries, reports, requests, sketches
 from grantloom.operators.catalogue import calls_catalogue
 from grantloom.operators.countries import HOME_REGION
@@ -22,6 +23,7 @@ from grantloom.sinks.folder import OutputFolder
 from grantloom.sources.tables import Tables
 
 RUN_DATE = date(2025, 9, 1)
+MEMBERS_AND_ASSOCIATES = ("eu_members", "associated_countries")
 
 
 def participation_report(spark: SparkSession, data_dir: str, tokens: Sequence[str] = HOME_REGION) -> DataFrame:
@@ -79,8 +81,14 @@ def country_report_job(
 
 def local_report_bundle(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> DataFrame:
     """Write the four reports for member and associated countries from stored data, and describe them."""
-    tokens = ["eu_members", "associated_countries"]
-    return country_report_job(spark, data_dir, output, tokens=tokens, local=True, **options)
+    return country_report_job(spark, data_dir, output, tokens=MEMBERS_AND_ASSOCIATES, local=True, **options)
+
+
+def summary_upkeep_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokens: Sequence[str] = MEMBERS_AND_ASSOCIATES
+) -> DataFrame:
+    """Keep the organisation and country summaries current week by week, and return the log of their changes."""
+    return run_summary_upkeep(Tables(spark, data_dir), output or new_folder(spark, "upkeep"), tokens).log()
 
 
 def per_country_bundles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from io import BytesIO
 from itertools import permutations
@@ -92,7 +92,7 @@ def typed(text: str | None, is_numeric: bool, data_type: str):
 
 def export_rows(archive: dict, layout: Layout) -> list[dict]:
     _, rows = sheet(archive["content"], layout)
-    letters = {text: column for column, (text, _) in rows.pop(1, {}).items()}
+    letters = {text: column for column, (text, _) in reversed(rows.pop(1, {}).items())}
     decoded = []
     for row_number, cells in rows.items():
         row = {name: archive[name] for name in ("check_id", "source_id", "programme")} | {"sheet_row": row_number}
@@ -121,13 +121,24 @@ def stored_versions(data_dir: str) -> dict[int, datetime | None]:
     return versions
 
 
-def refreshed(data_dir: str, force: bool = False) -> dict:
-    """The `participations`, `projects`, `versions` by source and `loaded` check ids by source after a refresh."""
+def monday(instant: datetime) -> date:
+    day = instant.astimezone(UTC).date()
+    return day - timedelta(day.weekday())
+
+
+def refreshed(data_dir: str, force: bool = False, weeks: list[date] | None = None) -> dict:
+    """The `participations`, `projects`, `versions` by source and `loaded` check ids by source after a refresh.
+
+    With `weeks`, the archives that landed in each of them are loaded in turn, and no others.
+    """
     checks = {check["check_id"]: check for check in load(data_dir, "release_feeds")}
     versions = stored_versions(data_dir)
     archives = [checks[row["check_id"]] | row for row in load(data_dir, "export_archives") if row["check_id"] in checks]
     loaded = {}
-    for archive in sorted(archives, key=lambda row: (force and row["checked_at"], row["check_id"])):
+    archives.sort(key=lambda row: (force and row["checked_at"], row["check_id"]))
+    if weeks is not None:
+        archives = [row for week in weeks for row in archives if monday(row["landed_at"]) == week]
+    for archive in archives:
         version, held = published_at(archive["rss"]), versions.get(archive["source_id"])
         if version and (force or held is None or version > held) and is_readable(archive["content"]):
             versions[archive["source_id"]], loaded[archive["source_id"]] = version, archive
@@ -145,6 +156,16 @@ def refreshed(data_dir: str, force: bool = False) -> dict:
     return state
 
 
+def refreshed_database(data_dir: str, state: dict) -> duckdb.DuckDBPyConnection:
+    """The tables with the participations and projects of `refreshed`, which are put in order and numbered from 1."""
+    db = database(data_dir)
+    for name in ("participations", "projects"):
+        state[name].sort(key=lambda row: (row["source_id"], row["position"]))
+        as_text = [row | {money: str(row.get(money)) for money in MONEY_COLUMNS} for row in state[name]]
+        db.from_arrow(arrow_table(name, as_text)).create_view(name)
+    return db
+
+
 def feed_topics(data_dir: str) -> list[dict]:
     """The topics of all readable documents, in feed order."""
     topics = []
