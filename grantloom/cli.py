@@ -1,4 +1,4 @@
-"""Command line: the two scheduled runs, and any single query by name."""
+"""Command line: the scheduled and the unattended runs, and any single query by name."""
 
 import inspect
 import logging
@@ -13,12 +13,16 @@ from grantloom.jobs import baselines
 from grantloom.jobs.calls_update import CallsOutput, Poll, run_calls_update
 from grantloom.jobs.comparisons import run_comparisons
 from grantloom.jobs.country_reports import ReportStyle, run_country_reports
+from grantloom.jobs.file_run import run_from_files
 from grantloom.jobs.sheets import write_sheets
+from grantloom.jobs.summaries import run_summary_upkeep
 from grantloom.plans import calendars, calls, exports, funding, learning, network, quality, reports, streams
 from grantloom.session import build_session
+from grantloom.sinks.folder import OutputFolder
 from grantloom.sinks.formats import write_files
-from grantloom.sources.landing import LandedTables, feed_file, named_files
+from grantloom.sources.landing import LandedTables, given_files
 from grantloom.sources.tables import Tables
+from grantloom.streaming.downloads import DownloadWatcher
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -49,20 +53,31 @@ def _parser() -> ArgumentParser:
     folders = ArgumentParser(add_help=False)
     folders.add_argument("--data", required=True, help="folder of the input tables")
     folders.add_argument("--output", required=True, help="folder for results and for what the next run reuses")
-    job = ArgumentParser(add_help=False, parents=[folders])
+    styled = ArgumentParser(add_help=False, parents=[folders])
+    styled.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    styled.add_argument("--links", nargs=3, metavar=("ORGANISATION", "PROJECT", "TOPIC"), help="link ids to these")
+    job = ArgumentParser(add_help=False, parents=[styled])
     job.add_argument("--downloads", help="read archives and feeds from files under this folder")
-    job.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    job.add_argument("--links", nargs=3, metavar=("ORGANISATION", "PROJECT", "TOPIC"), help="link ids to these bases")
     job.add_argument("-n", "--new-only", action="store_true", help="publish nothing unless something is new")
     job.add_argument("-l", "--local", action="store_true", help="ignore downloads and work from what is stored")
+    selection = ArgumentParser(add_help=False)
+    selection.add_argument("tokens", nargs="*", help="country codes and names of country sets")
+    bundle = ArgumentParser(add_help=False, parents=[selection])
+    bundle.add_argument("--run-date", type=date.fromisoformat, help="today by default")
+    bundle.add_argument("--acronym-rows", action="store_true", help="list acronyms in rows, not in one cell")
 
-    command = commands.add_parser("reports", parents=[job], help="refresh the store and write participation reports")
-    command.add_argument("tokens", nargs="*", help="country codes and names of country sets")
+    command = commands.add_parser("reports", parents=[job, bundle], help="refresh the store and write the reports")
     command.add_argument("-f", "--force", action="store_true", help="reload exports that are not newer as well")
-    command.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    command.add_argument("--acronym-rows", action="store_true", help="list acronyms in rows, not in one cell")
     command.set_defaults(run=_run_reports)
 
+    command = commands.add_parser("watch", parents=[styled, bundle], help="load downloads as they land, and report")
+    command.add_argument("--downloads", required=True, help="folder in which the RSS and ZIP files land")
+    command.add_argument("--every", help='keep looking at this interval, such as "5 minutes", instead of once')
+    command.set_defaults(run=_run_watch)
+
+    command = commands.add_parser("upkeep", parents=[folders, selection], help="update two summaries week by week")
+    command.set_defaults(run=_run_upkeep)
+
     command = commands.add_parser("calls", parents=[job], help="build and publish the catalogue of topics")
     command.add_argument("compare_file", nargs="?", help="workbook name, or snapshot date, to compare with")
     command.add_argument("-c", "--calendars", action="store_true", help="publish the deadline calendars too")
@@ -71,15 +86,15 @@ def _parser() -> ArgumentParser:
     baseline.add_argument("--listing", action="store_true", help="compare with the files in catalogue_files")
     command.set_defaults(run=_run_calls)
 
-    command = commands.add_parser("compare", parents=[folders], help="compare the feed with saved catalogues")
-    command.add_argument("workbooks", nargs="+", help="paths of the catalogue workbooks")
-    command.add_argument("--feed", help="read the feed from this JSON or JSON Lines file, not from feed_topics")
-    command.add_argument("--polled-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="its time")
+    command = commands.add_parser("compare", parents=[styled], help="a calls run on plain feed files and workbooks")
+    command.add_argument("workbooks", nargs="*", help="paths of the catalogue workbooks to compare with")
+    command.add_argument("--feed", nargs="+", help="JSON or JSON Lines files, or folders of pages; else feed_topics")
+    command.add_argument("--run-date", "--polled-at", type=_instant, default=datetime.now(UTC), help="day or time")
     command.add_argument("-n", "--new-only", action="store_true", help="publish nothing unless a topic is new")
+    command.add_argument("-c", "--calendars", action="store_true", help="publish the deadline calendars too")
     command.set_defaults(run=_run_comparisons)
 
-    command = commands.add_parser("sheets", parents=[folders], help="write the reports and the catalogue as CSV")
-    command.add_argument("tokens", nargs="*", help="country codes and names of country sets")
+    command = commands.add_parser("sheets", parents=[folders, selection], help="write reports and catalogue as CSV")
     command.set_defaults(run=_run_sheets)
 
     command = commands.add_parser("query", help="run one query and show or save its result")
@@ -98,15 +113,27 @@ def _run_reports(options: Namespace) -> None:
     bundle = run_country_reports(
         _tables(options),
         options.output,
-        options.run_date,
+        options.run_date or date.today(),
         options.tokens,
         new_only=options.new_only,
         local=options.local,
         force=options.force,
-        style=ReportStyle(options.format, _links(options), options.acronym_rows),
+        style=_style(options),
     )
-    for report in bundle.tables() if bundle else []:
-        print(*bundle.locations(report))
+    _print_locations(bundle)
+
+
+def _run_watch(options: Namespace) -> None:
+    folders = options.downloads, options.output
+    watcher = DownloadWatcher(_tables(options), *folders, options.tokens, options.run_date, _style(options))
+    if options.every:
+        watcher.start(processingTime=options.every).awaitTermination()
+    else:
+        _print_locations(watcher.catch_up())
+
+
+def _run_upkeep(options: Namespace) -> None:
+    _print_locations(run_summary_upkeep(Tables(build_session(), options.data), options.output, options.tokens).folder)
 
 
 def _run_calls(options: Namespace) -> None:
@@ -123,22 +150,19 @@ def _run_calls(options: Namespace) -> None:
 
 
 def _run_comparisons(options: Namespace) -> None:
-    spark = build_session()
-    tables, output = Tables(spark, options.data), CallsOutput(spark, options.output)
+    tables = Tables(build_session(), options.data)
+    output = CallsOutput(tables.spark, options.output, options.format, _links(options))
+    clusters, modes = tables["call_clusters"], {"new_only": options.new_only, "calendars": options.calendars}
     if options.feed:
-        poll = Poll.from_documents(feed_file(spark, options.feed, options.polled_at))
+        compared = run_from_files(options.feed, options.workbooks, options.run_date, clusters, output, **modes)
     else:
-        poll = Poll.from_topics(tables["feed_topics"])
-    files = named_files(spark, options.workbooks).withColumnRenamed("path", "file_id")
-    run_comparisons(files, poll, tables["call_clusters"], output, options.new_only).show(truncate=False)
-    if poll.pages and poll.label is not None:
-        output.keep_feed(poll)
+        files = given_files(tables.spark, options.workbooks).withColumnRenamed("path", "file_id")
+        compared = run_comparisons(files, Poll.from_topics(tables["feed_topics"]), clusters, output, **modes)
+    compared.show(truncate=False)
 
 
 def _run_sheets(options: Namespace) -> None:
-    folder = write_sheets(Tables(build_session(), options.data), options.tokens, options.output)
-    for sheet in folder.tables():
-        print(*folder.locations(sheet))
+    _print_locations(write_sheets(Tables(build_session(), options.data), options.tokens, options.output))
 
 
 def _run_query(options: Namespace) -> None:
@@ -164,3 +188,18 @@ def _tables(options: Namespace) -> Tables:
 
 def _links(options: Namespace) -> LinkBases | None:
     return LinkBases(*options.links) if options.links else None
+
+
+def _style(options: Namespace) -> ReportStyle:
+    return ReportStyle(options.format, _links(options), options.acronym_rows)
+
+
+def _instant(text: str) -> datetime:
+    """An ISO day or time, which is in UTC unless it says otherwise."""
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
+def _print_locations(folder: OutputFolder | None) -> None:
+    for name in folder.tables() if folder else []:
+        print(*folder.locations(name))

@@ -20,6 +20,10 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def create(self) -> None:
+        """Make this folder, unless it is there."""
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder is missing."""
         if not self.exists():
@@ -54,3 +58,11 @@ def scanned_files(rows: DataFrame) -> tuple[int, int]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
     return len(rows._jdf.inputFiles()), sum(scan.relation().sizeInBytes() for scan in scans)
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The `path` of every file behind a DataFrame, spelled as by `input_file_name`, empty ones included."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")

@@ -96,9 +96,6 @@ class _ScratchFolder(HadoopPath):
     def __init__(self, spark: SparkSession, parent: str | None = None):
         super().__init__(spark, f"{parent}/grantloom-{uuid4().hex}" if parent else new_folder(spark, "scratch"))
 
-    def create(self) -> None:
-        self._system.mkdirs(self._path)
-
     def fill(self, rows: DataFrame) -> DataFrame:
         rows.write.parquet(self.location)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.location)

@@ -10,23 +10,27 @@ from grantloom.operators.countries import filter_countries, select_countries
 from grantloom.operators.curation import parse_amounts
 from grantloom.operators.relational import empty_table
 from grantloom.schemas import TABLES
+from grantloom.sources.iso_countries import iso_countries
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads the tables of `schemas.TABLES` by name, always with their declared schema."""
+    """Reads the tables of `schemas.TABLES` by name, always with their declared schema.
+
+    Without a table of `countries` those of ISO 3166-1 are known, and without `country_sets` no set has a name.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        if name == "countries" and not self._has(name):
+            return iso_countries(self.spark)
+        return self.optional(name) if name == "country_sets" else self._read(name)
 
     def optional(self, name: str) -> DataFrame:
         """The table, or no rows if the folder lacks it."""
-        if HadoopPath(self.spark, f"{self.folder}/{name}.parquet").exists():
-            return self._read(name)
-        return empty_table(self.spark, TABLES[name])
+        return self._read(name) if self._has(name) else empty_table(self.spark, TABLES[name])
 
     def curated(self) -> DataFrame:
         """Participations with their amounts parsed."""
@@ -46,5 +50,8 @@ class Tables:
         # A plain stream path must be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
+    def _has(self, name: str) -> bool:
+        return HadoopPath(self.spark, f"{self.folder}/{name}.parquet").exists()
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
