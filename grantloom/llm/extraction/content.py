@@ -1,129 +1,215 @@
-"""Choosing a page's article from what its host's wrapper has seen in each text slot."""
+"""Choosing a page's article through its host's wrapper.
+
+The wrapper says which texts are template, being the same in their place from page to page, and which container
+usually holds the most other text. The marks of furniture that authors leave count too, but not against that
+container's ancestors, nor against a section that is built like the article's others.
+"""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Reversible
 from dataclasses import dataclass
 
-from grantloom.llm.extraction.markup import HEADINGS, PARAGRAPHS, TEXT, Element
-from grantloom.llm.extraction.wrappers import Pattern
+from grantloom.llm.extraction.markup import HEADINGS, NAMELESS, PARAGRAPHS, TEXT, Element, Mark
+from grantloom.llm.extraction.wrappers import FEWEST_WITNESSES, Pattern
 
 # Blocks that structure running text, as opposed to the containers that lay out a page.
-_PROSE = PARAGRAPHS | set("blockquote dd dl dt figcaption figure li ol table tbody td th thead tr ul".split())
+_PROSE = PARAGRAPHS | {TEXT, *"blockquote caption dd dl dt figcaption figure li ol ul".split()}
+_PROSE |= {*"table tbody td tfoot th thead tr".split()}
 # Tags that mark where the article is, the most telling first.
 _PARTS = ("article", "main", "body")
-# A slot belongs to the template if its texts vary this much less than the article's, or are this much links.
-_TEMPLATE_VARIETY = 0.25
-_MENU_LINK_SHARE = 0.8
+# A list is a menu if this little of it is outside links.
+_MENU_TEXT_SHARE = 0.2
+# One part counts for little beside another below this ratio of text. A mark discounts a part by as much.
+_MINOR_SHARE = 0.25
 
 
 @dataclass(eq=False)
 class _Block:
-    """A text in its `parent`. `parts` has the element around it for each of `_PARTS`, or None if there are several."""
+    """A text in its `parent`. It stands or falls with its `unit`: the paragraph, list or table in its `container`.
+
+    `parts` has the element around it for each of `_PARTS`, or None if there are several.
+    """
 
     text: str
-    slot: Pattern
     parent: Element
+    unit: Element
     container: Element
     parts: dict[str, Element | None]
+    is_fixed: bool
 
     @property
-    def tag(self) -> str:
-        return self.parent.tag
+    def is_heading(self) -> bool:
+        return self.parent.tag in HEADINGS
 
     @property
-    def weight(self) -> float:
-        """The text in its slot on all pages, without links and repetitions."""
-        return (self.slot.chars - self.slot.link_chars) * self.slot.variety
+    def is_template(self) -> bool:
+        is_menu = self.unit.tag not in PARAGRAPHS and self.unit.size < _MENU_TEXT_SHARE * self.unit.chars
+        return self.is_fixed or is_menu
 
 
 def main_text(page: Element, wrapper: Pattern) -> str:
-    """The blocks of the article, from its headline on, joined by blank lines."""
-    patterns = dict(wrapper.match(page))
-    parents = {child: element for element in patterns for child in element.children}
-    blocks = list(_blocks(page, patterns))
-    for marked in _PARTS:
-        candidates = [block for block in blocks if block.parts.get(marked)]
-        if _has_part(page, marked) and not _are_teasers(candidates, blocks, patterns):
-            break
-    if not candidates:
-        return ""
-    body = _heaviest(candidates, patterns)
-    sections = {body.parts[marked]} if marked == "article" else _sections(body, parents)
-    within = {element for section in sections for element in section.walk()}
-    inside = [block for block in candidates if block.parent in within]
-    leading_up = blocks[: blocks.index(inside[-1]) + 1]
-    headline = [block for block in leading_up if block.tag == "h1" and not _is_template(block, body)][-1:]
-    if marked == "article":
-        article = [*(block for block in headline if block not in inside), *inside]
-    else:
-        article = leading_up[min(map(leading_up.index, [inside[0], *headline])) :]
-    return "\n\n".join(block.text for block in _without_template(article, body, parents))
-
-
-def _blocks(page: Element, patterns: dict[Element, Pattern]) -> Iterator[_Block]:
-    pending = [(page, page, page, {})]
-    while pending:
-        element, parent, container, parts = pending.pop()
-        if element.tag == TEXT:
-            yield _Block(element.text, patterns[element], parent, container, parts)
-        elif not element.furniture:
-            if element.tag in _PARTS:
+    """The blocks of the article, from its headline on, joined by blank lines. Of equal containers the first wins."""
+    return "\n\n".join(block.text for block in _Reading(page, wrapper).article())
+
+
+class _Reading:
+    """A page that has been matched with a wrapper."""
+
+    def __init__(self, page: Element, wrapper: Pattern):
+        self._wrapper, self._patterns = wrapper, dict(wrapper.match(page))
+        self._parents = {child: element for element in self._patterns for child in element.children}
+        self._units = _units(self._patterns)
+        self._blocks = self._read_blocks(page)
+
+    def article(self) -> list[_Block]:
+        unmarked = self._visible(self._vouched_for())
+        blocks = [block for block in self._blocks if block.parent in unmarked]
+        tags = {element.tag for element in unmarked}
+        for part in _PARTS:
+            candidates = [block for block in blocks if block.parts.get(part)]
+            if part in tags and not self._are_teasers(candidates, blocks, unmarked):
+                break
+        if not candidates:
+            return []
+        _spare_a_copied_article(candidates)
+        body = self._heaviest(candidates, unmarked)
+        sections = [body.parts[part]] if part == "article" else self._like_siblings(body.container)
+        within = {element for section in sections for element in section.walk()}
+
+        shown = self._visible(self._ancestors([body.container]) | self._built_like_siblings(within))
+        blocks = [block for block in self._blocks if block.parent in shown]
+        inside = [place for place, block in enumerate(blocks) if block.parent in within and block.parts.get(part)]
+        leading_up = enumerate(blocks[: inside[-1] + 1])
+        headline = [place for place, block in leading_up if block.parent.tag == "h1" and not block.is_fixed][-1:]
+        places = {*headline, *inside} if part == "article" else range(min([*headline, inside[0]]), inside[-1] + 1)
+        return self._without_template({blocks[place] for place in places})
+
+    def _read_blocks(self, page: Element) -> list[_Block]:
+        blocks, pending = [], [(child, None, page, {"body": page}, False) for child in reversed(page.children)]
+        while pending:
+            element, unit, container, parts, is_fixed = pending.pop()
+            parent, signature = self._parents[element], element.signature
+            if not unit:
+                is_fixed |= self._patterns[element].always_is(signature) or self._patterns[parent].always_has(signature)
+                unit, container = (element, container) if element in self._units else (None, element)
+            if element.tag == TEXT:
+                blocks.append(_Block(element.text, parent, unit, container, parts, is_fixed))
+            elif element.tag in _PARTS:
                 parts = parts | {element.tag: None if element.tag in parts else element}
-            if element.tag not in _PROSE:
-                container = element
-            pending += [(child, element, container, parts) for child in reversed(element.children)]
-
-
-def _has_part(page: Element, tag: str) -> bool:
-    level = [page]
-    while level and all(element.tag != tag for element in level):
-        level = [child for element in level for child in element.children if not child.furniture]
-    return bool(level)
-
-
-def _heaviest(blocks: list[_Block], patterns: dict[Element, Pattern]) -> _Block:
-    """A block of the weightiest slot, in the container that on average holds the most text of its own.
-
-    The average keeps a short article ahead of a long thread of comments. Among equals, this page's text decides.
-    """
-    usual, here = Counter(), Counter()
-    for (container, _), block in {(block.container, block.slot): block for block in blocks}.items():
-        usual[container] += block.weight / patterns[container].count
-    for block in blocks:
-        here[block.container] += len(block.text)
-    best = max(here, key=lambda container: (usual[container], here[container]))
-    return max((block for block in blocks if block.container is best), key=lambda block: block.weight)
-
-
-def _are_teasers(marked: list[_Block], blocks: list[_Block], patterns: dict[Element, Pattern]) -> bool:
-    """Whether both the headline and the weightiest text lie outside the blocks that are marked as the article."""
-    headlines = {block for block in blocks if block.tag == "h1"}
-    return bool(headlines) and headlines.isdisjoint(marked) and _heaviest(blocks, patterns) not in marked
-
-
-def _sections(body: _Block, parents: dict[Element, Element]) -> set[Element]:
-    """The body's container and its like siblings. Nameless ones are alike if they hold the same kinds of things."""
-
-    def kind(element: Element) -> tuple:
-        return element.label, {child.label for child in element.children if element.label == "div"}
-
-    siblings = parents[body.container].children if body.container in parents else [body.container]
-    return {sibling for sibling in siblings if kind(sibling) == kind(body.container)}
-
-
-def _without_template(blocks: list[_Block], body: _Block, parents: dict[Element, Element]) -> list[_Block]:
-    """Headings may recur from page to page, and stay wherever there is something for them to head."""
-    content = {block for block in blocks if not _is_template(block, body)}
-    filled = set()
-    for block in content:
-        element = block.parent
-        while element and element not in filled:
-            filled.add(element)
-            element = parents.get(element)
-    return [block for block in blocks if block in content or (block.tag in HEADINGS and block.container in filled)]
-
-
-def _is_template(block: _Block, body: _Block) -> bool:
-    slot = block.slot
-    is_menu = slot is not body.slot and block.tag not in PARAGRAPHS and slot.link_chars > _MENU_LINK_SHARE * slot.chars
-    return is_menu or slot.variety < _TEMPLATE_VARIETY * body.slot.variety
+            pending += [(child, unit, container, parts, is_fixed) for child in reversed(element.children)]
+        return blocks
+
+    def _visible(self, excused: set[Element]) -> dict[Element, int]:
+        """The elements under no mark but those of the `excused`, each with the number of such marks over it."""
+        visible = {}
+        for element in self._patterns:
+            parent = self._parents.get(element)
+            if (not parent or parent in visible) and (not element.mark or element in excused):
+                visible[element] = visible.get(parent, 0) + bool(element.mark)
+        return visible
+
+    def _ancestors(self, elements: Iterable[Element]) -> set[Element]:
+        found = set()
+        for element in elements:
+            while element and element not in found:
+                found.add(element)
+                element = self._parents.get(element)
+        return found
+
+    def _vouched_for(self) -> set[Element]:
+        """Marked elements that may still hold the article: for the headline, or else for most of their host's text."""
+        doubtful = {element for element in self._patterns if Mark.NONE < element.mark < Mark.CERTAIN}
+        reachable = self._visible(doubtful)
+        blocks = [block for block in self._blocks if block.parent in reachable]
+        varying = [block for block in blocks if not block.is_template] or blocks
+        rank = min((block.parent.tag for block in varying if block.is_heading), default=None)
+        if rank != "h1":
+            doubtful = {element for element in doubtful if element.mark == Mark.VAGUE}
+        vouched = doubtful & self._ancestors(block.parent for block in varying if block.parent.tag == rank)
+        visible = self._visible(vouched)
+        if rank and any(block.parent in visible and not block.is_heading for block in varying):
+            return vouched
+        is_known = self._wrapper.count >= FEWEST_WITNESSES
+        weighty = (element for element in doubtful if 2 * self._patterns[element].size > self._wrapper.size)
+        return vouched | {element for element in weighty if is_known or element.tag == "form"}
+
+    def _heaviest(self, blocks: list[_Block], marks: dict[Element, int]) -> _Block:
+        """A block of the container that on average holds the most running text of its own, apart from the template's.
+
+        The average keeps a short article ahead of a long thread of comments. Among equals, this page's text decides.
+        """
+        usual, here, counted = Counter(), Counter(), set()
+        for unit, block in {block.unit: block for block in blocks}.items():
+            container, slot = block.container, self._patterns[unit]
+            here[container] += unit.size * (not block.is_template)
+            if not block.is_heading:
+                usual[container] += slot.size / self._patterns[container].count * ((container, slot) not in counted)
+                usual[container] -= unit.size * block.is_fixed
+                counted.add((container, slot))
+        best = max(here, key=lambda part: (here[part] > 0, usual[part] * _MINOR_SHARE ** marks[part], here[part]))
+        return next(block for block in blocks if block.container is best)
+
+    def _are_teasers(self, marked: list[_Block], blocks: list[_Block], marks: dict[Element, int]) -> bool:
+        """Whether both the headline and the weightiest text lie outside the blocks that are marked as the article."""
+        headlines = {block for block in blocks if block.parent.tag == "h1" and not block.is_fixed}
+        return bool(headlines) and headlines.isdisjoint(marked) and self._heaviest(blocks, marks) not in marked
+
+    def _like_siblings(self, container: Element) -> list[Element]:
+        """The container and the siblings that continue it.
+
+        A nameless one does so if the wrapper repeats it, or if it is of the same kind and either stands under the
+        same heading or is not known to hold little.
+        """
+        siblings = self._parents[container].children if container in self._parents else [container]
+        main, build = self._patterns[container], self._build(container)
+        share_a_heading = siblings[0].tag in HEADINGS
+
+        def continues(sibling: Element) -> bool:
+            if sibling.name != container.name or sibling.name != NAMELESS:
+                return sibling.name == container.name or (build is not None and self._build(sibling) == build)
+            its = self._patterns[sibling]
+            is_minor = its.count >= FEWEST_WITNESSES and its.size / its.count < _MINOR_SHARE * main.size / main.count
+            return its is main or (sibling.kind == container.kind and (share_a_heading or not is_minor))
+
+        return list(filter(continues, siblings))
+
+    def _build(self, element: Element) -> tuple[str, str] | None:
+        """What a section of prose under a heading shares with its fellows, whatever their ids; else None."""
+        if element.children and element.children[0].tag in HEADINGS and self._units.issuperset(element.children):
+            return "section" if element.tag == "section" else element.name.partition("#")[0], element.children[0].name
+        return None
+
+    def _built_like_siblings(self, elements: set[Element]) -> set[Element]:
+        builds = {part: (self._parents.get(part), build) for part in elements if (build := self._build(part))}
+        ordinary = {build for element, build in builds.items() if not element.mark}
+        return {element for element, build in builds.items() if element.mark == Mark.VAGUE and build in ordinary}
+
+    def _without_template(self, chosen: set[_Block]) -> list[_Block]:
+        """A heading may be the same on every page, and stays if what it heads does."""
+        kept, following = [], None
+        for block in reversed(self._blocks):
+            heads_text = block.is_heading and following is not None and following.parent.tag != "h1"
+            if block in chosen and (heads_text or not block.is_template):
+                kept.append(following := block)
+            else:
+                following = None
+        return kept[::-1]
+
+
+def _units(in_page_order: Reversible[Element]) -> set[Element]:
+    """The elements that are running text. A list or table that holds headlines or nested containers is layout."""
+    flat = set()
+    for element in reversed(in_page_order):
+        inner = (child for child in element.children if child.tag != TEXT)
+        if all(element.tag in _PROSE and child in flat and child.tag not in ("h1", "h2") for child in inner):
+            flat.add(element)
+    return {element for element in flat if element.tag in _PROSE}
+
+
+def _spare_a_copied_article(blocks: list[_Block]) -> None:
+    """If nothing varies, or neither the headline nor most of the text, the host's pages are copies of one article."""
+    varying = sum(len(block.text) for block in blocks if not block.is_template)
+    headlines = {block.is_fixed for block in blocks if block.parent.tag == "h1" and block.parts.get("article")}
+    if not varying or (headlines == {True} and varying < sum(len(block.text) for block in blocks if block.is_fixed)):
+        for block in blocks:
+            block.is_fixed = False

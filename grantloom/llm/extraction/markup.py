@@ -1,20 +1,26 @@
 """Reading HTML, however broken, as a well-nested stream of block tags and the texts between them."""
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from enum import IntEnum
 from html import unescape
+from zlib import crc32
 
 TEXT = "#text"
+NAMELESS = "div"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "pre"}
 
-# Tags that HTML lays out inside a line, and tags that have no content.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s "
-    "samp small source span strike strong sub sup time tt u var wbr".split()
+# Tags that HTML lays out as blocks. All others, unknown ones too, run on in the line.
+_BLOCKS = PARAGRAPHS | frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form head header hgroup legend li main menu nav ol search section summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
-_VOID = frozenset("area base col embed hr input link meta param track".split())
+# Tags that have no content.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # For a tag whose end may be left out, the open elements that its start closes.
 _CLOSES = {
     "li": {"li"},
@@ -23,15 +29,14 @@ _CLOSES = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    "option": {"option"},
 }
 # Tags, and words in class names, ids and roles, with which authors mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form head header menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies discussion footer header hidden masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo recommended related replies reply responses share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+_FURNITURE_TAGS = frozenset("aside button dialog footer head header menu nav select".split())
+_PLAIN_WORDS = frozenset("ad ads advert advertisement adverts comment comments hidden sponsored".split())
+_VAGUE_WORDS = frozenset(
+    "advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies discussion footer form "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related "
+    "replies reply responses share sharing sidebar signup social sponsor subscribe toolbar widget".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe the content rather than name a part of the page.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-", "article-header", "entry-header", "post-header")
@@ -47,17 +52,60 @@ _TOKEN = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAMING = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORECASE)
+_SEPARATORS = re.compile("[-_.#]")
+
+
+class Mark(IntEnum):
+    """How clearly an author has marked an element as furniture. A vague name may also be a section's, or the page's."""
+
+    NONE = 0
+    VAGUE = 1
+    PLAIN = 2
+    CERTAIN = 3
 
 
 class Element:
-    """A block element, or a run of text. Its `label` is its tag and names, without the digits that vary by page."""
+    """A block element, or a run of text.
 
-    __slots__ = ("tag", "label", "furniture", "children", "text", "link_chars")
+    Its `name` is its tag, classes and id, without the digits that vary by page, and its `label` is as much of that
+    as counts for alignment. It holds `chars` characters, `size` of them outside links, whose hash is its `signature`.
+    """
 
-    def __init__(self, tag: str, label: str, furniture: bool = False, text: str = "", link_chars: int = 0):
-        self.tag, self.label, self.furniture, self.text, self.link_chars = tag, label, furniture, text, link_chars
+    __slots__ = ("tag", "name", "label", "mark", "children", "text", "chars", "size", "signature")
+
+    def __init__(self, tag: str, name: str, mark: Mark = Mark.NONE):
+        self.tag, self.name, self.label, self.mark = tag, name, name, mark
+        self.text, self.chars, self.size, self.signature = "", 0, 0, 0
         self.children: list[Element] = []
 
+    @classmethod
+    def from_outline(cls, outline: str) -> "Element":
+        finished = []
+        for tag, name, children, size, signature in reversed(json.loads(outline)):
+            element = cls(tag, name)
+            element.size, element.signature = size, signature
+            element.children = [finished.pop() for _ in range(children)]
+            finished.append(element)
+        return finished.pop()
+
+    def outline(self) -> str:
+        """All that alignment needs of the element, which leaves out its texts."""
+        parts = [(part.tag, part.name, len(part.children), part.size, part.signature) for part in self.walk()]
+        return json.dumps(parts, separators=(",", ":"))
+
+    @property
+    def kind(self) -> str:
+        """What elements must share to be aligned outright. Nameless divisions and cells go by how they begin."""
+        is_nameless = self.children and self.label in (NAMELESS, "td")
+        return f"{self.label}>{self.children[0].label}" if is_nameless else self.label
+
+    def drop_names(self, labels: set[str]) -> None:
+        """Let the elements with these labels be aligned by their tags alone."""
+        for part in self.walk() if labels else ():
+            if part.label in labels:
+                part.label = part.tag
+
     def walk(self) -> Iterator["Element"]:
         pending = [self]
         while pending:
@@ -66,8 +114,9 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The page's blocks. Scripts, styles and comments vanish, and inline markup dissolves into the text.
+    """The page's blocks. Inline markup dissolves into the text.
 
+    Scripts, styles and comments vanish, as does the content of the tags that HTML itself defines as furniture.
     Blocks nest to any depth, as they do after thousands of unclosed tags, so whatever reads them must not recurse.
     """
     builder = _Builder()
@@ -78,85 +127,129 @@ def parse(html: str) -> Element:
             builder.close(tag.lower())
         elif tag:
             builder.open(tag.lower(), attributes)
-    builder.end_text()
-    return builder.root
+    return builder.finish()
 
 
 class _Builder:
     def __init__(self):
-        self.root = Element("body", "body")
-        self._open, self._open_tags, self._open_furniture = [self.root], Counter(), set()
+        self._open, self._open_tags, self._open_furniture = [Element("body", "body")], Counter(), []
         self._parts, self._link_chars, self._in_link = [], 0, False
+        # The tag of an inline piece of furniture, such as an advert in a sentence, and how often it is open.
+        self._muting_tag, self._muted = None, 0
+
+    def finish(self) -> Element:
+        self._end_text()
+        while len(self._open) > 1:
+            self._close_innermost()
+        return self._close_innermost()
 
     def add_text(self, text: str) -> None:
+        if self._muted or (not self._parts and text.isspace()):
+            return
         if "&" in text:
             # A number this long names no character, and Python refuses to read some of them.
             text = unescape(re.sub(r"&#[0-9]{99,};?", "�", text))
         self._parts.append(text)
         self._link_chars += len(text) * self._in_link
 
-    def end_text(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self._open[-1].children.append(Element(TEXT, TEXT, False, text, min(self._link_chars, len(text))))
-        self._parts, self._link_chars = [], 0
-
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            self._parts.append(" ")
-        elif tag == "a":
-            self._in_link = "href" in attributes.lower()
-        elif tag in _VOID or tag == "html":
-            self.end_text()
+        if tag in _BLOCKS:
+            self._open_block(Element(tag, *_describe(tag, attributes)))
+        elif tag == "br":
+            self.add_text(" ")
+        elif tag == "hr":
+            self._end_text()
         elif tag == "body":
             self.close("head")
-        elif tag not in _INLINE or (self._open[-1].tag not in PARAGRAPHS and _describe(tag, attributes)[1]):
-            self._open_block(Element(tag, *_describe(tag, attributes)))
+        elif self._muted:
+            self._muted += tag == self._muting_tag
+        elif tag not in _VOID and tag != "html":
+            self._open_inline(tag, attributes)
 
     def close(self, tag: str) -> None:
-        self._in_link &= tag in _INLINE and tag != "a"
-        if self._open_tags[tag]:
-            self.end_text()
+        self._in_link &= tag != "a" and tag not in _BLOCKS
+        if self._muted and tag == self._muting_tag:
+            self._muted -= 1
+        elif self._open_tags[tag]:
+            self._end_text()
             while self._close_innermost().tag != tag:
                 pass
-        elif tag not in _INLINE:
-            self.end_text()
+        elif tag in _BLOCKS:
+            self._end_text()
+
+    def _end_text(self) -> None:
+        if self._parts and (text := " ".join("".join(self._parts).split())):
+            run = Element(TEXT, TEXT)
+            run.text, run.chars, run.size = text, len(text), max(len(text) - self._link_chars, 0)
+            run.signature = crc32(text.encode())
+            self._open[-1].children.append(run)
+        self._parts, self._link_chars, self._muted = [], 0, 0
+
+    def _open_inline(self, tag: str, attributes: str) -> None:
+        """Furniture in a line vanishes without breaking it. In a code listing, names such as "comment" are colours."""
+        name, mark = (tag, Mark.NONE) if self._open_tags["pre"] else _describe(tag, attributes)
+        is_in_line = self._parts or self._open[-1].tag in PARAGRAPHS
+        if tag == "a" and mark < Mark.PLAIN:
+            self._in_link = "href" in attributes.lower()
+        elif mark and is_in_line:
+            self._muting_tag, self._muted = tag, int(not attributes.endswith("/"))
+        elif mark:
+            self._open_block(Element(tag, name, mark))
 
     def _open_block(self, element: Element) -> None:
-        self.end_text()
+        self._end_text()
         closed = _CLOSES.get(element.tag, ("head",))
         while self._open[-1].tag in PARAGRAPHS or self._open[-1].tag in closed:
             self._close_innermost()
-        if element.tag in ("main", "h1"):
+        if self._open_furniture:
             self._clear_false_marks(element.tag)
         self._open[-1].children.append(element)
         self._open.append(element)
         self._open_tags[element.tag] += 1
-        if element.furniture:
-            self._open_furniture.add(element)
+        if element.mark:
+            self._open_furniture.append(element)
 
     def _close_innermost(self) -> Element:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
-        self._open_furniture.discard(element)
+        if element.mark:
+            self._open_furniture.pop()
+            if element.mark == Mark.CERTAIN:
+                element.children = []
+        for child in element.children:
+            element.chars += child.chars
+            element.size += child.size
+            element.signature = (element.signature * 1_000_003 + child.signature) & 0xFFFFFFFF
         return element
 
     def _clear_false_marks(self, tag: str) -> None:
-        """Whatever encloses the main part, or an article's headline, is no furniture, however it is named."""
-        if tag == "main" or (self._open_tags["article"] and not self._open_tags["aside"]):
+        """What encloses the main part or an article's headline is no furniture. Nor is the header of a heading there."""
+        in_article = self._open_tags["article"] and not self._open_tags["aside"]
+        if tag == "main" or (tag == "h1" and in_article):
             while self._open_furniture:
-                self._open_furniture.pop().furniture = False
+                self._open_furniture.pop().mark = Mark.NONE
+        elif tag in HEADINGS and self._open_furniture[-1].tag == "header":
+            if in_article or self._open_tags["main"] or self._open_tags["section"]:
+                self._open_furniture.pop().mark = Mark.NONE
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, and whether its author marked it as furniture."""
-    if not attributes:
-        return tag, tag in _FURNITURE_TAGS
-    names = []
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
+def _describe(tag: str, attributes: str) -> tuple[str, Mark]:
+    """An element's name, and how it is marked."""
+    classes, anchor = [], ""
+    for key, value in _ATTRIBUTE.findall(attributes.lower()) if _NAMING.search(attributes) else ():
         # The id of a paragraph or heading is an anchor made from its own text, and says nothing about the layout.
-        if name in ("class", "role") or (name == "id" and tag not in PARAGRAPHS):
-            names += [word for word in re.sub(r"""["'0-9]""", "", value).split() if not word.startswith(_DESCRIPTIVE)]
-        elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            names.append("hidden")
-    label = ".".join([tag, *sorted(names)])
-    return label, tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(re.split("[-_.]", label))
+        if key in ("class", "role") or (key == "id" and tag not in PARAGRAPHS):
+            words = [word for word in re.sub(r"""["'0-9]""", "", value).split() if not word.startswith(_DESCRIPTIVE)]
+            if key == "id":
+                anchor = "".join(f"#{word}" for word in words)
+            else:
+                classes += words
+        elif key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
+            classes.append("hidden")
+    name = ".".join([tag, *sorted(classes)]) + anchor
+    if tag in _FURNITURE_TAGS:
+        return name, Mark.CERTAIN
+    words = _SEPARATORS.split(name)
+    if not _PLAIN_WORDS.isdisjoint(words):
+        return name, Mark.PLAIN
+    return name, Mark.NONE if _VAGUE_WORDS.isdisjoint(words) else Mark.VAGUE

@@ -1,7 +1,11 @@
-"""Inferring wrappers from all pages, and extracting with them."""
+"""Inferring wrappers from all pages, and extracting with them.
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+A host's pages are dealt by their hashes into shares of a few hundred, so a host with a third of all pages is spread
+over the cluster, and which pages are aligned in which order depends on the pages alone.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,157 +15,131 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.batches import map_column, pieces
 from grantloom.llm.extraction.content import main_text
-from grantloom.llm.extraction.markup import parse
+from grantloom.llm.extraction.markup import Element, parse
 from grantloom.llm.extraction.wrappers import Pattern
 from grantloom.llm.text import or_empty
-from grantloom.operators.relational import attach
-from grantloom.scratch import materialise
+from grantloom.operators.relational import attach, union_all
+from grantloom.scratch import materialise, staged
+from grantloom.session import configured
 
 _WRAPPERS = "host string, wrapper string"
-_ALIGNED_AT_ONCE = 5000
-_PAGES_PER_SIZING = 32
-_PATTERNS_AT_ONCE = 20_000
+_PAGES_PER_SHARE = 500
 _MERGE_GROUPS = 1024
-# A longer wrapper is not copied to each of its pages, but sent once to each share of them.
-_COPIED_CHARS = 100_000
-_PAGES_PER_SHARE = 1000
+_ALIGNED_BETWEEN_FORGETTING = 64
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each `host` with its `wrapper`, as text that `Pattern.loads` reads.
-
-    Every task aligns the pages that it reads, so no page is shuffled. The partial wrappers are merged in two
-    levels, so that even a host with a third of all pages does not send them all to one task. Merging depends on
-    order, so they are sorted first: a task that is run again infers the same wrapper, however its rows arrive.
+    """Each `host` with its `wrapper`, as text that `Pattern.loads` reads. It is the same under any partitioning.
 
-    Every pattern that recurs is kept with all its statistics, however many there are. Parts that occur only once
-    in all of a host's pages are left out where they pile up, as their own page gives the same statistics.
+    Only outlines are shuffled, which have a signature in place of each text, and copies of a page count once. Every
+    pattern is kept, however many there are. A class name or id that just one of a host's pages uses says nothing
+    about its template, so that element is aligned by its tag, and such names do not pile up.
     """
 
-    def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _align_by_host((row["host"], Pattern.of(parse(row["html"]))) for row in _rows(batches, "html"))
-
-    partial = pages.select(_host(), or_empty("html").alias("html")).mapInArrow(from_pages, _WRAPPERS)
-    return merge_wrappers(_without_unique_parts(materialise(partial)))
+    def outline(markup: pa.Array) -> list[list]:
+        outlines, labels = [], []
+        for page in map(parse, markup.to_pylist()):
+            outlines.append(page.outline())
+            labels.append(sorted({element.label for element in page.walk() if element.label != element.tag}))
+        return [outlines, labels]
+
+    def expression(row: dict) -> Pattern:
+        page = Element.from_outline(row["outline"])
+        page.drop_names(set(row["own_labels"] or ()))
+        return Pattern.of(page)
+
+    hosted = pages.select(_host(), or_empty("html").alias("html"))
+    read = map_column(hosted, "html", "outline string, labels array<string>", outline).distinct()
+    with configured(pages.sparkSession, _PROMPT_CLEANUP), staged(read) as distinct_pages:
+        outlines = distinct_pages.withColumn("page", F.xxhash64("outline"))
+        own_labels = (
+            outlines.select("host", "page", F.explode("labels").alias("label"))
+            .groupBy("host", "label")
+            .agg(F.count("*").alias("pages"), F.min("page").alias("page"))
+            .where("pages = 1")
+            .groupBy("host", "page")
+            .agg(F.collect_list("label").alias("own_labels"))
+        )
+        dealt = _with_share(outlines.drop("labels"), F.col("page"), _shares_of_large_hosts(outlines))
+        partial_wrappers = _align_shares(dealt.join(own_labels, ["host", "page"], "left"), "outline", expression)
+        return materialise(merge_wrappers(partial_wrappers))
 
 
 def merge_wrappers(wrappers: DataFrame) -> DataFrame:
     """One `wrapper` per `host` from any number of them, such as those of an earlier crawl and of a new one."""
-    for group in (F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS)), F.lit(0)):
-        grouped = wrappers.select("host", group.alias("group"), "wrapper").repartition("host", "group")
-        wrappers = grouped.sortWithinPartitions("host", "group", "wrapper").mapInArrow(_merge_groups, _WRAPPERS)
+    for share in (F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS)), F.lit(0)):
+        dealt = wrappers.select("host", share.alias("share"), "wrapper")
+        wrappers = _align_shares(dealt, "wrapper", lambda row: Pattern.loads(row["wrapper"]))
     return wrappers
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Replace each page's `html` by its main `text`, with the given wrappers or ones inferred from these pages.
 
+    Pages are shuffled once, into shares that each receive their host's wrapper once, whatever its size.
+
     Null or empty markup, and a page without an article, give the empty text. Pages whose `url` is null or has
     no host count as one host. A page whose host has no wrapper is judged on its own. Long pages are read whole,
     every row gives one row, and a column that is already named `text` is replaced.
     """
-    wrappers = materialise(infer_wrappers(pages) if wrappers is None else wrappers)
-    hosted, is_long = pages.select(F.struct("*").alias("page"), _host()), F.length("wrapper") > _COPIED_CHARS
-    long, short = wrappers.where(is_long), wrappers.where(~is_long)
-    if long.isEmpty():
-        return _extract(attach(hosted, short, "host", "left"))
-    others = attach(hosted, long.select("host"), "host", "left_anti")
-    return _extract(attach(others, short, "host", "left")).union(_extract(_behind_wrappers(hosted, long)))
-
-
-def _extract(rows: DataFrame) -> DataFrame:
-    """Read each `page` with the `wrapper` beside it, or else with that of the last row that had no page."""
-    shared = None
+    current = {}
 
     def extract(inputs: pa.ListArray) -> list[list[str | None]]:
-        nonlocal shared
-        load, texts = lru_cache(64)(Pattern.loads), []
-        for html, stored in inputs.to_pylist():
+        nonlocal current
+        texts = []
+        for host, html, stored in inputs.to_pylist():
             if html is None:
-                shared = Pattern.loads(stored)
+                current = {host: Pattern.loads(stored)}
                 texts.append(None)
             else:
                 page = parse(html)
-                texts.append(main_text(page, load(stored) if stored else shared or Pattern.of(page)))
+                texts.append(main_text(page, current.get(host) or Pattern.of(page)))
         return [texts]
 
-    page = F.col("page")
+    page, hosted = F.col("page"), pages.select(F.struct("*").alias("page"), _host())
+    sizes = _shares_of_large_hosts(hosted)
+    dealt = _with_share(hosted, F.xxhash64(F.to_json(page.dropFields("html")), "page.html"), sizes)
+    every_share = F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)).alias("share")
+    heads = attach(infer_wrappers(pages) if wrappers is None else wrappers, sizes, "host", "left")
+    rows = union_all([dealt, heads.select("host", every_share, "wrapper")]).repartition("host", "share")
     markup = F.when(page.isNotNull(), or_empty("page.html"))
-    inputs = rows.select(page.dropFields("html"), F.array(markup, "wrapper")).toDF("page", "inputs")
+    inputs = rows.sortWithinPartitions("host", "share", page.isNotNull()).select(
+        page.dropFields("html").alias("page"), F.array("host", markup, "wrapper").alias("inputs")
+    )
     extracted = map_column(inputs, "inputs", "text string", extract).where("text IS NOT NULL")
     return extracted.select(page.withField("text", F.col("text")).alias("page")).select("page.*")
 
 
-def _behind_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """The pages of these wrappers' hosts, dealt into shares that each begin with a row for the wrapper."""
-    hosts = attach(hosted.select("host"), wrappers.select("host"), "host", "left_semi")
-    sizes = materialise(hosts.groupBy("host").agg(F.ceil(F.count("*") / _PAGES_PER_SHARE).alias("shares")))
-    share, all_shares = F.pmod(F.xxhash64("page.url", "page.html"), "shares"), F.sequence(F.lit(0), F.col("shares") - 1)
-    dealt = attach(hosted, sizes, "host").select("host", share.alias("share"), "page")
-    heads = attach(wrappers, sizes, "host").select("host", F.explode(all_shares).alias("share"), "wrapper")
-    rows = dealt.unionByName(heads, allowMissingColumns=True).repartition("host", "share")
-    return rows.sortWithinPartitions("host", "share", F.col("wrapper").isNull())
-
-
-def _without_unique_parts(partial: DataFrame) -> DataFrame:
-    """Sum each path's occurrences over all partial wrappers, so that names made up for one page do not pile up."""
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches, "wrapper"):
-            paths = Pattern.loads(row["wrapper"]).paths(row["host"])
-            counts = [pattern.count for pattern in paths]
-            yield pa.record_batch({"part": [row["part"]] * len(paths), "path": list(paths.values()), "count": counts})
-
-    def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches, "wrapper"):
-            wrapper, unique = Pattern.loads(row["wrapper"]), set(row["paths"] or ())
-            wrapper.leave_out({pattern for pattern, path in wrapper.paths(row["host"]).items() if path in unique})
-            yield _stored({row["host"]: wrapper})
-
-    parts = partial.withColumn("part", F.xxhash64("host", "wrapper"))
-    unique_paths = (
-        parts.mapInArrow(count_paths, "part long, path long, count long")
-        .groupBy("path")
-        .agg(F.sum("count").alias("count"), F.min("part").alias("part"))
-        .where("count = 1")
-        .groupBy("part")
-        .agg(F.collect_list("path").alias("paths"))
-    )
-    return parts.join(unique_paths, "part", "left").mapInArrow(leave_out, _WRAPPERS)
-
-
-def _host() -> Column:
-    return F.lower(F.regexp_extract(or_empty("url"), r"^(?:[^/]*//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host")
-
-
-def _rows(batches: Iterable[pa.RecordBatch], largest_column: str) -> Iterator[dict]:
-    for piece in pieces(batches, largest_column):
-        yield from piece.to_pylist()
+def _shares_of_large_hosts(rows: DataFrame) -> DataFrame:
+    shares = F.ceil(F.count("*") / _PAGES_PER_SHARE).alias("shares")
+    return materialise(rows.groupBy("host").agg(shares).where("shares > 1"))
 
 
-def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (host, _), members in groupby(_rows(batches, "wrapper"), itemgetter("host", "group")):
-        arriving = (Pattern.loads(member["wrapper"]) for member in members)
-        merged = next(arriving)
-        for wrapper in arriving:
-            merged.absorb(wrapper)
-        yield _stored({host: merged})
+def _with_share(rows: DataFrame, draw: Column, sizes: DataFrame) -> DataFrame:
+    return attach(rows, sizes, "host", "left").withColumn("share", F.zeroifnull(F.pmod(draw, "shares"))).drop("shares")
 
 
-def _align_by_host(patterns: Iterable[tuple[str, Pattern]]) -> Iterator[pa.RecordBatch]:
-    """Hand on the wrappers so far at intervals, so that a task's memory does not grow with its pages or hosts."""
-    wrappers = {}
-    for number, (host, pattern) in enumerate(patterns, 1):
-        if wrappers.setdefault(host, pattern) is not pattern:
-            wrappers[host].absorb(pattern)
-        if wrappers[host].count % _PAGES_PER_SIZING == 0 and len(list(wrappers[host].walk())) > _PATTERNS_AT_ONCE:
-            yield _stored({host: wrappers.pop(host)})
-        if number % _ALIGNED_AT_ONCE == 0 and wrappers:
-            yield _stored(wrappers)
-            wrappers = {}
-    if wrappers:
-        yield _stored(wrappers)
+def _host() -> Column:
+    return F.lower(F.regexp_extract(or_empty("url"), r"^(?:[^/]*//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host")
 
 
-def _stored(wrappers: dict[str, Pattern]) -> pa.RecordBatch:
-    return pa.record_batch({"host": list(wrappers), "wrapper": [wrapper.dumps() for wrapper in wrappers.values()]})
+def _align_shares(rows: DataFrame, text: str, expression: Callable[[dict], Pattern]) -> DataFrame:
+    """One wrapper for each `host` and `share`, from the expressions of its rows in the order of their hashes."""
+    ordered = rows.repartition("host", "share").sortWithinPartitions("host", "share", F.xxhash64(text), text)
+    return ordered.mapInArrow(partial(_align_in_turn, text, expression), _WRAPPERS)
+
+
+def _align_in_turn(
+    text: str, expression: Callable[[dict], Pattern], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = (row for piece in pieces(batches, text) for row in piece.to_pylist())
+    for (host, _), members in groupby(rows, itemgetter("host", "share")):
+        arriving = map(expression, members)
+        wrapper = next(arriving)
+        for number, other in enumerate(arriving, 1):
+            wrapper.absorb(other)
+            if number % _ALIGNED_BETWEEN_FORGETTING == 0:
+                wrapper.forget_passing_texts()
+        wrapper.forget_passing_texts()
+        yield pa.record_batch({"host": [host], "wrapper": [wrapper.dumps()]})

@@ -1,117 +1,97 @@
 """Union-free regular expressions over pages, generalised by aligning one with another.
 
-A page is the expression that matches only itself. Where two expressions disagree in a text, it becomes a slot.
-Where one has an element that the other lacks, the element repeats a like one nearby, and the stretch between
-them becomes a repeated group; failing that, it becomes optional. As the result is again an expression, tasks
-can each align some pages and then align their results.
+A page is the expression that matches only itself. Two expressions are read side by side from the left. Where their
+texts differ, the place becomes a slot. Where one goes on with an element that the other has already passed, the
+stretch back to it is a repeated group, whatever its length. What the other lacks altogether is optional. As the
+result is again an expression, tasks can each align some pages and then align their results.
 """
 
 import json
-import zlib
-from collections.abc import Generator, Iterator, Sequence
-from dataclasses import dataclass, field
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
-import xxhash
+from grantloom.llm.extraction.markup import NAMELESS, TEXT, Element
 
-from grantloom.llm.extraction.markup import TEXT, Element
-
-_LONGEST_REPEAT = 4
-_MAX_TERMS = 32
-_SKETCH_SIZE = 16
+# A text belongs to the template if it holds its place on this share of the pages that have the place, and on so many.
+_FIXED_SHARE = 0.9
+FEWEST_WITNESSES = 3
+# A text that is this rare in a fair sample of the pages is not on its way there, and is no longer counted.
+_HOPELESS_SHARE = 0.25
 
 
 @dataclass(eq=False)
 class Term:
-    """One member, or a repeated group of several that are each optional.
-
-    `index` has the members' places by their traits. It is filled on demand, and emptied when members change.
-    """
+    """One member, or a repeated group of several that are each optional, by kind. `seen` parents had the term."""
 
-    members: list["Pattern"]
-    optional: bool = False
+    members: dict[str, "Pattern"]
+    seen: int = 1
     repeated: bool = False
-    index: dict[tuple[str, str], list[int]] = field(default_factory=dict, init=False, repr=False)
-
-    def closest(self, node: "Pattern | Element") -> tuple[float, "Pattern"]:
-        """The first member of the greatest kinship. A group may be of any size, so only likely members are tried."""
-        if len(self.members) == 1:
-            return _kinship(self.members[0], node), self.members[0]
-        if not self.index:
-            for place, member in enumerate(self.members):
-                for trait in _traits(member):
-                    self.index.setdefault(trait, []).append(place)
-        places = sorted({place for trait in _traits(node) for place in self.index.get(trait, ())}) or [0]
-        likely = (self.members[place] for place in places)
-        return max(((_kinship(member, node), member) for member in likely), key=lambda pair: pair[0])
 
-    def __str__(self) -> str:
-        body = str(self.members[0]) if len(self.members) == 1 else "".join(f"({member})?" for member in self.members)
-        mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({body}){mark}" if mark else body
+    def covers(self, other: "Term") -> bool:
+        return self.repeated >= other.repeated and self.members.keys() >= other.members.keys()
 
 
 @dataclass(eq=False)
 class Pattern:
     """An element with the expression for its content, or a text slot, and what the pages had there.
 
-    `sketch` keeps the lowest hashes of a slot's texts, which tell how many of them differ.
+    It was met `count` times, with `size` characters outside links in all. `contents` counts its signatures, and
+    `anchors` those of the children that were unlike all their siblings.
     """
 
     label: str
-    terms: list[Term] = field(default_factory=list)
-    count: int = 1
-    chars: int = 0
-    link_chars: int = 0
-    sketch: list[int] = field(default_factory=list)
+    kind: str
+    count: int
+    size: int
+    contents: dict[int, int]
+    anchors: dict[int, int]
+    terms: list[Term]
+
+    def __post_init__(self):
+        self._places = self._labels = None
 
     @classmethod
     def of(cls, element: Element) -> "Pattern":
         """The expression for one page. Neighbours with the same telling label are a repetition from the start."""
         finished = []
         for part in reversed(list(element.walk())):
-            if part.tag == TEXT:
-                finished.append(cls(TEXT, [], 1, len(part.text), part.link_chars, [zlib.crc32(part.text.encode())]))
-                continue
-            terms = []
-            for _ in part.children:
-                child = finished.pop()
-                if terms and child.label == terms[-1].members[0].label != "div":
-                    terms[-1].members[0].absorb(child)
+            terms, times = [], {}
+            for inner in part.children:
+                child, times[inner.signature] = finished.pop(), times.get(inner.signature, 0) + 1
+                if terms and child.label != NAMELESS and child.kind in terms[-1].members:
+                    terms[-1].members[child.kind].absorb(child)
                     terms[-1].repeated = True
                 else:
-                    terms.append(Term([child]))
-            finished.append(cls(part.label, terms if len(terms) <= _MAX_TERMS else [_run(_group(terms))]))
+                    terms.append(Term({child.kind: child}))
+            anchors = {signature: 1 for signature, count in times.items() if count == 1}
+            finished.append(cls(part.label, part.kind, 1, part.size, {part.signature: 1}, anchors, terms))
         return finished.pop()
 
     @classmethod
     def loads(cls, stored: str) -> "Pattern":
-        """Read what `dumps` wrote, or a wrapper that was stored as nested patterns."""
-        patterns = json.loads(stored, object_hook=lambda fields: (cls if "label" in fields else Term)(**fields))
-        if isinstance(patterns, cls):
-            return patterns
-        for term in (term for pattern in patterns for term in pattern.terms):
-            term.members = [patterns[number] for number in term.members]
-        return patterns[0]
+        finished = []
+        for *facts, contents, anchors, shapes in reversed(json.loads(stored)):
+            groups = [([finished.pop() for _ in range(members)], flags) for members, *flags in shapes]
+            terms = [Term({member.kind: member for member in members}, *flags) for members, flags in groups]
+            finished.append(cls(*facts, dict(contents), dict(anchors), terms))
+        return finished.pop()
 
     def dumps(self) -> str:
-        """A flat list of the patterns, in which terms name their members by number."""
-        numbers = {pattern: number for number, pattern in enumerate(self.walk())}
+        """The patterns in page order, as a flat list, since they may nest deeper than JSON readers can follow."""
 
-        def fields(term: Term) -> dict:
-            members = [numbers[member] for member in term.members]
-            return {"members": members, "optional": term.optional, "repeated": term.repeated}
+        def row(part: Pattern) -> list:
+            shapes = [(len(term.members), term.seen, term.repeated) for term in part.terms]
+            tallies = list(part.contents.items()), list(part.anchors.items())
+            return [part.label, part.kind, part.count, part.size, *tallies, shapes]
 
-        return json.dumps([vars(pattern) for pattern in numbers], default=fields, separators=(",", ":"))
+        return json.dumps(list(map(row, self.walk())), separators=(",", ":"))
 
     @property
     def children(self) -> list["Pattern"]:
-        return [member for term in self.terms for member in term.members]
-
-    @property
-    def variety(self) -> float:
-        """The estimated number of different texts in this slot, as a share of all."""
-        full = len(self.sketch) == _SKETCH_SIZE
-        return min(1.0, ((_SKETCH_SIZE - 1) * 2**32 / self.sketch[-1] if full else len(self.sketch)) / self.count)
+        return [member for term in self.terms for member in term.members.values()]
 
     def walk(self) -> Iterator["Pattern"]:
         pending = [self]
@@ -119,174 +99,183 @@ class Pattern:
             yield (pattern := pending.pop())
             pending += reversed(pattern.children)
 
+    def always_is(self, signature: int) -> bool:
+        return self._is_rule(self.contents.get(signature, 0))
+
+    def always_has(self, signature: int) -> bool:
+        """Whether one child is always this, be it among others of its kind, as a notice is after the paragraphs."""
+        return self._is_rule(self.anchors.get(signature, 0))
+
     def absorb(self, other: "Pattern") -> None:
         """Generalise this expression to match what `other` matches too. `other` must not be used afterwards."""
-        _run(self._absorb(other))
-
-    def _absorb(self, other: "Pattern") -> Generator[Generator, None, None]:
-        self.count += other.count
-        if self.label == TEXT:
-            self.chars += other.chars
-            self.link_chars += other.link_chars
-            self.sketch = sorted({*self.sketch, *other.sketch})[:_SKETCH_SIZE]
-        else:
-            self.terms = yield from _generalise(self.terms, other.terms)
-
-    def paths(self, host: str) -> dict["Pattern", int]:
-        """For each pattern, a hash of the host and the labels that lead to it. Only equal paths are ever aligned."""
-        paths = {self: _extend(0, host)}
-        for pattern in self.walk():
-            paths.update((child, _extend(paths[pattern], child.label)) for child in pattern.children)
-        return paths
-
-    def leave_out(self, unique: set["Pattern"]) -> None:
-        """Rid wide groups of patterns that occur once in all of a host's pages: `match` makes them from their page.
-
-        Every term keeps its first members, and all of them where order must tell like children apart. A nameless
-        division is recognised by its children, so it keeps them all too, and is unique if they all are.
+        self._labels, pending = None, [(self, other)]
+        while pending:
+            ours, theirs = pending.pop()
+            ours.count += theirs.count
+            ours.size += theirs.size
+            for tally, added in (ours.contents, theirs.contents), (ours.anchors, theirs.anchors):
+                for signature, count in added.items():
+                    tally[signature] = tally.get(signature, 0) + count
+            if theirs.terms:
+                pending += ours._generalise(theirs.terms)
+
+    def forget_passing_texts(self) -> None:
+        """Stop counting texts that come and go, so that an expression does not grow with the pages that it has seen."""
+        for part in self.walk():
+            part.contents, part.anchors = (
+                {signature: count for signature, count in tally.items() if count >= _HOPELESS_SHARE * part.count}
+                for tally in (part.contents, part.anchors)
+            )
+
+    def match(self, page: Element) -> Iterator[tuple[Element, "Pattern"]]:
+        """Pair every part of a page with its pattern, in page order. A part that has none is its own pattern.
+
+        The page first loses the names that this expression has never met, as they did not count when it was inferred.
         """
-
-        def is_unique(part: Pattern) -> bool:
-            return part in unique or (part.label == "div" and bool(part.terms) and unique.issuperset(part.children))
-
-        for pattern in self.walk():
-            traits = [set().union(*map(_traits, term.members)) for term in pattern.terms]
-            if pattern.label != "div" and sum(map(len, traits)) == len(set().union(*traits)):
-                for term in pattern.terms:
-                    term.members[_MAX_TERMS:] = [part for part in term.members[_MAX_TERMS:] if not is_unique(part)]
-                    term.index.clear()
-
-    def match(self, element: Element) -> Iterator[tuple[Element, "Pattern"]]:
-        """Pair every part of a page with its pattern. A part that the expression lacks is its own pattern."""
-        pending = [(element, self)]
+        self._labels = self._labels or {pattern.label for pattern in self.walk()}
+        page.drop_names({element.label for element in page.walk()} - self._labels)
+        pending = [(page, self)]
         while pending:
             part, pattern = pending.pop()
             yield part, pattern
-            for child, found in zip(part.children, _align(pattern.terms, part.children)):
+            for child, found in zip(part.children[::-1], pattern._align(part.children)[::-1]) if part.children else ():
                 pending.append((child, found[1] if found else Pattern.of(child)))
 
     def __str__(self) -> str:
         if self.label == TEXT:
-            return "#fixed" if len(self.sketch) == 1 else "#slot"
-        return f"<{self.label}>{''.join(map(str, self.terms))}</>"
-
-
-def _run(steps: Generator[Generator, None, Term | None]) -> Term | None:
-    """Finish work that yields its nested work instead of calling it, as pages may be deeper than Python's stack."""
-    pending = [steps]
-    while True:
-        try:
-            pending.append(next(pending[-1]))
-        except StopIteration as stop:
-            pending.pop()
-            if not pending:
-                return stop.value
-
-
-def _extend(path: int, label: str) -> int:
-    return xxhash.xxh64_intdigest(label.encode(), path) >> 1
-
-
-def _traits(node: Pattern | Element) -> set[tuple[str, str]]:
-    """Two nodes have some kinship exactly if they have one of these in common."""
-    return {("div", child.label) for child in (node.children if node.label == "div" else ())} or {(node.label, TEXT)}
-
-
-def _kinship(pattern: Pattern, node: Pattern | Element) -> float:
-    """How well two nodes correspond, 0 being not at all. Nameless divisions are told apart by their content."""
-    if pattern.label != node.label or pattern.label != "div":
-        return pattern.label == node.label
-    ours, theirs = ({child.label for child in parent.children} or {TEXT} for parent in (pattern, node))
-    return len(ours & theirs) / len(ours | theirs)
-
-
-def _align(terms: list[Term], nodes: Sequence[Pattern | Element]) -> list[tuple[int, Pattern] | None]:
-    """For each node, the place of its term and the member that it matches, in the best order-keeping alignment."""
-    if len(terms) == len(nodes) and all(_kinship(term.members[0], node) == 1 for term, node in zip(terms, nodes)):
-        return [(place, term.members[0]) for place, term in enumerate(terms)]
-    pairings = [[term.closest(node) for node in nodes] for term in terms]
-    best = [[0.0] * (len(nodes) + 1) for _ in range(len(terms) + 1)]
-    for place in reversed(range(len(terms))):
-        row, below = best[place], best[place + 1]
-        after_match = row if terms[place].repeated else below
-        for index in reversed(range(len(nodes))):
-            row[index] = max(below[index], row[index + 1], pairings[place][index][0] + after_match[index + 1])
-
-    found, place, index = [None] * len(nodes), 0, 0
-    while place < len(terms) and index < len(nodes):
-        (kinship, member), following = pairings[place][index], place + (not terms[place].repeated)
-        if kinship and best[place][index] == kinship + best[following][index + 1]:
-            found[index] = place, member
-            place, index = following, index + 1
-        elif best[place][index] == best[place + 1][index]:
-            place += 1
-        else:
-            index += 1
-    return found
-
-
-def _generalise(ours: list[Term], theirs: list[Term]) -> Generator[Generator, None, list[Term]]:
-    incoming = [(term, member) for term in theirs for member in term.members]
-    merged, passed, landings, novel = [], 0, {}, []
-    for (origin, member), found in zip(incoming, _align(ours, [member for _, member in incoming])):
-        if found:
-            merged += ours[passed : found[0] + 1]
-            passed, term = found[0] + 1, ours[found[0]]
-            yield found[1]._absorb(member)
-        else:
-            term = Term([member], optional=True)
-            merged.append(term)
-            novel.append(term)
-        term.optional |= origin.optional
-        term.repeated |= origin.repeated
-        landings.setdefault(origin, []).append(term)
-
-    visited = {term for terms in landings.values() for term in terms}
-    for term in ours:
-        term.optional |= term not in visited
-        term.index.clear()
-    merged += ours[passed:]
-    if len(merged) > _MAX_TERMS:
-        return [(yield from _group(merged))]
-    repeats = [terms for terms in landings.values() if len(terms) > 1] + [_repeat_of(term, merged) for term in novel]
-    return (yield from _fold(merged, repeats)) if repeats else merged
-
-
-def _repeat_of(term: Term, terms: list[Term]) -> list[Term]:
-    """The term, and the nearest one that it repeats, if there is any."""
-    place = terms.index(term)
-    nearby = range(max(place - _LONGEST_REPEAT, 0), min(place + _LONGEST_REPEAT + 1, len(terms)))
-    alike = [index for index in nearby if terms[index].closest(term.members[0])[0]]
-    return [terms[index] for index in sorted(alike, key=lambda index: abs(index - place))[:2]]
-
-
-def _fold(terms: list[Term], repeats: list[list[Term]]) -> Generator[Generator, None, list[Term]]:
-    """Make one repeated group of each stretch that some of the `repeats` span."""
-    tied = set()
-    for repeat in repeats:
-        places = [terms.index(term) for term in repeat]
-        tied.update(range(min(places) + 1, max(places) + 1))
-    stretches = []
-    for place, term in enumerate(terms):
-        if place not in tied:
-            stretches.append([])
-        stretches[-1].append(term)
-    folded = []
-    for stretch in stretches:
-        folded.append(stretch[0] if len(stretch) == 1 else (yield from _group(stretch)))
-    return folded
-
-
-def _group(terms: list[Term]) -> Generator[Generator, None, Term]:
-    by_label: dict[str, list[Pattern]] = {}
-    first_with: dict[tuple[str, str], int] = {}
-    for member in (member for term in terms for member in term.members):
-        namesakes, traits = by_label.setdefault(member.label, []), _traits(member)
-        place = min(first_with.get(trait, len(namesakes)) for trait in traits)
-        first_with.update(dict.fromkeys(traits, place))
-        if place < len(namesakes):
-            yield namesakes[place]._absorb(member)
-        else:
-            namesakes.append(member)
-    members = [member for namesakes in by_label.values() for member in namesakes]
-    return Term(members, all(term.optional for term in terms), repeated=True)
+            return "#fixed" if self.count in self.contents.values() else "#slot"
+        shown = []
+        for term in self.terms:
+            body = "".join(f"({member})?" if len(term.members) > 1 else str(member) for member in term.members.values())
+            mark = ("", "?", "+", "*")[(term.seen < self.count) + 2 * term.repeated]
+            shown.append(f"({body}){mark}" if mark else body)
+        return f"<{self.label}>{''.join(shown)}</>"
+
+    def _is_rule(self, count: int) -> bool:
+        return count >= FEWEST_WITNESSES and count >= _FIXED_SHARE * self.count
+
+    def _align(self, nodes: Sequence["Pattern | Element"]) -> list[tuple[int, "Pattern"] | None]:
+        """For each node, the place of its term and the member that it matches, in time close to linear at any width.
+
+        A node goes on to the nearest term of its kind, unless that would jump past the last one that fits the next
+        node. Failing that it goes back to one, which makes a repetition.
+        """
+        if len(nodes) == len(self.terms):
+            in_step = [term.members.get(node.kind) for term, node in zip(self.terms, nodes)]
+            if None not in in_step:
+                return list(enumerate(in_step))
+        if self._places is None:
+            self._places = _index((kind, place) for place, term in enumerate(self.terms) for kind in term.members)
+        options = [self._places.get(node.kind) for node in nodes]
+        last_chances = iter([*(places[-1] for places in options if places), -1][1:])
+        found, cursor, unclaimed = [], -1, None
+        for node, places in zip(nodes, options):
+            if places:
+                passed, last_chance = bisect_right(places, cursor), next(last_chances)
+                place = behind = places[passed - 1] if passed else None
+                if passed < len(places) and not (behind == cursor and self.terms[cursor].repeated):
+                    ahead = places[passed]
+                    if ahead == cursor + 1 or not (behind == cursor or cursor < last_chance < ahead):
+                        place = ahead
+                hit = None if place is None else (place, self.terms[place].members[node.kind])
+            elif node.label == NAMELESS:
+                unclaimed = self._unclaimed_divisions(nodes) if unclaimed is None else unclaimed
+                hit = _closest_division(unclaimed, node, cursor)
+            else:
+                hit = None
+            cursor = hit[0] if hit else cursor
+            found.append(hit)
+        return found
+
+    def _unclaimed_divisions(self, nodes: Sequence["Pattern | Element"]) -> dict[str, list]:
+        """The nameless divisions of a kind that none of the nodes has, by the labels of their children."""
+        claimed = {node.kind for node in nodes}
+        return _index(
+            (child.label, (place, member))
+            for place, term in enumerate(self.terms)
+            for kind, member in term.members.items()
+            if member.label == NAMELESS and kind not in claimed
+            for child in member.children
+        )
+
+    def _generalise(self, theirs: list[Term]) -> list[tuple["Pattern", "Pattern"]]:
+        """Widen the terms to match these as well, and return the pairs of members that have become one."""
+        if len(theirs) == len(self.terms) and all(map(Term.covers, self.terms, theirs)):
+            pairs = []
+            for ours, term in zip(self.terms, theirs):
+                ours.seen += term.seen
+                pairs += [(ours.members[kind], member) for kind, member in term.members.items()]
+            return pairs
+
+        origins, members = zip(*((term, member) for term in theirs for member in term.members.values()))
+        added, cursor, landings, pairs, seen = defaultdict(list), -1, [], [], {}
+        for origin, member, hit in zip(origins, members, self._align(members)):
+            if hit:
+                cursor, term = hit[0], self.terms[hit[0]]
+                pairs.append((hit[1], member))
+            else:
+                added[cursor].append(term := Term({member.kind: member}, seen=0))
+            landings.append(term)
+            seen[term] = max(seen.get(term, 0), origin.seen)
+        for term, count in seen.items():
+            term.seen += count
+
+        terms = added[-1] + [term for place, old in enumerate(self.terms) for term in (old, *added.get(place, ()))]
+        path = list(map({term: place for place, term in enumerate(terms)}.get, landings))
+        repeats = [(later, earlier, True) for earlier, later in pairwise(path) if later <= earlier]
+        spans = _index((origin, place) for origin, place in zip(origins, path) if origin.repeated)
+        repeats += [(min(span), max(span), True) for span in spans.values()]
+        gaps = [(a + 1, b - 1, False) for a, b in pairwise(sorted({-1, *path, len(terms)})) if b - a > 1]
+        (self.terms, twins), self._places = _fold(terms, _repetitions(terms, repeats + gaps)), None
+        return [*((twins.get(ours, ours), member) for ours, member in pairs), *((twins[twin], twin) for twin in twins)]
+
+
+def _index(entries: Iterator[tuple]) -> dict[object, list]:
+    listed = {}
+    for key, value in entries:
+        listed.setdefault(key, []).append(value)
+    return listed
+
+
+def _closest_division(unclaimed: dict[str, list], node: Pattern | Element, cursor: int) -> tuple[int, Pattern] | None:
+    """Of the next divisions that have one of the node's child labels, the one that has most of them."""
+    shared = Counter()
+    for label in dict.fromkeys(child.label for child in node.children):
+        having = unclaimed.get(label, [])
+        passed = bisect_right(having, cursor, key=lambda placed: placed[0])
+        shared.update(having[passed : passed + 1])
+    return max(shared, key=lambda placed: (shared[placed], -placed[0]), default=None)
+
+
+def _repetitions(terms: list[Term], mismatches: list[tuple[int, int, bool]]) -> list[tuple[int, int]]:
+    """The first and last places of the repeated stretches, from those of mismatches that are or may be repetitions.
+
+    A mismatch spreads over the neighbours that have its kinds of members. A gap that does not spread is just optional.
+    """
+    stretches = [(-1, -1)]
+    for first, last, is_certain in sorted(mismatches):
+        reached = stretches[-1][1]
+        if last <= reached:
+            continue
+        low, high = max(first, reached), last
+        kinds = {kind for term in terms[low : high + 1] for kind in term.members}
+        while low > max(reached, 0) and not kinds.isdisjoint(terms[low - 1].members):
+            low -= 1
+        while high + 1 < len(terms) and not kinds.isdisjoint(terms[high + 1].members):
+            high += 1
+        if is_certain or (low, high) != (max(first, reached), last):
+            stretches.append((stretches.pop()[0] if low == reached else low, high))
+    return stretches[1:]
+
+
+def _fold(terms: list[Term], stretches: list[tuple[int, int]]) -> tuple[list[Term], dict[Pattern, Pattern]]:
+    """The terms with each stretch as one repeated group, and for each member that this makes redundant, its like."""
+    folded, twins, done = [], {}, 0
+    for first, last in stretches:
+        group = Term({}, max(term.seen for term in terms[first : last + 1]), repeated=True)
+        for kind, member in (entry for term in terms[first : last + 1] for entry in term.members.items()):
+            if group.members.setdefault(kind, member) is not member:
+                twins[member] = group.members[kind]
+        folded += [*terms[done:first], group]
+        done = last + 1
+    return folded + terms[done:], twins

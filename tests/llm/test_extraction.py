@@ -1,7 +1,9 @@
 """Wrapper inference and article extraction. All pages here are made up for the tests."""
 
 import html
+import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -96,9 +98,15 @@ def test_articles_are_found_with_merged_partial_wrappers(layout):
     ("<nav>Menu</nav><article></article><div>Left over</div>", ""),
     ("<div class=a><h1>Title</h1><div>The longest part</div><div>End</div></div>", "Title\n\nThe longest part\n\nEnd"),
     ("<h2 id=related-work>Related work</h2><p>Text</p><div id=related>More</div>", "Related work\n\nText"),
+    ("<article><header><h2>Title</h2></header><p>Text</p><footer>Tags</footer></article>", "Title\n\nText"),
+    ("<p>One <span class=ad>Buy <span>this</span> now</span> two <button>Go</button><input>three", "One two three"),
+    ("<p>One <x-term>odd</x-term> <blink>ta</blink>g", "One odd tag"),
+    ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
+    ("<form id=form1><h1>Title</h1><p>Text</p><div class=sidebar>More than that</div></form>", "Title\n\nText"),
+    ("<div class=a><p>Even one</div><div class=b><p>Even two</div>", "Even one"),
     ("just text", "just text"),
     ("<div>" * 5000 + "deep", "deep"),
-], ids=range(9))
+], ids=range(15))
 def test_single_pages(page, text):
     assert main_text(parse(page), wrapper_of(page, page, page, page, page)) == text
 
@@ -118,11 +126,6 @@ def test_unclosed_divisions_around_a_layout_change_nothing(layout):
     assert tuple(main_text(parse(page), wrapper) for page in pages) == articles
 
 
-def test_wrappers_stored_as_nested_patterns_can_be_read():
-    nested = '{"label":"body","terms":[{"members":[{"label":"#text","sketch":[1]}],"optional":true}]}'
-    assert str(Pattern.loads(nested)) == "<body>(#fixed)?</>"
-
-
 def test_a_wrapper_stays_small_when_no_two_pages_agree_and_no_text_is_lost(spark):
     def page(number: int) -> str:
         return "<article>" + "".join(f"<p class={word}>{word}" for word in prose(number, 60).split())
@@ -155,11 +158,99 @@ def test_a_template_that_comes_late_is_learned_from_all_its_pages(spark):
     assert [main_text(parse(page), wrapper) for page, _ in late] == [article for _, article in late]
 
 
-def test_patterns_that_recur_only_across_partial_wrappers_keep_their_statistics(spark):
-    pages = [menu(range(400 * n, 400 * n + 400)) for n in range(32)] * 2
+def test_patterns_that_recur_only_across_partial_wrappers_keep_their_statistics(spark, monkeypatch):
+    monkeypatch.setattr("grantloom.llm.extraction.pages._PAGES_PER_SHARE", 4)
+    lists = [menu(range(400 * n, 400 * n + 400)).replace("href", "name") for n in range(32)]
+    pages = [f"{listed}<p>{edition}" for listed in lists for edition in ("first", "second")]
     wrapper = inferred(crawl(spark, pages).coalesce(1))
     assert [item.count for item in wrapper.children[0].children] == [2] * 12_800
-    assert sum(pattern.chars for pattern in wrapper.walk()) == 2 * sum(len(name(n)) for n in range(12_800))
+    assert wrapper.children[0].size == 2 * sum(len(name(n)) for n in range(12_800))
+
+
+def test_a_record_of_twelve_blocks_is_a_repetition():
+    def page(records: int) -> str:
+        blocks = (f"<p class={name(k)}>{prose(12 * n + k, 3)}" for n in range(records) for k in range(12))
+        return f"<h1>List</h1>{''.join(blocks)}<pre>End"
+
+    record = "".join(f"(<p.{name(k)}>#slot</>)?" for k in range(12))
+    for counts in [(1, 2), (5, 3)]:
+        assert str(wrapper_of(*map(page, counts))) == f"<body><h1>#fixed</>({record})+<pre>#fixed</></>"
+
+
+def test_time_grows_in_proportion_to_the_width_of_a_page():
+    def seconds(width: int) -> float:
+        pages = ["".join(f"<div><p>{n} {k}</div><h2>{k}</h2>" for k in range(width + n)) for n in range(3)]
+        started = time.process_time()
+        main_text(parse(pages[0]), wrapper_of(*pages)), main_text(parse(pages[0]), wrapper_of(pages[0]))
+        return time.process_time() - started
+
+    assert seconds(8000) < 24 * seconds(1000)
+
+
+def drawn_site(seed: int, pages: int) -> list[tuple[str, str]]:
+    """Pages of a template that is drawn at random, with articles of all sorts of blocks, and their known texts."""
+    draw = random.Random(seed)
+    frame = draw.choice([
+        "<article>{}</article>", "<main><div>{}</div></main>", "<div>{}</div>", "<div class=story>{}</div>",
+        "<form id=form1>{}</form>", "<div class=content-sidebar-wrap>{}<div class=sidebar><p>NOISE</div></div>",
+        "<table><tr><td><a href=/>Home</a><td>{}</table>",
+    ])
+    notice = draw.choice(["<p>We use cookies.</p>", "<div>Share this page</div>", "<ul><li>Print<li>Save</ul>", ""])
+    surroundings = [
+        menu(range(draw.randint(3, 40))), "<header><h1>Site</h1></header>", "<div class=ad>NOISE</div>",
+        "<div><p>All rights reserved.</p></div>", "<aside><h2>More</h2><p>NOISE</aside>", "<footer>NOISE</footer>",
+        "<div id=comments><p>NOISE<p>NOISE</div>", "<form><p>Sign in <input></form>",
+    ]
+    before, after = ("".join(draw.sample(surroundings, 3)) for _ in "ab")
+
+    def text(length: int) -> str:
+        return prose(draw.getrandbits(32), length)
+
+    def part() -> tuple[str, list[str]]:
+        choices = [
+            ("<p>{}</p>", [text(40)]),
+            ("<h2>{}</h2><p>{}</p>", [text(3), text(30)]),
+            ("<h2>{}</h2><ul><li>{}<li>{}<li>{}</ul>", ["Needs", *draw.sample("salt egg oil rye jam".split(), 3)]),
+            ("<table><tr><th>{}<tr><td>{}<td>{}</table>", ["Fits", *map(draw.choice, (["Yes", "No"], "0123456789"))]),
+            ("<p><x-term>{}</x-term><span class=ad>NOISE</span></p>", [text(20)]),
+            ("<section id=aim><h2>{}</h2><p>{}</section><section id=discussion><h2>{}</h2><p>{}</section>",
+             ["Aim", text(9), "Discussion", text(9)]),
+        ]
+        markup, blocks = draw.choices(choices, [6, 2, 2, 2, 1, 1])[0]
+        return markup.format(*blocks), blocks
+
+    made = []
+    for number in range(pages):
+        title, lead = text(4), text(40)
+        parts = [part() for _ in range({0: 30, 1: 31, 2: 500}.get(number) or draw.randint(0, 6))]
+        body = f"<h1>{title}</h1><p>{lead}</p>{''.join(markup for markup, _ in parts)}{notice}"
+        page = re.sub("NOISE", lambda _: text(12), f"{before}{frame.format(body)}<div>(c) NOISE</div>{after}")
+        made.append((page, "\n\n".join([title, lead, *(block for _, blocks in parts for block in blocks)])))
+    return made
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_drawn_templates_give_their_known_articles(seed):
+    pages, articles = zip(*drawn_site(seed, 9))
+    wrapper = wrapper_of(*random.Random(seed).sample(pages, 9))
+    assert tuple(main_text(parse(page), wrapper) for page in pages) == articles
+
+
+def test_large_hosts_give_their_known_articles_and_any_partitioning_the_same_wrappers(spark, monkeypatch):
+    monkeypatch.setattr("grantloom.llm.extraction.pages._PAGES_PER_SHARE", 90)
+    cases = [(f"//{seed}.example/{n}", *case) for seed in range(8) for n, case in enumerate(drawn_site(seed, 400))]
+    found = extract_text(spark.createDataFrame(cases, "url string, html string, article string"))
+    assert [row["url"] for row in records(found) if row["text"] != row["article"]] == [] and found.count() == len(cases)
+
+    draw, tokens = random.Random(0), "<div>|</div>|<p>|<h1>|<li>|<ul>|</ul>|<div class=a>|one|two|three".split("|")
+    irregular = crawl(spark, ["".join(draw.choices(tokens, k=40)) for _ in range(300)])
+    assert len({tuple(rows(infer_wrappers(irregular.repartition(count)))) for count in (1, 4, 16)}) == 1
+
+
+def test_a_host_of_near_copies_keeps_their_article():
+    blocks = [[prose(0, 4), prose(1, 50), prose(2 + n % 2, 9)] for n in range(6)]
+    pages = ["<div class=ad>{}</div><article><h1>{}</h1><p>{}<p>{}".format(n, *texts) for n, texts in enumerate(blocks)]
+    assert [main_text(parse(page), wrapper_of(*pages)).split("\n\n") for page in pages] == blocks
 
 
 @settings(deadline=None, database=None)
@@ -169,7 +260,9 @@ def test_patterns_that_recur_only_across_partial_wrappers_keep_their_statistics(
 def test_any_soup_of_tags_can_be_aligned_and_read(pages):
     wrapper = wrapper_of(*pages)
     texts = [element for page in pages for element in parse(page).walk() if element.text]
-    assert sum(pattern.chars for pattern in wrapper.walk()) == sum(len(element.text) for element in texts)
+    slots = [pattern for pattern in wrapper.walk() if pattern.label == "#text"]
+    assert sum(slot.count for slot in slots) == len(texts)
+    assert sum(slot.size for slot in slots) == sum(element.size for element in texts)
     assert all(isinstance(main_text(parse(page), wrapper), str) for page in pages)
 
 
