@@ -1,8 +1,8 @@
 """Toxicity scores from a recurrent network that reads every text in overlapping windows of words.
 
-A word enters as an embedding of its own and the mean embedding of its character n-grams, both hashed, so no
-word is unknown. With each comes its evidence, the smoothed log-odds that its label counts give, which lets
-the network learn from a few dozen toxic examples. A text scores as its worst window.
+A word enters as an embedding of its own and the sum of those of its character n-grams, both hashed, so no
+word is unknown. Those embeddings are the network's only inputs, and are learned with it. A text scores as its
+worst window.
 """
 
 from dataclasses import dataclass
@@ -23,16 +23,15 @@ WINDOW = 32
 STRIDE = 24
 
 _GRAM_BYTES = (4, 6, 8)
-_EVIDENCE_CELLS = 1 << 21
-_EMBEDDING_CELLS = 1 << 16
-_EMBEDDING = 4
+_EMBEDDING_CELLS = 1 << 18
+_EMBEDDING = 8
 _HIDDEN = 8
-_FOLDS = 8
-_PRIOR_WORDS = 8
-_WINDOWS_PER_STEP = 64
+_TEXTS_PER_STEP = 32
+_WINDOWS_PER_TEXT = 3
 _WINDOWS_AT_ONCE = 512
-_LEARNING_RATE = 0.02
-_EMBEDDING_RATE = 0.1
+_LEARNING_RATE = 0.01
+_EMBEDDING_RATE = 10.0
+_SHRINKAGE = 0.002
 # ASCII punctuation separates words like a space.
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -41,21 +40,20 @@ _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ")
 class Training:
     """The model is fitted on whole texts: at most `max_per_label` of each label, and `max_bytes` in all.
 
-    In each of the `passes`, every text's most suspicious window is chosen anew and trained on for `steps`.
+    Each of the `passes` has so many `steps`. Before all but the first, every text's worst window is found anew.
     """
 
     max_per_label: int = 3000
     max_bytes: int = 24 << 20
-    passes: int = 2
-    steps: int = 150
+    passes: int = 3
+    steps: int = 120
     seed: int = 0
 
 
 class ToxicityModel:
     def __init__(self, random: np.random.Generator):
-        self.weights = recurrent.initial_weights(2 * _EMBEDDING + 2, _HIDDEN, random)
+        self.weights = recurrent.initial_weights(2 * _EMBEDDING, _HIDDEN, random)
         self.embeddings = np.zeros((_EMBEDDING_CELLS, _EMBEDDING), np.float32)
-        self.evidence = np.zeros(_EVIDENCE_CELLS, np.float32)
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> "ToxicityModel":
@@ -83,51 +81,49 @@ class ToxicityModel:
 
     def score_batch(self, texts: pa.Array) -> np.ndarray:
         windows = _Windows(texts)
-        spelling = _Spelling(windows.words)
-        logits = self._logits(windows, self._inputs(spelling, spelling.evidence(self.evidence)))
+        logits = self._logits(windows)
         return recurrent.sigmoid(logits[windows.worst(logits)].astype(float)) * windows.has_words
 
-    def _inputs(self, spelling: "_Spelling", evidence: np.ndarray) -> np.ndarray:
-        return np.hstack([*spelling.embed(self.embeddings), evidence])
-
-    def _logits(self, windows: "_Windows", inputs: np.ndarray) -> np.ndarray:
+    def _logits(self, windows: "_Windows") -> np.ndarray:
+        starts = range(0, len(windows.words), _WINDOWS_AT_ONCE * WINDOW)
+        parts = (_Spelling(windows.words.slice(start, starts.step)) for start in starts)
+        inputs = np.concatenate([spelling.embed(self.embeddings) for spelling in parts])
         blocks = np.split(windows.slots, range(_WINDOWS_AT_ONCE, len(windows.slots), _WINDOWS_AT_ONCE))
         gathered = (np.ascontiguousarray(inputs.take(block.T, axis=0).swapaxes(1, 2)) for block in blocks)
         return np.concatenate([recurrent.forward(self.weights, block)[0] for block in gathered])
 
     def _train(self, sample: pa.Table, training: Training, random: np.random.Generator) -> None:
-        """Each fold is shown only the other folds' evidence, so the network learns how far to trust it on new texts."""
-        parts = (sample.take(np.arange(first, len(sample), _FOLDS)) for first in range(min(_FOLDS, len(sample))))
-        folds = [(_Windows(part["text"].combine_chunks()), part["toxic"].to_numpy()) for part in parts]
-        counts = sum(_label_counts(*fold) for fold in folds)
-        self.evidence = _log_odds(counts)
-        unseen = [_Spelling(fold[0].words).evidence(_log_odds(counts - _label_counts(*fold))) for fold in folds]
-        toxic, optimiser = np.concatenate([labels for _, labels in folds]), recurrent.Adam(self.weights)
-
-        for number in range(training.passes):
-            words, evidence = [], []
-            for (windows, _), known in zip(folds, unseen):
+        """A label does not say where a text is toxic, so a text is shown as a few windows, drawn anew each time.
+
+        Harmless words then seldom come up twice, while those that make texts toxic keep recurring. Later passes
+        always include a text's worst window, as that is the one by which it will be judged.
+        """
+        windows, toxic = _Windows(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
+        by_label, optimiser = [np.flatnonzero(toxic == label) for label in (0, 1)], recurrent.Adam(self.weights)
+        paces = np.linspace(1, 0.1, training.passes * training.steps).reshape(training.passes, -1).tolist()
+        for number, pass_paces in enumerate(paces):
+            worst = windows.worst(self._logits(windows)) if number else None
+            for pace in pass_paces:
+                texts = np.concatenate([random.choice(labelled, _TEXTS_PER_STEP // 2) for labelled in by_label])
+                shown = windows.drawn(texts, _WINDOWS_PER_TEXT, random)
                 if number:
-                    suspicion = self._logits(windows, self._inputs(_Spelling(windows.words), known))
-                else:
-                    suspicion = known.max(axis=1)[windows.slots].max(axis=1)
-                slots = windows.slots[windows.worst(suspicion)].ravel()
-                words.append(windows.words.take(slots))
-                evidence.append(known[slots])
-            words, evidence = pa.concat_arrays(words), np.concatenate(evidence)
-            for pace in np.linspace(1, 0.1, training.steps).tolist():
-                chosen = random.integers(len(toxic), size=_WINDOWS_PER_STEP)
-                places = (chosen * WINDOW + np.arange(WINDOW)[:, None]).ravel()
-                self._descend(_Spelling(words.take(places)), evidence[places], toxic[chosen], optimiser, pace)
+                    shown[:, 0] = worst[texts]
+                self._descend(windows.words, windows.slots[shown.ravel()], toxic[texts], optimiser, pace)
 
     def _descend(
-        self, spelling: "_Spelling", evidence: np.ndarray, toxic: np.ndarray, optimiser: recurrent.Adam, pace: float
+        self, words: pa.Array, slots: np.ndarray, toxic: np.ndarray, optimiser: recurrent.Adam, pace: float
     ) -> None:
-        inputs = self._inputs(spelling, evidence).reshape(WINDOW, len(toxic), -1).swapaxes(1, 2)
-        logits, backward = recurrent.forward(self.weights, inputs)
-        gradients, by_input = backward(((recurrent.sigmoid(logits) - toxic) / len(toxic)).astype(np.float32))
+        """One step on the cross-entropy of each text's label and the soft maximum of its windows' logits."""
+        used, places = np.unique(slots.T, return_inverse=True)
+        spelling = _Spelling(words.take(used))
+        logits, backward = recurrent.forward(self.weights, spelling.embed(self.embeddings)[places].swapaxes(1, 2))
+        logits = logits.reshape(len(toxic), -1)
+        overall = np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        slopes = (recurrent.sigmoid(overall) - toxic[:, None]) * np.exp(logits - overall) / len(toxic)
+        gradients, by_input = backward(slopes.ravel().astype(np.float32))
         optimiser.step(gradients, _LEARNING_RATE * pace)
-        spelling.adjust(self.embeddings, -_EMBEDDING_RATE * pace * by_input.swapaxes(1, 2).reshape(len(evidence), -1))
+        by_word = _sums(places.ravel(), by_input.swapaxes(1, 2).reshape(places.size, -1))
+        spelling.adjust(self.embeddings, -_EMBEDDING_RATE * pace * by_word, _SHRINKAGE * pace)
 
 
 class _Windows:
@@ -137,23 +133,21 @@ class _Windows:
         data, offsets = batches.utf8(pc.utf8_lower(texts))
         words, offsets = batches.split_words(batches.from_utf8(_WORD_BYTES[data], offsets))
         encoded = pa.concat_arrays([words, pa.array([""], words.type)]).dictionary_encode()
-        self.words, self._sequence, self._lengths = encoded.dictionary, encoded.indices.to_numpy(), np.diff(offsets)
-        self.has_words = self._lengths > 0
-        counts = 1 + -(-np.maximum(self._lengths - WINDOW, 0) // STRIDE)
+        self.words, sequence, lengths = encoded.dictionary, encoded.indices.to_numpy(), np.diff(offsets)
+        self.has_words = lengths > 0
+        self._counts = counts = 1 + -(-np.maximum(lengths - WINDOW, 0) // STRIDE)
         self._texts, self._last = np.repeat(np.arange(len(texts)), counts), np.cumsum(counts) - 1
         starts = offsets[self._texts] + STRIDE * batches.ranges(np.zeros_like(counts), counts)
         places = starts[:, None] + np.arange(WINDOW)
-        self.slots = self._sequence[np.where(places < offsets[self._texts + 1, None], places, -1)]
+        self.slots = sequence[np.where(places < offsets[self._texts + 1, None], places, -1)]
 
     def worst(self, scores: np.ndarray) -> np.ndarray:
         """For each text, its window with the highest score."""
         return np.lexsort((scores, self._texts))[self._last]
 
-    def texts_with_word(self, chosen: np.ndarray) -> np.ndarray:
-        """For each word, how many of the chosen texts have it."""
-        texts = np.repeat(np.arange(len(chosen)), self._lengths)
-        pairs = np.sort((texts * len(self.words) + self._sequence[:-1])[chosen[texts]])
-        return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % len(self.words), minlength=len(self.words))
+    def drawn(self, texts: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+        """For each of these texts, so many of its windows at random."""
+        return self._last[texts, None] - random.integers(self._counts[texts, None], size=(len(texts), count))
 
 
 class _Spelling:
@@ -169,56 +163,27 @@ class _Spelling:
         self._grams = [batches.scramble(octets << (64 - 8 * length)).view(np.int64) for length in _GRAM_BYTES]
         self._words = batches.hash_strings(words).view(np.int64)
 
-    def evidence(self, table: np.ndarray) -> np.ndarray:
-        """Each word's own evidence, and that of its most telling n-gram."""
-
-        def look_up(hashes: np.ndarray) -> np.ndarray:
-            return np.minimum(*(table[cells] for cells in _evidence_cells(hashes)))
-
-        strongest = np.maximum.reduce([look_up(hashes) for hashes in self._grams])
-        return np.column_stack([look_up(self._words), np.maximum.reduceat(strongest, self._firsts)])
-
-    def embed(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def embed(self, table: np.ndarray) -> np.ndarray:
+        """A row for each word: its own embedding, then that of its characters."""
         grams = sum(table.take(hashes & (len(table) - 1), axis=0) for hashes in self._grams)
-        means = np.add.reduceat(grams, self._firsts) / self._counts[:, None].astype(np.float32)
-        return table.take(self._words & (len(table) - 1), axis=0), means
-
-    def adjust(self, table: np.ndarray, changes: np.ndarray) -> None:
-        """Pass changes of the words' inputs on to the embeddings that they were made from."""
-        np.add.at(table, self._words & (len(table) - 1), changes[:, :_EMBEDDING])
-        shares = changes[:, _EMBEDDING : 2 * _EMBEDDING] / self._counts[:, None].astype(np.float32)
-        for hashes in self._grams:
-            np.add.at(table, hashes & (len(table) - 1), np.repeat(shares, self._counts, axis=0))
+        return np.hstack([table.take(self._words & (len(table) - 1), axis=0), np.add.reduceat(grams, self._firsts)])
 
-    def tally(self, table: np.ndarray, counts: np.ndarray) -> None:
-        """Add each word's count to the cells of the word and of all its n-grams."""
-        by_gram = np.repeat(counts, self._counts)
-        for hashes, amounts in [(self._words, counts), *((hashes, by_gram) for hashes in self._grams)]:
-            for cells in _evidence_cells(hashes):
-                np.add.at(table, cells, amounts.astype(table.dtype))
-
-
-def _evidence_cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two cells for each hash. Both must speak against it, so a chance collision incriminates no word."""
-    return hashes & (_EVIDENCE_CELLS - 1), hashes >> 32 & (_EVIDENCE_CELLS - 1)
-
-
-def _label_counts(windows: _Windows, toxic: np.ndarray) -> np.ndarray:
-    spelling, counts = _Spelling(windows.words), np.zeros((2, _EVIDENCE_CELLS), np.float32)
-    for label in (0, 1):
-        spelling.tally(counts[label], windows.texts_with_word(toxic == label))
-    return counts
+    def adjust(self, table: np.ndarray, changes: np.ndarray, shrinkage: float) -> None:
+        """Pass changes of the words' inputs on to the embeddings that they were made from.
 
+        Each of those is then shortened a little, so one that is only pushed about by chance returns to zero.
+        """
+        shares = np.repeat(changes[:, _EMBEDDING:], self._counts, axis=0)
+        encoded = pa.array(np.concatenate([self._words, *self._grams]) & (len(table) - 1)).dictionary_encode()
+        cells, parts = encoded.dictionary.to_numpy(), [changes[:, :_EMBEDDING], *[shares] * len(self._grams)]
+        moved = table[cells] + _sums(encoded.indices.to_numpy(), np.concatenate(parts))
+        lengths = np.linalg.norm(moved, axis=1, keepdims=True)
+        table[cells] = moved * (1 - shrinkage / np.maximum(lengths, shrinkage))
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """By how much each cell leans to toxic texts more than the average cell does, and 0 if it does not.
 
-    Toxic counts are taken less their standard error, as among millions of cells some lean that way by chance.
-    """
-    totals = counts.sum(axis=1) + 1
-    clean_prior, toxic_prior = _PRIOR_WORDS * totals / totals.sum()
-    clean, toxic = counts
-    return np.maximum(np.log1p((toxic - np.sqrt(toxic)) / toxic_prior) - np.log1p(clean / clean_prior), 0) / 2
+def _sums(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each place, the sum of the rows that belong there."""
+    return np.column_stack([np.bincount(places, column) for column in rows.T])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
