@@ -1,6 +1,6 @@
 """Bloom filters that drop rows in the scan, before a shuffle, for keys that may be too many to broadcast.
 
-A key sets a few bits of one 64-bit word, so testing it costs one hash and one array access in generated code. The
+A key sets a few bits of one 64-bit word, so testing it costs a single array access, in generated code. The
 words reach the tasks as the value of a subquery, and never pass through Python.
 """
 
@@ -35,7 +35,7 @@ class BloomFilter:
     def may_contain(self, column: str) -> Column:
         """True for every row whose value in `column` is among those that the filter's column of that name had."""
         word, bits = self._marks(column)
-        return F.get(self._words, word).bitwiseAND(bits) == bits
+        return F.bitwise_not(F.get(self._words, word)).bitwiseAND(bits) == 0
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """All rows that have one of the keys, and a few others."""

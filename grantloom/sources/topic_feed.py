@@ -63,7 +63,10 @@ def split_pages(documents: DataFrame) -> DataFrame:
 
 
 def parse_pages(documents: DataFrame) -> DataFrame:
-    """`split_pages` with typed topics. A value of the wrong type is null, as is all of a topic that is no object."""
+    """`split_pages` with typed topics. All values of a topic that is no object are null.
+
+    So is a number, list or object of the wrong type, whereas anything can be read as text.
+    """
     columns = StructType.fromDDL(TABLES["feed_topics"])
 
     def typed(topic: Column) -> Column:

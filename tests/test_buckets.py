@@ -43,7 +43,7 @@ def test_the_stored_tables_join_without_a_shuffle_through_loads_and_sessions(tab
 
     load(store, tables, 1)
     expected = sorted([(n,) for n in range(1, 60) if n % 3 != 2] * 2 + [(1,)] * 4 + [(70,), (71,), (72,)])
-    assert "hashpartitioning" not in plan_of(joined(store)) and rows(joined(store)) == expected
+    assert "hashpartitioning" not in plan_of(joined(reopened)) and rows(joined(reopened)) == expected
     store.compact()
     assert "Exchange" not in plan_of(joined(reopened)) and rows(joined(reopened)) == expected
     assert not [table for table in strained.catalog.listTables() if not table.isTemporary]
