@@ -2,7 +2,8 @@
 
 Postings name families, not documents, and are merged before the shuffle, so a large group of copies adds few
 entries to a list. Each list is divided into blocks of one set size, ordered by position. Once an entry lies
-too late in its set for the required overlap, so do all after it, and the rest of the block is skipped.
+too late in its set for the required overlap, so do all after it, and the rest of the block is skipped. A list that
+is still too long for one task is cut into tiles before the shuffle.
 """
 
 from collections.abc import Iterator
@@ -13,25 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.llm.batches import pieces, ranges, spans
+from grantloom.llm.jaccard.crowds import Crowds
 from grantloom.llm.jaccard.shingles import ShingleOrder, shingle_sets
 
 # A list is named by its bucket and 32 further bits of the shingle. Lists that coincide only add candidates.
-POSTING = np.dtype([("token", "<u4"), ("position", "<i4"), ("size", "<i4"), ("family", "<i8")])
+POSTING = np.dtype([("token", "<u4"), ("position", "<i4"), ("size", "<i4"), ("family", "<i8"), ("side", "i1")])
 
 _POSTINGS_PER_BUCKET = 250_000
 _PROBES_AT_ONCE = 500_000
 
 
-def related_families(texts: DataFrame, order: ShingleOrder, total_shingles: int) -> DataFrame:
+def related_families(texts: DataFrame, order: ShingleOrder, crowds: Crowds, total_shingles: int) -> DataFrame:
     """The distinct pairs of a `family` and a greater `other` one that the index cannot rule out."""
     expected_postings = total_shingles * (100 - order.percent) // 100
     buckets = max(expected_postings // _POSTINGS_PER_BUCKET, 16 * texts.sparkSession.sparkContext.defaultParallelism)
+    buckets += crowds.tiles
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             sets = [shingles for shingles in shingle_sets(piece["text"], order.width) if len(shingles)]
             if sets:
-                yield _packed_postings(sets, order, buckets)
+                yield packed_postings(sets, order, crowds, buckets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         postings = np.empty(0, POSTING)
@@ -43,7 +46,7 @@ def related_families(texts: DataFrame, order: ShingleOrder, total_shingles: int)
             family, other = np.sort([ours["family"], theirs["family"]], axis=0)
             needed = order.required_hits(theirs["size"].astype(np.int64))
             met = pa.table({"family": family, "other": other, "needed": needed})
-            tallies = met.filter(family != other).group_by(["family", "other"])
+            tallies = met.filter((family != other) & (ours["side"] * theirs["side"] <= 0)).group_by(["family", "other"])
             yield from tallies.aggregate([("needed", "min"), ([], "count_all")]).to_batches()
 
     return (
@@ -80,17 +83,19 @@ def probe(postings: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.n
             yield entries[probes[visits]], entries[found]
 
 
-def _packed_postings(sets: list[np.ndarray], order: ShingleOrder, buckets: int) -> pa.RecordBatch:
+def packed_postings(sets: list[np.ndarray], order: ShingleOrder, crowds: Crowds, buckets: int) -> pa.RecordBatch:
+    """The `postings` of these sets' prefixes, as one string of bytes for each `bucket`."""
     prefixes, names = zip(*map(order.prefix, sets))
-    lengths, shingles = np.array([len(prefix) for prefix in prefixes]), np.concatenate(prefixes)
-    postings = np.empty(len(shingles), POSTING)
-    postings["token"], bucket = np.divmod(shingles, buckets)
-    sizes = np.array([len(members) for members in sets])
+    lengths, sizes = np.array([len(prefix) for prefix in prefixes]), np.array([len(members) for members in sets])
+    postings = np.empty(lengths.sum(), POSTING)
     # Positions are counted back to where the first hit would lie if this were the last of those required.
     postings["position"] = np.maximum(ranges(1 - order.required_hits(sizes), lengths), 0)
     postings["size"] = np.repeat(sizes, lengths)
-    postings["family"] = np.repeat([prefix[name] for prefix, name in zip(prefixes, names)], lengths)
-    needed = np.flatnonzero(_earliest(postings, shingles))
+    postings["family"] = families = np.repeat([prefix[name] for prefix, name in zip(prefixes, names)], lengths)
+    copied, lists, sides = crowds.cut(np.concatenate(prefixes), families)
+    postings = postings[copied]
+    postings["side"], (postings["token"], bucket) = sides, np.divmod(lists, buckets)
+    needed = np.flatnonzero(_earliest(postings, lists))
     needed = needed[np.argsort(bucket[needed], kind="stable")]
     used, starts = np.unique(bucket[needed], return_index=True)
     packed = [part.tobytes() for part in np.split(postings[needed], starts[1:])]

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.llm.batches import map_column, offsets_of
-from grantloom.llm.exact_dedup import keep_rows
 from grantloom.llm.jaccard.answers import find_links
+from grantloom.llm.jaccard.crowds import Crowds, with_common_shingles_last
 from grantloom.llm.jaccard.index import related_families
 from grantloom.llm.jaccard.shingles import DESCRIPTION, ShingleOrder, shingle_sets
 from grantloom.llm.text import row_key
+from grantloom.llm.verdicts import repeat_rows, set_apart
 from grantloom.network.components import lowest_reachable
 from grantloom.operators.relational import attach, first_per_key
-from grantloom.scratch import materialise, staged
+from grantloom.scratch import LoopState, materialise, staged
 from grantloom.session import configured
 
 # Every step of the search ends in a written table, after which its large shuffle files only take up disk.
@@ -31,13 +32,12 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent")
     texts = docs.select(row_key("text").alias("row_key"), "text")
-    order = ShingleOrder.learn(texts, width, percent)
-    described = materialise(map_column(texts, "text", DESCRIPTION, order.describe))
+    order, described, crowds = _describe(texts, ShingleOrder.learn(texts, width, percent))
     first_row = F.min(F.struct(F.isnull("row_key.doc_id").alias("nameless"), "row_key")).alias("first")
     distinct = described.where("size > 0").groupBy("set_id", "family", "size", "oddities")
     sets = materialise(distinct.agg(F.count("*").alias("copies"), first_row))
     with configured(docs.sparkSession, _RELEASE_SHUFFLES):
-        findings = _search(texts, sets, order)
+        findings = _search(docs.select("doc_id", "text"), sets, order, crowds)
 
     links = findings.groupBy("set_id").agg(F.sum("links").alias("links"))
     roots = lowest_reachable(findings.select("set_id", "linked_id")).toDF("set_id", "root")
@@ -62,10 +62,22 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The row with the lowest id of each class, with all its columns."""
-    return keep_rows(docs, jaccard_classes(docs, width, percent).where("row_key = class_key").select("row_key"))
+    plan = jaccard_classes(docs, width, percent).selectExpr("row_key", "int(row_key = class_key) AS copies")
+    return repeat_rows(docs, row_key("text"), plan, most=1)
 
 
-def _search(texts: DataFrame, sets: DataFrame, order: ShingleOrder) -> DataFrame:
+def _describe(texts: DataFrame, order: ShingleOrder) -> tuple[ShingleOrder, DataFrame, Crowds]:
+    """Describe every set. If common shingles crowd the prefixes, put them last and do it once more."""
+    state = LoopState()
+    described = state.advance(map_column(texts, "text", DESCRIPTION, order.describe))
+    if (crowds := Crowds.of(described)).tiles:
+        order = with_common_shingles_last(order, described)
+        described = state.advance(map_column(texts, "text", DESCRIPTION, order.describe))
+        crowds = Crowds.of(described)
+    return order, described, crowds
+
+
+def _search(texts: DataFrame, sets: DataFrame, order: ShingleOrder, crowds: Crowds) -> DataFrame:
     """Find the families worth a closer look, and compute the sets of only those again."""
     width = order.width
 
@@ -77,12 +89,13 @@ def _search(texts: DataFrame, sets: DataFrame, order: ShingleOrder) -> DataFrame
     leader = F.min(F.struct("oddities", "set_id"))["set_id"].alias("leader")
     families = sets.groupBy("family").agg(F.count("*").alias("sets"), leader)
     with_themselves = families.where("sets > 1").select("family", "family")
-    with staged(related_families(texts, order, total_shingles or 0).union(with_themselves)) as pairs:
+    with staged(related_families(texts, order, crowds, total_shingles or 0).union(with_themselves)) as pairs:
         ends = pairs.select(F.explode(F.array("family", "other")), F.expr("family != other")).toDF("family", "related")
         named = ends.groupBy("family").agg(F.bool_or("related").alias("related"))
-        wanted = attach(sets, families.join(named, "family"), "family").select(
+        wanted = materialise(attach(sets, families.join(named, "family"), "family").select(
             "first.row_key", "family", "set_id", F.expr("set_id = leader AS leads"), "related", "size", "copies"
-        )
-        fetched = first_per_key(texts, ["row_key"], ["row_key"]).join(wanted.hint("merge"), "row_key").drop("row_key")
+        ))
+        likely = set_apart(texts, row_key("text"), wanted)[0].select("row_key", "doc.text")
+        fetched = first_per_key(likely, ["row_key"], ["row_key"]).join(wanted.hint("merge"), "row_key").drop("row_key")
         with staged(map_column(fetched, "text", "shingles array<bigint>", as_lists)) as shingled:
             return find_links(shingled, pairs, order.percent)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from grantloom.llm.batches import hash_strings, pieces, scramble, split_words
 
+SKETCH_RATE = 128
+
 _CELL_BITS = 22
 _SHINGLES_PER_SORT = 4 << 20
 _LEAST_RECURRENCES = 4
@@ -78,7 +80,7 @@ class ShingleOrder:
         The name is the first shingle of the level at which the prefix ends. That passes over a near copy's own
         rare edits, so most near copies of a text have the same one.
         """
-        levels = self.levels[_cells(shingles)]
+        levels = self.levels[cells_of(shingles)]
         length = len(shingles) * (100 - self.percent) // 100 + self.required_hits(len(shingles))
         first = np.argsort(levels, kind="stable")[:length]
         return shingles[first], int(np.searchsorted(levels[first], levels[first[-1]]))
@@ -89,13 +91,15 @@ class ShingleOrder:
 
     def _describe(self, shingles: np.ndarray) -> tuple:
         if not len(shingles):
-            return 0, None, None, None
+            return 0, None, None, None, shingles, shingles
         prefix, name = self.prefix(shingles)
-        return len(shingles), xxhash.xxh3_128_digest(shingles), prefix[name], name
+        residue = (prefix[name] >> 8) % SKETCH_RATE
+        sketches = (some[some & (SKETCH_RATE - 1) == residue] for some in (shingles, prefix))
+        return len(shingles), xxhash.xxh3_128_digest(shingles), prefix[name], name, *sketches
 
 
-# `oddities` counts the shingles that are rarer than the family's name.
-DESCRIPTION = "size bigint, set_id binary, family bigint, oddities int"
+# `oddities` counts the shingles that are rarer than the family's name. For the sketches, see `crowds`.
+DESCRIPTION = "size long, set_id binary, family long, oddities int, sketch array<long>, prefix_sketch array<long>"
 
 
 def _recurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -105,7 +109,7 @@ def _recurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         shingles = np.concatenate(waiting)
         waiting.clear()
         shingles.sort()
-        np.add.at(counts, _cells(shingles[1:][shingles[1:] == shingles[:-1]]), 1)
+        np.add.at(counts, cells_of(shingles[1:][shingles[1:] == shingles[:-1]]), 1)
 
     for piece in pieces(batches, "text"):
         waiting.append(np.concatenate(shingle_sets(piece["text"], width)))
@@ -117,7 +121,7 @@ def _recurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
     yield pa.record_batch({"cell": cells.astype(np.int32), "recurrences": counts[cells]})
 
 
-def _cells(shingles: np.ndarray) -> np.ndarray:
+def cells_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> (64 - _CELL_BITS)) + (1 << (_CELL_BITS - 1))
 
 

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from grantloom.llm import queries
-from grantloom.llm.jaccard import answers, index
+from grantloom.llm.jaccard import answers, crowds, index, join
 from grantloom.llm.jaccard.join import drop_near_duplicates, jaccard_classes
-from grantloom.llm.jaccard.shingles import shingle_sets
+from grantloom.llm.jaccard.shingles import ShingleOrder, shingle_sets
 from grantloom.llm.sql import statement
 from tests.comparing import assert_same, rows
 from tests.llm.corpus import documents, odd_documents, prose, words
@@ -87,7 +87,7 @@ def test_block_skipping_visits_exactly_the_entries_that_pass_both_filters():
     draw = np.random.default_rng(1)
     sizes = draw.integers(1, 40, 400)
     columns = draw.integers(0, 12, 400), draw.integers(0, sizes // 4 + 1), sizes, np.arange(400)
-    postings = np.array(list(zip(*columns)), index.POSTING)
+    postings = np.array([(*posting, 0) for posting in zip(*columns)], index.POSTING)
     expected = {
         (ours, theirs)
         for token, position, size, ours in postings.tolist()
@@ -103,3 +103,38 @@ def test_a_large_group_of_close_copies_is_settled_without_comparing_its_members(
     base, count = prose(7, 150), 4000
     found = jaccard_classes(documents(spark, [{"doc_id": n, "text": f"{base} w{n}"} for n in range(count)]))
     assert rows(found.groupBy("component_id", "n_links").count()) == [(0, count - 1, count)]
+
+
+def flat_order(_texts=None, width: int = 5, percent: int = 75) -> ShingleOrder:
+    """An order that knows nothing, as the learned one comes to on a corpus far too large for its table."""
+    return ShingleOrder(width, percent, np.zeros(1 << 22, np.uint8))
+
+
+def with_one_footer(count: int) -> list[dict]:
+    return [{"doc_id": 20_000 + n, "text": f"{prose(1000 + n, 30)} {prose(0, 30)}"} for n in range(count)]
+
+
+def test_a_footer_that_the_order_missed_is_counted_and_leaves_the_prefixes(spark):
+    texts = documents(spark, with_one_footer(3000)).select("doc_id", "text")
+    order, _, still_crowded = join._describe(texts, flat_order())
+    assert not still_crowded.tiles and index.related_families(texts, order, still_crowded, 0).count() < 300
+
+
+def test_tiles_bound_the_work_of_a_bucket_as_a_list_doubles():
+    def most_meetings(count: int) -> int:
+        sets = shingle_sets(pa.array([doc["text"] for doc in with_one_footer(count)]), 5)
+        footer = np.intersect1d(sets[0], sets[1])
+        cut = crowds.Crowds(footer, np.full(len(footer), count // 50))
+        packed = index.packed_postings(sets, flat_order(), cut, 100 * cut.tiles)["postings"].to_pylist()
+        return max(sum(len(ours) for ours, _ in index.probe(np.frombuffer(part, index.POSTING), 75)) for part in packed)
+
+    assert most_meetings(1000) < 3 * most_meetings(250)
+
+
+def test_no_link_is_lost_when_every_common_list_is_cut_into_tiles(spark, monkeypatch):
+    docs = edited_copies() + with_one_footer(40)
+    sets = shingle_sets(pa.array([doc["text"] for doc in docs]), 5)
+    every, counts = np.unique(np.concatenate(sets), return_counts=True)
+    cut, describe = crowds.Crowds(every[counts > 3], 1 + counts[counts > 3] % 5), join._describe
+    monkeypatch.setattr(join, "_describe", lambda texts, _: (*describe(texts, flat_order())[:2], cut))
+    assert_same(jaccard_classes(documents(spark, docs)).drop("row_key", "class_key"), classes(docs, 5, 75))
