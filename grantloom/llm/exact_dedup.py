@@ -6,12 +6,15 @@ both texts are fetched and compared in full, so that even colliding digests neve
 """
 
 from collections.abc import Callable, Iterator
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.llm.text import or_empty, row_key, without_white_space
-from grantloom.operators.relational import attach, first_per_key
+from grantloom.llm.verdicts import repeat_rows
+from grantloom.operators.relational import attach
 from grantloom.scratch import materialise, staged, working_folder
 from grantloom.session import STATE_ON_DISK
 from grantloom.sinks.tables import KeyedTable
@@ -21,6 +24,9 @@ Digest = Callable[[Column], Column]
 
 # A bitmap takes 4 kB and covers 32,768 rows of a file, so a broadcast takes at most 32 MB.
 _BITMAPS_AT_ONCE = 8192
+# A wave that wants more rows than this needs most row groups of its files anyway.
+_IDS_AT_ONCE = 16_384
+_SPANS_AT_ONCE = 256
 # By default a stream skips a file that arrives with a time stamp over a week older than the newest.
 _ANY_AGE = "36500d"
 _DOCUMENTS = "doc_id bigint, text string"
@@ -67,8 +73,8 @@ def dedup_stream(
         with staged(batch) as rows:
             firsts = rows.where("first IS NOT NULL").select("digest", "first")
             matched = attach(rows.where("first IS NULL").drop("first", "batch_time"), firsts, "digest")
-            hits = matched.select("locator", F.col("first.locator").alias("original")).where("locator != original")
-            with staged(hits) as hits, working_folder(spark) as folder:
+            ends = matched.selectExpr("locator", "row_key.doc_id", "first.locator original", "first.doc_id first_id")
+            with staged(ends.where("locator != original")) as hits, working_folder(spark) as folder:
                 entries = matched.join(_mismatches(hits, source, folder), "locator", "left")
                 ledger.upsert(entries.withColumn("first", F.col("first.doc_id")).withColumnRenamed("first", "first_id"))
 
@@ -86,16 +92,8 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that stay, with all their columns. The texts are written out first, for the stream to point at."""
     with working_folder(docs.sparkSession) as landing:
         docs.select(F.col("doc_id").cast("long"), "text").write.parquet(landing)
-        kept = find_duplicates(docs.sparkSession, landing).where("kept").select("row_key")
-    return keep_rows(docs, kept)
-
-
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each `row_key` of id and text in `keys`; the same one in every run."""
-    wrapped = docs.select(F.struct("*").alias("doc"), row_key("text").alias("row_key"))
-    other_columns = F.to_json(F.col("doc").dropFields("text"))
-    distinct = first_per_key(wrapped, ["row_key"], [other_columns])
-    return distinct.join(keys.hint("merge"), "row_key", "left_semi").select("doc.*")
+        plan = find_duplicates(docs.sparkSession, landing).selectExpr("row_key", "int(kept) AS copies")
+    return repeat_rows(docs, row_key("text"), plan)
 
 
 def _locator() -> Column:
@@ -107,22 +105,35 @@ def _fetch(hits: DataFrame, source: str, folder: str) -> DataFrame:
     """Copy the normalised texts at both ends of the hits to a new folder, without shuffling any other text.
 
     The wanted rows are broadcast as bitmaps, at most `_BITMAPS_AT_ONCE` at a time, to a scan of just their files.
+    Where they are few, their ids are pushed into that scan, which skips the row groups and pages outside them.
     """
     spark, row = hits.sparkSession, F.col("locator.row") + 1
     stretch = [F.col("locator.file"), F.bitmap_bucket_number(row).alias("stretch")]
     bit = F.bitmap_bit_position(row).cast("int")
     byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-    wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
-    with staged(wanted.groupBy(*stretch).agg(F.bitmap_construct_agg(bit).alias("bitmap"))) as bitmaps:
+    wanted = hits.select("locator", "doc_id").union(hits.select("original", "first_id")).select("*", *stretch)
+    stored = spark.read.schema(_DOCUMENTS).parquet(source)
+    with staged(wanted.groupBy("file", "stretch").agg(F.bitmap_construct_agg(bit).alias("bitmap"))) as bitmaps:
         for marks, files in _waves(bitmaps):
-            stored = spark.read.schema(_DOCUMENTS).parquet(source).where(F.col("_metadata.file_path").isin(files))
-            placed = stored.select(_locator(), "text").select("*", *stretch)
+            has_id = _id_filter(wanted.join(marks.drop("bitmap"), ["file", "stretch"], "left_semi"))
+            narrowed = stored.where(F.col("_metadata.file_path").isin(files) & has_id)
+            placed = narrowed.select(_locator(), "text").select("*", *stretch)
             marked = placed.join(F.broadcast(marks), ["file", "stretch"])
             found = marked.where(F.getbit(byte, bit % 8) == 1).select("locator", without_white_space("text"))
             found.toDF("locator", "text").write.parquet(folder, mode="append")
     return spark.read.parquet(folder)
 
 
+def _id_filter(wanted: DataFrame) -> Column:
+    """The tightest spans around the wanted ids. Of a plain list, Parquet would heed only the lowest and the highest."""
+    ids = [doc_id for (doc_id,) in wanted.select("doc_id").take(_IDS_AT_ONCE + 1)]
+    if len(ids) > _IDS_AT_ONCE or None in ids:
+        return F.lit(True)
+    gaps = sorted(nlargest(_SPANS_AT_ONCE - 1, pairwise(sorted(set(ids))), key=lambda gap: gap[1] - gap[0]))
+    spans = pairwise([(None, min(ids)), *gaps, (max(ids), None)])
+    return F.expr(" OR ".join(f"doc_id >= {first}L AND doc_id <= {last}L" for (_, first), (last, _) in spans))
+
+
 def _waves(bitmaps: DataFrame) -> Iterator[tuple[DataFrame, set[str]]]:
     """Successive portions of at most `_BITMAPS_AT_ONCE` bitmaps, with their files. Only one is listed at a time."""
     place, remaining = F.struct("file", "stretch"), bitmaps

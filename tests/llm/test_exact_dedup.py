@@ -1,9 +1,11 @@
 """Streaming exact deduplication against SQL, across restarts and under digest collisions."""
 
 import os
+import random
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from grantloom.llm import exact_dedup, queries
 from grantloom.llm.sql import statement
 from tests.comparing import assert_same, rows
-from tests.llm.corpus import DOCUMENT, documents, odd_documents, stored, write_documents
+from tests.llm.corpus import DOCUMENT, documents, odd_documents, stored, words, write_documents
 
 
 def by_sql(docs: list[dict]):
@@ -52,6 +54,36 @@ def test_state_outlives_a_restart_and_colliding_digests_merge_nothing(spark, tmp
         catch_up()
 
 
+def test_batches_with_scattered_copies_equal_plain_python_and_reread_little(spark, tmp_path, monkeypatch):
+    def bytes_read() -> int:
+        return sum(counter.getBytesRead() for counter in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def measured_fetch(*arguments):
+        before = bytes_read()
+        texts = fetch(*arguments)
+        fetched.append(bytes_read() - before)
+        return texts
+
+    fetch, fetched, draw, docs = exact_dedup._fetch, [], random.Random(0), []
+    monkeypatch.setattr(exact_dedup, "_fetch", measured_fetch)
+    (tmp_path / "in").mkdir()
+    for number in range(5):
+        copies = [f" {doc['text']}" for doc in draw.sample(docs, min(len(docs), 12))]
+        texts = [*(draw.randbytes(2500).hex() for _ in range(1000)), *copies]
+        batch = [{"doc_id": len(docs) + place, "text": text} for place, text in enumerate(texts)]
+        pq.write_table(pa.Table.from_pylist(batch), tmp_path / "in" / f"{number}.parquet", row_group_size=10)
+        os.utime(tmp_path / "in" / f"{number}.parquet", (number + 1, number + 1))
+        docs += batch
+    result = exact_dedup.dedup_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=1).catch_up()
+
+    groups = {}
+    for doc in sorted(docs, key=lambda doc: -len(doc["text"])):
+        groups.setdefault("".join(words(doc["text"])), []).append(doc["doc_id"])
+    expected = sorted((doc_id, ids[0], len(ids)) for ids in groups.values() for doc_id in ids)
+    assert rows(result, "doc_id", "keep_id", "group_size") == expected
+    assert len(fetched) == 4 and max(fetched) < os.path.getsize(tmp_path / "in" / "0.parquet")
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, odd_documents(), clashing=True)
     kept = exact_dedup.drop_duplicates(docs)
