@@ -83,7 +83,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, and the shard that it would have if the first rack got one more."""
+    """Each document's shard and slot, and the shard that it would have if the first rack got one more.
+
+    A null text is empty: it has the size of the overhead alone, and the checksum 0.
+    """
     stored = or_empty("text").cast("binary")
     records = _table(spark, data_dir, "documents").select(
         "doc_id",

@@ -8,7 +8,7 @@ import pytest
 from grantloom.llm import queries
 from grantloom.llm.language import LanguageProfiles
 from tests.comparing import assert_same, records, rows
-from tests.llm.corpus import documents, odd_documents, stored
+from tests.llm.corpus import documents, odd_documents, stored, write_documents
 
 
 def profile(texts: list[str | None], size: int) -> list[str]:
@@ -48,3 +48,9 @@ def test_held_out_accuracy(spark, supplied_dir):
     held_out = [row for row in records(queries.languages(spark, supplied_dir)) if row["held_out"]]
     assert {row["doc_id"] for row in held_out} == {n for n in truth if zlib.crc32(str(n).encode()) % 4 == 2}
     assert sum(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) > 0.98 * len(held_out)
+
+
+def test_held_out_labels_change_no_prediction(spark, supplied_dir, tmp_path):
+    docs = stored(supplied_dir, "documents")
+    relabelled = [doc | {"lang": "xx"} if zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2 else doc for doc in docs]
+    assert_same(queries.languages(spark, write_documents(tmp_path, relabelled)), queries.languages(spark, supplied_dir))

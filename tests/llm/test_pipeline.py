@@ -3,11 +3,12 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from grantloom.llm.queries import production_tokenizer
 from tests.comparing import records, rows
-from tests.llm.corpus import DOCUMENT, documents, odd_documents, prose, write_documents
+from tests.llm.corpus import CLASHING, DOCUMENT, documents, odd_documents, prose, write_documents
 
 
 def test_every_stage_works_on_what_the_last_one_kept(spark, tmp_path, monkeypatch):
@@ -41,3 +42,13 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, tmp_path, monkeypatc
 def test_the_last_stage_decodes_every_text_again(spark):
     encoded = corpus_pipeline.encode_texts(spark, documents(spark, odd_documents(), clashing=True), "")
     assert rows(encoded, "lossless") == [(True,)] * len(odd_documents())
+
+
+@pytest.mark.parametrize("docs", [[], [{"doc_id": 1, "text": "too short"}, {"doc_id": 2}]], ids=["empty", "rejected"])
+def test_nothing_to_keep_gives_no_rows(spark, tmp_path, docs):
+    assert corpus_pipeline.run(spark, write_documents(tmp_path, docs)).isEmpty()
+
+
+def test_columns_with_clashing_names_pass_through_all_stages(spark, tmp_path):
+    documents(spark, odd_documents(), clashing=True).write.parquet(str(tmp_path / "documents.parquet"))
+    assert set(rows(corpus_pipeline.run(spark, str(tmp_path)), *CLASHING)) == {("theirs",) * len(CLASHING)}

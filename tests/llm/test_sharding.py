@@ -1,9 +1,11 @@
 """Shares and movement in the hash tree, and slots."""
 
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from grantloom.llm import queries
@@ -73,3 +75,21 @@ def test_written_shards_hold_every_row_whatever_the_partitioning(spark, tmp_path
 def test_a_tree_needs_some_weight():
     with pytest.raises(ValueError):
         ShardTree([Shard("a", "b", 0)])
+
+
+def test_keys_descend_as_in_plain_python(spark):
+    tree = TREE.reweighted({0: 3.0, 5: 0.0}).expanded(Shard("region-0", "rack-0"), Shard("far", "rack-0", 2.0))
+    leaves = {(shard.expansion, shard.region, shard.rack, n): shard.weight for n, shard in enumerate(tree.shards)}
+
+    def wait(key: int, node: tuple) -> float:
+        # Spark's hash of several values starts from the seed 42, and seeds each with the one before.
+        seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+        draw = ((xxhash.xxh64_intdigest(repr(node).encode(), seed) >> 12) + 0.5) / 2**52
+        return -math.log(draw) / sum(weight for leaf, weight in leaves.items() if leaf[: len(node)] == node)
+
+    def descend(key: int, node: tuple = ()) -> int:
+        children = {leaf[: len(node) + 1] for leaf, weight in leaves.items() if weight and leaf[: len(node)] == node}
+        return node[-1] if node in leaves else descend(key, min(children, key=lambda child: wait(key, child)))
+
+    keys = range(-500, 500)
+    assert rows(spark.range(keys.start, keys.stop).select("id", tree.shard_of("id"))) == [(n, descend(n)) for n in keys]
