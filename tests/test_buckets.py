@@ -22,7 +22,7 @@ def tables(spark, tmp_path):
         participations=stored * 2,
         projects=stored,
         release_feeds=[{"source_id": 2, "checked_at": at(1), "rss": rss("Mon, 5 May 2025 10:00:00 +0000")}] * 2,
-        export_archives=[{"source_id": 2, "content": content} for content in (export(1, 70, 71, 72), export(*[9] * 30))],
+        export_archives=[{"source_id": 2, "content": file} for file in (export(1, 70, 71, 72), export(*[9] * 30))],
     ))
 
 

@@ -79,15 +79,15 @@ def landed_by(spark, tmp_path):
             "source_id": source,
             "landed_at": at(day, hour),
             "rss": rss(f"Mon, {version} May 2025 10:00:00 +0000"),
-            "content": zipped({"organization.xlsx": workbook(list(HEADERS), *members(size)), "project.xlsx": workbook()}),
+            "content": zipped({"organization.xlsx": workbook(HEADERS, *members(size)), "project.xlsx": workbook()}),
         }
         for source, version, day, hour, size in exports
     ]
 
     def tables(day: int) -> Tables:
         landed = [archive for archive in archives if archive["landed_at"] < at(day, 0)]
-        folder = write_tables(tmp_path / f"day{day}", participations=stored, release_feeds=landed, export_archives=landed)
-        return Tables(spark, folder)
+        downloads = {"release_feeds": landed, "export_archives": landed}
+        return Tables(spark, write_tables(tmp_path / f"day{day}", participations=stored, **downloads))
 
     return tables
 
@@ -107,7 +107,8 @@ def test_every_week_equals_a_rebuild_without_reading_other_sources(landed_by, tm
             for file in Path(part).rglob("*.parquet"):
                 file.write_bytes(b"spoiled for the test")
         assert_current(run_summary_upkeep(landed_by(day), output, TOKENS), landed_by(day).folder, weeks)
-    assert {"added", "changed", "removed"} == {row["change_type"] for row in expected_log(landed_by(13).folder, [FIRST])}
+    first_log = expected_log(landed_by(13).folder, [FIRST])
+    assert {row["change_type"] for row in first_log} == {"added", "changed", "removed"}
 
 
 def test_a_stop_after_the_load_neither_loses_nor_repeats_the_week(landed_by, tmp_path, monkeypatch):
