@@ -223,7 +223,7 @@ class _Builder:
         return element
 
     def _clear_false_marks(self, tag: str) -> None:
-        """What encloses the main part or an article's headline is no furniture. Nor is the header of a heading there."""
+        """What encloses the main part or an article's headline is no furniture. Nor is a heading's header there."""
         in_article = self._open_tags["article"] and not self._open_tags["aside"]
         if tag == "main" or (tag == "h1" and in_article):
             while self._open_furniture:

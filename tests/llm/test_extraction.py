@@ -102,7 +102,7 @@ def test_articles_are_found_with_merged_partial_wrappers(layout):
     ("<p>One <span class=ad>Buy <span>this</span> now</span> two <button>Go</button><input>three", "One two three"),
     ("<p>One <x-term>odd</x-term> <blink>ta</blink>g", "One odd tag"),
     ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
-    ("<form id=form1><h1>Title</h1><p>Text</p><div class=sidebar>More than that</div></form>", "Title\n\nText"),
+    ("<form id=form1><h1>Title</h1><p>Text</p><div class=sidebar>Longer text</div></form>", "Title\n\nText"),
     ("<div class=a><p>Even one</div><div class=b><p>Even two</div>", "Even one"),
     ("just text", "just text"),
     ("<div>" * 5000 + "deep", "deep"),

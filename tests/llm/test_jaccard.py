@@ -90,8 +90,8 @@ def test_block_skipping_visits_exactly_the_entries_that_pass_both_filters():
     postings = np.array([(*posting, 0) for posting in zip(*columns)], index.POSTING)
     expected = {
         (ours, theirs)
-        for token, position, size, ours in postings.tolist()
-        for other_token, other_position, other_size, theirs in postings.tolist()
+        for token, position, size, ours in zip(*columns)
+        for other_token, other_position, other_size, theirs in zip(*columns)
         if token == other_token and other_size <= size
         if 175 * min(size - position, other_size - other_position) >= 75 * (size + other_size)
     }

@@ -12,8 +12,8 @@ from tests.llm.corpus import documents, odd_documents
 
 def sources_of(*sizes: int) -> list[dict]:
     names = [None, "", "Z", "a", "é", "￿", "😀", *(f"s{n}" for n in range(len(sizes)))]
-    places = [(name, n) for name, size in zip(names, sizes) for n in range(size)]
-    return [{"doc_id": (k * 7919) % 10_007 - 50, "text": f"Text {n}", "source": name} for k, (name, n) in enumerate(places)]
+    places = enumerate((name, n) for name, size in zip(names, sizes) for n in range(size))
+    return [{"doc_id": k * 7919 % 10_007 - 50, "text": f"Text {n}", "source": name} for k, (name, n) in places]
 
 
 def entries(spark, docs: list[dict]):
@@ -39,7 +39,8 @@ def test_stored_proofs_lead_to_the_root_whatever_the_superblocks(spark, shape):
     manifest, expected = Manifest(entries(spark, docs), shape), merkle.audit(docs, shape.fan_out)
     proofs = manifest.proofs().withColumn("checked", fold_proof(F.col("leaf"), F.col("proof")))
     assert manifest.root == expected[0]["root"]
-    assert rows(proofs, "doc_id", "subroot", "checked", "folded_root") == rows(expected, "doc_id", "subroot", "root", "root")
+    found = rows(proofs, "doc_id", "subroot", "checked", "folded_root")
+    assert found == rows(expected, "doc_id", "subroot", "root", "root")
     assert set(rows(manifest.subroots(), "subroot")) == set(rows(expected, "subroot"))
 
 
