@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.llm.text import row_key, uniform_draw, word_count
-from grantloom.operators.relational import attach, first_per_key, with_position, with_running_total
+from grantloom.llm.verdicts import repeat_rows
+from grantloom.operators.relational import attach, with_position, with_running_total
 from grantloom.scratch import LoopState, materialise
 
 Weigh = Callable[[DataFrame], DataFrame]
@@ -88,10 +89,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixed corpus: each row of `docs` as often as planned. Rows equal in id, source and text share theirs."""
-    copies = plan_mix(docs, mixture).groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    wrapped = docs.select(F.struct("*").alias("doc"), row_key("source", "text").alias("row_key"))
-    distinct = first_per_key(wrapped, ["row_key"], [F.to_json(F.col("doc").dropFields("text"))])
-    return distinct.join(copies, "row_key").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    return repeat_rows(docs, row_key("source", "text"), plan_mix(docs, mixture))
 
 
 def _targets(histogram: DataFrame, mixture: Mixture) -> DataFrame:
@@ -148,6 +146,7 @@ def _round_to_copies(rated: DataFrame, mixture: Mixture) -> DataFrame:
     """Round down, then give one more copy to documents drawn by their fractions until the target is reached.
 
     The draw is Pareto order sampling (Rosén, 1997), which picks each document about as often as its fraction.
+    Equal draws go by rate, then by id and content, and documents whose rate is whole come last.
     """
     size, whole = F.col("size"), F.floor("rate")
     fraction, draw = F.col("rate") - whole, uniform_draw("row_key", F.lit(mixture.seed))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.llm.text import WORD, let, or_empty, row_key, without, words
+from grantloom.llm.verdicts import set_apart
 from grantloom.operators.relational import attach
 from grantloom.scratch import materialise
 
@@ -69,14 +70,16 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host:
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns and without their boilerplate lines."""
     assessed = assess_quality(docs, rules, host)
-    edits = assessed.where("NOT kept OR n_removed_words > 0").select("row_key", "kept", "removed_lines").distinct()
-    wrapped = docs.select(F.struct("*").alias("doc"), row_key(host, "text").alias("row_key"))
+    changed = assessed.where("NOT kept OR n_removed_words > 0")
+    edits = materialise(changed.select("row_key", "kept", "removed_lines").distinct())
+    apart, untouched = set_apart(docs, row_key(host, "text"), edits)
     text, removed = F.col("doc.text"), F.col("removed_lines")
     cleaned = F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), lambda lines: _drop(lines, removed)))
     return (
-        attach(wrapped, materialise(edits).hint("merge"), "row_key", "left")
+        attach(apart, edits.hint("merge"), "row_key", "left")
         .where("kept IS NOT FALSE")
         .select(F.col("doc").withField("text", cleaned).alias("doc"))
+        .union(untouched)
         .select("doc.*")
     )
 
