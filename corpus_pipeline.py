@@ -23,27 +23,42 @@ from grantloom.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, and take the boilerplate lines out of the others."""
+    """Drop short, repetitive and depleted documents, and take the boilerplate lines out of the others.
+
+    Null and blank texts are too short. Repeated rows are judged alike, and a null source is a host of its own.
+    """
     return quality.clean_documents(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that differ only in white space."""
+    """Keep the longest of the texts that differ only in white space.
+
+    Ties go to the lowest id, null last. Of repeated rows one stays, and a null text equals an empty one.
+    """
     return exact_dedup.drop_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each class of documents that share three quarters of their shingles."""
+    """Keep the lowest id of each class of documents that share three quarters of their shingles.
+
+    A null id comes last. Texts without words are like no other, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share of the words."""
+    """Leave out or repeat documents until every source has its share of the words.
+
+    Null is the last source. Texts without words go, and a long text is taken whole or not at all.
+    """
     return mixing.mix(docs, MIXTURE)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its digest, its token `ids` and their number. `lossless` says that they decode to it."""
+    """Replace each text by its digest, its token `ids` and their number. `lossless` says that they decode to it.
+
+    A null text is empty and has no tokens. Every row gives one row, however long or often repeated.
+    """
     digested = spread(docs).withColumn("text_sha256", F.sha2(or_empty("text"), 256))
     figures = {"n_tokens": F.size("ids").cast("long"), "lossless": F.sha2("decoded", 256) == F.col("text_sha256")}
     return production_tokenizer().round_trip(digested).withColumns(figures).drop("decoded")
