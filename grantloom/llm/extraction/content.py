@@ -76,13 +76,16 @@ class _Reading:
         sections = [body.parts[part]] if part == "article" else self._like_siblings(body.container)
         within = {element for section in sections for element in section.walk()}
 
-        shown = self._visible(self._ancestors([body.container]) | self._built_like_siblings(within))
+        excused = self._ancestors([body.container]) | self._further_sections(within)
+        shown = self._visible(excused)
         blocks = [block for block in self._blocks if block.parent in shown]
         inside = [place for place, block in enumerate(blocks) if block.parent in within and block.parts.get(part)]
-        leading_up = enumerate(blocks[: inside[-1] + 1])
-        headline = [place for place, block in leading_up if block.parent.tag == "h1" and not block.is_fixed][-1:]
+        headline = _headline(blocks, inside)
         places = {*headline, *inside} if part == "article" else range(min([*headline, inside[0]]), inside[-1] + 1)
-        return self._without_template({blocks[place] for place in places})
+        chosen = {blocks[place] for place in places}
+        if not blocks[min(places)].is_heading:
+            chosen.update(self._headlines_in_headers(body))
+        return self._without_template(chosen)
 
     def _read_blocks(self, page: Element) -> list[_Block]:
         blocks, pending = [], [(child, None, page, {"body": page}, False) for child in reversed(page.children)]
@@ -179,23 +182,48 @@ class _Reading:
             return "section" if element.tag == "section" else element.name.partition("#")[0], element.children[0].name
         return None
 
-    def _built_like_siblings(self, elements: set[Element]) -> set[Element]:
+    def _further_sections(self, elements: set[Element]) -> set[Element]:
+        """Vaguely marked prose that is built like an unmarked sibling, or is a section whose id is just its title."""
         builds = {part: (self._parents.get(part), build) for part in elements if (build := self._build(part))}
         ordinary = {build for element, build in builds.items() if not element.mark}
-        return {element for element, build in builds.items() if element.mark == Mark.VAGUE and build in ordinary}
+
+        def is_section(part: Element) -> bool:
+            is_titled_prose = part.name.startswith("section#") and self._units.issuperset(part.children)
+            return is_titled_prose or builds.get(part) in ordinary
+
+        return {element for element in elements if element.mark == Mark.VAGUE and is_section(element)}
+
+    def _headlines_in_headers(self, body: _Block) -> list[_Block]:
+        """The headline in a header inside or beside the body's container, if the wrapper has seen it vary."""
+        around = {body.container, self._parents.get(body.container)} & self._parents.keys()
+        return [
+            block
+            for block in self._blocks[: self._blocks.index(body)]
+            if block.parent.tag in ("h1", "h2") and self._parents.get(block.container) in around
+            if "header" in block.container.name and not block.is_fixed
+            if self._patterns[block.parent].count >= FEWEST_WITNESSES
+        ]
 
     def _without_template(self, chosen: set[_Block]) -> list[_Block]:
-        """A heading may be the same on every page, and stays if what it heads does."""
+        """A heading may be the same on every page, and stays if what it heads does, unless it is the site's name."""
         kept, following = [], None
         for block in reversed(self._blocks):
             heads_text = block.is_heading and following is not None and following.parent.tag != "h1"
-            if block in chosen and (heads_text or not block.is_template):
+            names_site = block.parent.tag == "h1" and block.parts.keys() == {"body"}
+            if block in chosen and ((heads_text and not names_site) or not block.is_template):
                 kept.append(following := block)
             else:
                 following = None
         return kept[::-1]
 
 
+def _headline(blocks: list[_Block], inside: list[int]) -> list[int]:
+    """The place of the last varying h1 up to the article's end, or else of a varying heading just before its text."""
+    varying = [place for place, block in enumerate(blocks[: inside[-1] + 1]) if block.is_heading and not block.is_fixed]
+    just_before = [place for place in varying if place + 1 == inside[0] and not blocks[inside[0]].is_heading]
+    return [place for place in varying if blocks[place].parent.tag == "h1"][-1:] or just_before
+
+
 def _units(in_page_order: Reversible[Element]) -> set[Element]:
     """The elements that are running text. A list or table that holds headlines or nested containers is layout."""
     flat = set()

@@ -116,8 +116,9 @@ class Element:
 def parse(html: str) -> Element:
     """The page's blocks. Inline markup dissolves into the text.
 
-    Scripts, styles and comments vanish, as does the content of the tags that HTML itself defines as furniture.
-    Blocks nest to any depth, as they do after thousands of unclosed tags, so whatever reads them must not recurse.
+    Scripts, styles and comments vanish, as does the content of the tags that HTML itself defines as furniture, except
+    for headers, which may hold a headline. Blocks nest to any depth, as they do after thousands of unclosed tags, so
+    whatever reads them must not recurse.
     """
     builder = _Builder()
     for text, _, closing, tag, attributes in map(re.Match.groups, _TOKEN.finditer(html)):
@@ -214,7 +215,7 @@ class _Builder:
         self._open_tags[element.tag] -= 1
         if element.mark:
             self._open_furniture.pop()
-            if element.mark == Mark.CERTAIN:
+            if element.mark == Mark.CERTAIN and element.tag != "header":
                 element.children = []
         for child in element.children:
             element.chars += child.chars

@@ -31,6 +31,14 @@ LAYOUTS = {
     "teasers": """<div class="entry-header"><h1>{title}</h1></div><div class="story">{body}</div>
         <div class="more"><article><p>{noise}</p></article><article><p>Read on</p></article></div>""",
     "headless": """<h1>Site</h1><main><h1>{title}</h1><p>{noise}</p><article>{body}</article>{comments}</main>""",
+    "post-header": """<header><h1>Site</h1></header><div class=post><header><h1>{title}</h1></header>
+        <div class=text>{body}</div></div><div>{comments}</div>""",
+    "second-rank": """<div><h1>Site</h1></div><div class=content-sidebar-wrap><div class=post><h2>{title}</h2>
+        <div class=text>{body}</div></div><div class=sidebar><h2>Recent</h2><p>{noise}</div></div>""",
+    "one-division": """<div><h1>Site</h1><h2>{title}</h2>{body}<p>We use cookies.</div>""",
+    "discussion": """<article><h1>{title}</h1><section id=discussion>{body}</section>
+        <section id=related><h2>Related</h2><ul><li><a href=/r>{noise}</a></ul></section>
+        <section id=responses><h2>Responses</h2>{comments}</section></article>""",
     "cryptic": """<table><tr><td class=xa><a href=/>{noise}</a><td class=xb><div class=xq><h1>{title}</h1></div>
         <div class=xc>{body}<ul><li><a href=/n>{noise}</a></ul></div><div class=xd>{comments}</div></table>""",
 }
