@@ -60,12 +60,9 @@ def with_lazy_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
     levels, key = min(4 * tasks, _MOST_SLICES).bit_length(), F.col("_key")
     keyed = rows.withColumn("_key", F.struct(*keys, *order))
     sample = keyed.select(key).orderBy(F.xxhash64(key), key).limit(2**levels - 1)
-    sliced = keyed.withColumns({"_starts": sample.agg(F.sort_array(F.collect_list(key))).scalar(), "_slice": F.lit(0)})
-    for level in reversed(range(levels)):
-        further = F.col("_slice") + 2**level
-        is_reached = F.get("_starts", further - 1) <= key
-        sliced = sliced.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
-    sliced, whole_key = sliced.drop("_starts"), Window.partitionBy(*keys)
+    with_starts = keyed.withColumn("_starts", sample.agg(F.sort_array(F.collect_list(key))).scalar())
+    sliced = with_starts.withColumn("_slice", _count_up_to(key, F.col("_starts"), levels)).drop("_starts")
+    whole_key = Window.partitionBy(*keys)
     rows_before = F.sum("count").over(whole_key.orderBy("_slice")) - F.col("count")
     sizes = [rows_before.alias("_before"), F.sum("count").over(whole_key).alias("group_size")]
     slices = sliced.groupBy(*keys, "_slice").count().select(*keys, "_slice", *sizes)
@@ -130,6 +127,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if max(files, size / split_size) < cores else rows
 
 
+def _count_up_to(value: Column, ascending: Column, levels: int) -> Column:
+    """How many elements of a sorted array, which has fewer than 2^`levels`, are at most `value`."""
+
+    def halve(search: Column, step: Column) -> Column:
+        is_reached = F.get(search["among"], search["count"] + step - 1) <= value
+        return search.withField("count", search["count"] + F.when(is_reached, step).otherwise(0))
+
+    steps = F.lit([2**level for level in reversed(range(levels))])
+    return F.aggregate(steps, F.struct(ascending.alias("among"), F.lit(0).alias("count")), halve)["count"]
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matches: Callable[[Column, Column], Column]
 ) -> DataFrame:
