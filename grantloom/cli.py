@@ -23,6 +23,7 @@ from grantloom.sinks.formats import write_files
 from grantloom.sources.landing import LandedTables, given_files
 from grantloom.sources.tables import Tables
 from grantloom.streaming.downloads import DownloadWatcher
+from grantloom.streaming.following import STREAMS, follow
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -65,16 +66,22 @@ def _parser() -> ArgumentParser:
     bundle = ArgumentParser(add_help=False, parents=[selection])
     bundle.add_argument("--run-date", type=date.fromisoformat, help="today by default")
     bundle.add_argument("--acronym-rows", action="store_true", help="list acronyms in rows, not in one cell")
+    service = ArgumentParser(add_help=False)
+    service.add_argument("--every", help='keep looking at this interval, such as "5 minutes", instead of once')
 
     command = commands.add_parser("reports", parents=[job, bundle], help="refresh the store and write the reports")
     command.add_argument("-f", "--force", action="store_true", help="reload exports that are not newer as well")
     command.set_defaults(run=_run_reports)
 
-    command = commands.add_parser("watch", parents=[styled, bundle], help="load downloads as they land, and report")
+    command = commands.add_parser("watch", parents=[styled, bundle, service], help="load landing exports, and report")
     command.add_argument("--downloads", required=True, help="folder in which the RSS and ZIP files land")
-    command.add_argument("--every", help='keep looking at this interval, such as "5 minutes", instead of once')
     command.set_defaults(run=_run_watch)
 
+    command = commands.add_parser("follow", parents=[folders, service], help="run streams on tables or on downloads")
+    command.add_argument("streams", nargs="+", choices=STREAMS)
+    command.add_argument("--downloads", help="read pages, archives and feeds as they land under this folder")
+    command.set_defaults(run=_run_follow)
+
     command = commands.add_parser("upkeep", parents=[folders, selection], help="update two summaries week by week")
     command.set_defaults(run=_run_upkeep)
 
@@ -132,6 +139,12 @@ def _run_watch(options: Namespace) -> None:
         _print_locations(watcher.catch_up())
 
 
+def _run_follow(options: Namespace) -> None:
+    for name, result in follow(_tables(options), options.output, options.streams, options.every).items():
+        print(name)
+        result.show()
+
+
 def _run_upkeep(options: Namespace) -> None:
     _print_locations(run_summary_upkeep(Tables(build_session(), options.data), options.output, options.tokens).folder)
 

@@ -3,28 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.jobs.refresh import open_store
-from grantloom.operators.curation import parse_amounts
 from grantloom.scratch import new_folder
 from grantloom.sources.tables import Tables
-from grantloom.streaming import exports, reports, topics
+from grantloom.streaming import exports
+from grantloom.streaming.following import STREAMS
 
 
 def stream_new_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Announce each topic once, and return where every topic was first seen."""
-    listings = Tables(spark, data_dir).stream("feed_topics")
-    return topics.stream_new_topics(listings, output or new_folder(spark, "new-topics")).catch_up()
+    return _caught_up("new-topics", Tables(spark, data_dir), output)
 
 
 def stream_feed_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert raw feed pages into a catalogue as they arrive."""
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "feed-catalogue")
-    return topics.stream_feed_catalogue(tables.stream("feed_documents"), tables["call_clusters"], output).catch_up()
+    return _caught_up("feed-catalogue", Tables(spark, data_dir), output)
 
 
 def stream_deadline_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report moved deadlines and changed statuses as polls arrive."""
-    listings = Tables(spark, data_dir).stream("feed_topics")
-    return topics.stream_deadline_changes(listings, output or new_folder(spark, "deadline-changes")).catch_up()
+    return _caught_up("deadline-changes", Tables(spark, data_dir), output)
 
 
 def stream_export_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,27 +33,23 @@ def stream_export_refresh(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each day's failed release-feed checks, and those that found a newer export."""
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "feed-health")
-    return exports.stream_feed_health(tables.stream("release_feeds"), tables["stored_versions"], output).catch_up()
+    return _caught_up("feed-health", Tables(spark, data_dir), output)
 
 
 def stream_missing_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show the newer exports whose archive did not land within an hour of their announcement."""
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "missing-downloads")
-    checks, archives = tables.stream("release_feeds"), tables.stream("export_archives")
-    return exports.stream_missing_downloads(checks, archives, tables["stored_versions"], output).catch_up()
+    return _caught_up("missing-downloads", Tables(spark, data_dir), output)
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each country's projects and funding per programme current as participations arrive."""
-    participations = parse_amounts(Tables(spark, data_dir).stream("participations"))
-    return reports.stream_country_totals(participations, output or new_folder(spark, "country-totals")).catch_up()
+    return _caught_up("country-totals", Tables(spark, data_dir), output)
 
 
 def stream_request_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer each arriving report request once with its countries' totals; invalid ones are set aside."""
-    tables, output = Tables(spark, data_dir), output or new_folder(spark, "request-answers")
-    job = reports.stream_request_answers(
-        tables.stream("report_requests"), tables.curated(), tables["countries"], tables["country_sets"], output
-    )
-    return job.catch_up()
+    return _caught_up("request-answers", Tables(spark, data_dir), output)
+
+
+def _caught_up(name: str, tables: Tables, output: str | None) -> DataFrame:
+    return STREAMS[name](tables, output or new_folder(tables.spark, name)).catch_up()
