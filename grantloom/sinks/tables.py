@@ -1,4 +1,4 @@
-"""Tables that change a little at a time, by key or by partition, without being rewritten."""
+"""Tables that change a little at a time, by batch, by key or by partition, without being rewritten."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantloom.operators.bloom import BloomFilter
 from grantloom.operators.relational import empty_table, first_per_key, join_null_safe, union_all
 from grantloom.sinks.folder import MAX_PARTS, OutputFolder
 
@@ -16,6 +17,25 @@ _ROWS = "rows"
 _SPANS_PER_LOOKUP = 16
 
 
+class AppendedTable:
+    """What the batches of a stream added. A row, once written, is never changed."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.folder = OutputFolder(spark, path)
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        return self.folder.read(_ROWS) if self.folder.tables() else empty_table(self.folder.spark, self._schema)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch's rows together with its number, so that it adds nothing when it is delivered again."""
+        if self.folder.note.get("batch") != batch:
+            self.folder.commit({_ROWS: rows}, keep_parts=None, note={"batch": batch})
+        if len(self.folder.locations(_ROWS)) > MAX_PARTS:
+            large = self.folder.large_parts(_ROWS)
+            self.folder.commit({_ROWS: self.folder.read(_ROWS, slice(large, None))}, keep_parts=large)
+
+
 class KeyedTable:
     """One row per key, null being a key too. The table is empty until it is first written.
 
@@ -57,22 +77,19 @@ class LookupTable(KeyedTable):
     """A keyed table that is searched by its first key, so that a small batch does not cost as much as the history.
 
     Every file is sorted by key. A search passes the spans of keys that it wants to the scan, which skips all
-    Parquet row groups and pages outside them.
+    Parquet row groups and pages outside them. Scattered keys leave little to skip, so a Bloom filter then drops
+    the other keys' rows in the scan, and what is shuffled still follows the batch.
     """
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share their first key with one of `rows`."""
+        """The stored rows that share their first key with one of `rows`, which should be a written table."""
         if not self.folder.locations(_ROWS):
             return self.read()
         wanted = rows.select(self._keys[0]).distinct()
-        nearby = _spans_around(wanted)
-        stored = self._newest([part.where(nearby) for part in self.folder.read_parts(_ROWS)])
+        likely = _spans_around(wanted) & BloomFilter(wanted, wanted.columns).may_contain(self._keys[0])
+        stored = self._newest([part.where(likely) for part in self.folder.read_parts(_ROWS)])
         return join_null_safe(stored, wanted, wanted.columns, "left_semi")
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append those of `rows` whose key the table lacks, so that no key is ever written twice."""
-        self.upsert(join_null_safe(rows, self.matching(rows).select(*self._keys), self._keys, "left_anti"))
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self._keys)
 

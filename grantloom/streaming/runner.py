@@ -3,7 +3,8 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantloom.session import configured
@@ -48,3 +49,15 @@ def keep_table(updates: DataFrame, keys: Sequence[str], path: str) -> StreamJob:
     """The job that keeps a streaming aggregate as a written table, by upserting the groups that change."""
     table = KeyedTable(updates.sparkSession, path, keys, updates.schema)
     return StreamJob(updates, path, table.upsert, table.read)
+
+
+def least_so_far(arrivals: DataFrame, key: str, columns: Sequence[Column | str]) -> DataFrame:
+    """For each `key` in a batch, the least `columns` that the stream has ever had for it, and whether it `is_new`.
+
+    The stream's state decides both, so a batch reads nothing that earlier ones wrote, however scattered its keys.
+    Unlike with `dropDuplicates`, a hot key is reduced before the shuffle. A key is new while its first and its last
+    batch have the same time. Spark logs each batch's time, so one that is delivered again decides alike.
+    """
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    timed = arrivals.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(key).agg(F.min(F.struct(*columns)).alias("_least"), is_new).select(key, "_least.*", "is_new")

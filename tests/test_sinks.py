@@ -11,8 +11,9 @@ import pytest
 from grantloom import scratch
 from grantloom.filesystem import HadoopPath
 from grantloom.sinks.folder import OutputFolder
-from grantloom.sinks.tables import KeyedTable, LookupTable
+from grantloom.sinks.tables import AppendedTable, KeyedTable, LookupTable
 from tests.comparing import assert_same, rows
+from tests.plans import shuffled_rows
 
 TEXTS = [None, "", " padded ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "back\\slash\\", "#1", "Ωμέγα"]
 
@@ -74,7 +75,7 @@ def test_a_lookup_finds_the_newest_rows_and_reads_little_else(spark, tmp_path):
     assert table.matching(wanted).isEmpty()
     table.upsert(session.range(1_000_000, numPartitions=1).selectExpr("id * 7919 % 1000000 AS key", "0 AS value"))
     table.upsert(session.createDataFrame([(5, 1), (6, 1)], schema))
-    table.insert_new(session.createDataFrame([(3, 2), (None, 2)], schema))
+    table.upsert(session.createDataFrame([(None, 2)], schema))
     found = table.matching(wanted)
     assert sorted(found.collect(), key=str) == [(3, 0), (5, 1), (999_990, 0), (None, 2)]
     leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
@@ -83,6 +84,24 @@ def test_a_lookup_finds_the_newest_rows_and_reads_little_else(spark, tmp_path):
     assert table.matching(wanted.limit(0)).isEmpty()
 
 
+def test_a_lookup_of_scattered_keys_shuffles_little_of_the_history(strained, tmp_path):
+    table = LookupTable(strained, str(tmp_path), ["key"], "key bigint, value int")
+    for value in range(3):
+        table.upsert(strained.range(50_000).selectExpr("id AS key", f"{value} AS value"))
+    found = table.matching(strained.range(0, 50_000, 250).toDF("key"))
+    assert rows(found) == [(key, 2) for key in range(0, 50_000, 250)]
+    assert shuffled_rows(found) < 5000
+
+
+def test_a_batch_that_comes_again_is_appended_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("grantloom.sinks.tables.MAX_PARTS", 2)
+    table = AppendedTable(spark, str(tmp_path), "id bigint")
+    assert table.read().isEmpty()
+    for batch in (0, 0, 1, 2, 2, 3):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert rows(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_staged_tables_live_in_the_shared_folder_and_are_removed(spark):
     with scratch.staged(spark.range(1)) as table:
         file = Path(urlparse(table.inputFiles()[0]).path)

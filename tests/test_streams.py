@@ -13,10 +13,12 @@ from grantloom.plans import streams
 from grantloom.plans.sql import statement
 from grantloom.schemas import TABLES
 from grantloom.sinks.folder import OutputFolder
+from grantloom.sources.tables import Tables
+from grantloom.streaming.following import STREAMS
 from grantloom.streaming.reports import rejected_requests
-from grantloom.streaming.topics import Announcements
+from grantloom.streaming.topics import announcements, quarantined_pages
 from tests import brute_force
-from tests.building import arrow_table, at, topic
+from tests.building import LOOKUPS, arrow_table, at, feed_page, topic
 from tests.comparing import assert_same, records, rows
 
 
@@ -72,7 +74,7 @@ def test_stream_matches_its_sql(name, streamed, run_in_pieces, db):
 def test_each_topic_is_announced_once(run_in_pieces, spark, db, tmp_path):
     result = run_in_pieces(streams.stream_new_topics, "feed_topics")
     assert_same(result, db.sql(statement("stream_new_topics")))
-    as_written = Announcements(spark, str(tmp_path / "out")).read()
+    as_written = announcements(spark, str(tmp_path / "out")).read()
     assert rows(as_written, "ccm2_id") == rows(result, "ccm2_id")
 
 
@@ -93,10 +95,10 @@ def test_a_batch_of_scattered_ids_reads_no_earlier_announcement(spark, tmp_path,
         patch.setattr(OutputFolder, "read", refuse_announcements)
         deliver(5, [None, *range(0, 1000, 2)])
         deliver(2, [None, *range(0, 1000, 7)])
-    monkeypatch.setattr("grantloom.streaming.topics.MAX_PARTS", 2)
+    monkeypatch.setattr("grantloom.sinks.tables.MAX_PARTS", 2)
     deliver(9, [0, 1, 7])
     expected = {1: at(9)} | dict.fromkeys(range(0, 1000, 7), at(2)) | dict.fromkeys([None, *range(0, 1000, 2)], at(5))
-    assert Counter(rows(Announcements(spark, output).read(), "ccm2_id", "first_seen")) == Counter(expected.items())
+    assert Counter(rows(announcements(spark, output).read(), "ccm2_id", "first_seen")) == Counter(expected.items())
 
 
 def test_each_request_is_answered_or_rejected_once(run_in_pieces, spark, db, tmp_path):
@@ -143,3 +145,45 @@ def test_a_late_row_withdraws_a_reported_change(spark, tmp_path):
     assert deliver((10, 1, "Open"), (31, 3, "Closed")) == [(at(1), at(3), "Closed")]
     assert deliver((21, 2, "Closed")) == [(at(1), at(2), "Closed")]
     assert deliver((20, 2, "Open")) == [(at(2), at(3), "Closed")]
+
+
+@pytest.fixture
+def deliver_unseen(spark, tmp_path, monkeypatch):
+    """Adds rows to a table and lets a stream take them in, during which it may read nothing that it has written."""
+    for name, lookup in (LOOKUPS | {"participations": [{"project_id": 1, "country": "NZ"}]}).items():
+        pq.write_table(arrow_table(name, lookup), tmp_path / f"{name}.parquet")
+
+    def deliver(stream: str, table: str, arrivals: list[dict]):
+        (landing := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, arrivals), landing / f"{len(list(landing.iterdir()))}.parquet")
+        job = STREAMS[stream](Tables(spark, str(tmp_path)), str(tmp_path / "out"))
+        with monkeypatch.context() as patch:
+            patch.delattr(OutputFolder, "read")
+            job.start(availableNow=True).awaitTermination()
+        return job.result()
+
+    return deliver
+
+
+def test_requests_are_recognised_without_reading_earlier_answers(deliver_unseen, spark, tmp_path):
+    def ask(ids: range):
+        requests = [{"request_id": n, "requested_at": at(1), "tokens": ["NZ" if n % 5 else "ZZ"]} for n in [*ids, *ids]]
+        return deliver_unseen("request-answers", "report_requests", requests)
+
+    ask(range(0, 1000, 2))
+    asked = sorted({*range(0, 1000, 2), *range(0, 1000, 7)})
+    assert rows(ask(range(0, 1000, 7)), "request_id", "total_projects") == [(n, 1) for n in asked if n % 5]
+    rejected = rejected_requests(spark, str(tmp_path / "out")).read()
+    assert rows(rejected, "request_id") == [(n,) for n in asked if n % 5 == 0]
+
+
+def test_late_pages_take_their_place_without_reading_the_catalogue(deliver_unseen, spark, tmp_path):
+    def page(doc_id: int, day: int, *ids: int | None) -> dict:
+        return {"doc_id": doc_id, "polled_at": at(day), "body": feed_page([topic(n, at(day)) for n in ids])}
+
+    broken = page(6, 2) | {"body": "an error page, made up for the test"}
+    deliver_unseen("feed-catalogue", "feed_documents", [page(5, 2, None, 1, 2, 3), broken])
+    late = [page(1, 1, None, 1, 4), page(4, 2, 2), page(9, 3, 3)]
+    catalogue = deliver_unseen("feed-catalogue", "feed_documents", late)
+    assert rows(catalogue, "ccm2_id", "doc_id") == [(None, 5), (1, 5), (2, 4), (3, 9), (4, 1)]
+    assert rows(quarantined_pages(spark, str(tmp_path / "out")).read(), "doc_id", "body") == [(6, broken["body"])]
