@@ -5,6 +5,7 @@ and van der Merwe, "Constructing a BPE Tokenization DFA", 2024). Every word then
 arc labels spell it. Encoding looks for that path in the transition table, and never consults a merge again.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,6 +14,9 @@ from grantloom.llm.batches import offsets_of, ranges
 
 Merge = tuple[int, int, int]
 
+# A step of all words together costs about as much as so many single steps.
+_FEW_WORDS = 16
+
 
 class TokenAutomaton:
     """Made from the bytes of every token id, and the merges as (left, right, merged) in order of priority.
@@ -45,13 +49,13 @@ class TokenAutomaton:
         """The tokens of the non-empty words that `offsets` cuts from `data`, and the offsets that divide them.
 
         All words walk at once. Each tries the longest label first, then shorter ones, and steps back from a
-        dead end. Only one path reaches each byte, so a word's walk is linear in its length.
+        dead end. Only one path reaches each byte, so a word's walk is linear in its length. The last few go on alone.
         """
         longest, shorter = self._labels.longest_matches(data, offsets), self._labels.shorter
         arrived_by = np.full(len(data) + 1, -1)
         starts, ends = offsets[:-1], offsets[1:]
         places, tokens = starts.copy(), longest[starts]
-        while len(places):
+        while len(places) > _FEW_WORDS:
             stuck = np.flatnonzero(tokens < 0)
             if len(stuck):
                 undone = arrived_by[places[stuck]]
@@ -66,6 +70,8 @@ class TokenAutomaton:
             going = places < ends
             if not going.all():
                 starts, ends, places, tokens = starts[going], ends[going], places[going], tokens[going]
+        for walk in zip(starts.tolist(), ends.tolist(), places.tolist(), tokens.tolist()):
+            self._walk_on(*walk, memoryview(longest), memoryview(arrived_by))
         on_path = arrived_by >= 0
         return arrived_by[on_path], np.cumsum(on_path)[offsets]
 
@@ -74,6 +80,22 @@ class TokenAutomaton:
         lengths = self._lengths[tokens]
         return self._label_bytes[ranges(self._label_starts[tokens], lengths)], offsets_of(lengths)[offsets]
 
+    def _walk_on(self, start: int, end: int, place: int, token: int, longest: memoryview, path: memoryview) -> None:
+        """Take one word from `place`, where it is about to try `token`, to its end."""
+        lengths, shorter, numbers = map(memoryview, (self._lengths, self._labels.shorter, self._numbers))
+        gap_starts, gap_ends = memoryview(self._gap_starts), memoryview(self._gap_ends)
+        while place < end:
+            if token < 0:
+                undone, path[place] = path[place], -1
+                place, token = place - lengths[undone], shorter[undone]
+                continue
+            cell = (self.start_state if place == start else path[place]) * self.start_state + numbers[token]
+            if gap_ends[bisect_right(gap_starts, cell) - 1] <= cell:
+                place += lengths[token]
+                path[place], token = token, longest[place]
+            else:
+                token = shorter[token]
+
 
 def _number_tokens(count: int, byte_tokens: Sequence[int], merges: Sequence[Merge]) -> tuple[list[int], list[tuple]]:
     """Number every token just before the tokens that grow from it to the right, the latest first.
