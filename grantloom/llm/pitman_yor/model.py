@@ -1,13 +1,13 @@
 """The learned model, and scoring texts with it."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.llm.batches import offsets_of
@@ -18,6 +18,7 @@ from grantloom.llm.pitman_yor.seating import Process
 from grantloom.operators.relational import union_all
 from grantloom.scratch import materialise, staged
 from grantloom.session import configured
+from grantloom.sinks.folder import OutputFolder
 
 _REQUESTS_AT_ONCE = 1 << 20
 # What the plain word-count model adds to every count.
@@ -48,6 +49,20 @@ class PitmanYorModel:
     pairs: DataFrame
     totals: Totals
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PitmanYorModel":
+        """The model that was last saved under `path`. Without one, FileNotFoundError is raised."""
+        folder = OutputFolder(spark, path)
+        words, pairs, note = folder.read("words"), folder.read("pairs"), folder.note["totals"]
+        processes = {level: Process(**note[level]) for level in ("context", "parent")}
+        return cls(words, pairs, Totals(**note | processes | {"samples": list(map(tuple, note["samples"]))}))
+
+    def save(self, path: str) -> None:
+        """Keep the model beyond this application. If the write stops midway, an earlier model stays in place."""
+        spark, tables = self.words.sparkSession, {"words": self.words, "pairs": self.pairs}
+        with configured(spark, exchange.SETTINGS):
+            OutputFolder(spark, path).commit(tables, note={"totals": asdict(self.totals)})
+
     def score(self, docs: DataFrame, waves: int = 4) -> DataFrame:
         """Each row's `doc_id` with the `score` of its whole `text`, a log10 probability, and its `perplexity`.
 
