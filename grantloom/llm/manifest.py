@@ -49,6 +49,24 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
 
 
+def check_delivery(entries: DataFrame, proofs: DataFrame, root: str | None) -> DataFrame:
+    """Compare delivered `entries` with the stored `proofs` of a manifest, trusting nothing but its `root`.
+
+    Each distinct `source`, `doc_id` and `leaf` gets the numbers of its `proven` and its `delivered` copies, and is
+    "intact" if they agree, "missing" if too few came and "surplus" if too many. So an altered row shows twice, missing
+    as it was and surplus as it is. Nulls match nulls. A proof that does not lead to the root counts for nothing.
+
+    Proofs show that rows belong, not that none was withheld or repeated together with its proof. Only the root of
+    the delivery's own manifest shows that.
+    """
+    keys, proven, delivered = ["source", "doc_id", "leaf"], F.col("proven"), F.col("delivered")
+    sound = proofs.where(fold_proof(F.col("leaf"), F.col("proof")) == root)
+    sides = sound.select(*keys, F.lit(True).alias("is_proof")).union(entries.select(*keys, F.lit(False)))
+    counts = F.count_if("is_proof").alias("proven"), F.count_if(~F.col("is_proof")).alias("delivered")
+    status = F.when(delivered == proven, "intact").when(delivered < proven, "missing").otherwise("surplus")
+    return sides.groupBy(*keys).agg(*counts).withColumn("status", status)
+
+
 class Manifest:
     """The tree over `entries`, which have a `source`, a `doc_id` and the digest `leaf`.
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantloom.llm import queries
-from grantloom.llm.manifest import Manifest, TreeShape, fold_proof, leaf_digest
+from grantloom.llm.manifest import Manifest, TreeShape, check_delivery, fold_proof, leaf_digest
 from tests.comparing import assert_same, rows
 from tests.llm import merkle
 from tests.llm.corpus import documents, odd_documents
@@ -44,6 +44,26 @@ def test_stored_proofs_lead_to_the_root_whatever_the_superblocks(spark, shape):
     assert set(rows(manifest.subroots(), "subroot")) == set(rows(expected, "subroot"))
 
 
+def test_a_delivery_is_checked_against_stored_proofs_and_the_root(spark, tmp_path):
+    docs = [{"doc_id": n, "text": f"Text {n}", "source": "ab"[n % 2]} for n in range(40)] + [{"text": None}] * 2
+    manifest = Manifest(entries(spark, docs))
+    manifest.proofs().write.parquet(str(tmp_path / "proofs"))
+    proofs = spark.read.parquet(str(tmp_path / "proofs"))
+
+    def faults(delivered: list[dict], stored=proofs, root=manifest.root) -> list[tuple]:
+        checked = check_delivery(entries(spark, delivered), stored, root)
+        return rows(checked.where("status != 'intact'"), "doc_id", "status", "proven", "delivered")
+
+    altered = docs[0] | {"text": "Altered"}
+    assert faults(docs) == []
+    assert faults([altered, *docs[2:-1], docs[5]]) == [
+        (None, "missing", 2, 1), (0, "missing", 1, 0), (0, "surplus", 0, 1), (1, "missing", 1, 0), (5, "surplus", 1, 2),
+    ]
+    forged = proofs.replace(*(entries(spark, [row]).first().leaf for row in (docs[0], altered)), "leaf")
+    assert faults([altered, *docs[1:]], forged) == [(0, "surplus", 0, 1)]
+    assert faults([], root=None) == [] and len(faults([])) == 41
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     lone = Manifest(entries(spark, sources_of(1)))
     assert rows(lone.proofs(), "leaf", "proof", "verified") == [(lone.root, [], True)]
