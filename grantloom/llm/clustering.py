@@ -78,6 +78,22 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = KMeans(), column: str
     return Clusters(final.join(figures.agg(F.count("distance").alias("size"), inertia), "cluster"), members)
 
 
+def assign_vectors(
+    vectors: DataFrame, centroids: DataFrame, settings: KMeans = KMeans(), column: str = "embedding"
+) -> DataFrame:
+    """The `members` that further vectors would be of clusters found earlier with the same settings. Nothing moves.
+
+    This is one scan without a shuffle. Unsound vectors, ties and repeated rows fare as in `cluster_vectors`.
+    Centroids that are not numbered from 0, or are more than the settings allow, or none, raise ValueError.
+    """
+    known = centroids.orderBy("cluster").select("cluster", "centroid").take(settings.clusters + 1)
+    if not 0 < len(known) <= settings.clusters or [row.cluster for row in known] != list(range(len(known))):
+        raise ValueError(f"Expected 1 to {settings.clusters} centroids, numbered from 0")
+    fixed = np.array([row.centroid for row in known], np.int64).reshape(len(known), settings.dimensions)
+    pivots = _far_apart(fixed, settings.pivots)
+    return _assigned(_pivot_table(_quantised(vectors, column, settings), pivots), PivotSearch(fixed, pivots))
+
+
 class PivotSearch:
     """Finds the nearest of some centroids for vectors whose distances to the pivots are known."""
 

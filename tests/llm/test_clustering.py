@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from grantloom.llm import queries
-from grantloom.llm.clustering import KMeans, PivotSearch, cluster_vectors, pivot_distances
+from grantloom.llm.clustering import KMeans, PivotSearch, assign_vectors, cluster_vectors, pivot_distances
 from tests.comparing import rows
 from tests.llm.corpus import stored
 
@@ -60,6 +60,20 @@ def test_ties_copies_and_unsound_vectors(spark, pivots, partitions):
     assert rows(found.centroids, "cluster", "centroid", "size") == list(zip(range(9), centroids, sizes))
 
 
+def test_later_vectors_join_the_nearest_of_the_centroids_found_earlier(spark):
+    draw, settings = random.Random(1), KMeans(clusters=5, rounds=1, dimensions=2, scale=1, pivots=3)
+    vectors = [(n, [float(draw.randint(-6, 6)), float(draw.randint(-6, 6))]) for n in range(200)]
+    found = cluster_vectors(spark.createDataFrame(vectors[:60], VECTORS), settings)
+    centroids, _ = plain_k_means(vectors[:60], settings)
+    later = spark.createDataFrame([*vectors, (-1, None), (-2, [math.nan, 0.0])], VECTORS)
+    nearest = [min(((x - a) ** 2 + (y - b) ** 2, n) for n, (a, b) in enumerate(centroids)) for _, (x, y) in vectors]
+    members = assign_vectors(later, found.centroids, settings)
+    assert rows(members, "vec_id", "distance", "cluster") == [(n, *best) for n, best in enumerate(nearest)]
+    assert assign_vectors(later.limit(0), found.centroids, settings).isEmpty()
+    with pytest.raises(ValueError, match="numbered from 0"):
+        assign_vectors(later, found.centroids.where("cluster > 0"), settings)
+
+
 def test_bounds_spare_most_distances_where_the_data_has_clusters():
     draw = np.random.default_rng(0)
     centroids = draw.integers(-1000, 1000, (50, 16))
