@@ -42,12 +42,12 @@ def test_pages_that_land_late_give_what_the_decoded_feed_gives(spark, data_dir,
 
 
 def test_pages_are_known_by_their_paths_and_others_are_passed_over(spark, downloads, tmp_path):
-    sound = ["poll=20250101T060000Z/doc_id=1/page", "old/poll=20250102T080000+0200,doc_id=2"]
+    sound = ["poll=20250101T060000Z/doc_id=1/page", "old/poll=20250102T080000.36+0200,doc_id=2"]
     misnamed = ["poll=20250101T060000Z/doc_id=x", "poll=20251301T060000Z/doc_id=3", "poll=20250101T060000Zx,doc_id=4"]
     for name in [*sound, *misnamed, "notes"]:
         save(downloads / f"topics/{name}.json", "{}")
     documents = LandedTables(spark, str(tmp_path), str(downloads))["feed_documents"]
-    assert rows(documents) == [(1, at(1), "{}"), (2, at(2), "{}")]
+    assert rows(documents) == [(1, at(1), "{}"), (2, at(2, 6.0001), "{}")]
 
 
 def test_the_command_checks_the_downloader_without_any_table(spark, downloads, tmp_path, monkeypatch, capsys):
