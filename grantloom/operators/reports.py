@@ -119,10 +119,16 @@ def project_summary(
 
 
 def project_summary_by_id(participations: DataFrame, projects: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """The project report with one row per project id, for the countries in `codes`."""
+    """The project report with one row per project id, for the countries in `codes`.
+
+    As in `project_summary`, other projects are sifted out of both tables before anything of theirs is shuffled.
+    """
     is_selected = F.col("country").isin(list(codes))
+    ids = materialise(participations.where(is_selected).select("project_id").distinct())
+    concerned = BloomFilter(ids, ["project_id"]).narrow
     return (
-        participations.where(F.col("project_id").isNotNull())
+        concerned(participations, "project_id")
+        .where(F.col("project_id").isNotNull())
         .groupBy("project_id", "country")
         .agg(
             F.min(F.struct("row_id", "programme", "project_acronym")).alias("first"),
@@ -138,7 +144,7 @@ def project_summary_by_id(participations: DataFrame, projects: DataFrame, codes:
         .where(F.col("shown").isNotNull())
         .withColumn("matched_countries", F.filter("all_countries", lambda country: country.isin(list(codes))))
         .select("*", "shown.programme", "shown.project_acronym")
-        .join(_project_details(unique_projects(projects)), "project_id", "left")
+        .join(_project_details(unique_projects(concerned(projects, "project_id"))), "project_id", "left")
         .select(*_PROJECT_COLUMNS)
     )
 
