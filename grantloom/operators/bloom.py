@@ -4,7 +4,7 @@ A key sets a few bits of one 64-bit word, so testing it costs a single array acc
 words reach the tasks as the value of a subquery, and never pass through Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,15 +22,20 @@ _BITS_PER_KEY = 5
 
 
 class BloomFilter:
-    """The values in some `columns` of `keys`, null included. `keys` is read twice, so it should be a written table."""
+    """The values in some `columns` of `keys`, null included. `keys` is read twice, so it should be a written table.
 
-    def __init__(self, keys: DataFrame, columns: Sequence[str]):
+    Spark copies the filter's plan into every scan that it sifts. Where those are many, pass a function that can
+    `write` a table and return it, and only a scan of one row is copied.
+    """
+
+    def __init__(self, keys: DataFrame, columns: Sequence[str], write: Callable[[DataFrame], DataFrame] | None = None):
         self._size = min(keys.count() * len(columns) // _KEYS_PER_WORD + 1, MAX_WORDS)
         self._types = {column: keys.schema[column].dataType for column in columns}
         blank = keys.sparkSession.range(self._size, numPartitions=1).select("id", F.lit(0)).toDF("word", "bits")
         marked = keys.select(F.inline(F.array(*(F.struct(*self._marks(column)) for column in columns))))
         words = marked.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        self._words = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+        packed = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"))
+        self._words = (write(packed) if write else packed).scalar()
 
     def may_contain(self, column: str) -> Column:
         """True for every row whose value in `column` is among those that the filter's column of that name had."""
