@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from grantloom import scratch
 from grantloom.schemas import TABLES
 from grantloom.session import build_session
 from tests import building
@@ -81,3 +82,17 @@ def strained(spark):
     }.items():
         session.conf.set(key, value)
     return session
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that go into scratch tables during the test. Each is collected, so that its plan has metrics."""
+    frames, fill = [], scratch._ScratchFolder.fill
+
+    def record(folder, rows):
+        rows.collect()
+        frames.append(rows)
+        return fill(folder, rows)
+
+    monkeypatch.setattr(scratch._ScratchFolder, "fill", record)
+    return frames

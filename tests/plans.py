@@ -1,6 +1,6 @@
 """Looking into the plans that Spark makes and runs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,12 @@ def executed_nodes(result: DataFrame) -> Iterator:
             pending += map(node.children().apply, range(node.children().size()))
 
 
+def metrics_of(results: Iterable[DataFrame], operator: str, metric: str) -> list[int]:
+    """A metric of every operator of that name in DataFrames that have been collected."""
+    nodes = (node for result in results for node in executed_nodes(result) if node.nodeName() == operator)
+    return [node.metrics().apply(metric).value() for node in nodes]
+
+
 def shuffled_rows(result: DataFrame) -> int:
     """Run the query, and count the rows that all its shuffles wrote."""
     result.collect()
