@@ -36,6 +36,16 @@ def shuffled_rows(result: DataFrame) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
 
 
+def rows_per_task(*results: DataFrame) -> float:
+    """Of the operators that multiply rows in collected DataFrames, the most rows that one made in an average task."""
+    nodes = (node for result in results for node in executed_nodes(result))
+    return max(
+        node.metrics().apply("numOutputRows").value() / max(node.execute().getNumPartitions(), 1)
+        for node in nodes
+        if node.nodeName().endswith(("Generate", "Expand", "Join"))
+    )
+
+
 def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

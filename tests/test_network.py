@@ -13,6 +13,7 @@ from grantloom.plans import network as plans
 from grantloom.sinks.folder import OutputFolder
 from tests import brute_force
 from tests.comparing import assert_same, records, rows
+from tests.plans import rows_per_task
 
 
 def tangled_memberships() -> list[dict]:
@@ -76,6 +77,22 @@ def test_a_huge_project_is_never_expanded_into_pairs(spark):
     assert similarity.similar_organisations(members).count() == size // 2
 
 
+def test_more_pairs_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("grantloom.operators.relational.ROWS_PER_TASK", 10_000)
+    members = consortia(spark.range(2000).selectExpr("id AS organisation_id", "id DIV 100 AS project_id"))
+    best = partners.Partnerships(members).top_partners()
+    assert Counter(row.partner_count for row in best.collect()) == {99: 5 * 2000}
+    assert rows_per_task(best) <= 10_000
+
+
+def test_pairs_do_not_depend_on_who_is_a_hub(table, monkeypatch):
+    monkeypatch.setattr("grantloom.network.teams.HUB_PAIRS", 80)
+    members = tangled_memberships()
+    graph = brute_force.partners(members)
+    expected = sorted((ours, *pair) for ours, shared in graph.items() for pair in shared.items())
+    assert rows(partners.Partnerships(consortia(table("participations", members))).pairs) == expected
+
+
 def test_peeling_cascades(table):
     members = tangled_memberships()
     found = core.collaboration_core(table("participations", members), min_partners=7, pair_limit=10)
