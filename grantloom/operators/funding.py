@@ -1,7 +1,5 @@
 """Where the money goes: trends, rankings and profiles over all participations."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +8,12 @@ from grantloom.functions.numbers import ratio
 from grantloom.operators.aggregates import country_stakes
 from grantloom.operators.catalogue import project_parents
 from grantloom.operators.curation import coordinators, unique_projects
-from grantloom.operators.relational import top_per_key, union_all, with_position
+from grantloom.operators.relational import tasks_for, top_per_key, union_all, with_position
 from grantloom.schemas import PROGRAMMES, TOTAL
 from grantloom.scratch import materialise
 
 _DIMENSIONS = ("programme", "country", "activity_type")
+_LEVELS = 2 ** len(_DIMENSIONS)
 
 
 def funding_cube(participations: DataFrame) -> DataFrame:
@@ -25,10 +24,11 @@ def funding_cube(participations: DataFrame) -> DataFrame:
     """
     measures = {"row_count": F.count("*"), "funded_count": funded_count(), "funding": total_funding()}
     cells = participations.groupBy(*_DIMENSIONS).agg(*(measure.alias(name) for name, measure in measures.items()))
+    tasks = tasks_for(participations.sparkSession, participations.count() * _LEVELS)
     parts = [
         cells.cube(*_DIMENSIONS).agg(_grouping_level(), *(F.sum(name).alias(name) for name in measures)),
-        _distinct_at_every_level(participations, "project_id", "project_count"),
-        _distinct_at_every_level(participations, "organisation_id", "organisation_count"),
+        _distinct_at_every_level(participations, "project_id", "project_count", tasks),
+        _distinct_at_every_level(participations, "organisation_id", "organisation_count", tasks),
     ]
     counts = ("row_count", "project_count", "organisation_count", "funded_count")
     return (
@@ -39,19 +39,23 @@ def funding_cube(participations: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_at_every_level(participations: DataFrame, column: str, name: str) -> DataFrame:
+def _distinct_at_every_level(participations: DataFrame, column: str, name: str, tasks: int) -> DataFrame:
     """Counts that add up to each cell's distinct ids.
 
     Ids are packed as bits, 64 to a word. They are too sparse in a cell for Spark's bitmaps of 4 kB each.
+    All cells of a word go to one of the `tasks`, which rolls them up and shuffles only the counts.
     """
-    bits = F.bit_or("bits").alias("bits")
-    levels = [["word", *kept] for count in range(len(_DIMENSIONS) + 1) for kept in combinations(_DIMENSIONS, count)]
+    bits, level = F.bit_or("bits").alias("bits"), F.col("grouping_level")
+    kept = {key: F.when(F.getbit(level, F.lit(bit)) == 0, F.col(key)) for bit, key in enumerate(reversed(_DIMENSIONS))}
     return (
         participations.selectExpr(*_DIMENSIONS, f"{column} >> 6 AS word", f"1L << int({column} & 63) AS bits")
         .groupBy(*_DIMENSIONS, "word")
         .agg(bits)
-        .groupingSets(levels, "word", *_DIMENSIONS)
-        .agg(_grouping_level(), F.bit_count(bits).alias(name))
+        .repartition(tasks, "word")
+        .withColumn("grouping_level", F.explode(F.lit(list(range(_LEVELS)))))
+        .withColumns(kept)
+        .groupBy("word", level, *_DIMENSIONS)
+        .agg(F.bit_count(bits).alias(name))
     )
 
 
