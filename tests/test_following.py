@@ -7,13 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from grantloom import cli
 from grantloom.plans.sql import statement
-from grantloom.sinks.tables import AppendedTable
+from grantloom.sinks.tables import AppendedTable, KeyedTable
 from grantloom.sources.landing import LandedTables
 from grantloom.streaming.following import follow
 from grantloom.streaming.topics import announcements
 from tests import brute_force
 from tests.building import at, export, feed_page, rss, topic
 from tests.comparing import assert_same, rows
+from tests.plans import plan_of
 
 
 @pytest.fixture
@@ -41,6 +42,23 @@ def test_pages_that_land_late_give_what_the_decoded_feed_gives(spark, data_dir,
     assert rows(announced, "ccm2_id") == rows(results["new-topics"], "ccm2_id")
 
 
+def test_a_backlog_of_pages_is_taken_in_one_batch(spark, downloads, tmp_path):
+    for number in range(1100):
+        save(downloads / f"topics/poll=20250101T060000Z/doc_id={number}.json", feed_page([topic(number, at(1))]))
+    results = follow(LandedTables(spark, str(tmp_path), str(downloads)), str(tmp_path / "out"), ["new-topics"])
+    assert results["new-topics"].count() == 1100
+    assert announcements(spark, str(tmp_path / "out/new-topics")).folder.note == {"batch": 0}
+
+
+def test_the_keys_of_large_batches_are_not_broadcast(spark, tmp_path):
+    listings = spark.range(400_000).selectExpr("xxhash64(id) AS key", "2 AS batch")
+    kept = KeyedTable(spark, str(tmp_path / "kept"), ["key"], listings.schema)
+    kept.upsert(spark.range(-5, 5).selectExpr("xxhash64(id) AS key", "1 AS batch"))
+    kept.upsert(listings)
+    assert "Broadcast" not in plan_of(kept.read())
+    assert rows(kept.read().groupBy("batch").count()) == [(1, 5), (2, 400_000)]
+
+
 def test_pages_are_known_by_their_paths_and_others_are_passed_over(spark, downloads, tmp_path):
     sound = ["poll=20250101T060000Z/doc_id=1/page", "old/poll=20250102T080000.36+0200,doc_id=2"]
     misnamed = ["poll=20250101T060000Z/doc_id=x", "poll=20251301T060000Z/doc_id=3", "poll=20250101T060000Zx,doc_id=4"]
