@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.measures import money_sum, total_funding
 from grantloom.functions.text import clean_name
 from grantloom.network.components import connect_through
-from grantloom.operators.relational import attach, first_per_key
+from grantloom.operators.relational import attach, first_per_key, tasks_for
 from grantloom.scratch import materialise
 
 _NAME = ["country", "name"]
@@ -69,9 +69,11 @@ def _closest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """
     length = F.length("name")
     near = wanted.select("country", F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
+    candidates = materialise(attach(known.withColumn("length", length), near, ["country", "length"], "left_semi"))
+    # Unless they are written, the planner takes the gaps to be as small as their names, and may broadcast them.
     pairs = (
-        _gaps(attach(known.withColumn("length", length), near, ["country", "length"], "left_semi"), "known")
-        .join(_gaps(wanted, "wanted"), ["start", "surroundings"])
+        _gaps(candidates, "known")
+        .join(materialise(_gaps(wanted, "wanted")), ["start", "surroundings"])
         .groupBy("known", "wanted")
         .agg(F.max("start").alias("start"))
     )
@@ -93,12 +95,12 @@ def _gaps(names: DataFrame, label: str) -> DataFrame:
     Characters before a gap are hashed with their distance from the start, those after it with their
     distance from the end. Running XORs then give all gaps in one pass, however long the name is.
     """
-    index = F.col("index")
+    index, (total_length,) = F.col("index"), names.agg(F.sum(F.length("name") + 1)).first()
     # A gap follows or covers a character, so a leading space provides the gap at the very start.
     numbered = F.posexplode(F.split(F.concat(F.lit(" "), "name"), "")).alias("index", "character")
     characters = (
         names.withColumns({label: _fingerprint(), "length": F.length("name")})
-        .repartition(label)
+        .repartition(tasks_for(names.sparkSession, total_length), label)
         .select(label, "country", "length", numbered)
         .withColumn("from_start", F.xxhash64("country", index, "character"))
         .withColumn("from_end", F.xxhash64(F.col("length") - index, "character"))
