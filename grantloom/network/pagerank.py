@@ -1,8 +1,8 @@
 """PageRank over partnerships, weighted by the number of shared projects.
 
 In each iteration, members pay a share of their score into a pool for each of their projects, and each
-receives the whole pool. What an organisation paid itself comes off again through a private pool with a
-negative sign. That equals sending shares along every partnership, at the cost of one row per membership.
+receives the whole pool, less what it paid itself. That equals sending shares along every partnership, at the cost of
+at most one number per membership.
 """
 
 from pyspark.sql import DataFrame
@@ -10,54 +10,27 @@ from pyspark.sql import functions as F
 
 from grantloom.network.membership import STEPS_PER_PLAN, consortia, organisations
 from grantloom.network.partners import Partnerships
-from grantloom.operators.relational import attach
+from grantloom.network.pools import Pools
 from grantloom.scratch import LoopState, materialise
 
-_POOL = ["pool", "sign"]
-
 
 def organisation_pagerank(participations: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each organisation's `partner_count` and `score`. Scores add up to 1."""
     everyone = materialise(organisations(participations))
     members = consortia(participations).where(F.col("size") > 1)
-    links = _pool_links(members)
-    connected = links.where(F.col("sign") < 0).select("organisation_id")
-    population = everyone.count()
+    pools, population = Pools(members), everyone.count()
     # Organisations without partners all have the same score, so theirs is tracked as a single number.
-    loners, even_share = population - connected.count(), 1 / max(population, 1)
+    loners, even_share = population - pools.member_count(), 1 / max(population, 1)
 
     state, loner_score = LoopState(), even_share
-    scores = connected.withColumn("score", F.lit(even_share))
+    payments = pools.first_payments(even_share)
     for iteration in range(1, iterations + 1):
         loner_score = (1 - damping + damping * loners * loner_score) * even_share
-        score = loner_score + damping * F.col("received")
-        scores = _exchange(links, scores).select("organisation_id", score.alias("score"))
+        payments = pools.next_payments(payments, loner_score, damping)
         if iteration % STEPS_PER_PLAN == 0:
-            scores = state.advance(scores)
+            payments = state.advance(payments)
     return (
         everyone.join(Partnerships(members).partner_counts(), "organisation_id", "left")
-        .join(scores, "organisation_id", "left")
+        .join(pools.scores(payments), "organisation_id", "left")
         .fillna({"partner_count": 0, "score": loner_score})
     )
-
-
-def _pool_links(members: DataFrame) -> DataFrame:
-    """Each organisation's pools, with the `share` of its score that it pays into each."""
-    degrees = members.groupBy("organisation_id").agg(
-        F.count("*").alias("projects"), F.sum(F.col("size") - 1).alias("weight")
-    )
-    shared = attach(members, degrees, "organisation_id").selectExpr(
-        "organisation_id", "project_id AS pool", "1 AS sign", "1 / weight AS share"
-    )
-    private = degrees.selectExpr(
-        "organisation_id", "organisation_id AS pool", "-1 AS sign", "projects / weight AS share"
-    )
-    return materialise(shared.unionByName(private))
-
-
-def _exchange(links: DataFrame, scores: DataFrame) -> DataFrame:
-    """What each organisation has `received` from its partners."""
-    paid = F.sum(F.col("score") * F.col("share")).alias("paid")
-    received = F.sum(F.col("sign") * F.col("paid")).alias("received")
-    pools = attach(links, scores, "organisation_id").groupBy(*_POOL).agg(paid)
-    return attach(links, pools, _POOL).groupBy("organisation_id").agg(received)
