@@ -5,6 +5,7 @@ and van der Merwe, "Constructing a BPE Tokenization DFA", 2024). Every word then
 arc labels spell it. Encoding looks for that path in the transition table, and never consults a merge again.
 """
 
+from array import array
 from bisect import bisect_right
 from collections.abc import Sequence
 
@@ -34,15 +35,11 @@ class TokenAutomaton:
         numbers, removals = _number_tokens(len(labels), byte_tokens, merges)
         gaps = _apply_gadgets(byte_tokens, merges, numbers, removals)
         self._numbers = np.array(numbers)
-        rows = np.repeat(list(gaps), [len(row) for row in gaps.values()]) * self.start_state
-        bounds = np.array(removals, np.int64).reshape(-1, 2)[[merge for row in gaps.values() for merge in row]]
-        order = np.argsort(rows + bounds[:, 0])
-        self._gap_starts = np.append(-1, (rows + bounds[:, 0])[order])
-        self._gap_ends = np.maximum.accumulate(np.append(-1, (rows + bounds[:, 1])[order]))
+        self._gap_starts, self._gap_ends = _missing_cells(gaps, removals, self.start_state)
         self._labels = _LabelTrie({labels[token]: token for token in gaps}, len(labels))
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        cells = states * self.start_state + self._numbers[tokens]
+        cells = (states * self.start_state + self._numbers[tokens]).astype(self._gap_starts.dtype)
         return self._gap_ends[np.searchsorted(self._gap_starts, cells, "right") - 1] <= cells
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +114,14 @@ def _number_tokens(count: int, byte_tokens: Sequence[int], merges: Sequence[Merg
 
 def _apply_gadgets(
     byte_tokens: Sequence[int], merges: Sequence[Merge], numbers: list[int], removals: list[tuple]
-) -> dict[int, list[int]]:
+) -> dict[int, array]:
     """For each reachable state, the merges whose ranges of arcs it lacks.
 
     A gadget adds an arc `merged` beside every path `left`, `right`, leading to a copy of the state where the
     path ends. It then takes the arc `right` from the state after `left`, and with it all later arcs that would
     have been added beside it.
     """
-    gaps, made = {token: [] for token in byte_tokens}, set(byte_tokens)
+    gaps, made = {token: array("i") for token in byte_tokens}, set(byte_tokens)
     for rank, (left, right, merged) in enumerate(merges):
         if left not in made or right not in made or merged in made:
             raise ValueError(f"Merge {rank} uses a token before it is made, or makes one a second time")
@@ -132,11 +129,29 @@ def _apply_gadgets(
         if left in gaps and right in gaps:
             number = numbers[right]
             if not any(removals[earlier][0] <= number < removals[earlier][1] for earlier in gaps[left]):
-                gaps[merged] = gaps[right].copy()
+                gaps[merged] = gaps[right][:]
                 gaps[left].append(rank)
     return gaps
 
 
+def _missing_cells(gaps: dict[int, array], removals: list[tuple], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending starts and ends of the ranges that the table lacks, its rows laid end to end.
+
+    Ranges that touch become one. They are written row by row, as sorting all at once takes several times their space.
+    """
+    kind = "I" if (width + 1) * width < 2**32 else "q"
+    starts, ends = array(kind, [0]), array(kind, [0])
+    for state in sorted(gaps):
+        row = state * width
+        for low, high in sorted(map(removals.__getitem__, gaps[state])):
+            if row + low > ends[-1]:
+                starts.append(row + low)
+                ends.append(row + high)
+            elif row + high > ends[-1]:
+                ends[-1] = row + high
+    return np.frombuffer(starts, kind), np.frombuffer(ends, kind)
+
+
 class _LabelTrie:
     """Finds the arc labels that the input continues with. `shorter` is each token's longest proper prefix, or -1."""
 
