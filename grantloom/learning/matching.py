@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.text import words
 from grantloom.operators.catalogue import project_parents, with_cluster
 from grantloom.operators.curation import unique_projects
-from grantloom.operators.relational import attach, top_per_key
+from grantloom.operators.relational import attach, tasks_for, top_per_key
 from grantloom.scratch import materialise
 
 LIVE_STATUSES = ("Open", "Forthcoming")
@@ -35,6 +35,7 @@ def match_topics_to_projects(catalogue: DataFrame, projects: DataFrame, count: i
     )
     scores = (
         attach(asked, best_offers, "clue")
+        .repartition(tasks_for(asked.sparkSession, asked.count() * count), "ccm2_id")
         .groupBy("ccm2_id", "project_id")
         .agg(F.max(F.col("weight") / F.col("norm") / F.col("project_norm")).alias("score"))
     )
@@ -63,8 +64,11 @@ def _clues(titles: DataFrame, key: str, weights: DataFrame) -> DataFrame:
     in_title = Window.partitionBy(key).orderBy("index")
     whole_title = in_title.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     word, other = F.col("word"), F.col("other")
+    # A word gives about as many clues as it has characters.
+    (total_length,) = titles.agg(F.sum(F.length("title"))).first()
     clues = (
         attach(_title_words(titles), weights, "word")
+        .repartition(tasks_for(titles.sparkSession, total_length), key)
         .withColumns({
             "norm": F.sqrt(F.sum("weight").over(whole_title)),
             "nearby": F.collect_list(F.struct(word, "weight")).over(in_title.rowsBetween(0, CLUE_SPAN)),

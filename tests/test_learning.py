@@ -17,6 +17,7 @@ from grantloom.plans.sql import statement
 from grantloom.sinks.folder import OutputFolder
 from grantloom.sources.tables import Tables
 from tests.comparing import assert_same, records, rows
+from tests.plans import rows_per_task
 
 CLASSIFIERS = [
     (plans.classify_project_cluster, "project_labels", "known_parent", "predicted_parent"),
@@ -142,6 +143,16 @@ def test_matches_have_the_best_scores_of_all_projects(spark, data_dir, db):
         assert [score for _, score in found] == pytest.approx([scores[key] for key, _ in found])
 
 
+def test_more_clues_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("grantloom.operators.relational.ROWS_PER_TASK", 4000)
+    title = "concat_ws(' ', transform(sequence(0, 7), n -> string(10000 + 8 * id + n)))"
+    projects = spark.range(400).selectExpr("id AS row_id", "id AS project_id", f"{title} AS title")
+    catalogue = spark.range(3).selectExpr("id AS ccm2_id", "'Open' AS status", f"{title} AS topic_title")
+    matches = matching.match_topics_to_projects(catalogue, projects)
+    assert {row.ccm2_id: row.project_id for row in matches.collect() if row.place == 1} == {0: 0, 1: 1, 2: 2}
+    assert rows_per_task(matches) <= 4000
+
+
 def test_matches_are_mostly_from_the_topics_own_cluster(spark, supplied_dir, tmp_path):
     plans.match_topics_to_projects(spark, supplied_dir, str(tmp_path))
     (quality,) = report(spark, tmp_path)
