@@ -122,3 +122,14 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert scratch.shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_draft_is_hidden_until_a_commit_takes_it_without_a_copy(spark, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    abandoned, draft = folder.draft("numbers", spark.range(9)), folder.draft("numbers", spark.range(3))
+    assert folder.tables() == folder.superseded() == []
+    folder.commit({"numbers": draft, "doubled": draft.rows.selectExpr("id * 2 AS id")})
+    assert folder.locations("numbers") == [f"{tmp_path}/{draft.part}"]
+    assert_same(folder.read("numbers"), [{"id": n} for n in (0, 1, 2)])
+    assert_same(folder.read("doubled"), [{"id": n} for n in (0, 2, 4)])
+    assert folder.superseded() == [str((tmp_path / abandoned.part).parent)]

@@ -11,10 +11,13 @@ from grantloom.jobs.refresh import open_store
 from grantloom.jobs.summaries import KeptSummaries, run_summary_upkeep
 from grantloom.plans import reports
 from grantloom.plans.sql import statement
+from grantloom.session import configured
+from grantloom.sinks import folder
 from grantloom.sources.tables import Tables
 from tests import brute_force
 from tests.building import at, rss, workbook, write_tables, zipped
 from tests.comparing import assert_same, records, rows
+from tests.plans import metrics_of
 
 TOKENS = reports.MEMBERS_AND_ASSOCIATES
 CODES = f"SELECT country FROM country_sets WHERE set_name IN {TOKENS}"
@@ -92,6 +95,20 @@ def landed_by(spark, tmp_path):
     return tables
 
 
+def replacing(path: Path, stored: list[tuple], source: int, members: list[list]) -> str:
+    """Tables of `stored` rows, each after its source and programme, and one HORIZON export in the first week."""
+    participations = [dict(zip(["source_id", "programme", *HEADERS.values()], row)) for row in stored]
+    archive = {
+        "source_id": source,
+        "programme": "HORIZON",
+        "landed_at": at(7, 6),
+        "rss": rss("Mon, 2 May 2025 10:00:00 +0000"),
+        "content": zipped({"organization.xlsx": workbook(HEADERS, *members), "project.xlsx": workbook()}),
+    }
+    landed = [archive] if members else []
+    return write_tables(path, participations=participations, release_feeds=landed, export_archives=landed)
+
+
 def test_summary_upkeep_job(spark, data_dir):
     weeks = sorted({brute_force.monday(row["landed_at"]) for row in brute_force.load(data_dir, "export_archives")})
     assert_same(reports.summary_upkeep_job(spark, data_dir), expected_log(data_dir, weeks))
@@ -111,6 +128,51 @@ def test_every_week_equals_a_rebuild_without_reading_other_sources(landed_by, tm
     assert {row["change_type"] for row in first_log} == {"added", "changed", "removed"}
 
 
+def test_a_small_refresh_does_not_regroup_what_other_sources_gave(spark, tmp_path, monkeypatch, request):
+    stored = [(n // 5, "HORIZON", n, f"A{n}" if n != 900 else None, 7, "Hub", "DE", "5") for n in range(3000)]
+    output, write = str(tmp_path / "out"), folder.write_files
+    run_summary_upkeep(Tables(spark, replacing(tmp_path / "before", stored, 300, [])), output, TOKENS)
+    data_dir = replacing(tmp_path / "after", stored, 300, [[9000, "A2999", 7, "Hub", "DE", "1"]])
+    written = request.getfixturevalue("written")
+
+    def record(frame, *arguments):
+        frame.collect()
+        written.append(frame)
+        write(frame, *arguments)
+
+    monkeypatch.setattr(folder, "write_files", record)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        kept = run_summary_upkeep(Tables(spark, data_dir), output, TOKENS)
+    for operator in ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit"):
+        assert max(metrics_of(written, operator, "numOutputRows"), default=0) < 300
+    assert_current(kept, data_dir, [FIRST])
+
+
+@pytest.mark.parametrize("has_origins", [True, False])
+def test_other_sources_take_over_what_a_replaced_one_had_first(spark, tmp_path, monkeypatch, has_origins):
+    # A filter this small lets many untouched keys pass.
+    monkeypatch.setattr("grantloom.operators.bloom.MAX_WORDS", 1)
+    stored = [
+        (1, "FP7", 1, "A", 10, "Loses a programme", "DE", "1"),
+        (2, "HORIZON", 2, "B", 10, "Second name", "DE", "2"),
+        (2, "HORIZON", 3, None, 11, "Loses its name", "NZ", "4"),
+        (2, "HORIZON", 2, "B", 12, "Leaves", "XK", "8"),
+        (3, "H2020", 4, "C", 13, "Gets a new name", "DE", "16"),
+        (4, "HORIZON", 5, "D", 11, "Takes over", "DE", "32"),
+        (4, "HORIZON", 2, "B", 11, "Third name", "DE", "64"),
+        *((5 + n % 3, "FP7", 100 + n % 70, f"E{n % 90}", 100 + n % 80, f"Name {n}", "NZ", "1") for n in range(200)),
+    ]
+    members = [[5, "D", 13, "New name", "DE", "3"], *([20 + n, f"F{n}", 20 + n, "Joins", "UK", "1"] for n in range(5))]
+    output = str(tmp_path / "out")
+    kept = run_summary_upkeep(Tables(spark, replacing(tmp_path / "before", stored, 2, [])), output, TOKENS)
+    if not has_origins:
+        tables = {name: kept.folder.read(name) for name in kept.folder.tables() if name != "first_acronyms"}
+        tables["Orgs_summary"] = tables["Orgs_summary"].drop("row_id", "listed")
+        kept.folder.commit(tables, exclusive=True)
+    data_dir = replacing(tmp_path / "after", stored, 2, members)
+    assert_current(run_summary_upkeep(Tables(spark, data_dir), output, TOKENS), data_dir, [FIRST])
+
+
 def test_a_stop_after_the_load_neither_loses_nor_repeats_the_week(landed_by, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
